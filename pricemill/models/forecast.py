@@ -28,7 +28,7 @@ MIN_CELLS = 24
 # The number of cells at which the seasonal pattern counts half.
 _SEASON_HALF_WEIGHT_CELLS = 240
 
-# A last cell that is further than this, on the log scale, from the median of the last three is wrong.
+# A larger move between neighbouring cells, on the log scale, is taken for a wrong cell.
 _MAX_JUMP = math.log(1.5)
 
 # Logs within this bound have a positive finite exponential.
@@ -40,9 +40,10 @@ def _fit(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     series = by_month(keys)
     log, number = F.col("log"), month_number("month")
     logs = with_earlier(history.withColumn("log", F.log("index_value")), keys, "log", {"year_before": 12})
+    move = log - F.lag(log).over(series)
     steps = logs.withColumns(
         {
-            "step": (log - F.lag(log).over(series)) / (number - F.lag(number).over(series)),
+            "step": F.when(F.abs(move) <= _MAX_JUMP, move / (number - F.lag(number).over(series))),
             "usual": F.sort_array(F.array(log, F.lag(log).over(series), F.lag(log, 2).over(series)))[1],
             "season": F.month("month"),
         }
@@ -54,7 +55,7 @@ def _fit(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("*").alias("cells"),
         F.max_by("index_value", "month").alias("baseline"),
         F.max_by(credible, "month").alias("start"),
-        F.coalesce(F.median(log - F.col("year_before")) / 12, F.median("step")).alias("drift"),
+        F.coalesce(F.median(log - F.col("year_before")) / 12, F.median("step"), F.lit(0.0)).alias("drift"),
         F.map_from_entries(F.sort_array(F.collect_set(seasonal))).alias("seasonal_steps"),
     )
 

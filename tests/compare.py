@@ -7,17 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "cpi_data",
-    "cpi_data_3d",
-    "cpi_data_4d",
-    "cpi_snapshots",
-    "cpi_releases",
-    "categories",
-    "states",
-    "load_metadata",
-    "household_income",
-)
+from tests.made_up import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -25,7 +15,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 def run_sql(folder: str, sql: str) -> list[tuple]:
     """Run ``sql`` in DuckDB over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
