@@ -4,11 +4,12 @@ Whatever starts the run each day may call ``DailyRun.run`` for all tasks or ``Da
 one. A run covers its own day only. Every refresh reloads all history, so missed days are not caught up.
 """
 
+import json
 import logging
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,19 +17,18 @@ from pyspark.sql import functions as F
 from pricemill.conventions import FAILED, SUCCESS
 from pricemill.jobs.backup import back_up_snapshots, require_success
 from pricemill.jobs.extract import load_snapshots, snapshot_categories, snapshot_panel
-from pricemill.jobs.layers import ensure_states
+from pricemill.jobs.layers import sync_states
 from pricemill.jobs.refresh import Refresh
 from pricemill.jobs.transform import build_marts, build_staging
 from pricemill.session import small_frame
 from pricemill.sources.files import Location
-from pricemill.sources.seed import starting_states
 from pricemill.tables import STAGED_PANEL, STATE_MART
 
 logger = logging.getLogger(__name__)
 
 STARTED = "STARTED"
 
-_EVENT_SCHEMA = "task string, attempt int, status string, row_count bigint, error_message string"
+_EVENT_SCHEMA = "task string, attempt int, status string, logged_at timestamp, row_count bigint, error string"
 
 
 class UpstreamError(RuntimeError):
@@ -56,7 +56,7 @@ def _load(refresh: Refresh) -> int:
 
 
 def _stage(refresh: Refresh) -> int:
-    ensure_states(refresh.warehouse, starting_states(refresh.source))
+    sync_states(refresh.warehouse, refresh.source)
     return build_staging(refresh.warehouse, refresh.strict)[STAGED_PANEL]
 
 
@@ -106,10 +106,11 @@ class DailyRun:
 
     def events(self) -> DataFrame:
         """The start and the end of every attempt, each with the time at which it was ``logged_at``."""
-        spark, schema = self.refresh.warehouse.spark, f"{_EVENT_SCHEMA}, logged_at timestamp_ntz"
-        if not self._log_folder().exists():
-            return small_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(self._log_folder().uri)
+        spark, folder = self.refresh.warehouse.spark, self._log_folder()
+        if not folder.exists():
+            return small_frame(spark, [], _EVENT_SCHEMA)
+        # An entry that a stop cut short is no valid JSON, and counts as never written.
+        return spark.read.json(folder.uri, _EVENT_SCHEMA, mode="DROPMALFORMED")
 
     def outcomes(self) -> DataFrame:
         """Each started task's attempts and last status, which stays ``STARTED`` if the attempt was cut off."""
@@ -130,7 +131,7 @@ class DailyRun:
                 return self._attempt(name, attempt)
             except Exception as error:
                 logger.warning("Task %s failed and is retried in %s: %s", name, self.retry_delay, error)
-                time.sleep(self.retry_delay.total_seconds())
+                sleep(self.retry_delay.total_seconds())
         self._attempt(name, first + self.retries)
 
     def _attempt(self, name: str, attempt: int) -> None:
@@ -140,14 +141,11 @@ class DailyRun:
         except Exception as error:
             self._log(name, attempt, FAILED, error=str(error))
             raise
-        self._log(name, attempt, SUCCESS, row_count)
-
-    def _log(
-        self, name: str, attempt: int, status: str, row_count: int | None = None, error: str | None = None
-    ) -> None:
-        spark = self.refresh.warehouse.spark
-        event = small_frame(spark, [(name, attempt, status, row_count, error)], _EVENT_SCHEMA)
-        event.withColumn("logged_at", F.localtimestamp()).write.parquet(self._log_folder().uri, mode="append")
+        self._log(name, attempt, SUCCESS, row_count=row_count)
+
+    def _log(self, name: str, attempt: int, status: str, **details: int | str) -> None:
+        event = {"task": name, "attempt": attempt, "status": status, "logged_at": datetime.now(UTC).isoformat()}
+        (self._log_folder() / f"{name}-{attempt}-{status}.json").write_text(json.dumps(event | details))
 
     def _log_folder(self) -> Location:
         return self.refresh.warehouse.root / f"task_log/{self.refresh.day.isoformat()}"

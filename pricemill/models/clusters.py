@@ -11,18 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.conventions import ESSENTIALS
-from pricemill.functions.numeric import vector_length
 from pricemill.session import checkpoint
 
 Centre = tuple[float, ...]
 
 
 def _distances(features: Sequence[str], centres: Sequence[Centre]) -> Column:
-    lengths = (
-        vector_length(F.col(name) - value for name, value in zip(features, centre, strict=True))
+    """The squared distance to each centre. It is rebuilt in every pass, which is far quicker from SQL text."""
+    squared = (
+        " + ".join(f"pow(`{name}` - double('{value!r}'), 2)" for name, value in zip(features, centre, strict=True))
         for centre in centres
     )
-    return F.array(*lengths)
+    return F.expr(f"array({', '.join(squared)})")
 
 
 def _nearest(features: Sequence[str], centres: Sequence[Centre]) -> Column:

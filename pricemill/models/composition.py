@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pricemill.functions.dates import month_number
@@ -47,12 +47,16 @@ def composition_adjusted_trend(headline: DataFrame) -> DataFrame:
 
 def _month_links(cells: DataFrame, months: list[Row]) -> np.ndarray:
     """For every two months, the sum of 1/(number of cells) over the states that report both."""
-    states = cells.groupBy("state").agg(F.collect_set(month_number("month")).alias("reported"))
-    presence = F.transform(
-        F.lit(np.array([month.number for month in months], dtype=np.int32)),
-        lambda number: F.array_contains("reported", number).cast("double") / F.sqrt(F.size("reported")),
-    )
-    return gram_matrix(states, presence, len(months))
+    place = F.array_position(F.lit(np.array([month.number for month in months])), month_number("month"))
+    placed = cells.withColumn("place", place.cast("int"))
+    states = placed.groupBy("state").agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+    def up_to(place: Column, nth: Column) -> Column:
+        skipped = place - F.zeroifnull(F.get("places", nth - 1)) - 1
+        return F.array_append(F.array_repeat(F.lit(0.0), skipped), 1 / F.sqrt(F.size("places")))
+
+    after_last = F.array_repeat(F.lit(0.0), len(months) - F.element_at("places", -1))
+    return gram_matrix(states, F.concat(F.flatten(F.transform("places", up_to)), after_last), len(months))
 
 
 def _month_effects(months: list[Row], links: np.ndarray) -> np.ndarray:

@@ -2,24 +2,24 @@
 
 On a log scale, the model is a random walk with drift and a seasonal pattern:
 
-drift   the median yearly change, per month
-season  the median monthly change in each calendar month, less the mean of these medians
+drift   the mean change per month
+season  the mean change in each calendar month, less the drift
 start   the last cell, unless it is far off the two before it
 
-Medians ignore the odd slipped decimal point. The seasonal medians rest on one figure per year and are
-noisy, so they count for little in a short series and for more as it grows.
+Jumps of the size of a slipped decimal point are left out of the means. The seasonal means rest on one
+figure per year and are noisy, so they count for little in a short series and for more as it grows.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.conventions import SERIES_KEY
 from pricemill.functions.dates import month_number
 from pricemill.functions.numeric import pct_change
-from pricemill.operators.cells import by_month, with_earlier
+from pricemill.operators.cells import by_month
 from pricemill.operators.panel import latest_date
 
 HORIZON = 12
@@ -37,36 +37,36 @@ _MAX_LOG = 700.0
 
 def _fit(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series: its last month as ``origin``, its ``cells`` and the model's parameters."""
-    series = by_month(keys)
-    log, number = F.col("log"), month_number("month")
-    logs = with_earlier(history.withColumn("log", F.log("index_value")), keys, "log", {"year_before": 12})
-    move = log - F.lag(log).over(series)
-    steps = logs.withColumns(
+    series, log, move = by_month(keys), F.col("log"), F.col("move")
+    moves = history.withColumns({"log": F.log("index_value"), "season": F.month("month")}).withColumns(
         {
-            "step": F.when(F.abs(move) <= _MAX_JUMP, move / (number - F.lag(number).over(series))),
-            "usual": F.sort_array(F.array(log, F.lag(log).over(series), F.lag(log, 2).over(series)))[1],
-            "season": F.month("month"),
+            "move": log - F.lag(log).over(series),
+            "months": month_number("month") - month_number(F.lag("month").over(series)),
+            "usual": _middle(log, F.lag(log).over(series), F.lag(log, 2).over(series)),
         }
-    ).withColumn("seasonal_step", F.median("step").over(Window.partitionBy(*keys, "season")))
+    )
+    plausible = F.abs(move) <= _MAX_JUMP
+    step = F.when(plausible & (F.col("months") == 1), move)
     credible = F.when(F.abs(log - F.col("usual")) > _MAX_JUMP, F.col("usual")).otherwise(log)
-    seasonal = F.when(F.isnotnull("seasonal_step"), F.struct("season", "seasonal_step"))
-    return steps.groupBy(*keys).agg(
+    drift = F.sum(F.when(plausible, move)) / F.sum(F.when(plausible, F.col("months")))
+    return moves.groupBy(*keys).agg(
         F.max("month").alias("origin"),
         F.count("*").alias("cells"),
         F.max_by("index_value", "month").alias("baseline"),
         F.max_by(credible, "month").alias("start"),
-        F.coalesce(F.median(log - F.col("year_before")) / 12, F.median("step"), F.lit(0.0)).alias("drift"),
-        F.map_from_entries(F.sort_array(F.collect_set(seasonal))).alias("seasonal_steps"),
+        F.zeroifnull(drift).alias("drift"),
+        F.array(*(F.avg(F.when(F.col("season") == season, step)) for season in range(1, 13))).alias("steps"),
     )
 
 
-def _projected_log(horizon: Column) -> Column:
-    steps = F.col("seasonal_steps")
-    mean_step = F.aggregate(F.map_values(steps), F.lit(0.0), lambda total, step: total + step) / F.size(steps)
+def _middle(first: Column, second: Column, third: Column) -> Column:
+    return F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
 
+
+def _projected_log(horizon: Column) -> Column:
     def add_swing(total: Column, ahead: Column) -> Column:
-        step = F.try_element_at(steps, F.month(F.add_months("origin", ahead)))
-        return total + F.coalesce(step - mean_step, F.lit(0.0))
+        step = F.element_at("steps", F.month(F.add_months("origin", ahead)))
+        return total + F.zeroifnull(step - F.col("drift"))
 
     swing = F.aggregate(F.sequence(F.lit(1), horizon), F.lit(0.0), add_swing)
     trust = F.col("cells") / (F.col("cells") + _SEASON_HALF_WEIGHT_CELLS)

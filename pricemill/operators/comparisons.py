@@ -20,6 +20,7 @@ from pricemill.operators.order_statistics import exact_median, with_rank
 from pricemill.operators.panel import component_rows, national_rows, state_rows
 from pricemill.operators.raw_reports import price_gap
 from pricemill.operators.staging import category_names
+from pricemill.session import materialize
 
 _CROSS_SECTION = ["division", "month"]
 
@@ -41,7 +42,8 @@ def inflation_vs_national(cells: DataFrame, national: str = NATIONAL) -> DataFra
     benchmark = yearly_rates(national_rows(cells, national)).select(
         *_CROSS_SECTION, F.col("yoy_change").alias("national_yoy")
     )
-    compared = join_lookup(yearly_rates(state_rows(cells, national)), benchmark, _CROSS_SECTION)
+    # Once stored, the national rates have a known size, and the states' rates need no shuffle to meet them.
+    compared = join_lookup(yearly_rates(state_rows(cells, national)), materialize(benchmark), _CROSS_SECTION)
     return compared.withColumn("excess_points", F.col("yoy_change") - F.col("national_yoy"))
 
 
@@ -72,7 +74,7 @@ def price_gap_history(cells: DataFrame, national: str = NATIONAL) -> DataFrame:
     """The dearest and cheapest state, their gap and the median state for every division and month."""
     levels = state_rows(cells, national)
     gaps = price_gap(levels, _CROSS_SECTION, "index_value").drop("mean_index")
-    return gaps.join(exact_median(levels, _CROSS_SECTION, "index_value", "median_index"), _CROSS_SECTION)
+    return join_lookup(gaps, exact_median(levels, _CROSS_SECTION, "index_value", "median_index"), _CROSS_SECTION)
 
 
 def top_categories_per_state(panel: DataFrame, categories: DataFrame, top: int = 5) -> DataFrame:

@@ -1,7 +1,6 @@
 """Checking and enforcing the declared rules of a table, which Parquet itself does not know."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pricemill.functions.numeric import to_decimal
 from pricemill.operators.ordering import Ordering, in_group_order
 from pricemill.operators.panel import all_present, without_nan
+from pricemill.session import materialize
 from pricemill.tables import CREATED_AT, FIGURE, FIGURE_DECIMALS, FIGURE_DIGITS, ID, Field, Table
 
 REPEATED_KEY = "repeated_key"
@@ -44,8 +44,10 @@ def constraint_violations(rows: DataFrame, table: Table) -> DataFrame:
     rules = row_rules(table)
     counts = without_nan(rows).agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
     keys = {REPEATED_KEY: table.key} | {f"repeated_{column}": (column,) for column in table.unique}
-    repeats = (_repeats(rows, key, name) for name, key in keys.items())
-    return reduce(lambda above, below: above.union(below), repeats, counts.unpivot([], None, "rule", "violations"))
+    violations = counts.unpivot([], None, "rule", "violations")
+    for name, key in keys.items():
+        violations = violations.union(_repeats(rows, key, name))
+    return violations
 
 
 def _repeats(rows: DataFrame, key: Sequence[str], rule: str) -> DataFrame:
@@ -53,15 +55,6 @@ def _repeats(rows: DataFrame, key: Sequence[str], rule: str) -> DataFrame:
     return copies.select(F.lit(rule), F.zeroifnull(F.sum(F.col("count") - 1)))
 
 
-def _declared_value(field: Field) -> Column:
-    if field == ID:
-        return F.monotonically_increasing_id()
-    if field == CREATED_AT:
-        return F.localtimestamp()
-    value = F.col(field.name)
-    return (to_decimal(value, FIGURE_DECIMALS) if field.type == FIGURE else value).cast(field.type)
-
-
 def conform(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those in the table's declared shape and the rest, unchanged but for a ``reason``.
 
@@ -70,21 +63,20 @@ def conform(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """
     reason = F.coalesce(*(F.when(broken, name) for name, broken in row_rules(table).items()))
     checked = without_nan(rows).withColumn("reason", reason)
-    payload = [field for field in table.supplied_fields if field.name not in table.key]
-    figures = [field for field in payload if field.type == FIGURE]
-    preference = [
-        *(_declared_value(field).desc() for field in figures),
-        *(F.asc_nulls_last(field.name) for field in payload if field not in figures),
-        *(F.desc(field.name) for field in figures),
-    ]
+    figures = [field.name for field in table.fields if field.type == FIGURE]
+    labels = [field.name for field in table.supplied_fields if field.name not in (*table.key, *figures)]
+    rounded = {f"_{name}": to_decimal(F.col(name), FIGURE_DECIMALS).cast(FIGURE) for name in figures}
+    preference = [*map(F.desc, rounded), *map(F.asc_nulls_last, labels), *map(F.desc, figures)]
 
     def number_copies(copies: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.running_total(copies, "_copy", F.lit(1))
 
-    numbered = in_group_order(checked.where(F.isnull("reason")), table.key, preference, number_copies)
-    kept = numbered.where(F.col("_copy") == 1)
-    surplus = numbered.where(F.col("_copy") > 1).drop("_copy").withColumn("reason", F.lit(REPEATED_KEY))
+    fitting = checked.where(F.isnull("reason")).drop("reason").withColumns(rounded)
+    numbered = materialize(in_group_order(fitting, table.key, preference, number_copies))
+    generated = {ID.name: F.monotonically_increasing_id(), CREATED_AT.name: F.localtimestamp()}
+    kept = numbered.where(F.col("_copy") == 1).withColumns(generated | {name: F.col(f"_{name}") for name in figures})
+    surplus = numbered.where(F.col("_copy") > 1).select(*rows.columns, F.lit(REPEATED_KEY).alias("reason"))
     return (
-        kept.select(*(_declared_value(field).alias(field.name) for field in table.fields)),
+        kept.select(*(F.col(field.name).cast(field.type) for field in table.fields)),
         checked.where(F.isnotnull("reason")).unionByName(surplus),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricemill.functions.numeric import round_figure
 from pricemill.operators.joins import join_lookup
+from pricemill.operators.ordering import sort_rows
 from pricemill.operators.panel import latest_rows
 
 
@@ -19,14 +20,14 @@ def _rounded(**figures: str) -> list[Column]:
 def latest_inflation_by_state(state_mart: DataFrame) -> DataFrame:
     """Each state's latest index and inflation, fastest rising first and undefined rates last."""
     order = [F.desc_nulls_last("yoy_change"), "state", "index_value", "mom_change"]
-    ordered = latest_rows(state_mart).orderBy(*order)
+    ordered = sort_rows(latest_rows(state_mart), *order)
     changes = _rounded(mom_pct="mom_change", yoy_pct="yoy_change")
     return ordered.select("state", "date", F.col("index_value").alias("cpi"), *changes)
 
 
 def state_inflation_rates(state_mart: DataFrame) -> DataFrame:
     """Each state's latest yearly inflation, highest first."""
-    ordered = latest_rows(state_mart).orderBy(F.desc_nulls_first("yoy_change"), "state")
+    ordered = sort_rows(latest_rows(state_mart), F.desc_nulls_first("yoy_change"), "state")
     return ordered.select("state", *_rounded(inflation_rate="yoy_change"))
 
 
@@ -45,7 +46,7 @@ def of_states(rows: DataFrame, chosen: DataFrame) -> DataFrame:
 def inflation_trend(state_mart: DataFrame) -> DataFrame:
     """Yearly inflation over time, one line per state. Narrow the mart with ``of_states`` first."""
     points = state_mart.select("state", "date", "inflation_rate")
-    return points.orderBy("state", F.asc_nulls_last("date"), "inflation_rate")
+    return sort_rows(points, "state", F.asc_nulls_last("date"), "inflation_rate")
 
 
 def latest_inflation_by_category(category_mart: DataFrame) -> DataFrame:

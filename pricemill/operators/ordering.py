@@ -23,6 +23,9 @@ _DEFAULT_HOT_GROUP_ROWS = 20_000
 _MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 50
 
+# Pieces are hashed to tasks, so it takes several per task for the load to even out.
+_PIECES_PER_TASK = 8
+
 PIECE = "_piece"
 
 # Output column -> (input column, rows back). A negative number of rows looks ahead.
@@ -47,11 +50,11 @@ class Ordering:
         return rows.withColumn(name, F.sum(amount).over(so_far))
 
     def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
+        return Window.partitionBy(*within, *self.keys).orderBy(*self.order)
 
 
 class PiecewiseOrdering(Ordering):
-    """An ordering of rows whose ``PIECE`` column never decreases along the order of their group."""
+    """An ordering of rows whose ``PIECE`` number never decreases along the order of their group."""
 
     def lag(self, rows: DataFrame, lags: Lags) -> DataFrame:
         """Look within the piece first; what lies beyond it is found among the rows next to the cuts."""
@@ -66,9 +69,9 @@ class PiecewiseOrdering(Ordering):
 
         local = rows.withColumns(
             {name: wrapped(*lag).over(in_piece) for name, lag in lags.items()}
-            | {"_position": position, "_inside": F.when(far_from_cuts, F.struct(PIECE))}
+            | {"_position": position, "_inside": F.when(far_from_cuts, F.col(PIECE))}
         )
-        across_cuts = Window.partitionBy(*self.keys, "_inside").orderBy(PIECE, "_position")
+        across_cuts = Window.partitionBy("_inside", *self.keys).orderBy(PIECE, "_position")
         return local.withColumns(
             {name: F.coalesce(name, wrapped(*lag).over(across_cuts))["value"] for name, lag in lags.items()}
         ).drop("_position", "_inside")
@@ -83,7 +86,7 @@ class PiecewiseOrdering(Ordering):
             .agg(F.sum(amount).alias("_total"))
             .select(*self.keys, PIECE, F.zeroifnull(F.sum("_total").over(earlier_pieces)).alias("_carried"))
         )
-        local = Ordering([*self.keys, PIECE], self.order).running_total(rows, name, amount)
+        local = Ordering([PIECE, *self.keys], self.order).running_total(rows, name, amount)
         return (
             join_lookup(local, carried, [*self.keys, PIECE])
             .withColumn(name, F.col(name) + F.col("_carried"))
@@ -112,6 +115,11 @@ def in_group_order(
     return ordinary.unionByName(hot.drop(PIECE))
 
 
+def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """A global sort for rows that may repeat. ``orderBy`` alone would send all copies of a row to one task."""
+    return rows.withColumn(PIECE, F.spark_partition_id()).orderBy(*order, PIECE).drop(PIECE)
+
+
 def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
     """Estimate which groups are large. The estimate picks each group's route and cannot alter a result."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
@@ -127,6 +135,6 @@ def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     The input partition breaks ties, so that even identical copies spread out. Range bounds differ from
     one evaluation to the next, so the numbered rows are checkpointed.
     """
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = rows.withColumn(PIECE, F.spark_partition_id()).repartitionByRange(pieces, *keys, *order, PIECE)
     return checkpoint(ranges.withColumn(PIECE, F.spark_partition_id()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricemill.conventions import HIGH_PRICE_LEVEL, NATIONAL
 from pricemill.functions.numeric import exceeds, pct_change, percent_text
+from pricemill.operators.ordering import sort_rows
 from pricemill.operators.panel import component_rows, headline_rows, latest_rows, national_rows, state_rows
 from pricemill.operators.staging import division_entries
 
@@ -14,7 +15,7 @@ from pricemill.operators.staging import division_entries
 def latest_index_by_state(panel: DataFrame) -> DataFrame:
     """The headline rows of the latest date, dearest first and missing figures before all."""
     latest = headline_rows(latest_rows(panel)).select("state", "date", F.col("index").alias("cpi_index"))
-    return latest.orderBy(F.desc_nulls_first("cpi_index"), "state")
+    return sort_rows(latest, F.desc_nulls_first("cpi_index"), "state")
 
 
 def distinct_divisions(panel: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def category_definitions(categories: DataFrame, first: int = 15) -> DataFrame:
 def national_trend(panel: DataFrame, national: str = NATIONAL) -> DataFrame:
     """The national headline index over time, as published; empty if the source has no such series."""
     series = national_rows(headline_rows(panel), national).select("date", "index")
-    return series.orderBy(F.asc_nulls_last("date"), "index")
+    return sort_rows(series, F.asc_nulls_last("date"), "index")
 
 
 def national_latest(panel: DataFrame, national: str = NATIONAL) -> DataFrame:
@@ -49,12 +50,9 @@ def latest_state_levels(
 ) -> DataFrame:
     """Each state's latest headline beside the mean across states, flagged if it is above ``threshold``."""
     levels = _latest_state_headlines(panel, national)
-    return levels.withColumns(
-        {
-            "above_threshold": exceeds(F.col("index"), threshold),
-            "mean_index": levels.select(F.avg("index")).scalar(),
-        }
-    ).orderBy(F.desc_nulls_first("index"), "state")
+    mean = levels.select(F.avg("index")).scalar()
+    ordered = sort_rows(levels, F.desc_nulls_first("index"), "state")
+    return ordered.withColumns({"above_threshold": exceeds(F.col("index"), threshold), "mean_index": mean})
 
 
 def price_gap(levels: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -124,38 +124,3 @@ def seasonal_adjustment(cells: DataFrame) -> DataFrame:
         .withColumn("seasonal_factor", F.median(F.try_divide("index_value", "trend")).over(same_season))
         .withColumn("adjusted_index", F.try_divide("index_value", "seasonal_factor"))
     )
-
-
-def smooth_trend(cells: DataFrame, level_gain: float = 0.5, slope_gain: float = 0.1) -> DataFrame:
-    """Holt's linear smoothing, stepping over gaps by their length in months.
-
-    ``next_index`` is the estimate for the month after each cell, from that cell and earlier ones only.
-    The recursion is folded over an array of the series, whose length the calendar bounds.
-    """
-
-    def point(cell: Column, level: Column, slope: Column) -> Column:
-        return F.struct(cell["at"].alias("at"), level.alias("level"), slope.alias("slope"))
-
-    def advance(points: Column, cell: Column) -> Column:
-        last = F.element_at(points, -1)
-        months = cell["at"] - last["at"]
-        level = level_gain * cell["index_value"] + (1 - level_gain) * (last["level"] + months * last["slope"])
-        slope = slope_gain * (level - last["level"]) / months + (1 - slope_gain) * last["slope"]
-        return F.array_append(points, point(cell, level, slope))
-
-    entry = F.struct(month_number("month").alias("at"), "month", "index_value")
-    series = cells.repartition(*SERIES_KEY).groupBy(*SERIES_KEY)
-    history = F.col("history")
-    start = F.array(point(history[0], history[0]["index_value"], F.lit(0.0)))
-    points = F.aggregate(F.slice(history, 2, F.size(history) - 1), start, advance)
-    return (
-        series.agg(F.sort_array(F.collect_list(entry)).alias("history"))
-        .select(*SERIES_KEY, F.inline(F.arrays_zip(history, points)).alias("cell", "point"))
-        .select(
-            *SERIES_KEY,
-            "cell.month",
-            "cell.index_value",
-            "point.level",
-            (F.col("point.level") + F.col("point.slope")).alias("next_index"),
-        )
-    )

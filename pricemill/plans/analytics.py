@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemill.conventions import NATIONAL
+from pricemill.models.smoothing import smooth_trend
 from pricemill.operators import affordability, comparisons, series
 from pricemill.operators.cells import headline_cells, latest_month, monthly_cells
 from pricemill.sources.published import Source
@@ -40,7 +41,7 @@ def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series smoothed into a level, with an estimate for the next month at each point."""
-    return series.smooth_trend(_cells(spark, data_dir))
+    return smooth_trend(_cells(spark, data_dir))
 
 
 def inflation_by_region(spark: SparkSession, data_dir: str, national: str = NATIONAL) -> DataFrame:

@@ -65,6 +65,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: more compact for large results, and with a size the planner knows."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python values, such as a job's outcome, as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

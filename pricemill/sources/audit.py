@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from pricemill.conventions import FAILED, SUCCESS
 from pricemill.operators.panel import without_nan
+from pricemill.session import small_frame
 from pricemill.sources.warehouse import Warehouse
-from pricemill.tables import LOAD_LOG, short_name
+from pricemill.tables import DECLARED, LOAD_LOG, short_name
 
 logger = logging.getLogger(__name__)
 
 
 def load_log(warehouse: Warehouse) -> DataFrame:
-    """The audit log, which is created on first use."""
-    if not warehouse.exists(LOAD_LOG):
-        warehouse.create(LOAD_LOG)
-    return warehouse.read(LOAD_LOG)
+    """The audit log, which has no rows in a warehouse that was never loaded."""
+    if warehouse.exists(LOAD_LOG):
+        return warehouse.read(LOAD_LOG)
+    return small_frame(warehouse.spark, [], DECLARED[LOAD_LOG].schema)
 
 
 def log_load(
@@ -34,16 +35,15 @@ def log_load(
     A load that worked must not fail over its bookkeeping, so trouble with the log is only a warning.
     """
     try:
-        entry = load_log(warehouse).select(
-            (F.zeroifnull(F.max("load_id")) + 1).alias("load_id"),
-            F.lit(name).alias("table_name"),
-            F.localtimestamp().alias("load_timestamp"),
-            F.lit(records).cast("bigint").alias("records_loaded"),
-            F.lit(status).alias("load_status"),
-            F.lit(error).cast("string").alias("error_message"),
-            F.lit(source_file).cast("string").alias("source_file"),
-        )
-        warehouse.write(LOAD_LOG, entry, "append")
+        has_log = warehouse.exists(LOAD_LOG)
+        last_id = warehouse.read(LOAD_LOG).selectExpr("max(load_id)").first()[0] if has_log else None
+        values = ((last_id or 0) + 1, name, None, records, status, error, source_file)
+        entry = small_frame(warehouse.spark, [values], DECLARED[LOAD_LOG].schema)
+        entry = entry.withColumn("load_timestamp", F.localtimestamp())
+        if has_log:
+            warehouse.write(LOAD_LOG, entry, "append")
+        else:
+            warehouse.create(LOAD_LOG, entry)
     except Exception:
         logger.warning("The load of %s could not be entered in the audit log", name, exc_info=True)
 

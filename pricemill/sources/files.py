@@ -1,54 +1,67 @@
 """Parquet folders on any Hadoop file system."""
 
 from collections.abc import Callable
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
+@dataclass(frozen=True)
 class Location:
     """A file or folder, seen through the same file system client that Spark reads and writes with."""
 
-    def __init__(self, spark: SparkSession, uri: str) -> None:
-        self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
-        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._system.makeQualified(path)
-        self.uri: str = self._path.toString()
+    uri: str
+    _system: JavaObject = field(repr=False, compare=False)
+    _path_class: JavaClass = field(repr=False, compare=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "Location":
+        """Resolve a path, which may be relative or lack a scheme, as Spark would."""
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = path_class(str(path))
+        system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        return cls(system.makeQualified(given).toString(), system, path_class)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.uri}/{name}")
+        return replace(self, uri=f"{self.uri.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        return self._system.exists(self._path)
+        return self._system.exists(self._path())
 
     def is_folder(self) -> bool:
-        return self.exists() and self._system.getFileStatus(self._path).isDirectory()
+        return self._system.isDirectory(self._path())
 
     def child_names(self) -> list[str]:
         """The sorted names in a folder that is known to have few entries; none if it is no folder."""
-        entries = self._system.listStatus(self._path) if self.is_folder() else []
+        entries = self._system.listStatus(self._path()) if self.is_folder() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def holds_data(self) -> bool:
         """Whether this is a folder with anything in it besides markers and unfinished writes."""
         if not self.is_folder():
             return False
-        entries = self._system.listStatusIterator(self._path)
+        entries = self._system.listStatusIterator(self._path())
         while entries.hasNext():
             if not entries.next().getPath().getName().startswith(("_", ".")):
                 return True
         return False
 
-    def touch(self) -> None:
-        """Create an empty marker file."""
-        self._system.create(self._path).close()
+    def write_text(self, text: str = "") -> None:
+        """Create a small file, by default an empty marker."""
+        with closing(self._system.create(self._path())) as stream:
+            stream.write(text.encode())
 
     def discard(self) -> None:
         """Remove something that the caller has just made itself."""
-        self._system.delete(self._path, True)
+        self._system.delete(self._path(), True)
+
+    def _path(self) -> JavaObject:
+        return self._path_class(self.uri)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -36,7 +36,7 @@ class KeyedTable:
         for journal in (journals / name for name in journals.child_names()):
             if (journal / _READY).exists() and not (journal / _APPLIED).exists():
                 self._apply(self.warehouse.spark.read.parquet(journal.uri))
-                (journal / _APPLIED).touch()
+                (journal / _APPLIED).write_text()
         return self.warehouse.exists(self.name)
 
     def open(self, initial_rows: Callable[[], DataFrame]) -> None:
@@ -63,24 +63,28 @@ class KeyedTable:
             return
         keys, stored = list(self.keys), self.read_around(changes)
         updated = resolve(stored.join(changes, keys, "left_semi").unionByName(changes)) if resolve else changes
-        merged = stored.join(changes, keys, "left_anti").unionByName(updated).select(*stored.columns)
-        self._commit(self._with_partition(merged))
+        # Stored rows come partition by partition, so only the updated ones need gathering into few files.
+        unchanged = self._with_partition(stored.join(changes, keys, "left_anti").select(*stored.columns))
+        self._commit(unchanged.unionByName(self._gathered(updated)))
 
     def _create(self, rows: DataFrame) -> None:
-        balanced = self._with_partition(rows).hint("rebalance", self.partition)
-        self.warehouse.write(self.name, balanced, partition_by=[self.partition])
+        self.warehouse.write(self.name, self._gathered(rows), partition_by=[self.partition])
 
     def _commit(self, partitions: DataFrame) -> None:
         journal = self.warehouse.side_folder(self.name, "journal") / uuid.uuid4().hex
         partitions.write.parquet(journal.uri)
-        (journal / _READY).touch()
+        (journal / _READY).write_text()
         self._apply(self.warehouse.spark.read.schema(partitions.schema).parquet(journal.uri))
         # The marker goes first, so that a half-removed journal is never replayed.
         (journal / _READY).discard()
         journal.discard()
 
     def _apply(self, partitions: DataFrame) -> None:
-        self.warehouse.replace_partitions(self.name, partitions.hint("rebalance", self.partition), self.partition)
+        self.warehouse.replace_partitions(self.name, partitions, self.partition)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing, unlike repartitioning, splits a partition that is too large for one task."""
+        return self._with_partition(rows).hint("rebalance", self.partition)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition, F.expr(self.partition_sql))

@@ -37,7 +37,7 @@ class Source:
         return f"{self.folder}/{self._files.get(table, f'{table}.parquet')}"
 
     def has(self, table: str) -> bool:
-        return Location(self.spark, self.path(table)).exists()
+        return Location.of(self.spark, self.path(table)).exists()
 
     def read(self, table: str) -> DataFrame:
         """A table exactly as it was published."""
@@ -46,7 +46,7 @@ class Source:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a table as they land, under its declared schema."""
         path = self.path(table)
-        location = Location(self.spark, path)
+        location = Location.of(self.spark, path)
         if location.exists() and not location.is_folder():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             parent, _, name = path.rpartition("/")

@@ -35,8 +35,9 @@ class Warehouse:
         if not re.fullmatch(r"[a-z0-9_]*", prefix):
             raise ValueError(f"A prefix consists of lower-case letters, digits and underscores: {prefix!r}")
         self.spark = spark
-        self.root = Location(spark, root)
+        self.root = Location.of(spark, root)
         self.prefix = prefix
+        self._open_layers: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -117,7 +118,8 @@ class Warehouse:
         count = counted(rows, save)
         if is_new:
             self._comment(table)
-        self.spark.catalog.refreshTable(name)
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(name)
         logger.info("Wrote %d rows to %s", count, table)
         return count
 
@@ -138,13 +140,15 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.catalog_name(table))
         return count
 
-    def create(self, table: str) -> None:
-        """Drop a declared table, if it exists, and create it empty in its declared shape."""
+    def create(self, table: str, rows: DataFrame | None = None) -> None:
+        """Drop a declared table, if it exists, and create it in its declared shape, empty or with ``rows``."""
         declared, name, folder = DECLARED[table], self.catalog_name(table), self.folder(table)
+        rows = small_frame(self.spark, [], declared.schema) if rows is None else rows
+        shaped = rows.selectExpr(*(f"CAST({field.name} AS {field.type})" for field in declared.fields))
         self._open_layer(layer_of(table), create=True)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        # The file without rows records the schema for applications that start with an empty catalog.
-        small_frame(self.spark, [], declared.schema).write.parquet(folder.uri, mode="overwrite")
+        # Even without rows, the file records the schema for applications that start with an empty catalog.
+        shaped.write.parquet(folder.uri, mode="overwrite")
         columns = ", ".join(field.ddl for field in declared.fields)
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet COMMENT :comment LOCATION :folder",
@@ -165,6 +169,7 @@ class Warehouse:
         """Drop a layer's database with everything in it, and create it empty."""
         if self._open_layer(layer):
             self.spark.sql(f"DROP DATABASE {self.prefix}{layer} CASCADE")
+            self._open_layers.remove(layer)
         self._open_layer(layer, create=True)
 
     def _layer_folder(self, layer: str) -> Location:
@@ -174,18 +179,21 @@ class Warehouse:
 
     def _open_layer(self, layer: str, create: bool = False) -> bool:
         """Make sure the catalog has the layer, if it exists, and that the database is this warehouse's own."""
+        if layer in self._open_layers:
+            return True
         database, folder = self.prefix + layer, self._layer_folder(layer)
         if self.spark.catalog.databaseExists(database):
-            found = Location(self.spark, unquote(self.spark.catalog.getDatabase(database).locationUri))
-            if found.uri != folder.uri:
+            found = Location.of(self.spark, unquote(self.spark.catalog.getDatabase(database).locationUri))
+            if found != folder:
                 raise ValueError(f"Database {database} belongs to {found.uri}; choose another prefix")
-            return True
-        if not (create or folder.exists()):
+        elif create or folder.exists():
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {database} COMMENT :comment LOCATION :folder",
+                {"comment": LAYERS[layer], "folder": folder.uri},
+            )
+        else:
             return False
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {database} COMMENT :comment LOCATION :folder",
-            {"comment": LAYERS[layer], "folder": folder.uri},
-        )
+        self._open_layers.add(layer)
         return True
 
     def _comment(self, table: str) -> None:

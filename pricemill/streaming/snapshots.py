@@ -7,13 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.jobs.layers import ensure_states
+from pricemill.jobs.layers import sync_states
 from pricemill.jobs.transform import build_marts, store_staging
 from pricemill.operators.marts import inflation_by_state
 from pricemill.operators.staging import unlabelled
 from pricemill.session import small_frame
 from pricemill.sources.published import STREAM_SCHEMAS, Source
-from pricemill.sources.seed import starting_states
 from pricemill.sources.warehouse import Warehouse
 from pricemill.streaming.runner import CATCH_UP, Pace, run_stream
 from pricemill.tables import STATE_MART
@@ -56,7 +55,6 @@ def follow_snapshots(source: Source, warehouse: Warehouse, pace: Pace = CATCH_UP
         if built is None or newest > built:
             _rebuild(source, warehouse, landed.where(F.col("snapshot_date") == newest.snapshot_date), newest)
 
-    ensure_states(warehouse, starting_states(source))
     run_stream(source.stream(FEED, pace.files_per_batch).select("snapshot_date"), warehouse, BUILDS, handle, pace)
     return _current_state_mart(warehouse)
 
@@ -65,6 +63,7 @@ def _rebuild(source: Source, warehouse: Warehouse, snapshot: DataFrame, build: B
     """The build is recorded last, so one that is stopped halfway is redone when its batch is replayed."""
     logger.info("Rebuilding from the snapshot of %s", build.snapshot_date)
     store_staging(warehouse, snapshot, source.categories())
+    sync_states(warehouse, source)
     build_marts(warehouse)
     record = small_frame(warehouse.spark, [build], "snapshot_date date, row_count bigint")
     warehouse.write(BUILDS, record, "append")

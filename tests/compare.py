@@ -27,6 +27,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan, in its final adaptive form once ``frame`` has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, then floats cut to six digits, so that summation noise cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -77,6 +77,20 @@ def land(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
     write_file(target / f"part-{len(list(target.glob('*'))):03d}.parquet", SCHEMAS[table], rows)
 
 
+def tidy_tables() -> dict[str, list[tuple]]:
+    """Two states with a headline and a food series of 14 months each: 56 rows without a defect."""
+    series = [(state, division) for state in ("Alder", "Birch") for division in ("overall", "01")]
+    return {
+        "cpi_data": [
+            (state, month(number), division, 100.0 + 10 * place + number)
+            for place, (state, division) in enumerate(series)
+            for number in range(14)
+        ],
+        "categories": [("01", None, None, 2, "Food", "Makanan"), ("01", "011", None, 3, "Grain", None)],
+        "states": [("A", "Alder", "Midvale"), ("B", "Birch", "Uplands")],
+    }
+
+
 def _panel(dice: random.Random, divisions: Sequence[str], months: range) -> list[tuple]:
     rows = []
     for state in (*KNOWN_STATES, *STRAY_STATES):
