@@ -27,13 +27,15 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 _PAIRS = {"type": _pair, "action": "append", "default": []}
+_SOURCE = {"required": True, "help": "folder of the published files"}
 
 # The arguments that a command gets for each thing that it declares it needs.
 _ARGUMENTS = {
     "source": {
-        "--source": {"required": True, "help": "folder of the published files"},
+        "--source": _SOURCE,
         "--file": {**_PAIRS, "metavar": "TABLE=PATH", "help": "where a table lies, if not at TABLE.parquet"},
     },
+    "states": {"--states": {"help": "Parquet file of the state dimension (default: the built-in list)"}},
     "warehouse": {
         "--warehouse": {"required": True, "help": "root folder of the warehouse"},
         "--prefix": {"default": "", "help": "put before the names of its catalog databases"},
@@ -65,10 +67,14 @@ _ARGUMENTS = {
         "--interval": {"help": "keep looking for files, say every '5 minutes' (default: catch up and end)"},
         "--files-per-batch": {"type": int},
     },
-    "query": {"query": {"choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"}},
+    "query": {
+        "query": {"choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
+        "--source": _SOURCE,
+        "--param": {**_PAIRS, "metavar": "NAME=VALUE", "help": "a parameter of the query, like top=10"},
+    },
     "common": {
         "--master": {"help": "Spark master (default: as configured, or this machine)"},
-        "--output": {"help": "write results below this folder as Parquet instead of showing them"},
+        "--output": {"help": "write results to new Parquet folders below this one instead of showing them"},
         "--rows": {"type": int, "default": 50, "help": "rows to show of each result"},
     },
 }

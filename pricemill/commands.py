@@ -13,12 +13,12 @@ from pricemill.jobs.merge import MergedPanel
 from pricemill.jobs.refresh import Refresh, full_refresh
 from pricemill.operators.load_log import load_freshness, load_history
 from pricemill.operators.panel import normalize_panel
-from pricemill.plans.catalog import all_queries
+from pricemill.plans.catalog import run_query
 from pricemill.sources.audit import load_raw
 from pricemill.sources.backups import BackupStore
 from pricemill.sources.jdbc import Database
 from pricemill.sources.published import PANELS, Source
-from pricemill.sources.seed import starting_states
+from pricemill.sources.seed import default_states
 from pricemill.sources.warehouse import Warehouse
 from pricemill.streaming.monitor import monitor_loads
 from pricemill.streaming.releases import follow_figures, follow_inflation, land_releases
@@ -46,6 +46,10 @@ class Invocation:
     def source(self) -> Source:
         return Source(self.spark, self.options.source, dict(self.options.file))
 
+    @cached_property
+    def states(self) -> DataFrame:
+        return self.spark.read.parquet(self.options.states) if self.options.states else default_states(self.spark)
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse, self.options.prefix)
@@ -75,18 +79,18 @@ def _command(name: str, *needs: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("init", "source", "warehouse")
+@_command("init", "states", "warehouse")
 def _init(run: Invocation) -> Results:
     """Drop and recreate all three layers, and seed the states."""
-    layers.initialize(run.warehouse, starting_states(run.source))
+    layers.initialize(run.warehouse, run.states)
     return {"tables": layers.describe_catalog(run.warehouse)}
 
 
-@_command("reset", "layer", "source", "warehouse")
+@_command("reset", "layer", "states", "warehouse")
 def _reset(run: Invocation) -> None:
     """Empty the staging or the mart layer and leave the others alone."""
     if run.options.layer == "staging":
-        layers.reset_staging(run.warehouse, starting_states(run.source))
+        layers.reset_staging(run.warehouse, run.states)
     else:
         layers.reset_marts(run.warehouse)
 
@@ -217,9 +221,8 @@ def _view(run: Invocation) -> Results:
     return reports.mart_layer_reports(run.warehouse)
 
 
-@_command("query", "query", "source")
+@_command("query", "query")
 def _query(run: Invocation) -> Results:
     """Run a ready-made query on the published files."""
-    if run.options.file:
-        raise ValueError("Ready-made queries expect the standard file names; --file does not apply to them")
-    return {run.options.query: all_queries()[run.options.query](run.spark, run.options.source)}
+    name = run.options.query
+    return {name: run_query(run.spark, name, run.options.source, dict(run.options.param))}

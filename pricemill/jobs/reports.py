@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricemill.conventions import NATIONAL
 from pricemill.operators import mart_reports, raw_reports
 from pricemill.operators.load_log import recent_loads
-from pricemill.operators.panel import normalize_panel
+from pricemill.operators.panel import headline_rows, latest_date, national_rows, normalize_panel
 from pricemill.operators.quality import dataset_summary
-from pricemill.session import concurrently, small_frame
+from pricemill.session import checkpoint, concurrently, small_frame
 from pricemill.sources.files import save_parquet
 from pricemill.sources.warehouse import Warehouse
 from pricemill.tables import CATEGORY_MART, COMPARISON_MART, LOAD_LOG, RAW_CATEGORIES, RAW_PANEL, STATE_MART
@@ -46,21 +47,22 @@ def mart_layer_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def headline_reports(panel: DataFrame, national: str = NATIONAL) -> dict[str, DataFrame]:
     """The headline figures of a panel, with the data of the national trend chart and the state chart."""
-    trend = raw_reports.national_trend(panel, national)
-    if trend.isEmpty():
+    # All three need only the latest date and the national series, so the panel is searched for them once.
+    needed = checkpoint(panel.where((F.col("date") == latest_date(panel)) | (F.col("state") == national)))
+    if national_rows(headline_rows(needed), national).isEmpty():
         logger.warning("The national index is not available: no headline row has the state %r", national)
     return {
-        "headline_figures": raw_reports.headline_figures(panel, national),
-        "national_trend": trend,
-        "latest_state_levels": raw_reports.latest_state_levels(panel, national=national),
+        "headline_figures": raw_reports.headline_figures(needed, national),
+        "national_trend": raw_reports.national_trend(needed, national),
+        "latest_state_levels": raw_reports.latest_state_levels(needed, national=national),
     }
 
 
 def deliver(reports: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Write each report to ``<folder>/<name>`` as Parquet and return the leading one as it was written."""
+    """Write each report to the new Parquet folder ``<folder>/<name>``; return the leading one as written."""
     lead, lead_rows = next(iter(reports.items()))
     spark = lead_rows.sparkSession
-    saves = [partial(save_parquet, rows, f"{folder}/{name}") for name, rows in reports.items()]
+    saves = [partial(save_parquet, rows, f"{folder}/{name}", "errorifexists") for name, rows in reports.items()]
     for name, count in zip(reports, concurrently(spark, saves), strict=True):
         logger.info("Delivered %d rows to %s/%s", count, folder, name)
     return spark.read.schema(lead_rows.schema).parquet(f"{folder}/{lead}")

@@ -37,8 +37,8 @@ def nearest_peers(profiles: DataFrame, peers: int = 5) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy("point").orderBy("state"))
     indexed = checkpoint(_along_curve(points.withColumn("copy", copy).where(F.col("copy") <= wanted)))
 
-    searches = _searches(indexed, wanted)
     levels = math.ceil(indexed.count().bit_length() / _LEVEL_BITS)
+    searches = _searches(indexed, wanted, levels)
     for level in range(levels - 1, 0, -1):
         searches = _narrow(searches, _boxes(indexed, level), wanted)
 
@@ -76,36 +76,34 @@ def _along_curve(points: DataFrame) -> DataFrame:
     return numbered.withColumn("position", F.col("position") - 1).drop("code")
 
 
-def _searches(indexed: DataFrame, wanted: int) -> DataFrame:
-    """One search per distinct point, at the box that holds everything, with its first ``radius``."""
-    stretch = Window.partitionBy(F.shiftright("position", 2 * _LEVEL_BITS)).orderBy("position")
-    around = indexed.withColumn("around", F.collect_list("point").over(stretch.rowsBetween(-wanted, wanted)))
+def _box(level: int) -> Column:
+    """The number of the box of 16**level points that a point belongs to."""
+    return F.shiftright("position", level * _LEVEL_BITS)
+
+
+def _searches(indexed: DataFrame, wanted: int, top_level: int) -> DataFrame:
+    """One search per distinct point, with its first ``radius``, ``inside`` the box that holds everything."""
+    stretch = Window.partitionBy(_box(2)).orderBy("position").rowsBetween(-wanted, wanted)
+    around = indexed.withColumn("around", F.collect_list("point").over(stretch))
     radius = F.get(F.sort_array(F.transform("around", _distance)), wanted - 1)
     return around.where(F.col("copy") == 1).select(
         F.col("position").alias("search"),
         "point",
         F.coalesce(radius, F.lit(math.inf)).alias("radius"),
-        F.lit(0).cast("bigint").alias("box"),
+        _box(top_level).alias("inside"),
     )
 
 
 def _boxes(indexed: DataFrame, level: int) -> DataFrame:
-    """The size and the ``low`` and ``high`` corner of each box of 16**level points."""
+    """Each box of a level with its size, its ``low`` and ``high`` corner and the box that it lies ``inside``."""
 
     def corner(extreme: Callable[[Column], Column]) -> Column:
         return F.struct(*(extreme(F.col("point")[name]).alias(name) for name in _FEATURES))
 
-    boxes = indexed.groupBy(F.shiftright("position", level * _LEVEL_BITS).alias("box"))
+    boxes = indexed.groupBy(_box(level + 1).alias("inside"), _box(level).alias("box"))
     return boxes.agg(F.count("*").alias("size"), corner(F.min).alias("low"), corner(F.max).alias("high"))
 
 
-def _open(searches: DataFrame, contents: DataFrame) -> DataFrame:
-    """Replace each search's box by what it contains."""
-    first = F.shiftleft("box", _LEVEL_BITS)
-    opened = searches.withColumn("box", F.explode(F.sequence(first, first + (2**_LEVEL_BITS - 1))))
-    return join_lookup(opened, contents, ["box"], "inner")
-
-
 def _narrow(searches: DataFrame, boxes: DataFrame, wanted: int) -> DataFrame:
     """Go down one level. The far corner of a box with enough points is a radius too, and may be smaller."""
     spans = list(zip(_axes("point"), _axes("low"), _axes("high"), strict=True))
@@ -114,24 +112,22 @@ def _narrow(searches: DataFrame, boxes: DataFrame, wanted: int) -> DataFrame:
     tightest = F.min(F.when(F.col("size") >= wanted, far)).over(Window.partitionBy("search"))
     in_reach = F.col("near") <= F.col("radius")
     return (
-        _open(searches, boxes)
+        join_lookup(searches, boxes, ["inside"], "inner")
         .withColumn("near", near)
         .where(in_reach)
         .withColumn("radius", F.least("radius", tightest))
         .where(in_reach)
-        .select(*searches.columns)
+        .select("search", "point", "radius", F.col("box").alias("inside"))
     )
 
 
 def _nearest(searches: DataFrame, indexed: DataFrame, wanted: int) -> DataFrame:
     """Per distinct point, the ``nearest`` states in its remaining boxes, by distance and then by name."""
-    singles = indexed.select(
-        F.col("position").alias("box"), F.col("state").alias("peer_state"), F.col("point").alias("peer")
-    )
+    singles = indexed.select(_box(1).alias("inside"), F.col("state").alias("peer_state"), F.col("point").alias("peer"))
     place = F.row_number().over(Window.partitionBy("search").orderBy("distance", "peer_state"))
     found = F.struct("distance", "peer_state")
     return (
-        _open(searches, singles)
+        join_lookup(searches, singles, ["inside"], "inner")
         .withColumn("distance", _distance(F.col("peer")))
         .where(F.col("distance") <= F.col("radius"))
         .withColumn("place", place)

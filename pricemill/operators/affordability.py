@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricemill.functions.dates import month_start
 from pricemill.functions.numeric import is_finite, nan_to_null
 from pricemill.operators.joins import join_lookup
-from pricemill.operators.order_statistics import exact_median, with_rank
+from pricemill.operators.order_statistics import summarize_with_median, with_rank
 from pricemill.operators.panel import all_present
 from pricemill.session import checkpoint
 
@@ -43,11 +43,10 @@ def affordability_by_state(households: DataFrame, headline: DataFrame) -> DataFr
     keys = ["state", "year"]
     answered = all_present(["state", "survey_date"]) & is_finite(F.col("monthly_income"))
     incomes = households.where(answered).withColumn("year", F.year("survey_date"))
-    counts = incomes.groupBy(*keys).agg(F.count("*").alias("households"))
-    medians = exact_median(incomes, keys, "monthly_income", "median_income")
+    medians = summarize_with_median(incomes, keys, "monthly_income", "median_income", F.count("*").alias("households"))
     prices = headline.groupBy("state", F.year("month").alias("year")).agg(
         F.max_by("index_value", "month").alias("price_level")
     )
     real = F.col("median_income") * 100 / F.col("price_level")
-    powers = checkpoint(counts.join(medians, keys).join(prices, keys).withColumn("real_median_income", real))
+    powers = checkpoint(medians.join(prices, keys).withColumn("real_median_income", real))
     return with_rank(powers, ["year"], F.round("real_median_income", _RANK_DECIMALS), "rank_affordable")

@@ -16,9 +16,9 @@ from pricemill.operators.cells import (
 )
 from pricemill.operators.joins import join_lookup
 from pricemill.operators.marts import attach_region
-from pricemill.operators.order_statistics import exact_median, with_rank
+from pricemill.operators.order_statistics import summarize_with_median, with_rank
 from pricemill.operators.panel import component_rows, national_rows, state_rows
-from pricemill.operators.raw_reports import price_gap
+from pricemill.operators.raw_reports import gap_measures
 from pricemill.operators.staging import category_names
 from pricemill.session import materialize
 
@@ -72,9 +72,8 @@ def rank_history(headline: DataFrame) -> DataFrame:
 
 def price_gap_history(cells: DataFrame, national: str = NATIONAL) -> DataFrame:
     """The dearest and cheapest state, their gap and the median state for every division and month."""
-    levels = state_rows(cells, national)
-    gaps = price_gap(levels, _CROSS_SECTION, "index_value").drop("mean_index")
-    return join_lookup(gaps, exact_median(levels, _CROSS_SECTION, "index_value", "median_index"), _CROSS_SECTION)
+    gaps = gap_measures(F.col("index_value"))
+    return summarize_with_median(state_rows(cells, national), _CROSS_SECTION, "index_value", "median_index", *gaps)
 
 
 def top_categories_per_state(panel: DataFrame, categories: DataFrame, top: int = 5) -> DataFrame:

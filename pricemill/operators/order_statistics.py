@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricemill.operators.joins import join_lookup
 from pricemill.operators.ordering import PIECE, Ordering, PiecewiseOrdering
+from pricemill.session import materialize
 
 # Value bands are 1/4096 wide on a log scale: 0.025 points at an index of 100. Real indexes fill a few
 # thousand bands, and all doubles together under six million.
@@ -35,20 +36,22 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: Column, name: str) ->
     return join_lookup(valued, ranks, [*keys, "_value"]).drop("_value")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median of the non-null ``value``: the mean of the middle two for an even count.
+def summarize_with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, *measures: Column) -> DataFrame:
+    """Per group of rows with a ``value``: the aggregates in ``measures`` and the exact median as ``name``.
 
     Spark's own ``median`` holds a whole group in one task's memory. Here a quantile sketch first brackets
     the middle. Moving every value outside the bracket onto its nearer end leaves the median where it is,
     but only a few per thousand of the values distinct; these are counted and walked in order.
+
+    A sketch depends on the order of its input. The brackets are therefore stored, so that a task that
+    is retried sees the same ones.
     """
-    values = rows.select(*keys, F.col(value).alias("_value")).dropna(subset="_value")
-    brackets = values.groupBy(*keys).agg(
-        F.percentile_approx("_value", _MEDIAN_BRACKET, _SKETCH_ACCURACY).alias("_bracket")
-    )
-    clamped = F.least(F.greatest("_value", F.col("_bracket")[0]), F.col("_bracket")[1])
+    valued = rows.where(F.isnotnull(value))
+    bracket = F.percentile_approx(value, _MEDIAN_BRACKET, _SKETCH_ACCURACY).alias("_bracket")
+    summary = materialize(valued.groupBy(*keys).agg(*measures, bracket))
+    clamped = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
     counts = (
-        join_lookup(values, brackets, keys)
+        join_lookup(valued, summary.select(*keys, "_bracket"), keys)
         .groupBy(*keys, clamped.alias("_value"))
         .agg(F.count("*").alias("_ties"))
     )
@@ -59,4 +62,5 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     )
     lower = F.min(F.when(F.col("_reached") * 2 >= F.col("_size"), F.col("_value")))
     upper = F.min(F.when(F.col("_reached") * 2 > F.col("_size"), F.col("_value")))
-    return placed.groupBy(*keys).agg((lower / 2 + upper / 2).alias(name))
+    medians = placed.groupBy(*keys).agg((lower / 2 + upper / 2).alias(name))
+    return join_lookup(summary.drop("_bracket"), medians, keys)

@@ -116,8 +116,12 @@ def in_group_order(
 
 
 def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """A global sort for rows that may repeat. ``orderBy`` alone would send all copies of a row to one task."""
-    return rows.withColumn(PIECE, F.spark_partition_id()).orderBy(*order, PIECE).drop(PIECE)
+    """A global sort for rows that are costly to find and may repeat.
+
+    ``orderBy`` alone would compute the rows twice, once to choose its ranges, and would send all copies
+    of a row to one task. Here the rows are shuffled first, and their partition breaks ties.
+    """
+    return rows.hint("rebalance").withColumn(PIECE, F.spark_partition_id()).orderBy(*order, PIECE).drop(PIECE)
 
 
 def _hot_groups(rows: DataFrame, group: Column) -> list[int]:

@@ -1,8 +1,6 @@
 """A first look at the raw layer, before anything is staged."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.conventions import HIGH_PRICE_LEVEL, NATIONAL
@@ -55,29 +53,27 @@ def latest_state_levels(
     return ordered.withColumns({"above_threshold": exceeds(F.col("index"), threshold), "mean_index": mean})
 
 
-def price_gap(levels: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group: the number and mean of the figures, the dearest and the cheapest state and their gap.
+def gap_measures(level: Column) -> list[Column]:
+    """Aggregates over states' levels: their number, the dearest and the cheapest state, and the gap between.
 
-    Missing figures are ignored and ties go to the first state by name. Without ``keys`` there is one row.
+    Ties go to the first state by name.
     """
-    level = F.col(value)
     highest, lowest = F.max(level), F.min(level)
-    groups = levels.where(level.isNotNull()).groupBy(*keys)
-    return groups.agg(
+    return [
         F.count("*").alias("n_states"),
-        F.avg(level).alias("mean_index"),
         F.min(F.struct(-level, "state"))["state"].alias("highest_state"),
         highest.alias("highest_index"),
         F.min(F.struct(level, "state"))["state"].alias("lowest_state"),
         lowest.alias("lowest_index"),
         (highest - lowest).alias("gap_points"),
         pct_change(highest, lowest).alias("gap_pct"),
-    )
+    ]
 
 
 def latest_price_gap(panel: DataFrame, national: str = NATIONAL) -> DataFrame:
-    """One row: the ``price_gap`` between the states' latest headlines."""
-    return price_gap(_latest_state_headlines(panel, national), [], "index")
+    """One row: the mean and the ``gap_measures`` of the states' latest headlines, missing figures aside."""
+    levels = _latest_state_headlines(panel, national).where(F.isnotnull("index"))
+    return levels.agg(F.avg("index").alias("mean_index"), *gap_measures(F.col("index")))
 
 
 def headline_figures(panel: DataFrame, national: str = NATIONAL) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Finding the ready-made queries by name."""
+"""Finding and running the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,16 @@ _SUBJECTS = (
     estimates,
 )
 
+# How a parameter is read from text, by the type of its default.
+_PARSERS = {
+    bool: lambda text: text.lower() == "true",
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple: lambda text: tuple(text.split(";")),
+}
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function in ``plans`` that takes ``(spark, data_dir)``, by its name."""
@@ -50,3 +61,11 @@ def all_queries() -> dict[str, Query]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, parameters: Mapping[str, str]) -> DataFrame:
+    """Run a query with parameters given as text; semicolons separate the items of a list."""
+    query = all_queries()[name]
+    defaults = {parameter.name: parameter.default for parameter in inspect.signature(query).parameters.values()}
+    parsed = {key: _PARSERS.get(type(defaults.get(key)), str)(text) for key, text in parameters.items()}
+    return query(spark, data_dir, **parsed)

@@ -22,7 +22,7 @@ SELECT max(index) AS national_cpi FROM nation_wide WHERE date = (SELECT max(date
 
 PRICE_GAP = f"""
 WITH {_LATEST_HEADLINES}
-SELECT count(*) AS n_states, avg(index) AS mean_index,
+SELECT avg(index) AS mean_index, count(*) AS n_states,
     first(state ORDER BY index DESC, state) AS highest_state, max(index) AS highest_index,
     first(state ORDER BY index, state) AS lowest_state, min(index) AS lowest_index,
     max(index) - min(index) AS gap_points, {change("max(index)", "min(index)")} AS gap_pct

@@ -1,5 +1,6 @@
 """Parquet folders on any Hadoop file system."""
 
+import uuid
 from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass, field, replace
@@ -56,14 +57,21 @@ class Location:
         with closing(self._system.create(self._path())) as stream:
             stream.write(text.encode())
 
-    def discard(self) -> None:
-        """Remove something that the caller has just made itself."""
-        self._system.delete(self._path(), True)
+    def new_child(self) -> "OwnLocation":
+        """A place in this folder that nothing has used before."""
+        return OwnLocation((self / uuid.uuid4().hex).uri, self._system, self._path_class)
 
     def _path(self) -> JavaObject:
         return self._path_class(self.uri)
 
 
+class OwnLocation(Location):
+    """A place that this run has made itself, and the only kind that may be removed."""
+
+    def discard(self) -> None:
+        self._system.delete(self._path(), True)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet, including the nanosecond timestamps that pandas writes and Spark has no type for.
 
@@ -85,6 +93,6 @@ def counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return observation.get["rows"]
 
 
-def save_parquet(rows: DataFrame, path: str) -> int:
+def save_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Make ``rows`` the content of a Parquet folder and return their number."""
-    return counted(rows, lambda observed: observed.write.parquet(path, mode="overwrite"))
+    return counted(rows, lambda observed: observed.write.parquet(path, mode=mode))

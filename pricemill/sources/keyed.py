@@ -1,6 +1,5 @@
 """Upserts into a partitioned Parquet table."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -71,7 +70,7 @@ class KeyedTable:
         self.warehouse.write(self.name, self._gathered(rows), partition_by=[self.partition])
 
     def _commit(self, partitions: DataFrame) -> None:
-        journal = self.warehouse.side_folder(self.name, "journal") / uuid.uuid4().hex
+        journal = self.warehouse.side_folder(self.name, "journal").new_child()
         partitions.write.parquet(journal.uri)
         (journal / _READY).write_text()
         self._apply(self.warehouse.spark.read.schema(partitions.schema).parquet(journal.uri))

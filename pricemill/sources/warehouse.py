@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricemill.session import scratch_folder, small_frame
 from pricemill.sources.files import Location, counted
-from pricemill.tables import DECLARED, LAYERS, layer_of, short_name
+from pricemill.tables import DECLARED, LAYERS, LOAD_LOG, layer_of, short_name
 
 logger = logging.getLogger(__name__)
 
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
+# Whatever the cluster's defaults, a write replaces all partitions and leaves a _SUCCESS marker.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.[a-z][a-z0-9_]*")
 
 
@@ -106,19 +109,22 @@ class Warehouse:
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(WRITE_MODES)}")
-        name = self.catalog_name(table)
+        name, folder = self.catalog_name(table), self.folder(table)
         self._open_layer(layer_of(table), create=True)
-        is_new = mode == "replace" or not self.exists(table)
-        settings = {"path": self.folder(table).uri, "partitionOverwriteMode": "static", **(options or {})}
+        # What an unfinished first write has left behind is no table, and must not block the next one.
+        is_new = mode == "replace" or not (self.exists(table) or folder.holds_data())
+        settings = {"path": folder.uri, **_WRITE_OPTIONS, **(options or {})}
 
         def save(observed: DataFrame) -> None:
             ordered = observed.sortWithinPartitions(*partition_by, *sort_by) if sort_by else observed
-            ordered.write.saveAsTable(name, "parquet", WRITE_MODES[mode], list(partition_by), **settings)
+            writer = ordered.write.mode("overwrite" if is_new else WRITE_MODES[mode]).options(**settings)
+            writer.saveAsTable(name, "parquet", partitionBy=list(partition_by))
 
         count = counted(rows, save)
         if is_new:
             self._comment(table)
         if rows.sparkSession is not self.spark:
+            # A streaming batch belongs to a session of its own, whose writes this one does not notice.
             self.spark.catalog.refreshTable(name)
         logger.info("Wrote %d rows to %s", count, table)
         return count
@@ -148,17 +154,17 @@ class Warehouse:
         self._open_layer(layer_of(table), create=True)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         # Even without rows, the file records the schema for applications that start with an empty catalog.
-        shaped.write.parquet(folder.uri, mode="overwrite")
-        columns = ", ".join(field.ddl for field in declared.fields)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet COMMENT :comment LOCATION :folder",
-            {"comment": declared.comment, "folder": folder.uri},
-        )
+        shaped.write.options(**_WRITE_OPTIONS).parquet(folder.uri, mode="overwrite")
+        self._declare(table, folder.uri)
 
     def link(self, table: str, path: str) -> None:
         """Register existing Parquet files as ``table`` without copying them."""
         name = self.catalog_name(table)
         self._open_layer(layer_of(table), create=True)
+        if table == LOAD_LOG:
+            # The audit log never changes shape, and its column defaults are not in its files.
+            self._declare(table, path)
+            return
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION :path", {"path": path})
         description = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
         if any(row.col_name == "# Partition Information" for row in description):
@@ -196,6 +202,13 @@ class Warehouse:
         self._open_layers.add(layer)
         return True
 
+    def _declare(self, table: str, path: str) -> None:
+        name, columns = self.catalog_name(table), ", ".join(field.ddl for field in DECLARED[table].fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet COMMENT :comment LOCATION :path",
+            {"comment": DECLARED[table].comment, "path": path},
+        )
+
     def _comment(self, table: str) -> None:
         if table in DECLARED:
             statement = f"COMMENT ON TABLE {self.catalog_name(table)} IS :comment"

@@ -63,7 +63,9 @@ def land_releases(source: Source, warehouse: Warehouse, pace: Pace = CATCH_UP) -
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         origin = f"stream batch {batch_id}"
-        if not _was_landed(warehouse, origin):
+        if _was_audited(warehouse, origin):
+            store(batch, batch_id)
+        else:
             audited(warehouse, LANDED, partial(store, batch, batch_id), origin)
 
     for table in routes:
@@ -77,7 +79,7 @@ def land_releases(source: Source, warehouse: Warehouse, pace: Pace = CATCH_UP) -
     )
 
 
-def _was_landed(warehouse: Warehouse, origin: str) -> bool:
+def _was_audited(warehouse: Warehouse, origin: str) -> bool:
     """Whether a batch got as far as its audit row before the stream was stopped."""
     entries = load_log(warehouse).where(F.col("table_name") == short_name(LANDED))
     return not entries.where((F.col("source_file") == origin) & (F.col("load_status") == SUCCESS)).isEmpty()

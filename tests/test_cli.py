@@ -77,7 +77,10 @@ def test_a_failed_refresh_exits_with_one(run, caplog):
     assert "Missing columns: state, date, division, index" in caplog.text
 
 
-def test_any_ready_made_query_runs_by_name(run, capsys):
+def test_any_ready_made_query_runs_by_name(run, landing, capsys):
     assert all(query.__doc__ for query in all_queries().values())
-    assert run("query", "top_inflation_states") == 0
-    assert "11.88" in capsys.readouterr().out
+    assert run("query", "top_inflation_states", "--source", landing, "--param", "top=1") == 0
+    shown = capsys.readouterr().out
+    assert "11.88" in shown
+    assert "Birch" not in shown
+    assert run("query", "top_inflation_states", "--source", landing, "--param", "bottom=1") == 1

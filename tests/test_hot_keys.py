@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricemill.operators.joins import join_lookup
-from pricemill.operators.order_statistics import exact_median, with_rank
+from pricemill.operators.order_statistics import summarize_with_median, with_rank
 from pricemill.operators.ordering import HOT_GROUP_SETTING, PIECE, PiecewiseOrdering, in_group_order, sort_rows
 from pricemill.session import small_frame
 from tests.compare import assert_rows, executed_plan, rows_of
@@ -103,4 +103,4 @@ def test_medians_are_exact_for_groups_of_any_size(spark):
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)]
     frame = small_frame(spark, [*rows, ("no values", None)], "key string, value double").repartition(5)
     expected = [(key, statistics.median(values)) for key, values in groups.items()]
-    assert_rows(exact_median(frame, ["key"], "value", "median"), expected)
+    assert_rows(summarize_with_median(frame, ["key"], "value", "median"), expected)

@@ -63,10 +63,16 @@ def test_initializing_again_forgets_everything(spark, source, warehouse):
 
 def test_audit_rows_default_to_now_and_success(spark, warehouse):
     warehouse.create(LOAD_LOG)
-    spark.sql(f"INSERT INTO {warehouse.catalog_name(LOAD_LOG)} (load_id, table_name) VALUES (1, 'by_hand')")
-    entry = warehouse.read(LOAD_LOG).first()
-    assert entry.load_status == "SUCCESS"
-    assert entry.load_timestamp is not None
+    for application in (warehouse, restarted(warehouse)):
+        assert application.exists(LOAD_LOG)
+        spark.sql(f"INSERT INTO {application.catalog_name(LOAD_LOG)} (load_id, table_name) VALUES (1, 'by_hand')")
+    entries = application.read(LOAD_LOG).selectExpr("load_status", "load_timestamp IS NOT NULL")
+    assert_rows(entries, [("SUCCESS", True)] * 2)
+
+
+def test_an_unfinished_first_load_does_not_block_the_next(spark, warehouse):
+    (local_path(warehouse.folder(RAW_PANEL)) / "_temporary").mkdir(parents=True)
+    assert warehouse.write(RAW_PANEL, numbers(spark, 1.0), "fail") == 1
 
 
 def test_a_reset_restores_the_declared_shape_of_one_layer_only(spark, warehouse):
