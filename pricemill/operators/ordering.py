@@ -6,6 +6,7 @@ consecutive ranges of its order. Each piece is windowed on its own, and only a f
 to carry the result across the cuts. The result is exactly that of the plain window.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,8 +24,9 @@ _DEFAULT_HOT_GROUP_ROWS = 20_000
 _MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 50
 
-# Pieces are hashed to tasks, so it takes several per task for the load to even out.
-_PIECES_PER_TASK = 8
+# Pieces are hashed to tasks, so it takes several per task for the load to even out; more gain nothing.
+_PIECES_PER_HOT_ROWS = 4
+_MAX_PIECES_PER_TASK = 16
 
 PIECE = "_piece"
 
@@ -105,40 +107,40 @@ def in_group_order(
     Finding the hot groups takes one pass over the key columns when this function is called. Without any,
     the plan is a plain window.
     """
-    group = F.xxhash64(F.lit(0), *keys)
-    hot_groups = _hot_groups(rows, group)
-    if not hot_groups:
+    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
+    group = "xxhash64(0" + "".join(f", `{key}`" for key in keys) + ")"
+    sizes = _large_groups(rows, F.expr(group), hot_rows)
+    if not sizes:
         return compute(rows, Ordering(keys, order))
-    is_hot = group.isin(hot_groups)
+    is_hot = F.expr(f"{group} IN ({', '.join(map(str, sizes))})")
+    pieces = math.ceil(_PIECES_PER_HOT_ROWS * sum(sizes.values()) / hot_rows)
     ordinary = compute(rows.where(~is_hot), Ordering(keys, order))
-    hot = compute(_cut_into_pieces(rows.where(is_hot), keys, order), PiecewiseOrdering(keys, order))
+    hot = compute(_cut(rows.where(is_hot), [*keys, *order], pieces), PiecewiseOrdering(keys, order))
     return ordinary.unionByName(hot.drop(PIECE))
 
 
-def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """A global sort for rows that are costly to find and may repeat.
-
-    ``orderBy`` alone would compute the rows twice, once to choose its ranges, and would send all copies
-    of a row to one task. Here the rows are shuffled first, and their partition breaks ties.
-    """
-    return rows.hint("rebalance").withColumn(PIECE, F.spark_partition_id()).orderBy(*order, PIECE).drop(PIECE)
-
-
-def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
-    """Estimate which groups are large. The estimate picks each group's route and cannot alter a result."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
-    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("group")).count()
-    largest = sizes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row.group for row in largest.take(_MAX_HOT_GROUPS)]
+def _large_groups(rows: DataFrame, group: Column, least_rows: int) -> dict[int, float]:
+    """The estimated sizes of the large groups. They pick each group's route and cannot alter a result."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
+    sizes = rows.sample(fraction, seed=0).groupBy(group).agg((F.count("*") / fraction).alias("size"))
+    return dict(sizes.where(F.col("size") >= least_rows).orderBy(F.desc("size")).take(_MAX_HOT_GROUPS))
 
 
-def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _cut(rows: DataFrame, order: Sequence[Column | str], pieces: int) -> DataFrame:
     """Number the rows by equally large ranges of their order.
 
     The input partition breaks ties, so that even identical copies spread out. Range bounds differ from
     one evaluation to the next, so the numbered rows are checkpointed.
     """
-    pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.withColumn(PIECE, F.spark_partition_id()).repartitionByRange(pieces, *keys, *order, PIECE)
+    enough = _MAX_PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.withColumn(PIECE, F.spark_partition_id()).repartitionByRange(min(pieces, enough), *order, PIECE)
     return checkpoint(ranges.withColumn(PIECE, F.spark_partition_id()))
+
+
+def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """A global sort for rows that are costly to find and may repeat.
+
+    ``orderBy`` alone would compute the rows twice, once to choose its ranges, and would send all copies
+    of a row to one task. Here the rows are shuffled first, and their partition breaks ties.
+    """
+    return rows.hint("rebalance").withColumn(PIECE, F.spark_partition_id()).orderBy(*order, PIECE).drop(PIECE)

@@ -9,18 +9,10 @@ from pricemill.operators.cells import monthly_cells
 from pricemill.operators.comparisons import check_hierarchy
 from pricemill.operators.panel import stack
 from pricemill.operators.staging import stage_categories, stage_panel
-from pricemill.plans.marts import category_mart, comparison_mart, state_mart
+from pricemill.plans.marts import CORE_MARTS
 from pricemill.sources.published import PANELS, Source
 from pricemill.sources.warehouse import Warehouse
-from pricemill.tables import (
-    CATEGORY_MART,
-    COMPARISON_MART,
-    DECLARED,
-    STAGED_CATEGORIES,
-    STAGED_PANEL,
-    STATE_MART,
-    short_name,
-)
+from pricemill.tables import DECLARED, STAGED_CATEGORIES, STAGED_PANEL, short_name
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +57,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each declared rule of the three marts."""
     source = Source(spark, data_dir)
-    builders = {STATE_MART: state_mart, CATEGORY_MART: category_mart, COMPARISON_MART: comparison_mart}
-    return _violations({table: build(source) for table, build in builders.items()})
+    return _violations({table: build(source) for table, build in CORE_MARTS.items()})
 
 
 def conform_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:

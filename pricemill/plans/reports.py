@@ -12,11 +12,11 @@ from pricemill.jobs.transform import replace_tables
 from pricemill.operators import mart_reports, raw_reports
 from pricemill.operators.marts import inflation_by_state
 from pricemill.operators.staging import unlabelled
-from pricemill.plans.marts import category_mart, comparison_mart, state_mart
+from pricemill.plans.marts import CORE_MARTS, category_mart, comparison_mart, state_mart
 from pricemill.session import scratch_folder, small_frame
 from pricemill.sources.published import Source
 from pricemill.sources.warehouse import Warehouse
-from pricemill.tables import CATEGORY_MART, COMPARISON_MART, LOAD_LOG, RAW_CATEGORIES, RAW_PANEL, STATE_MART
+from pricemill.tables import LOAD_LOG, RAW_CATEGORIES, RAW_PANEL
 
 
 def explore_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,7 @@ def quick_analysis(spark: SparkSession, data_dir: str, national: str = NATIONAL)
 def view_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts, deliver their four standard reports and return each state's latest inflation."""
     source, warehouse = Source(spark, data_dir), Warehouse.scratch(spark)
-    builders = {STATE_MART: state_mart, CATEGORY_MART: category_mart, COMPARISON_MART: comparison_mart}
-    replace_tables(warehouse, {table: partial(build, source) for table, build in builders.items()})
+    replace_tables(warehouse, {table: partial(build, source) for table, build in CORE_MARTS.items()})
     reports = mart_layer_reports(warehouse)
     deliver(reports, scratch_folder(spark, "reports"))
     return reports["latest_inflation_by_state"]

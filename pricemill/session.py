@@ -26,6 +26,8 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A panel row takes about four bytes in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # One refresh generates more than the default 100 classes, and evicted ones are compiled all over again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
