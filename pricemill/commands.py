@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pricemill.jobs import backup, daily, extract, layers, reports, transform
 from pricemill.jobs.merge import MergedPanel
 from pricemill.jobs.refresh import Refresh, full_refresh
+from pricemill.jobs.series_marts import build_series_marts
 from pricemill.operators.load_log import load_freshness, load_history
-from pricemill.operators.panel import normalize_panel
 from pricemill.plans.catalog import run_query
 from pricemill.sources.audit import load_raw
 from pricemill.sources.backups import BackupStore
+from pricemill.sources.clustered import store_clustered
 from pricemill.sources.jdbc import Database
 from pricemill.sources.published import PANELS, Source
 from pricemill.sources.seed import default_states
@@ -24,7 +25,7 @@ from pricemill.streaming.monitor import monitor_loads
 from pricemill.streaming.releases import follow_figures, follow_inflation, land_releases
 from pricemill.streaming.runner import Pace
 from pricemill.streaming.snapshots import follow_snapshots
-from pricemill.tables import LOAD_LOG, MARTS, RAW_PANEL, short_name
+from pricemill.tables import LOAD_LOG, MARTS, STAGED_PANEL, short_name
 
 STREAMS = {
     "snapshots": follow_snapshots,
@@ -133,6 +134,24 @@ def _marts(run: Invocation) -> None:
     transform.build_marts(run.warehouse, strict=run.options.strict)
 
 
+@_command("series", "warehouse")
+def _series(run: Invocation) -> None:
+    """Rebuild the analyses along each state's series from the raw panel."""
+    build_series_marts(run.warehouse, transform.raw_panel(run.warehouse))
+
+
+@_command("conform", "warehouse")
+def _conform(run: Invocation) -> None:
+    """Store a copy of the staged panel in its declared shape, and the rows that do not fit."""
+    transform.store_conformed(run.warehouse, STAGED_PANEL, run.warehouse.read(STAGED_PANEL))
+
+
+@_command("cluster", "warehouse")
+def _cluster(run: Invocation) -> None:
+    """Store a copy of the staged panel that is laid out for lookups."""
+    store_clustered(run.warehouse, run.warehouse.read(STAGED_PANEL))
+
+
 @_command("merge", "source", "warehouse")
 def _merge(run: Invocation) -> None:
     """Merge the release feed into the current figures and their marts."""
@@ -212,7 +231,7 @@ def _explore(run: Invocation) -> Results:
 @_command("overview", "warehouse", "national")
 def _overview(run: Invocation) -> Results:
     """Give the headline figures and the data of the two overview charts."""
-    return reports.headline_reports(normalize_panel(run.warehouse.read(RAW_PANEL)), run.options.national)
+    return reports.headline_reports(transform.raw_panel(run.warehouse), run.options.national)
 
 
 @_command("view", "warehouse")

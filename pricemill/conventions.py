@@ -20,6 +20,9 @@ BASKET = tuple(f"{code:02d}" for code in range(1, 14))
 # The level of every series in its base year.
 BASE_LEVEL = 100.0
 
+# The year to which series are rebased unless another is asked for.
+NEW_BASE_YEAR = 2024
+
 # States with a headline index above this level are flagged as expensive.
 HIGH_PRICE_LEVEL = 135.0
 

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.conventions import NATIONAL
+from pricemill.jobs.transform import raw_panel
 from pricemill.operators import mart_reports, raw_reports
 from pricemill.operators.load_log import recent_loads
-from pricemill.operators.panel import headline_rows, latest_date, national_rows, normalize_panel
+from pricemill.operators.panel import headline_rows, latest_date, national_rows
 from pricemill.operators.quality import dataset_summary
 from pricemill.session import checkpoint, concurrently, small_frame
 from pricemill.sources.files import save_parquet
 from pricemill.sources.warehouse import Warehouse
-from pricemill.tables import CATEGORY_MART, COMPARISON_MART, LOAD_LOG, RAW_CATEGORIES, RAW_PANEL, STATE_MART
+from pricemill.tables import CATEGORY_MART, COMPARISON_MART, LOAD_LOG, RAW_CATEGORIES, STATE_MART
 
 logger = logging.getLogger(__name__)
 
 
 def raw_layer_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Size and coverage of the raw panel, its latest levels, its codes and the recent loads."""
-    panel = normalize_panel(warehouse.read(RAW_PANEL))
+    panel = raw_panel(warehouse)
     tables = [(table,) for table in warehouse.tables("raw")]
     return {
         "summary": dataset_summary(panel),

@@ -43,6 +43,11 @@ def replace_tables(warehouse: Warehouse, builders: Mapping[str, Callable[[], Dat
     return dict(zip(builders, counts, strict=True))
 
 
+def raw_panel(warehouse: Warehouse) -> DataFrame:
+    """The raw panel, typed and without NaN even if it was loaded by other means than ``load_raw``."""
+    return normalize_panel(warehouse.read(RAW_PANEL))
+
+
 def check_staging(raw: DataFrame, staged: DataFrame, strict: bool = False) -> DataFrame:
     """Run ``staging_checks`` and return their row. Findings are warnings, or with ``strict`` an error."""
     checks = staging_checks(raw, staged)
@@ -73,7 +78,7 @@ def store_staging(warehouse: Warehouse, panel: DataFrame, categories: DataFrame)
 
 def build_staging(warehouse: Warehouse, strict: bool = False) -> dict[str, int]:
     """Replace both staging tables from the raw tables, check the result and return their row counts."""
-    panel = normalize_panel(warehouse.read(RAW_PANEL))
+    panel = raw_panel(warehouse)
     counts = store_staging(warehouse, panel, warehouse.read(RAW_CATEGORIES))
     check_staging(panel, warehouse.read(STAGED_PANEL), strict)
     return counts

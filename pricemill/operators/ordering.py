@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricemill.operators.joins import join_lookup
-from pricemill.session import checkpoint
+from pricemill.session import checkpoint, shuffle_partitions
 
 # A group with about this many rows or more is cut into pieces.
 HOT_GROUP_SETTING = "spark.pricemill.hotGroupRows"
@@ -132,7 +132,7 @@ def _cut(rows: DataFrame, order: Sequence[Column | str], pieces: int) -> DataFra
     The input partition breaks ties, so that even identical copies spread out. Range bounds differ from
     one evaluation to the next, so the numbered rows are checkpointed.
     """
-    enough = _MAX_PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    enough = _MAX_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     ranges = rows.withColumn(PIECE, F.spark_partition_id()).repartitionByRange(min(pieces, enough), *order, PIECE)
     return checkpoint(ranges.withColumn(PIECE, F.spark_partition_id()))
 

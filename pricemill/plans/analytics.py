@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemill.conventions import NATIONAL
+from pricemill.conventions import NATIONAL, NEW_BASE_YEAR
+from pricemill.jobs.series_marts import build_series_marts
 from pricemill.models.smoothing import smooth_trend
 from pricemill.operators import affordability, comparisons, series
 from pricemill.operators.cells import headline_cells, latest_month, monthly_cells
+from pricemill.session import small_frame
 from pricemill.sources.published import Source
+from pricemill.sources.warehouse import Warehouse
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +27,7 @@ def deflation_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.deflation_spells(monthly_cells(panel), latest_month(panel))
 
 
-def rebase_index(spark: SparkSession, data_dir: str, base_year: int = 2024) -> DataFrame:
+def rebase_index(spark: SparkSession, data_dir: str, base_year: int = NEW_BASE_YEAR) -> DataFrame:
     """Every series moved to a newer base year, so that recent price growth compares directly."""
     return series.rebase(_cells(spark, data_dir), base_year)
 
@@ -44,6 +47,12 @@ def smooth_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth_trend(_cells(spark, data_dir))
 
 
+def run_series_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all analyses along the series from one bucketed table of cells; return each table's size."""
+    counts = build_series_marts(Warehouse.scratch(spark), Source(spark, data_dir).panel())
+    return small_frame(spark, counts.items(), "table_name string, row_count bigint")
+
+
 def inflation_by_region(spark: SparkSession, data_dir: str, national: str = NATIONAL) -> DataFrame:
     """Mean index and inflation per region, division and month."""
     return comparisons.inflation_by_region(_cells(spark, data_dir), Source(spark, data_dir).states(), national)

@@ -1,5 +1,7 @@
 """What the queries in ``analytics`` return, in DuckDB SQL."""
 
+from pricemill.plans.marts_sql import INFLATION_BY_STATE_CATEGORY
+from pricemill.plans.quality_sql import INDEX_OUTLIERS, SERIES_GAPS
 from pricemill.plans.shared_sql import CELL_CHANGES, CELLS, LATEST_MONTH, change
 
 _HEADLINE = f"{CELLS}, headline AS (SELECT state, month, index_value FROM cells WHERE division = 'overall')"
@@ -71,6 +73,23 @@ smoothed AS (
 SELECT state, division, month, index_value, level, level + slope AS next_index FROM smoothed
 """
 
+SERIES_TABLES = {
+    "staging.cpi_cells": f"WITH {CELLS} SELECT * FROM cells",
+    "mart.inflation_by_state_category": INFLATION_BY_STATE_CATEGORY,
+    "mart.annual_inflation": ANNUAL_INFLATION,
+    "mart.deflation_spells": DEFLATION_SPELLS,
+    "mart.rebased_index": REBASED_INDEX,
+    "mart.filled_months": FILLED_MONTHS,
+    "mart.seasonal_adjustment": SEASONAL_ADJUSTMENT,
+    "mart.smoothed_trend": SMOOTHED_TREND,
+    "mart.series_gaps": SERIES_GAPS,
+    "mart.index_outliers": INDEX_OUTLIERS,
+}
+
+SERIES_TABLE_SIZES = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM ({sql})" for table, sql in SERIES_TABLES.items()
+)
+
 INFLATION_BY_REGION = f"""
 WITH {CELLS},
 means AS (

@@ -6,9 +6,9 @@ import uuid
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from pricemill.session import scratch_folder, small_frame
+from pricemill.session import scratch_folder, shuffle_partitions, small_frame
 from pricemill.sources.files import Location, counted
 from pricemill.tables import DECLARED, LAYERS, LOAD_LOG, layer_of, short_name
 
@@ -26,6 +26,18 @@ class MissingTableError(LookupError):
     """A job needs a table that no earlier job has written."""
 
 
+def _laid_out(
+    rows: DataFrame, partition_by: Sequence[str], bucket_by: Sequence[str], sort_by: Sequence[str]
+) -> DataFrameWriter:
+    if bucket_by:
+        buckets = shuffle_partitions(rows.sparkSession)
+        writer = rows.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by)
+        writer = writer.sortBy(*sort_by) if sort_by else writer
+    else:
+        writer = (rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows).write
+    return writer.partitionBy(*partition_by)
+
+
 class Warehouse:
     """Tables are named ``<layer>.<table>`` and stored in ``<root>/<layer>.db/<table>``.
 
@@ -99,13 +111,15 @@ class Warehouse:
         rows: DataFrame,
         mode: str = "replace",
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ) -> int:
         """Store ``rows`` and return their number.
 
         ``replace`` swaps the table's rows and schema, ``append`` adds to it and ``fail`` refuses a table
-        that exists. ``sort_by`` orders the rows within each file.
+        that exists. ``bucket_by`` keeps equal keys in one file, of as many as there are shuffle partitions,
+        and ``sort_by`` orders the rows within each file.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(WRITE_MODES)}")
@@ -116,9 +130,8 @@ class Warehouse:
         settings = {"path": folder.uri, **_WRITE_OPTIONS, **(options or {})}
 
         def save(observed: DataFrame) -> None:
-            ordered = observed.sortWithinPartitions(*partition_by, *sort_by) if sort_by else observed
-            writer = ordered.write.mode("overwrite" if is_new else WRITE_MODES[mode]).options(**settings)
-            writer.saveAsTable(name, "parquet", partitionBy=list(partition_by))
+            writer = _laid_out(observed, partition_by, bucket_by, sort_by).options(**settings)
+            writer.saveAsTable(name, "parquet", "overwrite" if is_new else WRITE_MODES[mode])
 
         count = counted(rows, save)
         if is_new:

@@ -79,7 +79,8 @@ def test_a_restore_takes_the_last_finished_backup_up_to_the_day(spark, warehouse
     folder = local_path(store.root) / "raw/cpi"
     store.save("cpi", DAY - timedelta(1), panel_at(spark, 1.0))
     write_file(folder / f"date={DAY}/cpi_data.parquet", PANEL, [("A", month(0), "01", float("nan"))])
-    (folder / f"date={NEXT_DAY}/_temporary").mkdir(parents=True)
+    write_file(folder / f"date={NEXT_DAY}/part-0.parquet", PANEL, [("A", month(0), "01", 3.0)])
+    (folder / f"date={NEXT_DAY}/_temporary").mkdir()
     (folder / "date=2026-02-30").mkdir()
     store.save("cpi", NEXT_DAY + timedelta(1), panel_at(spark, 4.0))
 

@@ -51,6 +51,7 @@ def test_every_step_runs_alone(spark, run, tmp_path, capsys, caplog):
     database = Database.in_process(spark)
     assert run("publish", "--url", database.url) == 0
     assert database.read(spark, "inflation_by_state", "date").count() == 28
+    assert run("conform") == run("cluster") == run("series") == 0
     assert run("reset", "mart") == run("tables") == 0
 
 
