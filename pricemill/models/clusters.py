@@ -1,7 +1,7 @@
 """Cost-of-living types: k-means over the states' price profiles.
 
-MLlib's ``KMeans`` seeds at random in proportion to squared distance. One slipped decimal point then draws
-nearly every seed, and fewer groups come back than were asked for. Seeding with the farthest profile is
+MLlib's ``KMeans`` seeds at random in proportion to squared distance. One slipped decimal point can then draw
+nearly every seed, and it may return fewer groups than were asked for. Seeding with the farthest profile is
 deterministic and fills every group.
 """
 

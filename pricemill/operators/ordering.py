@@ -24,7 +24,8 @@ _DEFAULT_HOT_GROUP_ROWS = 20_000
 _MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 50
 
-# Pieces are hashed to tasks, so it takes several per task for the load to even out; more gain nothing.
+# A piece is a quarter as large as the smallest hot group, until there are enough for every task. Pieces
+# are hashed to tasks, so it takes several per task for the load to even out.
 _PIECES_PER_HOT_ROWS = 4
 _MAX_PIECES_PER_TASK = 16
 
@@ -73,6 +74,7 @@ class PiecewiseOrdering(Ordering):
             {name: wrapped(*lag).over(in_piece) for name, lag in lags.items()}
             | {"_position": position, "_inside": F.when(far_from_cuts, F.col(PIECE))}
         )
+        # The rows near a cut, with a null ``_inside``, come together; all others stay with their piece.
         across_cuts = Window.partitionBy("_inside", *self.keys).orderBy(PIECE, "_position")
         return local.withColumns(
             {name: F.coalesce(name, wrapped(*lag).over(across_cuts))["value"] for name, lag in lags.items()}
@@ -80,9 +82,7 @@ class PiecewiseOrdering(Ordering):
 
     def running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
         """Sum within the piece and add the totals of the pieces before it."""
-        earlier_pieces = (
-            Window.partitionBy(*self.keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier_pieces = Window.partitionBy(*self.keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             rows.groupBy(*self.keys, PIECE)
             .agg(F.sum(amount).alias("_total"))

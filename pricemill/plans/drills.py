@@ -3,7 +3,7 @@
 import logging
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +40,10 @@ def run_scheduled_refresh(spark: SparkSession, data_dir: str, day: date = DRILL_
     """Stop the daily run in the middle of the marts, start it again and return each task's outcome."""
     refresh = Refresh(Source(spark, data_dir), Warehouse.scratch(spark), BackupStore.scratch(spark), day)
     stopping = TASKS | {"transform_mart": replace(TASKS["transform_mart"], work=_stop_after_first_mart)}
+    run = DailyRun(refresh, retry_delay=timedelta(0))
     with suppress(_Stopped):
-        DailyRun(refresh, tasks=stopping).run()
-    return DailyRun(refresh).run()
+        replace(run, tasks=stopping).run()
+    return run.run()
 
 
 def run_backup(spark: SparkSession, data_dir: str, day: date = DRILL_DAY) -> DataFrame:
