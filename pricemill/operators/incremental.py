@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemill.operators.joins import join_lookup
-from pricemill.operators.mart_reports import of_states
 from pricemill.operators.marts import ROW_STEPS, by_date, with_inflation, with_row_changes
-from pricemill.operators.panel import component_rows, headline_rows
+from pricemill.operators.panel import component_rows, headline_rows, of_states
 
 _REACH = max(ROW_STEPS.values())
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.functions.numeric import round_figure
-from pricemill.operators.joins import join_lookup
 from pricemill.operators.ordering import sort_rows
 from pricemill.operators.panel import latest_rows
 
@@ -38,13 +37,8 @@ def top_inflation_states(state_mart: DataFrame, top: int = 5) -> DataFrame:
     return highest.select("state", *_rounded(inflation_rate_pct="yoy_change"))
 
 
-def of_states(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows whose state is in the ``state`` column of ``chosen``."""
-    return join_lookup(rows, chosen.select("state"), ["state"], "left_semi")
-
-
 def inflation_trend(state_mart: DataFrame) -> DataFrame:
-    """Yearly inflation over time, one line per state. Narrow the mart with ``of_states`` first."""
+    """Yearly inflation over time, one line per state. Narrow the mart with ``panel.of_states`` first."""
     points = state_mart.select("state", "date", "inflation_rate")
     return sort_rows(points, "state", F.asc_nulls_last("date"), "inflation_rate")
 

@@ -15,7 +15,7 @@ from pricemill.operators.joins import join_lookup
 from pricemill.operators.order_statistics import with_rank
 from pricemill.operators.ordering import Ordering, in_group_order
 from pricemill.operators.panel import component_rows, headline_rows, latest_rows, pivot_divisions
-from pricemill.operators.staging import category_names
+from pricemill.operators.staging import category_names, with_labels
 from pricemill.session import checkpoint
 
 # How many rows back each change looks.
@@ -64,6 +64,15 @@ def inflation_by_category(staged: DataFrame, headline: str = HEADLINE, strict: b
     return with_row_changes(category_average(staged, headline), ordering, "avg_index", strict)
 
 
+def inflation_by_category_unstaged(panel: DataFrame, categories: DataFrame) -> DataFrame:
+    """The category mart of a panel that has not been staged.
+
+    A label depends on the division alone, so the means are taken first and only they are labelled.
+    """
+    means = panel.groupBy("date", "division").agg(F.avg("index").alias("index_value"))
+    return inflation_by_category(with_labels(means, categories))
+
+
 def inflation_by_subcategory(panel: DataFrame, categories: DataFrame, digits: int) -> DataFrame:
     """The category mart of a three- or four-digit panel; ``category_name`` is null for unlisted codes."""
     means = (

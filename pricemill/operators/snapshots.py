@@ -1,11 +1,27 @@
-"""What changed between dated full copies of the panel."""
+"""Dated full copies of the panel: taking them apart, and what changed between them."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.conventions import OBSERVATION_KEY
 from pricemill.operators.cells import monthly_cells, yearly_rates
-from pricemill.operators.panel import headline_rows, keyed_rows
+from pricemill.operators.panel import all_present, headline_rows
+from pricemill.session import scratch_folder
+
+# Up to this many days, scanning an archive once per day is cheaper than rewriting it by day.
+_MAX_RESCANS = 8
+
+
+def split_by_day(archive: DataFrame) -> dict[date, DataFrame]:
+    """The snapshots in a table of dated copies, oldest first and without their ``snapshot_date``."""
+    days = sorted(archive.select(F.collect_set("snapshot_date")).first()[0])
+    if len(days) > _MAX_RESCANS:
+        folder = scratch_folder(archive.sparkSession, "archive")
+        archive.hint("rebalance", "snapshot_date").write.parquet(folder, partitionBy="snapshot_date")
+        archive = archive.sparkSession.read.schema(archive.schema).parquet(folder)
+    return {day: archive.where(F.col("snapshot_date") == day).drop("snapshot_date") for day in days}
 
 
 def _consecutive_days(snapshots: DataFrame) -> DataFrame:
@@ -25,27 +41,19 @@ def snapshot_diff(snapshots: DataFrame) -> DataFrame:
     """The figures that each snapshot ``added``, ``removed`` or ``revised`` against the one before it."""
     # The calendar bounds the list of days, so it is safe to broadcast.
     steps = F.broadcast(_consecutive_days(snapshots))
-    figures = (
-        keyed_rows(snapshots)
-        .groupBy(F.col("snapshot_date").alias("day"), *OBSERVATION_KEY)
-        .agg(F.struct(F.max("index").alias("index")).alias("figure"))
-    )
-    keys = ["snapshot_date", "previous_date", *OBSERVATION_KEY]
-
-    def side(day: str, name: str) -> DataFrame:
-        return figures.join(steps, F.col("day") == F.col(day)).select(*keys, F.col("figure").alias(name))
-
+    keys = ["snapshot_date", *OBSERVATION_KEY]
+    # Wrapped in a struct, a figure with a null index differs from no figure at all.
+    new = snapshots.where(all_present(keys)).groupBy(*keys).agg(F.struct(F.max("index").alias("index")).alias("new"))
+    old = new.withColumnsRenamed({"snapshot_date": "previous_date", "new": "old"}).join(steps, "previous_date")
+    differing = new.join(old.drop("previous_date"), keys, "full").where(~F.equal_null("old", "new"))
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("revised")
-    return (
-        side("previous_date", "old")
-        .join(side("snapshot_date", "new"), keys, "full")
-        .where(~F.equal_null("old", "new"))
-        .select(
-            *keys,
-            change.alias("change"),
-            F.col("old.index").alias("old_index"),
-            F.col("new.index").alias("new_index"),
-        )
+    return differing.join(steps, "snapshot_date").select(
+        "snapshot_date",
+        "previous_date",
+        *OBSERVATION_KEY,
+        change.alias("change"),
+        F.col("old.index").alias("old_index"),
+        F.col("new.index").alias("new_index"),
     )
 
 

@@ -30,15 +30,20 @@ def unlabelled(panel: DataFrame) -> DataFrame:
     return panel.select(*OBSERVATION_KEY, F.col("index").alias("index_value"))
 
 
-def stage_panel(panel: DataFrame, categories: DataFrame) -> DataFrame:
-    """Label every panel row with the name of its division; no row is dropped.
+def with_labels(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add the ``category_name`` of each row's division; no row is dropped.
 
     A division without a name is labelled ``Overall``. A division that the dictionary lists twice gets
     its rows twice, which ``quality.staging_checks`` brings to light.
     """
     labels = division_entries(categories).where(F.col("division").isNotNull()).select("division", "desc_en")
-    name = F.coalesce("desc_en", F.lit(FALLBACK_LABEL)).alias("category_name")
-    return join_lookup(unlabelled(panel), labels, ["division"]).select(*OBSERVATION_KEY, name, "index_value")
+    name = F.coalesce("desc_en", F.lit(FALLBACK_LABEL))
+    return join_lookup(rows, labels, ["division"]).withColumn("category_name", name).drop("desc_en")
+
+
+def stage_panel(panel: DataFrame, categories: DataFrame) -> DataFrame:
+    """The staged panel: every row with its label."""
+    return with_labels(unlabelled(panel), categories).select(*OBSERVATION_KEY, "category_name", "index_value")
 
 
 def category_names(categories: DataFrame, digits: int = DIVISION_DIGITS) -> DataFrame:

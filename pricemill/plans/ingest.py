@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.conventions import SUCCESS
-from pricemill.jobs.backup import split_by_day
 from pricemill.jobs.extract import PANEL_DATASET, extract_and_load, read_snapshot, snapshot_panel
 from pricemill.operators.releases import parse_release_dates
+from pricemill.operators.snapshots import split_by_day
 from pricemill.session import small_frame
 from pricemill.sources.audit import load_log, load_raw
 from pricemill.sources.published import Source

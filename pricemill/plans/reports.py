@@ -11,9 +11,10 @@ from pricemill.jobs.reports import deliver, headline_reports, mart_layer_reports
 from pricemill.jobs.transform import replace_tables
 from pricemill.operators import mart_reports, raw_reports
 from pricemill.operators.marts import inflation_by_state
+from pricemill.operators.panel import of_states
 from pricemill.operators.staging import unlabelled
 from pricemill.plans.marts import CORE_MARTS, category_mart, comparison_mart, state_mart
-from pricemill.session import scratch_folder, small_frame
+from pricemill.session import checkpoint, scratch_folder, small_frame
 from pricemill.sources.published import Source
 from pricemill.sources.warehouse import Warehouse
 from pricemill.tables import LOAD_LOG, RAW_CATEGORIES, RAW_PANEL
@@ -84,18 +85,23 @@ def inflation_trend(
     source = Source(spark, data_dir)
     in_region = source.states().where(F.col("region") == region).select("state_name")
     chosen = small_frame(spark, [(state,) for state in states], "state string").union(in_region)
-    series = mart_reports.of_states(unlabelled(source.panel()), chosen)
+    series = of_states(unlabelled(source.panel()), chosen)
     return mart_reports.inflation_trend(inflation_by_state(series))
 
 
+def _category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart is small, so it is kept, and finding its latest date takes no second pass over the panel."""
+    return checkpoint(category_mart(Source(spark, data_dir)))
+
+
 def latest_inflation_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's latest mean index with its monthly and yearly inflation, fastest rising first."""
-    return mart_reports.latest_inflation_by_category(category_mart(Source(spark, data_dir)))
+    return mart_reports.latest_inflation_by_category(_category_mart(spark, data_dir))
 
 
 def top_inflating_categories(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The categories with the highest yearly inflation in the latest month."""
-    return mart_reports.top_inflating_categories(category_mart(Source(spark, data_dir)), top)
+    return mart_reports.top_inflating_categories(_category_mart(spark, data_dir), top)
 
 
 def state_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

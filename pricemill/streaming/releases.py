@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from pricemill.conventions import OBSERVATION_KEY, SUCCESS
 from pricemill.operators.incremental import inflation_board
-from pricemill.operators.mart_reports import of_states
-from pricemill.operators.panel import headline_rows
+from pricemill.operators.panel import headline_rows, of_states
 from pricemill.operators.releases import (
     invalid_releases,
     newest_figures,

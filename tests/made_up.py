@@ -72,9 +72,10 @@ def publish(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def land(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Add one more file to a table that is a folder of files."""
+    """Add one more file to a table that is a folder of files. A running stream sees it only when complete."""
     target = folder / f"{table}.parquet"
-    write_file(target / f"part-{len(list(target.glob('*'))):03d}.parquet", SCHEMAS[table], rows)
+    write_file(target / "_incoming", SCHEMAS[table], rows)
+    (target / "_incoming").rename(target / f"part-{len(list(target.glob('part-*'))):03d}.parquet")
 
 
 def tidy_tables() -> dict[str, list[tuple]]:

@@ -1,6 +1,7 @@
 """The streams end in the same tables however their files are batched, repeated or interrupted."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 
 import pytest
@@ -75,6 +76,23 @@ def test_releases_land_exactly_once_with_one_audit_row_per_batch(landing, source
     assert not again.read(QUARANTINE).where("date = '2026-02-30' AND reason = 'bad_date'").isEmpty()
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, landing, source, warehouse):
+    first, *later = shuffled_thirds("load_metadata")
+    land(landing, "load_metadata", first)
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(monitor_loads, source, warehouse, Pace(interval="1 second"))
+        while not spark.streams.active:
+            assert not wait([following], timeout=0.1).done, following.result()
+        (query,) = spark.streams.active
+        try:
+            for rows in later:
+                land(landing, "load_metadata", rows)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(following.result(), landing, streams_sql.DAILY_LOADS)
+
+
 def snapshot(day, state, level):
     return [(date(2026, 1, day), state, month(at), code, level + at) for at in range(2) for code in ("overall", "01")]
 
