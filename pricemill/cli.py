@@ -68,7 +68,7 @@ _ARGUMENTS = {
         "--files-per-batch": {"type": int},
     },
     "query": {
-        "query": {"choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
+        "query": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
         "--source": _SOURCE,
         "--param": {**_PAIRS, "metavar": "NAME=VALUE", "help": "a parameter of the query, like top=10"},
     },
@@ -88,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
         for need in (*needs, "common"):
             for flag, settings in _ARGUMENTS[need].items():
                 command.add_argument(flag, **settings)
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    commands.choices["query"].epilog = "\n".join(f"{name:29}{query.__doc__}" for name, query in all_queries().items())
     return parser
 
 

@@ -19,7 +19,7 @@ from pricemill.operators.releases import (
 from pricemill.session import checkpoint, concurrently
 from pricemill.sources.audit import audited
 from pricemill.sources.keyed import KeyedTable
-from pricemill.sources.warehouse import Warehouse
+from pricemill.sources.warehouse import MissingTableError, Warehouse
 
 UNKEYED_PANEL_ROWS = "raw.cpi_data_unkeyed"
 
@@ -60,6 +60,8 @@ class MergedPanel:
         return audited(self.warehouse, self.figures.name, partial(self._merge, releases))
 
     def _merge(self, releases: DataFrame) -> int:
+        if not self.figures.recover():
+            raise MissingTableError("There is no stored panel to merge into; call start_from first")
         spark, changed = self.warehouse.spark, checkpoint(release_figures(releases))
         upsert = partial(self.figures.upsert, changed, newest_figures)
         concurrently(spark, [upsert, partial(self._set_aside, releases)])

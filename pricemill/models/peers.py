@@ -5,7 +5,7 @@ The profiles are numbered along a Z-order curve, which keeps most close profiles
 the curve give it a radius within which its true peers must lie. The search then walks from the largest
 boxes to single profiles, one equi-join per level, and opens only boxes that reach into that radius.
 
-Boxes hold equal numbers of profiles, so dense regions and far outliers cost about the same, and the
+Boxes are cut by count and not by size, so dense regions and far outliers cost about the same, and the
 work per state grows with the logarithm of the number of states.
 """
 
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pricemill.conventions import BASE_LEVEL, ESSENTIALS
 from pricemill.functions.numeric import vector_length
 from pricemill.operators.joins import join_lookup
-from pricemill.operators.ordering import Ordering, in_group_order
 from pricemill.session import checkpoint
 
 _FEATURES = tuple(ESSENTIALS)
 _CURVE_BITS = 20
 _LEVEL_BITS = 4
 
+# Spark's monotonically increasing ids hold the row within a partition in this many low bits.
+_ROW_ID_BITS = 33
+
 
 def nearest_peers(profiles: DataFrame, peers: int = 5) -> DataFrame:
     """For each state, the ``peers`` other states at the least Euclidean ``distance``, numbered by ``place``.
@@ -35,9 +37,9 @@ def nearest_peers(profiles: DataFrame, peers: int = 5) -> DataFrame:
     wanted = peers + 1
     points = checkpoint(profiles.select("state", F.struct(*_FEATURES).alias("point")))
     copy = F.row_number().over(Window.partitionBy("point").orderBy("state"))
-    indexed = checkpoint(_along_curve(points.withColumn("copy", copy).where(F.col("copy") <= wanted)))
+    indexed, position_bits = _numbered(_along_curve(points.withColumn("copy", copy).where(F.col("copy") <= wanted)))
 
-    levels = math.ceil(indexed.count().bit_length() / _LEVEL_BITS)
+    levels = math.ceil(position_bits / _LEVEL_BITS)
     searches = _searches(indexed, wanted, levels)
     for level in range(levels - 1, 0, -1):
         searches = _narrow(searches, _boxes(indexed, level), wanted)
@@ -59,21 +61,27 @@ def _distance(other: Column) -> Column:
 
 
 def _along_curve(points: DataFrame) -> DataFrame:
-    """Number the points from 0, as ``position``, by interleaving the bits of their coordinates."""
+    """Sort the points by the interleaved bits of their coordinates."""
 
     def spread_bits(level: Column) -> Column:
-        # Any positive level maps into the grid, which is finest around the base level. Reading binary
+        # Any positive level maps into the grid, with the base level at its middle. Reading binary
         # digits in base 2**axes leaves room between them for the bits of the other axes.
         on_grid = F.floor(level / (level + BASE_LEVEL) * (2**_CURVE_BITS - 1))
         return F.conv(F.bin(on_grid), 2 ** len(_FEATURES), 10).cast("bigint")
 
-    def number(rows: DataFrame, ordering: Ordering) -> DataFrame:
-        return ordering.running_total(rows, "position", F.lit(1))
-
     code = sum(F.shiftleft(spread_bits(level), axis) for axis, level in enumerate(_axes("point")))
-    order = [F.col("code"), *_axes("point"), F.col("copy")]
-    numbered = in_group_order(points.withColumn("code", code), [], order, number)
-    return numbered.withColumn("position", F.col("position") - 1).drop("code")
+    return points.withColumn("code", code).orderBy("code", "point", "copy").drop("code")
+
+
+def _numbered(ordered: DataFrame) -> tuple[DataFrame, int]:
+    """Add a ``position`` that rises along the order, and tell how many bits it takes.
+
+    Each partition numbers its own rows. The holes that this leaves only make some boxes emptier.
+    """
+    stored = checkpoint(ordered.withColumn("position", F.monotonically_increasing_id()))
+    partition, row = F.shiftright("position", _ROW_ID_BITS), F.col("position") % 2**_ROW_ID_BITS
+    partition_bits, row_bits = ((last or 0).bit_length() for last in stored.agg(F.max(partition), F.max(row)).first())
+    return stored.withColumn("position", F.shiftleft(partition, row_bits) + row), partition_bits + row_bits
 
 
 def _box(level: int) -> Column:

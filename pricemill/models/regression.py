@@ -18,6 +18,8 @@ _RIDGE = 1e-10
 
 
 class Fit(NamedTuple):
+    """One coefficient per term, and the number of rows that they were learned from."""
+
     coefficients: np.ndarray
     observations: int
 

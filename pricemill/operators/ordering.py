@@ -108,7 +108,7 @@ def in_group_order(
     the plan is a plain window.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
-    group = "xxhash64(0" + "".join(f", `{key}`" for key in keys) + ")"
+    group = "xxhash64(" + ", ".join(f"`{key}`" for key in keys) + ")"
     sizes = _large_groups(rows, F.expr(group), hot_rows)
     if not sizes:
         return compute(rows, Ordering(keys, order))

@@ -44,6 +44,7 @@ class KeyedTable:
             self._create(initial_rows())
 
     def read(self) -> DataFrame:
+        """All stored rows, without the partition column."""
         return self.warehouse.read(self.name).drop(self.partition)
 
     def read_around(self, rows: DataFrame) -> DataFrame:

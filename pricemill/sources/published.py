@@ -34,9 +34,11 @@ class Source:
         self._files = dict(files or {})
 
     def path(self, table: str) -> str:
+        """Where a table is expected."""
         return f"{self.folder}/{self._files.get(table, f'{table}.parquet')}"
 
     def has(self, table: str) -> bool:
+        """Whether a table has been published."""
         return Location.of(self.spark, self.path(table)).exists()
 
     def read(self, table: str) -> DataFrame:

@@ -101,6 +101,7 @@ class Warehouse:
         return True
 
     def read(self, table: str) -> DataFrame:
+        """A stored table; ``MissingTableError`` if there is none."""
         if not self.exists(table):
             raise MissingTableError(f"Table {table} does not exist in {self.root.uri}")
         return self.spark.table(self.catalog_name(table))

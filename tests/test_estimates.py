@@ -52,7 +52,9 @@ def scale_latest_year(panel):
 
 
 @pytest.mark.parametrize("size", [1, 4, 17, 1500])
-def test_peers_are_exactly_the_nearest(spark, size):
+@pytest.mark.parametrize("coalesced", ["true", "false"], ids=["one partition", "many partitions"])
+def test_peers_are_exactly_the_nearest(spark, configure, size, coalesced):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": coalesced})
     points, expected = lumpy_points(size), []
     for own, point in enumerate(points):
         distances = np.sqrt(((points - point) ** 2).sum(axis=1))

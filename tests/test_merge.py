@@ -13,7 +13,7 @@ from pricemill.session import small_frame
 from pricemill.sources.audit import load_log
 from pricemill.sources.keyed import KeyedTable
 from pricemill.sources.published import Source
-from pricemill.sources.warehouse import Warehouse
+from pricemill.sources.warehouse import MissingTableError, Warehouse
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import PANEL, RELEASES, month
 from tests.storage import Stop, data_files, fail_after, local_path, restarted
@@ -71,6 +71,12 @@ def test_an_older_release_never_overwrites_a_newer_one_and_bad_rows_are_set_asid
     assert_rows(load_log(warehouse).select("table_name", "records_loaded"), [("cpi_current", 1)] * 2)
 
 
+def test_a_merge_needs_a_starting_panel(spark, warehouse):
+    with pytest.raises(MissingTableError):
+        MergedPanel(warehouse).merge(small_frame(spark, [release(1, 5, 2.0)], RELEASES))
+    assert_rows(load_log(warehouse).select("load_status"), [("FAILED",)])
+
+
 def test_split_stopped_and_repeated_merges_equal_a_full_rebuild(spark, warehouse, awkward_dir, monkeypatch):
     source, merged = Source(spark, awkward_dir), MergedPanel(warehouse)
     few, rest = (source.releases().where(f"release_id % 40 {test} 0") for test in ("=", "<>"))
