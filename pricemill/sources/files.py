@@ -54,8 +54,11 @@ class Location:
 
     def write_text(self, text: str = "") -> None:
         """Create a small file, by default an empty marker."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._system.create(self._path())) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def new_child(self) -> "OwnLocation":
         """A place in this folder that nothing has used before."""
