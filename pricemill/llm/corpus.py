@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricemill.llm.sieve import sift
+from pricemill.session import materialize
+
 KEY = "doc_key"
 ROW = "row"
 
@@ -42,10 +45,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key().alias(KEY), F.struct("*").alias(ROW))
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame, distinct: bool = False) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_key`` is not in ``unwanted``; with ``distinct``, one row per document."""
-    rows = keyed_rows(docs).dropDuplicates([KEY]) if distinct else keyed_rows(docs)
-    return rows.join(unwanted.select(KEY), KEY, "left_anti").select(f"{ROW}.*")
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_key`` is not in ``unwanted``. Most of them take part in no shuffle."""
+    keys = materialize(unwanted.select(KEY))
+    doubtful, clear = sift(keyed_rows(docs), keys, KEY)
+    return clear.union(doubtful.join(keys, KEY, "left_anti")).select(f"{ROW}.*")
 
 
 def words(text: Column) -> Column:

@@ -67,7 +67,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` with all their columns, without the documents that contain a benchmark item."""
-    return without_documents(docs, materialize(find_benchmark_items(docs, benchmark, threshold).select(KEY)))
+    return without_documents(docs, find_benchmark_items(docs, benchmark, threshold))
 
 
 def _sketched_items(benchmark: DataFrame, threshold: float, width: int) -> DataFrame:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from pricemill.llm.batches import map_texts
 from pricemill.llm.components import component_roots
-from pricemill.llm.corpus import KEY, keyed_texts, without_documents
+from pricemill.llm.corpus import KEY, ROW, keyed_rows, keyed_texts
 from pricemill.llm.lsh_forest import Forest
 from pricemill.llm.shingles import Shingles
+from pricemill.llm.sieve import sift
 from pricemill.operators.joins import join_lookup
 from pricemill.session import materialize
 
@@ -72,8 +73,11 @@ def jaccard_classes(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One row of each class of ``jaccard_classes``, its representative, with all columns of ``docs``."""
-    others = jaccard_classes(docs, threshold, shingle_words).where(~F.col("is_representative"))
-    return without_documents(docs, others, distinct=True)
+    documents = jaccard_classes(docs, threshold, shingle_words).groupBy(KEY, "is_representative").count()
+    surplus = materialize(documents.where(~F.col("is_representative") | (F.col("count") > 1)))
+    doubtful, clear = sift(keyed_rows(docs), surplus, KEY)
+    kept = doubtful.dropDuplicates([KEY]).join(surplus.where(~F.col("is_representative")), KEY, "left_anti")
+    return clear.union(kept).select(f"{ROW}.*")
 
 
 def _tiles(nodes: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
