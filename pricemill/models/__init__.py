@@ -3,3 +3,7 @@
 Spark does all work that grows with the data. What reaches Python is bounded by the number of unknowns:
 a few cluster centres, or a square matrix with one row per division or per calendar month.
 """
+
+
+class ConvergenceError(ArithmeticError):
+    """An iteration did not settle within its number of passes, so there is no result to trust."""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.conventions import ESSENTIALS
+from pricemill.models import ConvergenceError
 from pricemill.session import checkpoint
 
 Centre = tuple[float, ...]
@@ -46,12 +47,13 @@ def cluster_profiles(
     groups: int = 5,
     features: Sequence[str] = tuple(ESSENTIALS),
     tolerance: float = 0.01,
-    max_passes: int = 100,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Add a ``cluster_id``, counted from 0, by unscaled Euclidean distance.
 
     No group is empty, so there are fewer than ``groups`` only if there are fewer distinct profiles. Lloyd's
-    iteration ends once at most the share ``tolerance`` of the rows is nearer to another group's mean.
+    iteration ends once at most the share ``tolerance`` of the rows is nearer to another group's mean,
+    and raises ``ConvergenceError`` if that takes more than ``max_passes``.
     """
     points = checkpoint(profiles)
     centres = _fill_up(points, features, [], groups)
@@ -66,7 +68,7 @@ def cluster_profiles(
         sizes = (F.count("*").alias("size"), F.count_if(moved).alias("moved"))
         found = sorted(points.groupBy(group).agg(means, *sizes).collect())
         if sum(row.moved for row in found) <= tolerance * sum(row.size for row in found):
-            break
+            return points.withColumn("cluster_id", _nearest(features, settled or centres))
         settled = centres if len(found) == len(centres) else []
         centres = _fill_up(points, features, [tuple(row.mean) for row in found], len(centres))
-    return points.withColumn("cluster_id", _nearest(features, settled or centres))
+    raise ConvergenceError(f"The groups have not settled after {max_passes} passes")

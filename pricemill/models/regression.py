@@ -10,6 +10,8 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricemill.models import ConvergenceError
+
 # Residuals below this share of a row's largest term weigh alike, so an exact fit gets no infinite weight.
 _RESIDUAL_FLOOR = 1e-3
 
@@ -40,13 +42,14 @@ def fit_robustly(
     terms: Sequence[Column],
     solve: Callable[[np.ndarray], np.ndarray],
     tolerance: float = 1e-3,
-    max_passes: int = 25,
+    max_passes: int = 200,
 ) -> Fit:
     """Find the coefficients that bring the weighted sum of the finite ``terms`` closest to zero.
 
     ``solve`` turns a Gram matrix into least-squares coefficients under the model's constraint. Two things
     keep grossly wrong cells from steering the fit: each row is divided by its largest term, which bounds
     its leverage, and rows are reweighted until the fit minimizes absolute and not squared residuals.
+    A fit that still moves after ``max_passes`` raises ``ConvergenceError``.
     """
     size = len(terms)
     named = [F.col(f"term_{place}") for place in range(size)]
@@ -71,8 +74,8 @@ def fit_robustly(
             residual = F.abs(weighted_sum(named, coefficients))
             previous, coefficients = coefficients, solve_with(1 / F.greatest(residual, F.lit(_RESIDUAL_FLOOR)))
             if np.abs(coefficients - previous).max() < tolerance:
-                break
-        return Fit(coefficients, observations)
+                return Fit(coefficients, observations)
+        raise ConvergenceError(f"The fit has not settled after {max_passes} passes")
     finally:
         scaled.unpersist()
 
@@ -93,7 +96,7 @@ def solve_on_simplex(gram: np.ndarray) -> np.ndarray:
     for _ in range(10 * size):
         descent = np.where(free, 0.0, 1 - gram @ point)
         if descent.max() < 1e-9:
-            break
+            return point / point.sum()
         free[descent.argmax()] = True
         while True:
             target = np.zeros(size)
@@ -105,4 +108,4 @@ def solve_on_simplex(gram: np.ndarray) -> np.ndarray:
             point += room.min() * (target - point)
             free[negative[room.argmin()]] = False
         point = target
-    return point / point.sum()
+    raise ConvergenceError("The search for non-negative weights goes round in circles")

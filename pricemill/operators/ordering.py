@@ -14,14 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricemill.operators.joins import join_lookup
-from pricemill.session import checkpoint, shuffle_partitions
+from pricemill.session import checkpoint, materialize, shuffle_partitions
 
 # A group with about this many rows or more is cut into pieces.
 HOT_GROUP_SETTING = "spark.pricemill.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 20_000
 
-# Only the largest groups are cut. Any other holds under a ten-thousandth of the rows and is windowed whole.
-_MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 50
 
 # A piece is a quarter as large as the smallest hot group, until there are enough for every task. Pieces
@@ -108,22 +106,22 @@ def in_group_order(
     the plan is a plain window.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
-    group = "xxhash64(" + ", ".join(f"`{key}`" for key in keys) + ")"
-    sizes = _large_groups(rows, F.expr(group), hot_rows)
-    if not sizes:
+    grouped = rows.withColumn("_group", F.xxhash64(*(f"`{key}`" for key in keys)))
+    sizes = _large_groups(grouped, hot_rows)
+    if sizes.isEmpty():
         return compute(rows, Ordering(keys, order))
-    is_hot = F.expr(f"{group} IN ({', '.join(map(str, sizes))})")
-    pieces = math.ceil(_PIECES_PER_HOT_ROWS * sum(sizes.values()) / hot_rows)
-    ordinary = compute(rows.where(~is_hot), Ordering(keys, order))
-    hot = compute(_cut(rows.where(is_hot), [*keys, *order], pieces), PiecewiseOrdering(keys, order))
-    return ordinary.unionByName(hot.drop(PIECE))
+    sizes = materialize(sizes)
+    pieces = max(1, math.ceil(_PIECES_PER_HOT_ROWS * (sizes.agg(F.sum("size")).first()[0] or 0) / hot_rows))
+    ordinary, hot = (join_lookup(grouped, sizes, ["_group"], how).drop("_group") for how in ("left_anti", "left_semi"))
+    in_pieces = compute(_cut(hot, [*keys, *order], pieces), PiecewiseOrdering(keys, order))
+    return compute(ordinary, Ordering(keys, order)).unionByName(in_pieces.drop(PIECE))
 
 
-def _large_groups(rows: DataFrame, group: Column, least_rows: int) -> dict[int, float]:
-    """The estimated sizes of the large groups. They pick each group's route and cannot alter a result."""
+def _large_groups(grouped: DataFrame, least_rows: int) -> DataFrame:
+    """The estimated sizes of all large groups. They pick each group's route and cannot alter a result."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
-    sizes = rows.sample(fraction, seed=0).groupBy(group).agg((F.count("*") / fraction).alias("size"))
-    return dict(sizes.where(F.col("size") >= least_rows).orderBy(F.desc("size")).take(_MAX_HOT_GROUPS))
+    sizes = grouped.sample(fraction, seed=0).groupBy("_group").agg((F.count("*") / fraction).alias("size"))
+    return sizes.where(F.col("size") >= least_rows)
 
 
 def _cut(rows: DataFrame, order: Sequence[Column | str], pieces: int) -> DataFrame:

@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricemill.conventions import BASKET
+from pricemill.models import ConvergenceError
 from pricemill.models.clusters import cluster_profiles
 from pricemill.models.composition import composition_adjusted_trend
 from pricemill.models.forecast import backtest, forecast_inflation
 from pricemill.models.headline import basket_weights, nowcast
 from pricemill.models.peers import nearest_peers
-from pricemill.models.regression import solve_on_simplex
+from pricemill.models.regression import fit_robustly, solve_for_last, solve_on_simplex
 from pricemill.operators.cells import headline_cells, monthly_cells
 from pricemill.plans import analytics, analytics_sql, estimates, estimates_sql, quality, quality_sql
 from pricemill.plans.shared_sql import CELL_CHANGES, CELLS
@@ -251,3 +252,13 @@ def test_approximate_quantiles_are_within_one_percent_in_rank(spark, sketched_di
         for share, estimate in zip((0.1, 0.5, 0.9), quantiles, strict=True):
             low, high = max(math.floor((share - 0.01) * size), 1), min(math.ceil((share + 0.01) * size), size)
             assert exact[key][low - 1] <= estimate <= exact[key][high - 1]
+
+
+def test_an_iteration_that_has_not_settled_raises(spark):
+    dice = random.Random(3)
+    profiles = profiles_of(spark, [[dice.uniform(100, 200) for _ in range(3)] for _ in range(60)])
+    terms = [F.col(name) for name in profiles.columns[-3:]]
+    with pytest.raises(ConvergenceError, match="after 1 passes"):
+        cluster_profiles(profiles, max_passes=1)
+    with pytest.raises(ConvergenceError, match="after 2 passes"):
+        fit_robustly(profiles, terms, solve_for_last, tolerance=1e-12, max_passes=2)

@@ -50,6 +50,13 @@ def test_a_hot_group_is_cut_and_the_others_are_not(spark, value):
     assert sorted(rows_of(numbered.where("key IS NULL").select("number"))) == [(n,) for n in range(1, 50_001)]
 
 
+def test_every_hot_group_is_cut_however_many_there_are(spark, configure):
+    configure({HOT_GROUP_SETTING: "2"})
+    rows, given = spark.range(24_001).selectExpr("id div 2 AS key", "id"), {}
+    in_group_order(rows, ["key"], [F.col("id")], lambda part, ordering: given.setdefault(type(ordering), part))
+    assert given[PiecewiseOrdering].count() == 24_000
+
+
 def test_without_a_hot_group_there_is_one_shuffle(spark, configure):
     configure({HOT_GROUP_SETTING: "50"})
     rows = spark.range(490).selectExpr("id % 10 AS key", "id")
