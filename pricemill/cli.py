@@ -15,6 +15,7 @@ from pricemill.plans.catalog import all_queries
 from pricemill.session import build_session
 from pricemill.sources.published import PANELS
 from pricemill.sources.warehouse import WRITE_MODES
+from pricemill.tables import SERIES_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +48,13 @@ _ARGUMENTS = {
     "backups": {"--backups": {"required": True, "help": "root of the backup store"}},
     "strict": {"--strict": {"action": "store_true", "help": "fail on data-quality findings"}},
     "layer": {"layer": {"choices": ("staging", "mart")}},
+    "tables": {"--table": {"action": "append", "metavar": "LAYER.TABLE", "help": "only this table; may be repeated"}},
+    "lookup": {
+        "table": {"choices": SERIES_COLUMNS},
+        "--period": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
+        "--state": {},
+        "--division": {},
+    },
     "load": {
         "--granularity": {"choices": PANELS, "default": "2d"},
         "--mode": {"choices": WRITE_MODES, "default": "replace"},

@@ -9,14 +9,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemill.jobs import backup, daily, extract, layers, reports, transform
-from pricemill.jobs.merge import MergedPanel
+from pricemill.jobs.conform import conform_tables
+from pricemill.jobs.incremental import incremental_refresh
+from pricemill.jobs.merge import compact_tables
+from pricemill.jobs.publish import PUBLISHED, publish_tables
 from pricemill.jobs.refresh import Refresh, full_refresh
 from pricemill.jobs.series_marts import build_series_marts
 from pricemill.operators.load_log import load_freshness, load_history
 from pricemill.plans.catalog import run_query
 from pricemill.sources.audit import load_raw
 from pricemill.sources.backups import BackupStore
-from pricemill.sources.clustered import store_clustered
+from pricemill.sources.clustered import lookup
+from pricemill.sources.deltas import Deltas
 from pricemill.sources.jdbc import Database
 from pricemill.sources.published import PANELS, Source
 from pricemill.sources.seed import default_states
@@ -25,7 +29,7 @@ from pricemill.streaming.monitor import monitor_loads
 from pricemill.streaming.releases import follow_figures, follow_inflation, land_releases
 from pricemill.streaming.runner import Pace
 from pricemill.streaming.snapshots import follow_snapshots
-from pricemill.tables import LOAD_LOG, MARTS, STAGED_PANEL, short_name
+from pricemill.tables import LOAD_LOG, MARTS, RAW_PANEL, STAGED_PANEL
 
 STREAMS = {
     "snapshots": follow_snapshots,
@@ -140,26 +144,35 @@ def _series(run: Invocation) -> None:
     build_series_marts(run.warehouse, transform.raw_panel(run.warehouse))
 
 
-@_command("conform", "warehouse")
+@_command("conform", "warehouse", "tables")
 def _conform(run: Invocation) -> None:
-    """Store a copy of the staged panel in its declared shape, and the rows that do not fit."""
-    transform.store_conformed(run.warehouse, STAGED_PANEL, run.warehouse.read(STAGED_PANEL))
+    """Store copies of the staged panel and the marts in their declared shape, and the rows that do not fit."""
+    conform_tables(run.warehouse, run.options.table or (STAGED_PANEL, *MARTS))
 
 
-@_command("cluster", "warehouse")
-def _cluster(run: Invocation) -> None:
-    """Store a copy of the staged panel that is laid out for lookups."""
-    store_clustered(run.warehouse, run.warehouse.read(STAGED_PANEL))
+@_command("lookup", "lookup", "warehouse")
+def _lookup(run: Invocation) -> Results:
+    """Find rows by period, state or division without reading the whole table."""
+    options = run.options
+    return {"found": lookup(run.warehouse.read(options.table), options.period, options.state, options.division)}
 
 
 @_command("merge", "source", "warehouse")
 def _merge(run: Invocation) -> None:
-    """Merge the release feed into the current figures and their marts."""
-    merged = MergedPanel(run.warehouse)
-    merged.start_from(run.source.panel())
-    merged.keep_state_mart()
-    merged.keep_category_mart()
-    merged.merge(run.source.releases())
+    """Carry the release feed into the current figures, staging and the marts."""
+    if not run.warehouse.exists(RAW_PANEL):
+        extract.extract_and_load(run.source, run.warehouse)
+    layers.sync_states(run.warehouse, run.source)
+    incremental_refresh(run.warehouse, run.source.releases())
+
+
+@_command("compact", "warehouse", "tables")
+def _compact(run: Invocation) -> Results:
+    """Fold the changes that merges and streams have appended into their tables."""
+    warehouse = run.warehouse
+    every_table = (table for layer in warehouse.layers() for table in warehouse.tables(layer))
+    tables = run.options.table or [table for table in every_table if Deltas(warehouse.folder(table))]
+    return {"compaction": compact_tables(warehouse, tables)}
 
 
 @_command("follow", "stream", "source", "warehouse")
@@ -189,12 +202,11 @@ def _restore(run: Invocation) -> None:
         raise LookupError(f"There is no backup up to {run.options.as_of}")
 
 
-@_command("publish", "warehouse", "database")
-def _publish(run: Invocation) -> None:
-    """Replace the three marts in a relational database."""
+@_command("publish", "warehouse", "database", "tables")
+def _publish(run: Invocation) -> Results:
+    """Replace the raw, staging and mart tables in a relational database."""
     database = Database(run.options.url, dict(run.options.option))
-    for table in MARTS:
-        database.publish(short_name(table), run.warehouse.read(table))
+    return {"published": publish_tables(run.warehouse, database, run.options.table or PUBLISHED)}
 
 
 @_command("tables", "warehouse")

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_NANOS_PER_DAY = 86_400 * 10**9
+_MICROS_PER_DAY = 86_400 * 10**6
 
 
 def parse_day(text: Column, strict: bool = False) -> Column:
@@ -19,10 +19,21 @@ def parse_day(text: Column, strict: bool = False) -> Column:
     return F.coalesce(day, F.when(text.isNotNull(), complaint))
 
 
-def day_of_nanos(nanos: Column) -> Column:
-    """The day of a timestamp that is given in nanoseconds since 1970."""
-    midnight = nanos - F.pmod(nanos, F.lit(_NANOS_PER_DAY))
-    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(_NANOS_PER_DAY)).cast("int"))
+def _floor_divide(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+
+
+def timestamp_of_nanos(nanos: Column, is_instant: bool = False) -> Column:
+    """Nanoseconds since 1970 as a timestamp, with a zone if they are an instant and otherwise without."""
+    micros = _floor_divide(nanos, 1000)
+    if is_instant:
+        return F.timestamp_micros(micros)
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
+def utc_day(instant: Column) -> Column:
+    """The day in UTC of a timestamp that has a zone."""
+    return F.date_from_unix_date(_floor_divide(F.unix_micros(instant), _MICROS_PER_DAY).cast("int"))
 
 
 def month_start(day: Column | str) -> Column:

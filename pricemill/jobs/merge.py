@@ -1,8 +1,7 @@
-"""Keeping a stored panel and its marts current from the release feed, without reloading history.
-
-These tables have one row per key, unlike those of the full refresh, and are kept beside them.
-"""
+"""Keeping a stored panel current from the release feed, without reloading history."""
 
+import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,21 +10,26 @@ from pricemill.conventions import OBSERVATION_KEY
 from pricemill.operators import incremental
 from pricemill.operators.releases import (
     invalid_releases,
-    newest_figures,
     panel_figures,
+    rebased_figures,
     release_figures,
     unkeyed_panel_rows,
 )
-from pricemill.session import checkpoint, concurrently
+from pricemill.session import concurrently, materialize, small_frame
 from pricemill.sources.audit import audited
-from pricemill.sources.keyed import KeyedTable
+from pricemill.sources.keyed import KeyedTable, compact, footprint
 from pricemill.sources.warehouse import MissingTableError, Warehouse
+from pricemill.tables import CURRENT_PANEL
+
+logger = logging.getLogger(__name__)
 
 UNKEYED_PANEL_ROWS = "raw.cpi_data_unkeyed"
 
 
 class MergedPanel:
-    """The current figure of every key, and the state and category marts that follow it.
+    """The current figure of every key, and on request two marts that follow it and need no dictionary.
+
+    ``incremental_refresh`` carries the same figures into the warehouse's own staging tables and marts.
 
     Every update is derived from the stored figures and the keys of the releases, not from what a merge
     happened to change. Applying releases again therefore changes nothing, or finishes a stopped run.
@@ -33,19 +37,19 @@ class MergedPanel:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.figures = KeyedTable(warehouse, "raw.cpi_current", OBSERVATION_KEY)
-        self.invalid = KeyedTable(
-            warehouse, "raw.cpi_releases_invalid", ["release_id"], partition_sql="year(published_at)"
-        )
+        self.figures = KeyedTable(warehouse, CURRENT_PANEL, OBSERVATION_KEY, of_figures=True)
+        self.invalid = KeyedTable(warehouse, "raw.cpi_releases_invalid", ["release_id"])
         self.state_mart = KeyedTable(warehouse, "mart.inflation_by_state_current", ["state", "date"])
         self.category_mart = KeyedTable(warehouse, "mart.inflation_by_category_current", ["date", "division"])
 
     def start_from(self, panel: DataFrame) -> None:
-        """Store the starting figures and set aside the rows without a key, unless that has been done."""
-        steps = [partial(self.figures.open, lambda: panel_figures(panel))]
-        if not self.warehouse.exists(UNKEYED_PANEL_ROWS):
-            steps.append(partial(self.warehouse.write, UNKEYED_PANEL_ROWS, unkeyed_panel_rows(panel)))
-        concurrently(self.warehouse.spark, steps)
+        """Base the figures on ``panel`` and set aside its rows without a key. Releases merged earlier still win."""
+        figures = rebased_figures(self.figures.read(), panel) if self.figures.exists() else panel_figures(panel)
+        tables = {CURRENT_PANEL: figures, UNKEYED_PANEL_ROWS: unkeyed_panel_rows(panel)}
+        concurrently(self.warehouse.spark, [partial(self.warehouse.write, *table) for table in tables.items()])
+        for mart, build in ((self.state_mart, incremental.state_mart), (self.category_mart, incremental.category_mart)):
+            if mart.exists():
+                self.warehouse.write(mart.name, build(self.figures.read()))
 
     def keep_state_mart(self) -> None:
         """Build the state mart from the stored figures if it is new; ``merge`` keeps it current from then on."""
@@ -55,27 +59,40 @@ class MergedPanel:
         """The same for the category mart."""
         self.category_mart.open(lambda: incremental.category_mart(self.figures.read()))
 
-    def merge(self, releases: DataFrame) -> int:
-        """Merge releases into the figures and the kept marts, audited; return the number of released keys."""
-        return audited(self.warehouse, self.figures.name, partial(self._merge, releases))
+    def merge(self, releases: DataFrame, then: Callable[[DataFrame], None] | None = None) -> int:
+        """Merge releases into the figures and the kept marts, audited; return the number of released keys.
 
-    def _merge(self, releases: DataFrame) -> int:
-        if not self.figures.recover():
-            raise MissingTableError("There is no stored panel to merge into; call start_from first")
-        spark, changed = self.warehouse.spark, checkpoint(release_figures(releases))
-        upsert = partial(self.figures.upsert, changed, newest_figures)
-        concurrently(spark, [upsert, partial(self._set_aside, releases)])
-        concurrently(spark, [partial(self._update_states, changed), partial(self._update_categories, changed)])
-        return changed.count()
+        ``then`` gets the released figures once they are stored, and its failure counts as that of the merge.
+        """
+        return audited(self.warehouse, CURRENT_PANEL, partial(self._merge, releases, then))
 
-    def _set_aside(self, releases: DataFrame) -> None:
-        self.invalid.upsert(checkpoint(invalid_releases(releases).distinct()))
+    def _merge(self, releases: DataFrame, then: Callable[[DataFrame], None] | None) -> int:
+        if not self.figures.exists():
+            raise MissingTableError("There is no stored panel to merge into; call start_from first")
+        spark, changed = self.warehouse.spark, materialize(release_figures(releases))
+        set_aside = partial(self.invalid.upsert, invalid_releases(releases).distinct())
+        released, _ = concurrently(spark, [partial(self.figures.upsert, changed), set_aside])
+        followers = filter(None, (self._update_states, self._update_categories, then))
+        concurrently(spark, [partial(follow, changed) for follow in followers])
+        return released
 
     def _update_states(self, changed: DataFrame) -> None:
-        if self.state_mart.recover():
-            self.state_mart.upsert(checkpoint(incremental.state_mart_updates(self.figures.read(), changed)))
+        if self.state_mart.exists():
+            self.state_mart.upsert(incremental.state_mart_updates(self.figures.read(), changed))
 
     def _update_categories(self, changed: DataFrame) -> None:
-        if self.category_mart.recover():
-            figures, stored = self.figures.read_around(changed), self.category_mart.read()
-            self.category_mart.upsert(checkpoint(incremental.category_mart_updates(figures, changed, stored)))
+        if self.category_mart.exists():
+            figures, stored = self.figures.read(), self.category_mart.read()
+            self.category_mart.upsert(incremental.category_mart_updates(figures, changed, stored))
+
+
+def compact_tables(warehouse: Warehouse, tables: list[str]) -> DataFrame:
+    """Fold the deltas of ``tables`` into their files; return each one's files and stored rows before and after."""
+    report = []
+    for table in tables:
+        before = footprint(warehouse, table)
+        compact(warehouse, table)
+        report.append((table, *before, *footprint(warehouse, table)))
+        logger.info("Compacted %s from %d files with %d rows to %d files with %d rows", *report[-1])
+    schema = "table_name string, files_before bigint, rows_before bigint, files_after bigint, rows_after bigint"
+    return small_frame(warehouse.spark, report, schema)

@@ -36,13 +36,14 @@ def raw_layer_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def mart_layer_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The four standard reports on the stored marts."""
-    state_mart = warehouse.read(STATE_MART)
+    """The four standard reports on the stored marts. Each mart's latest date is found once."""
+    states, categories = warehouse.read(STATE_MART), warehouse.read(CATEGORY_MART)
+    state_date, category_date = (warehouse.summary(table).latest_date for table in (STATE_MART, CATEGORY_MART))
     return {
-        "latest_inflation_by_state": mart_reports.latest_inflation_by_state(state_mart),
-        "latest_inflation_by_category": mart_reports.latest_inflation_by_category(warehouse.read(CATEGORY_MART)),
+        "latest_inflation_by_state": mart_reports.latest_inflation_by_state(states, state_date),
+        "latest_inflation_by_category": mart_reports.latest_inflation_by_category(categories, category_date),
         "state_rankings": mart_reports.state_rankings(warehouse.read(COMPARISON_MART)),
-        "top_inflation_states": mart_reports.top_inflation_states(state_mart),
+        "top_inflation_states": mart_reports.top_inflation_states(states, latest=state_date),
     }
 
 
@@ -63,7 +64,7 @@ def deliver(reports: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write each report to the new Parquet folder ``<folder>/<name>``; return the leading one as written."""
     lead, lead_rows = next(iter(reports.items()))
     spark = lead_rows.sparkSession
-    saves = [partial(save_parquet, rows, f"{folder}/{name}", "errorifexists") for name, rows in reports.items()]
-    for name, count in zip(reports, concurrently(spark, saves), strict=True):
-        logger.info("Delivered %d rows to %s/%s", count, folder, name)
+    saves = [partial(save_parquet, rows, f"{folder}/{name}") for name, rows in reports.items()]
+    for name, summary in zip(reports, concurrently(spark, saves), strict=True):
+        logger.info("Delivered %d rows to %s/%s", summary.row_count, folder, name)
     return spark.read.schema(lead_rows.schema).parquet(f"{folder}/{lead}")

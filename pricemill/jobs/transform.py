@@ -4,19 +4,18 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from pricemill.operators import marts
-from pricemill.operators.constraints import conform
 from pricemill.operators.panel import normalize_panel
-from pricemill.operators.quality import staging_checks
+from pricemill.operators.quality import staging_measures, staging_verdict
 from pricemill.operators.staging import stage_categories, stage_panel
 from pricemill.session import concurrently, small_frame
 from pricemill.sources.warehouse import Warehouse
 from pricemill.tables import (
     CATEGORY_MART,
     COMPARISON_MART,
-    DECLARED,
     MARTS,
     RAW_CATEGORIES,
     RAW_PANEL,
@@ -48,9 +47,8 @@ def raw_panel(warehouse: Warehouse) -> DataFrame:
     return normalize_panel(warehouse.read(RAW_PANEL))
 
 
-def check_staging(raw: DataFrame, staged: DataFrame, strict: bool = False) -> DataFrame:
-    """Run ``staging_checks`` and return their row. Findings are warnings, or with ``strict`` an error."""
-    checks = staging_checks(raw, staged)
+def report_findings(checks: DataFrame, strict: bool = False) -> DataFrame:
+    """Compute the row of ``staging_checks`` and return it. Findings are warnings, or with ``strict`` an error."""
     result = checks.first()
     findings = []
     if not result.counts_match:
@@ -64,42 +62,38 @@ def check_staging(raw: DataFrame, staged: DataFrame, strict: bool = False) -> Da
         raise DataQualityError("; ".join(findings))
     for finding in findings:
         logger.warning(finding)
-    return small_frame(raw.sparkSession, [result], checks.schema.toDDL())
+    return small_frame(checks.sparkSession, [result], checks.schema.toDDL())
 
 
 def store_staging(warehouse: Warehouse, panel: DataFrame, categories: DataFrame) -> dict[str, int]:
     """Replace both staging tables from a panel and a dictionary and return their row counts."""
-    builders = {
-        STAGED_CATEGORIES: partial(stage_categories, categories),
-        STAGED_PANEL: partial(stage_panel, panel, categories),
-    }
-    return replace_tables(warehouse, builders)
+    return _replace_staging(warehouse, stage_panel(panel, categories), categories)
 
 
 def build_staging(warehouse: Warehouse, strict: bool = False) -> dict[str, int]:
-    """Replace both staging tables from the raw tables, check the result and return their row counts."""
-    panel = raw_panel(warehouse)
-    counts = store_staging(warehouse, panel, warehouse.read(RAW_CATEGORIES))
-    check_staging(panel, warehouse.read(STAGED_PANEL), strict)
+    """Replace both staging tables from the raw tables and return their row counts.
+
+    The staged panel is checked while it is written, which takes no pass of its own.
+    """
+    categories, seen = warehouse.read(RAW_CATEGORIES), Observation()
+    staged = stage_panel(raw_panel(warehouse), categories).observe(seen, *staging_measures())
+    counts = _replace_staging(warehouse, staged, categories)
+    measured = small_frame(warehouse.spark, [seen.get.values()], ", ".join(f"{name} bigint" for name in seen.get))
+    report_findings(staging_verdict(measured, F.lit(warehouse.summary(RAW_PANEL).row_count)), strict)
     return counts
 
 
+def _replace_staging(warehouse: Warehouse, staged: DataFrame, categories: DataFrame) -> dict[str, int]:
+    builders = {STAGED_CATEGORIES: partial(stage_categories, categories), STAGED_PANEL: lambda: staged}
+    return replace_tables(warehouse, builders)
+
+
 def build_marts(warehouse: Warehouse, tables: tuple[str, ...] = MARTS, strict: bool = False) -> dict[str, int]:
     """Replace marts from the staging tables and return their row counts. ``strict`` refuses a zero base."""
-    staged = warehouse.read(STAGED_PANEL)
+    staged, latest = warehouse.read(STAGED_PANEL), warehouse.summary(STAGED_PANEL).latest_date
     builders = {
         STATE_MART: partial(marts.inflation_by_state, staged, strict=strict),
         CATEGORY_MART: partial(marts.inflation_by_category, staged, strict=strict),
-        COMPARISON_MART: partial(marts.state_comparison, staged, warehouse.read(STATES)),
+        COMPARISON_MART: partial(marts.state_comparison, staged, warehouse.read(STATES), latest=latest),
     }
     return replace_tables(warehouse, {table: builders[table] for table in tables})
-
-
-def store_conformed(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Store ``rows`` in the shape declared for ``table`` as ``<table>_conformed``, and return that.
-
-    Every row that does not fit goes to ``<table>_rejected`` with its reason.
-    """
-    kept, rejected = conform(rows, DECLARED[table])
-    replace_tables(warehouse, {f"{table}_conformed": lambda: kept, f"{table}_rejected": lambda: rejected})
-    return warehouse.read(f"{table}_conformed")

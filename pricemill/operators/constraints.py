@@ -39,34 +39,37 @@ def row_rules(table: Table) -> dict[str, Column]:
 def constraint_violations(rows: DataFrame, table: Table) -> DataFrame:
     """One row per ``rule`` with its ``violations``, zeros included. A row can break several rules.
 
-    For a key, every row beyond the first counts. Keys that contain a null never repeat.
+    For a key, every row beyond the first counts. Keys that contain a null never repeat. The row rules are
+    counted per key, so they share its pass; only a second unique column takes another.
     """
     rules = row_rules(table)
-    counts = without_nan(rows).agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
-    keys = {REPEATED_KEY: table.key} | {f"repeated_{column}": (column,) for column in table.unique}
+    broken = (F.count_if(is_broken).alias(name) for name, is_broken in rules.items())
+    by_key = without_nan(rows).groupBy(*table.key).agg(F.count("*").alias("count"), *broken)
+    counts = by_key.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rules), _repeats(table.key))
     violations = counts.unpivot([], None, "rule", "violations")
-    for name, key in keys.items():
-        violations = violations.union(_repeats(rows, key, name))
+    for column in table.unique:
+        repeats = rows.groupBy(column).count().select(F.lit(f"repeated_{column}"), _repeats([column]))
+        violations = violations.union(repeats)
     return violations
 
 
-def _repeats(rows: DataFrame, key: Sequence[str], rule: str) -> DataFrame:
-    copies = rows.where(all_present(key)).groupBy(*key).count()
-    return copies.select(F.lit(rule), F.zeroifnull(F.sum(F.col("count") - 1)))
+def _repeats(key: Sequence[str]) -> Column:
+    return F.zeroifnull(F.sum(F.when(all_present(key), F.col("count") - 1))).alias(REPEATED_KEY)
 
 
-def conform(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+def conform(rows: DataFrame, table: Table, first: Sequence[Column] = ()) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those in the table's declared shape and the rest, unchanged but for a ``reason``.
 
-    Of the rows that share a key, the one with the largest rounded figures stays, then the first by its
-    other columns. Ids are unique but not consecutive, because numbering rows densely would need a sort.
+    Of the rows that share a key, the ``first`` in that order stays, then the one with the largest rounded
+    figures, then the first by its other columns. Ids are unique but not consecutive, because numbering rows
+    densely would need a sort.
     """
     reason = F.coalesce(*(F.when(broken, name) for name, broken in row_rules(table).items()))
     checked = without_nan(rows).withColumn("reason", reason)
     figures = [field.name for field in table.fields if field.type == FIGURE]
     labels = [field.name for field in table.supplied_fields if field.name not in (*table.key, *figures)]
     rounded = {f"_{name}": to_decimal(F.col(name), FIGURE_DECIMALS).cast(FIGURE) for name in figures}
-    preference = [*map(F.desc, rounded), *map(F.asc_nulls_last, labels), *map(F.desc, figures)]
+    preference = [*first, *map(F.desc, rounded), *map(F.asc_nulls_last, labels), *map(F.desc, figures)]
 
     def number_copies(copies: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.running_total(copies, "_copy", F.lit(1))

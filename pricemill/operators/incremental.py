@@ -1,13 +1,24 @@
 """Which mart rows a set of changed figures affects, and what they become.
 
-``figures`` is the panel after the change, with one row per key. ``changed`` holds the keys that changed.
+``figures`` is the panel after the change, with one row per key, or that panel as staged. ``changed`` holds the
+keys that changed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemill.operators.joins import join_lookup
-from pricemill.operators.marts import ROW_STEPS, by_date, with_inflation, with_row_changes
+from pricemill.operators.marts import (
+    ROW_STEPS,
+    by_date,
+    by_date_and_label,
+    category_average,
+    with_inflation,
+    with_row_changes,
+)
+from pricemill.operators.ordering import Ordering
 from pricemill.operators.panel import component_rows, headline_rows, of_states
 
 _REACH = max(ROW_STEPS.values())
@@ -29,11 +40,12 @@ def category_mart(figures: DataFrame) -> DataFrame:
 
 
 def _within_reach(mart: DataFrame, key: str, changed: DataFrame) -> DataFrame:
-    """The changed rows of each series and the twelve after each, whose comparisons a new row shifts."""
+    """The rows of each series' changed dates and of the twelve dates after each, whose comparisons they shift."""
     marks = changed.select(key, "date", F.lit(True).alias("_changed"))
-    recent = Window.partitionBy(key).orderBy("date").rowsBetween(-_REACH, Window.currentRow)
-    marked = mart.join(marks, [key, "date"], "left").withColumn("_affected", F.max("_changed").over(recent))
-    return marked.where(F.col("_affected")).select(*mart.columns)
+    in_series = Window.partitionBy(key).orderBy("date")
+    numbered = mart.join(marks, [key, "date"], "left").withColumn("_place", F.dense_rank().over(in_series))
+    since_change = F.col("_place") - F.max(F.when(F.col("_changed"), F.col("_place"))).over(in_series)
+    return numbered.withColumn("_since", since_change).where(F.col("_since") <= _REACH).select(*mart.columns)
 
 
 def state_mart_updates(figures: DataFrame, changed: DataFrame) -> DataFrame:
@@ -48,11 +60,26 @@ def category_mart_updates(figures: DataFrame, changed: DataFrame, stored_mart: D
     A changed mean is recomputed from its figures. Adjusting a stored sum would be cheaper, but a replay
     would apply the adjustment twice and a corrected outlier would leave its rounding error behind.
     """
+    return _mean_updates(figures, changed, stored_mart, _category_means, by_date("division"))
+
+
+def labelled_mart_updates(staged: DataFrame, changed: DataFrame, stored_mart: DataFrame) -> DataFrame:
+    """The same for the category mart that is built from staging, and so has labels."""
+    return _mean_updates(staged, changed, stored_mart, category_average, by_date_and_label())
+
+
+def _mean_updates(
+    figures: DataFrame,
+    changed: DataFrame,
+    stored_mart: DataFrame,
+    average: Callable[[DataFrame], DataFrame],
+    ordering: Ordering,
+) -> DataFrame:
     keys = ["date", "division"]
     changed_means = component_rows(changed).select(*keys).distinct()
-    fresh = _category_means(join_lookup(figures, changed_means, keys, "left_semi"))
+    fresh = average(join_lookup(figures, changed_means, keys, "left_semi"))
     means = stored_mart.join(changed_means, keys, "left_anti").select(*fresh.columns).unionByName(fresh)
-    return _within_reach(with_row_changes(means, by_date("division"), "avg_index"), "division", changed_means)
+    return _within_reach(with_row_changes(means, ordering, "avg_index"), "division", changed_means)
 
 
 def inflation_board(figures: DataFrame) -> DataFrame:

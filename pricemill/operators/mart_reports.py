@@ -1,7 +1,8 @@
 """Reports on the three core marts.
 
 Reports sort on unrounded figures and round only what they show. Unless a report says otherwise, a
-descending sort puts missing figures first, where they are noticed.
+descending sort puts missing figures first, where they are noticed. ``latest`` is the mart's greatest date,
+for callers that know it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,10 @@ def _rounded(**figures: str) -> list[Column]:
     return [round_figure(F.col(source)).alias(name) for name, source in figures.items()]
 
 
-def latest_inflation_by_state(state_mart: DataFrame) -> DataFrame:
+def latest_inflation_by_state(state_mart: DataFrame, latest: Column | None = None) -> DataFrame:
     """Each state's latest index and inflation, fastest rising first and undefined rates last."""
     order = [F.desc_nulls_last("yoy_change"), "state", "index_value", "mom_change"]
-    ordered = sort_rows(latest_rows(state_mart), *order)
+    ordered = sort_rows(latest_rows(state_mart, latest), *order)
     changes = _rounded(mom_pct="mom_change", yoy_pct="yoy_change")
     return ordered.select("state", "date", F.col("index_value").alias("cpi"), *changes)
 
@@ -30,9 +31,9 @@ def state_inflation_rates(state_mart: DataFrame) -> DataFrame:
     return ordered.select("state", *_rounded(inflation_rate="yoy_change"))
 
 
-def top_inflation_states(state_mart: DataFrame, top: int = 5) -> DataFrame:
+def top_inflation_states(state_mart: DataFrame, top: int = 5, latest: Column | None = None) -> DataFrame:
     """The states with the highest defined yearly inflation in the latest month."""
-    defined = latest_rows(state_mart).where(F.col("yoy_change").isNotNull())
+    defined = latest_rows(state_mart, latest).where(F.col("yoy_change").isNotNull())
     highest = defined.orderBy(F.desc("yoy_change"), F.asc_nulls_last("state")).limit(top)
     return highest.select("state", *_rounded(inflation_rate_pct="yoy_change"))
 
@@ -43,9 +44,9 @@ def inflation_trend(state_mart: DataFrame) -> DataFrame:
     return sort_rows(points, "state", F.asc_nulls_last("date"), "inflation_rate")
 
 
-def latest_inflation_by_category(category_mart: DataFrame) -> DataFrame:
+def latest_inflation_by_category(category_mart: DataFrame, latest: Column | None = None) -> DataFrame:
     """Each category's latest mean index and inflation, fastest rising first and undefined rates last."""
-    ordered = latest_rows(category_mart).orderBy(F.desc_nulls_last("yoy_change"), "division", "category_name")
+    ordered = latest_rows(category_mart, latest).orderBy(F.desc_nulls_last("yoy_change"), "division", "category_name")
     figures = _rounded(avg_cpi="avg_index", mom_pct="mom_change", yoy_pct="yoy_change")
     return ordered.select("category_name", *figures)
 

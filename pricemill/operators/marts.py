@@ -4,9 +4,9 @@ Their changes step through rows, not months: "a year ago" is twelve rows back, w
 ``quality.lag_errors`` counts where that picks the wrong month.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.conventions import ESSENTIALS, HEADLINE
@@ -27,6 +27,11 @@ def by_date(*keys: str) -> Ordering:
     return Ordering(keys, [F.asc_nulls_last("date")])
 
 
+def by_date_and_label() -> Ordering:
+    """The order of each division's rows in the category mart."""
+    return Ordering(["division"], [F.asc_nulls_last("date"), F.asc("category_name")])
+
+
 def with_row_changes(rows: DataFrame, ordering: Ordering, value: str, strict: bool = False) -> DataFrame:
     """Add ``mom_change`` and ``yoy_change`` of ``value`` against 1 and 12 rows back."""
     lagged = ordering.lag(rows, {name: (value, back) for name, back in ROW_STEPS.items()})
@@ -48,8 +53,28 @@ def inflation_by_state(
     ``keys`` name a series, say ``("state", "outlet")``. With ``strict``, a zero base is an error.
     """
     series = headline_rows(staged, headline).select(*keys, "date", "index_value")
-    order = [F.asc_nulls_last("date"), F.asc_nulls_last("index_value")]
-    return in_group_order(series, keys, order, lambda rows, ordering: with_inflation(rows, ordering, strict))
+    return _in_series_order(series, keys, lambda rows, ordering: with_inflation(rows, ordering, strict))
+
+
+def with_leading_copy(state_mart: DataFrame, name: str) -> DataFrame:
+    """Add whether a row of the state mart comes first among those of its state, date and index.
+
+    Such rows differ only in their changes, so the first is the one whose changes belong to the first place.
+    """
+    columns, same = ["state", "date", "index_value", *ROW_STEPS], {"_date": ("date", 1), "_index": ("index_value", 1)}
+
+    def leading(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        placed = ordering.lag(with_row_changes(rows, ordering, "index_value"), same)
+        return placed.where(~(F.equal_null("date", "_date") & F.equal_null("index_value", "_index")))
+
+    leaders = _in_series_order(state_mart.select(*columns[:3]), ["state"], leading)
+    return join_lookup(state_mart, leaders.select(*columns, F.lit(True).alias(name)), columns).fillna(False, name)
+
+
+def _in_series_order(
+    series: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Ordering], DataFrame]
+) -> DataFrame:
+    return in_group_order(series, keys, [F.asc_nulls_last("date"), F.asc_nulls_last("index_value")], compute)
 
 
 def category_average(staged: DataFrame, headline: str = HEADLINE) -> DataFrame:
@@ -60,8 +85,7 @@ def category_average(staged: DataFrame, headline: str = HEADLINE) -> DataFrame:
 
 def inflation_by_category(staged: DataFrame, headline: str = HEADLINE, strict: bool = False) -> DataFrame:
     """Each division's mean index with the changes of that mean, which are not the mean of the changes."""
-    ordering = Ordering(["division"], [F.asc_nulls_last("date"), F.asc("category_name")])
-    return with_row_changes(category_average(staged, headline), ordering, "avg_index", strict)
+    return with_row_changes(category_average(staged, headline), by_date_and_label(), "avg_index", strict)
 
 
 def inflation_by_category_unstaged(panel: DataFrame, categories: DataFrame) -> DataFrame:
@@ -90,19 +114,21 @@ def attach_region(rows: DataFrame, states: DataFrame) -> DataFrame:
     return join_lookup(rows, states.select(F.col("state_name").alias("state"), "region"), ["state"])
 
 
-def latest_levels(staged: DataFrame, headline: str = HEADLINE) -> DataFrame:
+def latest_levels(staged: DataFrame, headline: str = HEADLINE, latest: Column | None = None) -> DataFrame:
     """One row per state that reported at the latest date, with its headline and essentials side by side."""
-    latest = latest_rows(staged).withColumnRenamed("date", "latest_date")
-    return pivot_divisions(latest, ["state", "latest_date"], {"overall_cpi": headline, **ESSENTIALS})
+    rows = latest_rows(staged, latest).withColumnRenamed("date", "latest_date")
+    return pivot_divisions(rows, ["state", "latest_date"], {"overall_cpi": headline, **ESSENTIALS})
 
 
-def state_comparison(staged: DataFrame, states: DataFrame, headline: str = HEADLINE) -> DataFrame:
+def state_comparison(
+    staged: DataFrame, states: DataFrame, headline: str = HEADLINE, latest: Column | None = None
+) -> DataFrame:
     """``latest_levels`` with each state's rank, region and premium over the cheapest state.
 
     Rank 1 is the dearest, but a state without a headline figure ranks before all. The levels feed the
     rank, the minimum and the result, so they are checkpointed and the panel is searched only once.
     """
-    levels = checkpoint(latest_levels(staged, headline))
+    levels = checkpoint(latest_levels(staged, headline, latest))
     ranked = with_rank(levels, ["latest_date"], F.col("overall_cpi"), "rank_overall")
     premium = pct_change(F.col("overall_cpi"), levels.select(F.min("overall_cpi")).scalar())
     return attach_region(ranked, states).withColumn("pct_vs_cheapest", premium)

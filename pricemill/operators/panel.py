@@ -6,10 +6,10 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, LongType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, TimestampType
 
 from pricemill.conventions import HEADLINE, NATIONAL, OBSERVATION_KEY, PANEL_COLUMNS
-from pricemill.functions.dates import day_of_nanos, parse_day
+from pricemill.functions.dates import parse_day, utc_day
 from pricemill.functions.numeric import nan_to_null
 from pricemill.operators.joins import join_lookup
 
@@ -31,14 +31,16 @@ def without_nan(rows: DataFrame) -> DataFrame:
 def normalize_panel(rows: DataFrame) -> DataFrame:
     """Make a panel of a published file: a real ``date``, a double ``index`` and null in place of NaN.
 
-    The date may arrive as a date, a timestamp, nanoseconds or text; malformed text fails the first job
-    that reads it. Extra columns pass through, and no row is dropped.
+    The date may arrive as a date, a timestamp or text. An instant counts for its day in UTC, malformed text
+    fails the first job that reads it, and numbers are refused. Extra columns pass through, and no row is dropped.
     """
     match require_columns(rows).schema["date"].dataType:
         case StringType():
             day = parse_day(F.col("date"), strict=True)
-        case LongType():
-            day = day_of_nanos(F.col("date"))
+        case TimestampType():
+            day = utc_day(F.col("date"))
+        case NumericType():
+            raise ValueError("Column date holds numbers; it must be a date, a timestamp or text")
         case _:
             day = F.col("date").cast("date")
     return without_nan(rows.withColumns({"date": day, "index": F.col("index").cast("double")}))
@@ -90,9 +92,12 @@ def latest_date(rows: DataFrame, column: str = "date") -> Column:
     return rows.select(F.max(column)).scalar()
 
 
-def latest_rows(rows: DataFrame) -> DataFrame:
-    """The rows at the greatest date of the whole table; a state that has not reported by then is absent."""
-    return rows.where(F.col("date") == latest_date(rows))
+def latest_rows(rows: DataFrame, latest: Column | None = None) -> DataFrame:
+    """The rows at the greatest date of the whole table; a state that has not reported by then is absent.
+
+    A caller that knows this date passes it as ``latest``, which saves the search for it.
+    """
+    return rows.where(F.col("date") == (latest_date(rows) if latest is None else latest))
 
 
 def pivot_divisions(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:

@@ -80,15 +80,24 @@ def null_profile(panel: DataFrame) -> DataFrame:
     )
 
 
-def staging_checks(raw: DataFrame, staged: DataFrame) -> DataFrame:
-    """One row: whether staging kept the number of rows, and the nulls in its critical columns."""
-    counts = staged.agg(
+def staging_measures() -> list[Column]:
+    """Aggregates over the staged panel: its rows, and the nulls in its critical columns."""
+    return [
         F.count("*").alias("staging_count"),
         F.count_if(F.isnull("state")).alias("null_state"),
         F.count_if(F.isnull("date")).alias("null_date"),
         F.count_if(F.isnull("index_value")).alias("null_index"),
-    ).withColumn("raw_count", raw.select(F.count("*")).scalar())
-    return counts.select(
+    ]
+
+
+def staging_checks(raw: DataFrame, staged: DataFrame) -> DataFrame:
+    """One row: whether staging kept the number of rows, and the nulls in its critical columns."""
+    return staging_verdict(staged.agg(*staging_measures()), raw.select(F.count("*")).scalar())
+
+
+def staging_verdict(measured: DataFrame, raw_count: Column) -> DataFrame:
+    """``staging_checks`` from the one row of ``staging_measures``."""
+    return measured.withColumn("raw_count", raw_count.cast("bigint")).select(
         "raw_count",
         "staging_count",
         (F.col("raw_count") == F.col("staging_count")).alias("counts_match"),

@@ -20,6 +20,15 @@ from pricemill.functions.numeric import nan_to_null
 from pricemill.operators.ordering import Ordering, in_group_order
 from pricemill.operators.panel import keyed_rows
 
+_WINNER = "max(struct(published_at, release_id, index_value))"
+
+# The SQL aggregate that gives each column of a key's newest figure.
+NEWEST_FIGURE = {
+    **{name: f"{_WINNER}.{name}" for name in ("index_value", "release_id", "published_at")},
+    "first_published_at": "min(first_published_at)",
+    "in_panel": "bool_or(in_panel)",
+}
+
 
 def parse_release_dates(releases: DataFrame, strict: bool = False) -> DataFrame:
     """Each release's date as sent and as parsed. With ``strict``, a malformed date is an error."""
@@ -83,12 +92,18 @@ def release_figures(releases: DataFrame) -> DataFrame:
 
 def newest_figures(figures: DataFrame) -> DataFrame:
     """One figure per key: the latest published, then the highest id. Any release beats the panel."""
-    newest = F.max(F.struct("published_at", "release_id", "index_value"))
-    return figures.groupBy(*OBSERVATION_KEY).agg(
-        *(newest[name].alias(name) for name in ("index_value", "release_id", "published_at")),
-        F.min("first_published_at").alias("first_published_at"),
-        F.bool_or("in_panel").alias("in_panel"),
-    )
+    return figures.groupBy(*OBSERVATION_KEY).agg(*(F.expr(sql).alias(name) for name, sql in NEWEST_FIGURE.items()))
+
+
+def rebased_figures(figures: DataFrame, panel: DataFrame) -> DataFrame:
+    """The released ones among ``figures``, over a new starting panel."""
+    released = figures.where(F.isnotnull("release_id")).withColumn("in_panel", F.lit(False))
+    return newest_figures(panel_figures(panel).unionByName(released))
+
+
+def figures_as_panel(figures: DataFrame) -> DataFrame:
+    """The figures with the columns of a published panel."""
+    return figures.select(*OBSERVATION_KEY, F.col("index_value").alias("index"))
 
 
 def merge_actions(figures: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricemill.conventions import OBSERVATION_KEY
@@ -10,18 +10,18 @@ from pricemill.operators.cells import monthly_cells, yearly_rates
 from pricemill.operators.panel import all_present, headline_rows
 from pricemill.session import scratch_folder
 
-# Up to this many days, scanning an archive once per day is cheaper than rewriting it by day.
-_MAX_RESCANS = 8
 
+def split_by_day(archive: DataFrame, column: str = "snapshot_date") -> dict[date, DataFrame]:
+    """The rows of each date in ``column``, oldest first and without that column.
 
-def split_by_day(archive: DataFrame) -> dict[date, DataFrame]:
-    """The snapshots in a table of dated copies, oldest first and without their ``snapshot_date``."""
-    days = sorted(archive.select(F.collect_set("snapshot_date")).first()[0])
-    if len(days) > _MAX_RESCANS:
-        folder = scratch_folder(archive.sparkSession, "archive")
-        archive.hint("rebalance", "snapshot_date").write.parquet(folder, partitionBy="snapshot_date")
-        archive = archive.sparkSession.read.schema(archive.schema).parquet(folder)
-    return {day: archive.where(F.col("snapshot_date") == day).drop("snapshot_date") for day in days}
+    The archive is dealt into one folder per day in a single pass, however many days it has.
+    """
+    spark = archive.sparkSession
+    folder, seen = scratch_folder(spark, "archive"), Observation()
+    by_day = archive.observe(seen, F.concat_ws(" ", F.collect_set(column).cast("array<string>")).alias("days"))
+    by_day.write.parquet(folder, partitionBy=column)
+    reader, days = spark.read.schema(archive.drop("snapshot_date").schema), sorted(seen.get["days"].split())
+    return {date.fromisoformat(day): reader.parquet(f"{folder}/{column}={day}") for day in days}
 
 
 def _consecutive_days(snapshots: DataFrame) -> DataFrame:

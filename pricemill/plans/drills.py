@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricemill.jobs.backup import back_up_snapshots, manifest
 from pricemill.jobs.daily import TASKS, DailyRun
@@ -74,13 +75,14 @@ def reset_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fail_if_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load two panels into one protected table; return the audit row and the table's size after each."""
-    source, warehouse, sizes = Source(spark, data_dir), Warehouse.scratch(spark), []
+    source, warehouse, outcomes = Source(spark, data_dir), Warehouse.scratch(spark), []
     for attempt, panel in enumerate([source.panel("2d"), source.panel("3d")], 1):
         try:
             load_raw(warehouse, RAW_PANEL, panel, "fail")
         except AnalysisException as refusal:
             logger.info("Attempt %d was refused: %s", attempt, refusal.getCondition())
-        sizes.append((attempt, warehouse.read(RAW_PANEL).count()))
-    attempts, log = small_frame(spark, sizes, "attempt int, table_rows bigint"), load_log(warehouse)
-    audited = attempts.join(log, attempts.attempt == log.load_id)
-    return audited.select("attempt", "load_status", "records_loaded", "error_message", "table_rows")
+        entry = load_log(warehouse).orderBy(F.desc("load_id")).first()
+        size = warehouse.read(RAW_PANEL).count()
+        outcomes.append((attempt, entry.load_status, entry.records_loaded, entry.error_message, size))
+    schema = "attempt int, load_status string, records_loaded bigint, error_message string, table_rows bigint"
+    return small_frame(spark, outcomes, schema)

@@ -1,6 +1,6 @@
 """What the queries in ``layers`` return, in DuckDB SQL."""
 
-from pricemill.plans.shared_sql import CATEGORY_MEANS, LATEST_LEVELS, STAGED
+from pricemill.plans.shared_sql import CATEGORY_MEANS, LATEST_LEVELS, MERGED, STAGED, row_changes, staging_of
 
 INITIAL_CATALOG = """
 SELECT layer, table_name, column_names,
@@ -67,3 +67,58 @@ FROM (
     UNION ALL SELECT 'division', * FROM staged WHERE division = '01')
 GROUP BY ALL
 """
+
+MERGED_CONTROL_TOTALS = f"""
+WITH {MERGED}, staged AS {staging_of("merged")}
+SELECT mart, date, count(*) AS row_count, sum(level) AS level_sum
+FROM (
+    SELECT 'inflation_by_state' AS mart, date, index_value AS level FROM staged WHERE division = 'overall'
+    UNION ALL SELECT 'inflation_by_category', date, avg(index_value) FROM staged WHERE division <> 'overall'
+        GROUP BY date, division, category_name
+    UNION ALL SELECT 'state_comparison', date, max(index_value) FILTER (division = 'overall') FROM staged
+        WHERE date = (SELECT max(date) FROM staged) GROUP BY state, date)
+GROUP BY ALL
+"""
+
+MART_LOOKUPS = f"""
+WITH {CATEGORY_MEANS}, headlines AS (FROM staged WHERE division = 'overall')
+SELECT 'state_period' AS lookup, state AS series, date, index_value AS level FROM headlines
+    WHERE state = 'National' AND year(date) = 2025
+UNION ALL SELECT 'state_latest', state, date, index_value FROM headlines QUALIFY date = max(date) OVER ()
+UNION ALL SELECT 'category_history', division, date, avg_index FROM means WHERE division = '01'
+UNION ALL SELECT 'category_latest', division, date, avg_index FROM means QUALIFY date = max(date) OVER ()
+"""
+
+_FIGURES = ("index_value", "mom_change", "yoy_change", "inflation_rate")
+_AS_DECLARED = "try_cast(round(try_cast({0} AS DECIMAL(38, 10)), 4) AS DECIMAL(10, 4))"
+
+CONFORMED_STATE_MART = f"""
+WITH {STAGED},
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY state ORDER BY date NULLS LAST, index_value NULLS LAST) AS place
+    FROM staged WHERE division = 'overall'),
+mart AS (
+    SELECT *, yoy_change AS inflation_rate
+    FROM (SELECT *, {row_changes("index_value", "PARTITION BY state ORDER BY place")} FROM placed)),
+kept AS (
+    FROM mart
+    WHERE length(state) <= 100 AND date IS NOT NULL AND index_value IS NOT NULL
+        AND {" AND ".join(f"({name} IS NULL OR {_AS_DECLARED.format(name)} IS NOT NULL)" for name in _FIGURES)}
+    QUALIFY row_number() OVER (PARTITION BY state, date ORDER BY index_value DESC, place) = 1)
+SELECT state, date, {", ".join(f"{_AS_DECLARED.format(name)} AS {name}" for name in _FIGURES)} FROM kept
+"""
+
+PUBLISHED_TABLES = f"""
+WITH {CATEGORY_MEANS}, {LATEST_LEVELS}
+SELECT 'raw.cpi_data' AS table_name, count(*) AS row_count, count(DISTINCT state) AS num_states,
+    sum(index) FILTER (isfinite(index)) AS index_sum FROM panel
+UNION ALL SELECT 'staging.cpi_monthly', count(*), count(DISTINCT state),
+    sum(index_value) FILTER (isfinite(index_value)) FROM staged
+UNION ALL SELECT 'mart.inflation_by_state', count(*), count(DISTINCT state),
+    sum(index_value) FILTER (isfinite(index_value)) FROM staged WHERE division = 'overall'
+UNION ALL SELECT 'raw.categories', count(*), NULL, NULL FROM categories
+UNION ALL SELECT 'staging.categories', count(*), NULL, NULL FROM categories WHERE digits = 2
+UNION ALL SELECT 'staging.states', count(*), NULL, NULL FROM states
+UNION ALL SELECT 'mart.inflation_by_category', count(*), NULL, NULL FROM means
+UNION ALL SELECT 'mart.state_comparison', count(*), NULL, NULL FROM levels
+"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemill.conventions import NATIONAL
-from pricemill.jobs.transform import check_staging, store_conformed
+from pricemill.jobs.conform import store_conformed
+from pricemill.jobs.transform import report_findings
 from pricemill.operators import constraints, quality, series
 from pricemill.operators.cells import monthly_cells
 from pricemill.operators.comparisons import check_hierarchy
@@ -35,7 +36,7 @@ def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile raw and staged row counts and count the nulls in the staged panel, warning of both."""
     source = Source(spark, data_dir)
     panel = source.panel()
-    return check_staging(panel, stage_panel(panel, source.categories()))
+    return report_findings(quality.staging_checks(panel, stage_panel(panel, source.categories())))
 
 
 def _violations(tables: dict[str, DataFrame]) -> DataFrame:

@@ -37,8 +37,10 @@ def view_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     source, warehouse = Source(spark, data_dir), Warehouse.scratch(spark)
     replace_tables(warehouse, {table: partial(build, source) for table, build in CORE_MARTS.items()})
     reports = mart_layer_reports(warehouse)
-    deliver(reports, scratch_folder(spark, "reports"))
-    return reports["latest_inflation_by_state"]
+    # Unlike the delivered files, a checkpoint keeps the order of the rows.
+    lead = checkpoint(reports["latest_inflation_by_state"])
+    deliver(reports | {"latest_inflation_by_state": lead}, scratch_folder(spark, "reports"))
+    return lead
 
 
 def latest_index_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,11 @@ def distinct_divisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_reports.distinct_divisions(Source(spark, data_dir).panel())
 
 
+def category_definitions(spark: SparkSession, data_dir: str, first: int = 15) -> DataFrame:
+    """The first division entries of the dictionary with their English labels."""
+    return raw_reports.category_definitions(Source(spark, data_dir).categories(), first)
+
+
 def national_trend(spark: SparkSession, data_dir: str, national: str = NATIONAL) -> DataFrame:
     """The national headline index over time, as published."""
     return raw_reports.national_trend(Source(spark, data_dir).panel(), national)

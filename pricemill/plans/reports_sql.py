@@ -104,3 +104,7 @@ WITH {COMPARISON}
 SELECT state, {rounded("overall_cpi")} AS cpi, {rounded("pct_vs_cheapest")} AS pct_above_cheapest, region
 FROM comparison ORDER BY overall_cpi DESC NULLS FIRST, state NULLS FIRST
 """
+
+CATEGORY_DEFINITIONS = """
+SELECT division, desc_en FROM categories WHERE digits = 2 ORDER BY division NULLS LAST, desc_en NULLS LAST LIMIT 15
+"""

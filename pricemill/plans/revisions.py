@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemill.jobs.merge import MergedPanel
+from pricemill.jobs.merge import MergedPanel, compact_tables
 from pricemill.operators import releases, snapshots
 from pricemill.operators.panel import headline_rows
+from pricemill.sources.keyed import stored_rows
 from pricemill.sources.published import Source
 from pricemill.sources.warehouse import Warehouse
+from pricemill.tables import CURRENT_PANEL
 
 
 def merge_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,24 @@ def incremental_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.category_mart.read()
 
 
+def compact_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the releases month by month, compact the panel, and total per date all rows that its files hold."""
+    source, warehouse = Source(spark, data_dir), Warehouse.scratch(spark)
+    merged = MergedPanel(warehouse)
+    merged.start_from(source.panel())
+    by_month = source.releases().withColumn("month", F.trunc("published_at", "month"))
+    for released in snapshots.split_by_day(by_month, "month").values():
+        merged.merge(released)
+    compact_tables(warehouse, [CURRENT_PANEL])
+    dates = stored_rows(warehouse, CURRENT_PANEL).groupBy("date")
+    return dates.agg(
+        F.count("*").alias("row_count"),
+        F.count("release_id").alias("released_rows"),
+        F.max("published_at").alias("last_published_at"),
+        F.sum("index_value").alias("index_sum"),
+    )
+
+
 def release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every published version of each figure with its period of validity."""
     history = releases.release_history(Source(spark, data_dir).releases())

@@ -17,6 +17,13 @@ FROM (
     FROM merged WHERE division <> 'overall' GROUP BY ALL)
 """
 
+COMPACTED_TOTALS = f"""
+WITH {MERGED}
+SELECT date, count(*) AS row_count, count(merged.release_id) AS released_rows,
+    max(published_at) AS last_published_at, sum(merged.index) AS index_sum
+FROM merged LEFT JOIN winners USING (state, date, division) GROUP BY date
+"""
+
 RELEASE_HISTORY = f"""
 WITH {RELEASES},
 bulletins AS (

@@ -40,14 +40,18 @@ def state_mart_of(rows: str) -> str:
         FROM {rows} WHERE division = 'overall'))"""
 
 
+def staging_of(rows: str) -> str:
+    """A subquery with ``rows`` labelled from the dictionary."""
+    return f"""(
+    SELECT p.state, p.date, p.division, coalesce(c.desc_en, 'Overall') AS category_name, p.index AS index_value
+    FROM {rows} p LEFT JOIN categories c ON c.division = p.division AND c.digits = 2)"""
+
+
 PANEL = f"panel AS {clean('cpi_data')}"
 
 LATEST_MONTH = "(SELECT date_trunc('month', max(date))::DATE FROM cpi_data)"
 
-STAGED = f"""{PANEL},
-staged AS (
-    SELECT p.state, p.date, p.division, coalesce(c.desc_en, 'Overall') AS category_name, p.index AS index_value
-    FROM panel p LEFT JOIN categories c ON c.division = p.division AND c.digits = 2)"""
+STAGED = f"{PANEL}, staged AS {staging_of('panel')}"
 
 STATE_MART = f"{PANEL}, state_mart AS {state_mart_of('panel')}"
 

@@ -81,11 +81,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def small_table(rows: Iterable[Sequence], schema: str | StructType) -> pa.Table:
+    """A handful of Python values, such as a job's outcome, as an Arrow table with Spark's types."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A handful of Python values, such as a job's outcome, as a DataFrame that needs no Python worker."""
+    """The same as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(small_table(rows, struct), struct)
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

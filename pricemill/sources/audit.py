@@ -1,19 +1,23 @@
 """Loading raw tables with an audit trail: one row in ``raw.load_metadata`` per attempt."""
 
 import logging
+import secrets
+import threading
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricemill.conventions import FAILED, SUCCESS
 from pricemill.operators.panel import without_nan
-from pricemill.session import small_frame
+from pricemill.session import small_frame, small_table
 from pricemill.sources.warehouse import Warehouse
 from pricemill.tables import DECLARED, LOAD_LOG, short_name
 
 logger = logging.getLogger(__name__)
 
+_APPENDING = threading.Lock()
+
 
 def load_log(warehouse: Warehouse) -> DataFrame:
     """The audit log, which has no rows in a warehouse that was never loaded."""
@@ -30,20 +34,20 @@ def log_load(
     error: str | None = None,
     source_file: str | None = None,
 ) -> None:
-    """Append an audit row with the next id and the current time.
+    """Append an audit row with the current time and an id that rises with it.
 
-    A load that worked must not fail over its bookkeeping, so trouble with the log is only a warning.
+    The id is the time in microseconds followed by three random digits, and the row is a file of its own, so jobs
+    that log at once need not know of each other. A load that worked must not fail over its bookkeeping, so
+    trouble with the log is only a warning.
     """
     try:
-        has_log = warehouse.exists(LOAD_LOG)
-        last_id = warehouse.read(LOAD_LOG).selectExpr("max(load_id)").first()[0] if has_log else None
-        values = ((last_id or 0) + 1, name, None, records, status, error, source_file)
-        entry = small_frame(warehouse.spark, [values], DECLARED[LOAD_LOG].schema)
-        entry = entry.withColumn("load_timestamp", F.localtimestamp())
-        if has_log:
-            warehouse.write(LOAD_LOG, entry, "append")
-        else:
-            warehouse.create(LOAD_LOG, entry)
+        with _APPENDING:
+            load_id = time.time_ns() // 1000 * 1000 + secrets.randbelow(1000)
+            now = warehouse.spark.sql("VALUES (localtimestamp())").first()[0]
+            entry = small_table([(load_id, name, now, records, status, error, source_file)], DECLARED[LOAD_LOG].schema)
+            if warehouse.exists(LOAD_LOG) and warehouse.read(LOAD_LOG).columns != entry.column_names:
+                raise ValueError(f"Table {LOAD_LOG} does not have the columns of an audit log")
+            warehouse.append_file(LOAD_LOG, entry)
     except Exception:
         logger.warning("The load of %s could not be entered in the audit log", name, exc_info=True)
 

@@ -1,48 +1,37 @@
-"""A layout of the staged panel in which lookups by date, state or division skip unrelated data.
+"""The layout in which lookups by date, state or division skip unrelated data, and such lookups.
 
-Each year has its own folder. Within it, rows are range-partitioned and sorted by division, state and
-date, so every file, row group and page covers a narrow range that Parquet's statistics can rule out.
-Ranges are cut by row count, so a hot division or state spreads over as many files as it needs.
+Within each file, rows are sorted by year, then by the table's series and then by date. Every row group and page
+thus covers a narrow range, which Parquet's statistics can rule out. This needs no shuffle and no extra column, so
+any filter on these columns benefits, in SQL too.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from pricemill.sources.warehouse import Warehouse
-
-CLUSTERED_PANEL = "staging.cpi_monthly_clustered"
-
-_SORT_ORDER = ("division", "state", "date")
+from pricemill.tables import SERIES_COLUMNS
 
 # Small pages let a lookup by state skip most of each division, even where a row group holds several.
 _PARQUET_OPTIONS = {"parquet.page.row.count.limit": "1000"}
 
 
-def store_clustered(warehouse: Warehouse, staged: DataFrame) -> int:
-    """Store every staged row, those with null keys too, and return their number."""
-    ranges = staged.withColumn("year", F.year("date")).repartitionByRange(
-        "year", *_SORT_ORDER, "index_value", F.spark_partition_id()
-    )
-    return warehouse.write(
-        CLUSTERED_PANEL, ranges, partition_by=["year"], sort_by=_SORT_ORDER, options=_PARQUET_OPTIONS
-    )
+def clustered_writer(table: str, rows: DataFrame) -> DataFrameWriter:
+    """A writer in the lookup layout if ``table`` has one and ``rows`` have its columns, and else a plain one."""
+    series = SERIES_COLUMNS.get(table)
+    if series is None or not {*series, "date"} <= set(rows.columns):
+        return rows.write
+    return rows.sortWithinPartitions(F.year("date"), *series, "date").write.options(**_PARQUET_OPTIONS)
 
 
 def lookup(
-    warehouse: Warehouse,
-    period: tuple[date, date] | None = None,
-    state: str | None = None,
-    division: str | None = None,
+    rows: DataFrame, period: tuple[date, date] | None = None, state: str | None = None, division: str | None = None
 ) -> DataFrame:
-    """The stored rows that match all given criteria; ``period`` includes both its ends."""
-    rows = warehouse.read(CLUSTERED_PANEL)
+    """The rows of a stored table that match all given criteria; ``period`` includes both its ends."""
     if period is not None:
-        first, last = period
-        rows = rows.where(F.col("year").between(first.year, last.year) & F.col("date").between(first, last))
+        rows = rows.where(F.col("date").between(*period))
     if state is not None:
         rows = rows.where(F.col("state") == state)
     if division is not None:
         rows = rows.where(F.col("division") == division)
-    return rows.drop("year")
+    return rows

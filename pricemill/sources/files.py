@@ -4,13 +4,19 @@ import uuid
 from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricemill.functions.dates import timestamp_of_nanos
+
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
+# Parquet's names for nanosecond timestamps, and whether each is an instant rather than a local time.
+_NANOSECOND_TYPES = {"TIMESTAMP(NANOS,true)": True, "TIMESTAMP(NANOS,false)": False}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -31,6 +37,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return replace(self, uri=f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.uri.rstrip("/").rpartition("/")[0], self._system, self._path_class)
+
     def exists(self) -> bool:
         return self._system.exists(self._path())
 
@@ -52,6 +66,11 @@ class Location:
                 return True
         return False
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path())) as stream:
+            return stream.readAllBytes().decode()
+
     def write_text(self, text: str = "") -> None:
         """Create a small file, by default an empty marker."""
         self.write_bytes(text.encode())
@@ -60,9 +79,20 @@ class Location:
         with closing(self._system.create(self._path())) as stream:
             stream.write(content)
 
-    def new_child(self) -> "OwnLocation":
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. ``target`` must be free."""
+        if not target.parent.exists():
+            self._system.mkdirs(target.parent._path())
+        if target.exists() or not self._system.rename(self._path(), target._path()):
+            raise OSError(f"Cannot move {self.uri} to {target.uri}")
+
+    def new_child(self, prefix: str = "") -> "OwnLocation":
         """A place in this folder that nothing has used before."""
-        return OwnLocation((self / uuid.uuid4().hex).uri, self._system, self._path_class)
+        return self.own_child(prefix + uuid.uuid4().hex)
+
+    def own_child(self, name: str) -> "OwnLocation":
+        """An entry of this folder that the caller knows to have been made by this run."""
+        return OwnLocation((self / name).uri, self._system, self._path_class)
 
     def _path(self) -> JavaObject:
         return self._path_class(self.uri)
@@ -76,26 +106,65 @@ class OwnLocation(Location):
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet, including the nanosecond timestamps that pandas writes and Spark has no type for.
+    """Read Parquet, including the nanosecond timestamps that pandas writes, which are cut to microseconds.
 
-    These are read as integers. The setting that allows it has to outlast this call, as reading is lazy.
+    Spark reads those only as integers, and only under a session setting. The scan therefore belongs to a session
+    of its own, and is handed over through a view, so that the caller's settings stay as they are.
     """
     try:
         return spark.read.parquet(path)
     except Exception as error:
         if "TIMESTAMP(NANOS" not in str(error):
             raise
-    spark.conf.set(_NANOS_AS_LONG, "true")
-    return spark.read.parquet(path)
+    lenient, view = spark.newSession(), f"nanoseconds_{uuid.uuid4().hex}"
+    lenient.conf.set(_NANOS_AS_LONG, "true")
+    lenient.read.parquet(path).createGlobalTempView(view)
+    rows = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    columns = _nanosecond_columns(spark, rows.inputFiles()[0])
+    return rows.withColumns({name: timestamp_of_nanos(F.col(f"`{name}`"), zoned) for name, zoned in columns.items()})
 
 
-def counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Hand ``rows`` to ``write`` and return how many they were, without a second pass."""
+def _nanosecond_columns(spark: SparkSession, file_uri: str) -> dict[str, bool]:
+    java = spark._jvm
+    parquet, path = java.org.apache.parquet.hadoop, java.org.apache.hadoop.fs.Path(java.java.net.URI(file_uri))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsparkSession.sessionState().newHadoopConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        columns = reader.getFileMetaData().getSchema().getFields()
+    types = {column.getName(): str(column.getLogicalTypeAnnotation()) for column in columns}
+    return {name: _NANOSECOND_TYPES[kind] for name, kind in types.items() if kind in _NANOSECOND_TYPES}
+
+
+class Summary(NamedTuple):
+    """The size of a table and its last observation date, in days since 1970; None if it has no such date."""
+
+    row_count: int
+    latest_day: int | None
+
+    @property
+    def latest_date(self) -> Column:
+        """The date as a constant, which filters push into scans."""
+        return F.date_from_unix_date(F.lit(self.latest_day).cast("int"))
+
+    @staticmethod
+    def measures(rows: DataFrame) -> list[Column]:
+        dates = [name for name, kind in rows.dtypes if name in ("date", "latest_date") and kind == "date"]
+        observed = dates[0] if dates else "NULL"
+        return [F.expr("count(*) AS row_count"), F.expr(f"max(unix_date({observed})) AS latest_day")]
+
+
+def summarized(rows: DataFrame, write: Callable[[DataFrame], None]) -> Summary:
+    """Hand ``rows`` to ``write`` and measure them on their way, without a second pass."""
     observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("rows")))
-    return observation.get["rows"]
+    write(rows.observe(observation, *Summary.measures(rows)))
+    return Summary(**observation.get)
+
+
+def counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Hand ``rows`` to ``write`` and return how many they were."""
+    return summarized(rows, write).row_count
 
 
-def save_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Make ``rows`` the content of a Parquet folder and return their number."""
-    return counted(rows, lambda observed: observed.write.parquet(path, mode=mode))
+def save_parquet(rows: DataFrame, path: str) -> Summary:
+    """Write ``rows`` to a new Parquet folder."""
+    return summarized(rows, lambda observed: observed.write.parquet(path))

@@ -1,90 +1,74 @@
-"""Upserts into a partitioned Parquet table."""
+"""Upserts into a Parquet table that cost what they change, and compacting such a table."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pricemill.sources.deltas import Deltas, MergeRule
 from pricemill.sources.warehouse import Warehouse
 
-_READY = "_READY"
-_APPLIED = "_APPLIED"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table with one row per ``keys``, none of which is null.
-
-    It is partitioned by the column ``partition``, which the SQL expression ``partition_sql`` derives from
-    the keys and which has few values. An upsert rewrites only the partitions that it touches.
+    """A warehouse table whose rows are addressed by ``keys``, none of which is null.
 
-    Swapping partitions is not atomic. Their new content is therefore written to a journal first, from
-    which the next writer finishes an upsert that was stopped halfway.
+    An upsert appends a delta and rewrites nothing. A stream is the only writer of its table and never ends, so
+    the table also compacts itself once it has ``max_deltas``.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
-    partition: str = "year"
-    partition_sql: str = "year(date)"
-
-    def recover(self) -> bool:
-        """Finish an upsert that was stopped, and tell whether the table exists. Writers call this first."""
-        journals = self.warehouse.side_folder(self.name, "journal")
-        for journal in (journals / name for name in journals.child_names()):
-            if (journal / _READY).exists() and not (journal / _APPLIED).exists():
-                self._apply(self.warehouse.spark.read.parquet(journal.uri))
-                (journal / _APPLIED).write_text()
+    of_figures: bool = False
+    max_deltas: int = 200
+
+    def exists(self) -> bool:
         return self.warehouse.exists(self.name)
 
     def open(self, initial_rows: Callable[[], DataFrame]) -> None:
         """Create the table from ``initial_rows`` unless it exists."""
-        if not self.recover():
-            self._create(initial_rows())
+        if not self.exists():
+            self.warehouse.write(self.name, initial_rows())
 
     def read(self) -> DataFrame:
-        """All stored rows, without the partition column."""
-        return self.warehouse.read(self.name).drop(self.partition)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """Only those stored partitions that ``rows`` fall into."""
-        touched = rows.select(F.collect_set(F.expr(self.partition_sql))).first()[0]
-        return self.warehouse.read(self.name).where(F.col(self.partition).isin(touched)).drop(self.partition)
-
-    def upsert(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Insert ``changes``, which have one row per key and are read several times, so best checkpointed.
-
-        A change replaces the stored row of its key. If ``resolve`` is given, it gets both and reduces them
-        to the row to keep.
-        """
-        if not self.recover():
-            self._create(changes)
-            return
-        keys, stored = list(self.keys), self.read_around(changes)
-        updated = resolve(stored.join(changes, keys, "left_semi").unionByName(changes)) if resolve else changes
-        # Stored rows come partition by partition, so only the updated ones need gathering into few files.
-        unchanged = self._with_partition(stored.join(changes, keys, "left_anti").select(*stored.columns))
-        self._commit(unchanged.unionByName(self._gathered(updated)))
-
-    def _create(self, rows: DataFrame) -> None:
-        self.warehouse.write(self.name, self._gathered(rows), partition_by=[self.partition])
-
-    def _commit(self, partitions: DataFrame) -> None:
-        journal = self.warehouse.side_folder(self.name, "journal").new_child()
-        partitions.write.parquet(journal.uri)
-        (journal / _READY).write_text()
-        self._apply(self.warehouse.spark.read.schema(partitions.schema).parquet(journal.uri))
-        # The marker goes first, so that a half-removed journal is never replayed.
-        (journal / _READY).discard()
-        journal.discard()
-
-    def _apply(self, partitions: DataFrame) -> None:
-        self.warehouse.replace_partitions(self.name, partitions, self.partition)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing, unlike repartitioning, splits a partition that is too large for one task."""
-        return self._with_partition(rows).hint("rebalance", self.partition)
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition, F.expr(self.partition_sql))
+        """The current rows."""
+        return self.warehouse.read(self.name)
+
+    def upsert(self, changes: DataFrame) -> int:
+        """Let ``changes`` take the place of the rows with their keys, as ``MergeRule`` says; return their number."""
+        if not self.exists():
+            return self.warehouse.write(self.name, changes)
+        count = self.warehouse.append_delta(self.name, changes, MergeRule(self.keys, self.of_figures))
+        if len(Deltas(self.warehouse.folder(self.name))) >= self.max_deltas:
+            compact(self.warehouse, self.name)
+        return count
+
+
+class Footprint(NamedTuple):
+    """The data files of a table and the rows in them, superseded ones included."""
+
+    files: int
+    rows: int
+
+
+def stored_rows(warehouse: Warehouse, table: str) -> DataFrame:
+    """Every row that a table's files hold, whether or not a delta has superseded it."""
+    reader, folder = warehouse.spark.read.schema(warehouse.read(table).schema), warehouse.folder(table)
+    rows, deltas = reader.parquet(folder.uri), Deltas(folder)
+    return rows.union(reader.parquet(deltas.folder.uri).drop("delta")) if deltas else rows
+
+
+def footprint(warehouse: Warehouse, table: str) -> Footprint:
+    rows = stored_rows(warehouse, table)
+    return Footprint(len(rows.inputFiles()), rows.count())
+
+
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Replace a table that has deltas by its current rows, in evenly sized files. No reader sees other rows."""
+    if Deltas(warehouse.folder(table)):
+        marks = warehouse.marks(table)
+        warehouse.write(table, warehouse.read(table).hint("rebalance"))
+        for mark in marks:
+            warehouse.mark(table, mark)

@@ -18,6 +18,7 @@ STREAM_SCHEMAS = {
         " index double, note string"
     ),
     "cpi_snapshots": "snapshot_date date, state string, date date, division string, index double",
+    "cpi_snapshot_marks": "snapshot_date date",
     "load_metadata": DECLARED[LOAD_LOG].schema,
 }
 

@@ -1,23 +1,29 @@
 """The warehouse: three catalog databases of Parquet tables below one root folder."""
 
+import io
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from pricemill.session import scratch_folder, shuffle_partitions, small_frame
-from pricemill.sources.files import Location, counted
+from pricemill.sources.clustered import clustered_writer
+from pricemill.sources.deltas import Deltas, MergeRule
+from pricemill.sources.files import Location, Summary, counted, summarized
+from pricemill.sources.replacing import REPLACED, finish_replacing, replace_folder, replace_parquet, sign
 from pricemill.tables import DECLARED, LAYERS, LOAD_LOG, layer_of, short_name
 
 logger = logging.getLogger(__name__)
 
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
-# Whatever the cluster's defaults, a write replaces all partitions and leaves a _SUCCESS marker.
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Whatever the cluster's default, a finished write leaves a _SUCCESS marker.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.[a-z][a-z0-9_]*")
 
@@ -26,24 +32,12 @@ class MissingTableError(LookupError):
     """A job needs a table that no earlier job has written."""
 
 
-def _laid_out(
-    rows: DataFrame, partition_by: Sequence[str], bucket_by: Sequence[str], sort_by: Sequence[str]
-) -> DataFrameWriter:
-    if bucket_by:
-        buckets = shuffle_partitions(rows.sparkSession)
-        writer = rows.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by)
-        writer = writer.sortBy(*sort_by) if sort_by else writer
-    else:
-        writer = (rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows).write
-    return writer.partitionBy(*partition_by)
-
-
 class Warehouse:
     """Tables are named ``<layer>.<table>`` and stored in ``<root>/<layer>.db/<table>``.
 
     Their databases are ``<prefix><layer>``, so several warehouses can share a catalog. A table that the
     catalog does not know is registered from its folder on first use; jobs can therefore run in separate
-    applications even without a metastore. Each table must have one writer at a time.
+    applications even without a metastore. Each table but the audit log must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
@@ -53,6 +47,7 @@ class Warehouse:
         self.root = Location.of(spark, root)
         self.prefix = prefix
         self._open_layers: set[str] = set()
+        self._summaries: dict[str, Summary] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -95,9 +90,14 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             return True
         folder = self.folder(table)
+        finish_replacing(folder.parent)
         if not ((folder / "_SUCCESS").exists() and folder.holds_data()):
             return False
-        self.link(table, folder.uri)
+        if deltas := Deltas(folder):
+            query = deltas.view(self.spark.read.parquet(folder.uri).columns)
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
+        else:
+            self.link(table, folder.uri)
         return True
 
     def read(self, table: str) -> DataFrame:
@@ -106,6 +106,13 @@ class Warehouse:
             raise MissingTableError(f"Table {table} does not exist in {self.root.uri}")
         return self.spark.table(self.catalog_name(table))
 
+    def summary(self, table: str) -> Summary:
+        """A table's size and latest date, as measured while it was written or else by one narrow scan."""
+        if table in self._summaries:
+            return self._summaries[table]
+        rows = self.read(table)
+        return Summary(*rows.agg(*Summary.measures(rows)).first())
+
     def write(
         self,
         table: str,
@@ -114,30 +121,26 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
-        options: Mapping[str, str] | None = None,
     ) -> int:
         """Store ``rows`` and return their number.
 
-        ``replace`` swaps the table's rows and schema, ``append`` adds to it and ``fail`` refuses a table
-        that exists. ``bucket_by`` keeps equal keys in one file, of as many as there are shuffle partitions,
-        and ``sort_by`` orders the rows within each file.
+        ``replace`` swaps the table's rows and schema once the new ones are complete, so ``rows`` may be derived
+        from the table itself. ``append`` adds to a table and ``fail`` refuses one that exists. ``bucket_by`` keeps
+        equal keys in one file, of as many as there are shuffle partitions, which ``sort_by`` orders.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(WRITE_MODES)}")
         name, folder = self.catalog_name(table), self.folder(table)
         self._open_layer(layer_of(table), create=True)
+        self._summaries.pop(table, None)
         # What an unfinished first write has left behind is no table, and must not block the next one.
-        is_new = mode == "replace" or not (self.exists(table) or folder.holds_data())
-        settings = {"path": folder.uri, **_WRITE_OPTIONS, **(options or {})}
-
-        def save(observed: DataFrame) -> None:
-            writer = _laid_out(observed, partition_by, bucket_by, sort_by).options(**settings)
-            writer.saveAsTable(name, "parquet", "overwrite" if is_new else WRITE_MODES[mode])
-
-        count = counted(rows, save)
-        if is_new:
-            self._comment(table)
-        if rows.sparkSession is not self.spark:
+        if mode == "replace" or not (self.exists(table) or folder.holds_data()):
+            self._summaries[table] = self._replace(table, rows, partition_by, bucket_by, sort_by)
+            count = self._summaries[table].row_count
+        else:
+            sign(folder)
+            settings = {"mode": WRITE_MODES[mode], "partitionBy": list(partition_by), "path": folder.uri}
+            count = counted(rows, lambda observed: observed.write.saveAsTable(name, "parquet", **settings))
             # A streaming batch belongs to a session of its own, whose writes this one does not notice.
             self.spark.catalog.refreshTable(name)
         logger.info("Wrote %d rows to %s", count, table)
@@ -148,27 +151,53 @@ class Warehouse:
         self.write(table, rows)
         return self.read(table)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: str) -> int:
-        """Replace only those partitions of ``table`` that occur in ``rows``; return the number of rows."""
-
-        def save(observed: DataFrame) -> None:
-            writer = observed.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.folder(table).uri, mode="overwrite", partitionBy=partition)
+    def append_delta(self, table: str, changes: DataFrame, rule: MergeRule) -> int:
+        """Change some rows of a table without rewriting it; its catalog entry becomes a view. Return their number."""
+        deltas = Deltas(self.folder(table))
+        self._summaries.pop(table, None)
+        if not deltas:
+            self._forget(table)
+        count = deltas.append(changes, rule)
+        self.exists(table)
+        return count
 
-        count = counted(rows, save)
+    def append_file(self, table: str, rows: pa.Table) -> None:
+        """Add a few rows as a file of their own, which any number of writers may do at once."""
+        folder, content = self.folder(table), io.BytesIO()
+        pq.write_table(rows, content)
+        sign(folder)
+        hidden = folder.new_child("_")
+        hidden.write_bytes(content.getvalue())
+        hidden.move_to(folder / f"part{hidden.name}.parquet")
+        self._summaries.pop(table, None)
+        if not (folder / "_SUCCESS").exists():
+            (folder / "_SUCCESS").write_text()
         if self.exists(table):
-            self.spark.catalog.recoverPartitions(self.catalog_name(table))
-        return count
+            self.spark.catalog.refreshTable(self.catalog_name(table))
+
+    def replace_partition(self, table: str, rows: DataFrame, column: str, value: int) -> int:
+        """Make ``rows`` one partition of ``table``, without listing the others; return their number."""
+        name, partition = self.catalog_name(table), f"{column}={value}"
+        self._summaries.pop(table, None)
+        sign(self.folder(table))
+        summary = replace_parquet(self.folder(table) / partition, rows)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({partition})")
+        return summary.row_count
 
     def create(self, table: str, rows: DataFrame | None = None) -> None:
-        """Drop a declared table, if it exists, and create it in its declared shape, empty or with ``rows``."""
-        declared, name, folder = DECLARED[table], self.catalog_name(table), self.folder(table)
+        """Replace a declared table by one in its declared shape, empty or with ``rows``."""
+        declared, folder = DECLARED[table], self.folder(table)
         rows = small_frame(self.spark, [], declared.schema) if rows is None else rows
         shaped = rows.selectExpr(*(f"CAST({field.name} AS {field.type})" for field in declared.fields))
+
+        def write(staged: Location) -> None:
+            # Even without rows, the file records the schema for applications that start with an empty catalog.
+            shaped.write.options(**_WRITE_OPTIONS).parquet(staged.uri)
+            self._forget(table)
+
         self._open_layer(layer_of(table), create=True)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        # Even without rows, the file records the schema for applications that start with an empty catalog.
-        shaped.write.options(**_WRITE_OPTIONS).parquet(folder.uri, mode="overwrite")
+        self._summaries.pop(table, None)
+        replace_folder(folder, write)
         self._declare(table, folder.uri)
 
     def link(self, table: str, path: str) -> None:
@@ -179,19 +208,69 @@ class Warehouse:
             # The audit log never changes shape, and its column defaults are not in its files.
             self._declare(table, path)
             return
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION :path", {"path": path})
+        self._register(table, path)
         description = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
         if any(row.col_name == "# Partition Information" for row in description):
             self.spark.catalog.recoverPartitions(name)
-        self._comment(table)
+
+    def mark(self, table: str, mark: str) -> None:
+        """Note what a table was built from. The note goes when the table is replaced."""
+        sign(self.folder(table))
+        (self.folder(table) / "_marks" / mark).write_text()
+
+    def marks(self, table: str) -> list[str]:
+        """The notes on a table since it was last replaced; none if there is no such table."""
+        return (self.folder(table) / "_marks").child_names()
 
     def recreate_layer(self, layer: str) -> None:
-        """Drop a layer's database with everything in it, and create it empty."""
+        """Drop a layer's database and create it empty. Its files are set aside like those of a replaced table."""
         if self._open_layer(layer):
+            folder = self._layer_folder(layer)
+            if folder.exists():
+                folder.move_to(self.root / REPLACED / f"{folder.name}@{uuid.uuid4().hex}")
             self.spark.sql(f"DROP DATABASE {self.prefix}{layer} CASCADE")
             self._open_layers.remove(layer)
+            self._summaries.clear()
         self._open_layer(layer, create=True)
 
+    def _replace(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], bucket_by: Sequence[str], sort_by: Sequence[str]
+    ) -> Summary:
+        name, folder, buckets = self.catalog_name(table), self.folder(table), shuffle_partitions(self.spark)
+
+        def save(observed: DataFrame, staged: Location) -> None:
+            if bucket_by:
+                # Spark buckets only what it writes as a table.
+                writer = observed.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by)
+                interim = f"{name}_{uuid.uuid4().hex}"
+                writer.sortBy(*sort_by or bucket_by).saveAsTable(interim, "parquet", path=staged.uri, **_WRITE_OPTIONS)
+                self.spark.sql(f"DROP TABLE {interim}")
+            else:
+                writer = clustered_writer(table, observed).partitionBy(*partition_by)
+                writer.options(**_WRITE_OPTIONS).parquet(staged.uri)
+
+        def write(staged: Location) -> Summary:
+            summary = summarized(rows, lambda observed: save(observed, staged))
+            self._forget(table)
+            return summary
+
+        summary = replace_folder(folder, write)
+        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        if bucket_by:
+            keys, order = ", ".join(bucket_by), ", ".join(sort_by or bucket_by)
+            layout = f"CLUSTERED BY ({keys}) SORTED BY ({order}) INTO {buckets} BUCKETS"
+        self._register(table, folder.uri, rows.schema.toNullable().toDDL(), layout)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
+        return summary
+
+    def _forget(self, table: str) -> None:
+        """Drop a catalog entry, and no file, before its folder changes. After a stop, the folder is registered anew."""
+        name = self.catalog_name(table)
+        if self.spark.catalog.tableExists(name):
+            kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {name}")
+
     def _layer_folder(self, layer: str) -> Location:
         if layer not in LAYERS:
             raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
@@ -217,13 +296,12 @@ class Warehouse:
         return True
 
     def _declare(self, table: str, path: str) -> None:
-        name, columns = self.catalog_name(table), ", ".join(field.ddl for field in DECLARED[table].fields)
+        self._register(table, path, ", ".join(field.ddl for field in DECLARED[table].fields))
+
+    def _register(self, table: str, path: str, columns: str = "", layout: str = "") -> None:
+        """Without ``columns``, they are taken from the files."""
+        definition = f"{self.catalog_name(table)} ({columns})" if columns else self.catalog_name(table)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet COMMENT :comment LOCATION :path",
-            {"comment": DECLARED[table].comment, "path": path},
+            f"CREATE TABLE IF NOT EXISTS {definition} USING parquet {layout} COMMENT :comment LOCATION :path",
+            {"comment": DECLARED[table].comment if table in DECLARED else "", "path": path},
         )
-
-    def _comment(self, table: str) -> None:
-        if table in DECLARED:
-            statement = f"COMMENT ON TABLE {self.catalog_name(table)} IS :comment"
-            self.spark.sql(statement, {"comment": DECLARED[table].comment})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pricemill.operators.load_log import daily_load_totals
-from pricemill.session import checkpoint, small_frame
+from pricemill.session import small_frame
 from pricemill.sources.keyed import KeyedTable
 from pricemill.sources.published import STREAM_SCHEMAS, Source
 from pricemill.sources.warehouse import Warehouse
@@ -20,12 +20,10 @@ def monitor_loads(source: Source, warehouse: Warehouse, pace: Pace = CATCH_UP) -
     The running totals are streaming state, one entry per table and day. A batch emits the full totals
     of the days that it touches, so storing it twice does no harm.
     """
-    totals = KeyedTable(
-        warehouse, DAILY_LOADS, ["table_name", "load_date"], "load_month", "trunc(load_date, 'month')"
-    )
+    totals = KeyedTable(warehouse, DAILY_LOADS, ["table_name", "load_date"])
 
     def handle(updated: DataFrame, _batch_id: int) -> None:
-        totals.upsert(checkpoint(updated))
+        totals.upsert(updated)
 
     stream = daily_load_totals(source.stream(FEED, pace.files_per_batch))
     run_stream(stream, warehouse, DAILY_LOADS, handle, pace)

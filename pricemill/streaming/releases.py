@@ -10,13 +10,12 @@ from pricemill.operators.incremental import inflation_board
 from pricemill.operators.panel import headline_rows, of_states
 from pricemill.operators.releases import (
     invalid_releases,
-    newest_figures,
     panel_figures,
     release_figures,
     typed_releases,
     valid_releases,
 )
-from pricemill.session import checkpoint, concurrently, small_frame
+from pricemill.session import concurrently, materialize, small_frame
 from pricemill.sources.audit import audited, load_log
 from pricemill.sources.keyed import KeyedTable
 from pricemill.sources.published import STREAM_SCHEMAS, Source
@@ -32,8 +31,8 @@ RELEASED_FIGURES = "raw.cpi_released_figures"
 BOARD = "mart.inflation_board"
 BOARD_FIGURES = "mart.inflation_board_figures"
 
-# The board is partitioned by a hash of the state, so a bulletin about a few states rewrites little of it.
-_BOARD_BUCKETS = 16
+# The ids of a batch are broadcast up to this number, and joined by shuffling beyond it.
+_BROADCAST_IDS = 2_000_000
 
 
 def _no_releases(warehouse: Warehouse) -> DataFrame:
@@ -47,29 +46,31 @@ def land_releases(source: Source, warehouse: Warehouse, pace: Pace = CATCH_UP) -
     the stored ids, so there is no streaming state to grow. Returns both tables with each row's ``outcome``.
     """
     routes = {LANDED: valid_releases, QUARANTINE: invalid_releases}
-
-    def routed(table: str, releases: DataFrame, batch_id: int) -> DataFrame:
-        return routes[table](releases).withColumn("batch_id", F.lit(batch_id))
+    may_be_replayed = True
 
     def store(batch: DataFrame, batch_id: int) -> int:
-        unseen = checkpoint(_unseen(batch, batch_id, warehouse))
+        unseen = materialize(_unseen(batch, batch_id, warehouse))
         writes = [
-            partial(warehouse.replace_partitions, table, routed(table, unseen, batch_id), "batch_id")
-            for table in routes
+            partial(warehouse.replace_partition, table, route(unseen), "batch_id", batch_id)
+            for table, route in routes.items()
         ]
         landed, _ = concurrently(warehouse.spark, writes)
         return landed
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Only the first batch after a start can have been stored before, so only that one searches the log.
+        nonlocal may_be_replayed
         origin = f"stream batch {batch_id}"
-        if _was_audited(warehouse, origin):
+        is_replay, may_be_replayed = may_be_replayed and _was_audited(warehouse, origin), False
+        if is_replay:
             store(batch, batch_id)
         else:
             audited(warehouse, LANDED, partial(store, batch, batch_id), origin)
 
-    for table in routes:
+    for table, route in routes.items():
         if not warehouse.exists(table):
-            warehouse.write(table, routed(table, _no_releases(warehouse), 0), partition_by=["batch_id"])
+            no_rows = route(_no_releases(warehouse)).withColumn("batch_id", F.lit(0))
+            warehouse.write(table, no_rows, partition_by=["batch_id"])
     run_stream(source.stream(FEED, pace.files_per_batch), warehouse, LANDED, handle, pace)
 
     loaded = warehouse.read(LANDED).withColumn("reason", F.lit("loaded"))
@@ -85,21 +86,28 @@ def _was_audited(warehouse: Warehouse, origin: str) -> bool:
 
 
 def _unseen(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFrame:
-    """One copy of each release that no other batch has stored. Files outside the batch's id range are skipped."""
-    low, high = batch.select(F.min("release_id"), F.max("release_id")).first()
+    """One copy of each release that no other batch has stored.
+
+    Files outside the batch's id range are skipped, and the batch's ids sift the rest where it is read, so that
+    history is never shuffled for a batch of ordinary size.
+    """
+    ids = batch.select("release_id")
+    low, high, size = ids.agg(F.min("release_id"), F.max("release_id"), F.count("*")).first()
     elsewhere = (F.col("batch_id") != batch_id) & F.col("release_id").between(F.lit(low), F.lit(high))
     landed, quarantined = (
         warehouse.read(table).where(elsewhere).select("release_id") for table in (LANDED, QUARANTINE)
     )
-    return batch.dropDuplicates(["release_id"]).join(landed.union(quarantined), "release_id", "left_anti")
+    wanted = F.broadcast(ids) if size <= _BROADCAST_IDS else ids
+    seen = landed.union(quarantined).join(wanted, "release_id", "left_semi")
+    return batch.dropDuplicates(["release_id"]).join(seen, "release_id", "left_anti")
 
 
 def follow_figures(source: Source, warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the winning release of every key in ``RELEASED_FIGURES`` and return that table."""
-    figures = KeyedTable(warehouse, RELEASED_FIGURES, OBSERVATION_KEY)
+    figures = KeyedTable(warehouse, RELEASED_FIGURES, OBSERVATION_KEY, of_figures=True)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        figures.upsert(checkpoint(release_figures(batch)), newest_figures)
+        figures.upsert(release_figures(batch))
 
     run_stream(source.stream(FEED, pace.files_per_batch), warehouse, RELEASED_FIGURES, handle, pace)
     figures.open(lambda: release_figures(_no_releases(warehouse)))
@@ -112,13 +120,13 @@ def follow_inflation(source: Source, warehouse: Warehouse, pace: Pace = CATCH_UP
     The headline history, at first the source's panel, is stored beside the board. A batch is merged into
     it and only the states that the batch names are recomputed, so late revisions reach the board too.
     """
-    history = KeyedTable(warehouse, BOARD_FIGURES, OBSERVATION_KEY)
-    board = KeyedTable(warehouse, BOARD, ["state"], "bucket", f"pmod(hash(state), {_BOARD_BUCKETS})")
+    history = KeyedTable(warehouse, BOARD_FIGURES, OBSERVATION_KEY, of_figures=True)
+    board = KeyedTable(warehouse, BOARD, ["state"])
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        changed = checkpoint(release_figures(headline_rows(batch)))
-        history.upsert(changed, newest_figures)
-        board.upsert(checkpoint(inflation_board(of_states(history.read(), changed))))
+        changed = materialize(release_figures(headline_rows(batch)))
+        history.upsert(changed)
+        board.upsert(inflation_board(of_states(history.read(), changed)))
 
     history.open(lambda: panel_figures(headline_rows(source.panel())))
     board.open(lambda: inflation_board(history.read()))

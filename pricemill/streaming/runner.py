@@ -22,19 +22,32 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_stream(
     stream: DataFrame, warehouse: Warehouse, table: str, handle: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
-    """Call ``handle`` with the new or updated rows and the id of each batch, resuming where ``table`` stands."""
+    """Call ``handle`` with the new or updated rows and the id of each batch, resuming where ``table`` stands.
+
+    State, which grows without a watermark, is kept in RocksDB and so off the heap. A query copies its settings
+    when it starts, after which the session gets its own back.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.side_folder(table, "progress").uri)
         .foreachBatch(handle)
         .trigger(**trigger)
-        .start()
     )
+    settings = stream.sparkSession.conf
+    previous = settings.get(_STATE_STORE_SETTING)
+    settings.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
+    try:
+        query = writer.start()
+    finally:
+        settings.set(_STATE_STORE_SETTING, previous)
     try:
         query.awaitTermination()
     finally:

@@ -1,4 +1,8 @@
-"""Rebuilding staging and the marts whenever a newer full snapshot lands."""
+"""Rebuilding staging and the marts whenever a newer full snapshot is complete.
+
+A publisher says that a snapshot is complete by landing its ``snapshot_date`` in the table ``MARKS``, after the
+last of its rows. A feed without that table has to have landed in full before the job starts.
+"""
 
 import logging
 from datetime import date
@@ -15,14 +19,17 @@ from pricemill.session import small_frame
 from pricemill.sources.published import STREAM_SCHEMAS, Source
 from pricemill.sources.warehouse import Warehouse
 from pricemill.streaming.runner import CATCH_UP, Pace, run_stream
-from pricemill.tables import STATE_MART
+from pricemill.tables import MARTS, STAGED_PANEL, STATE_MART
 
 logger = logging.getLogger(__name__)
 
 FEED = "cpi_snapshots"
+MARKS = "cpi_snapshot_marks"
 
 BUILDS = "mart.snapshot_builds"
 
+_BUILT_TABLES = (STAGED_PANEL, *MARTS)
+
 
 class Build(NamedTuple):
     """A snapshot as it stood when the marts were built from it. A later day or more rows make a newer one."""
@@ -30,6 +37,10 @@ class Build(NamedTuple):
     snapshot_date: date
     row_count: int
 
+    @property
+    def mark(self) -> str:
+        return f"snapshot-{self.snapshot_date}-{self.row_count}"
+
 
 def last_build(warehouse: Warehouse) -> Build | None:
     """The snapshot that the marts were last built from."""
@@ -39,34 +50,52 @@ def last_build(warehouse: Warehouse) -> Build | None:
 
 
 def follow_snapshots(source: Source, warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep staging and the marts at the newest snapshot; return the state mart with its ``snapshot_date``.
+    """Keep staging and the marts at the newest complete snapshot; return the state mart with its ``snapshot_date``.
 
-    A batch may hold only some files of a snapshot, so it serves as a signal: the rebuild reads all that
-    has landed of the newest day. A snapshot should land in one move. If more of it arrives later, the
-    marts are rebuilt again.
+    A batch is only a signal: the rebuild reads all rows of the day. Tables that another job has replaced since
+    the last build are first built from that snapshot again. To keep running at an interval, the feed needs marks.
     """
+    has_marks = source.has(MARKS)
+    if pace.interval and not has_marks:
+        raise ValueError(f"Without the table {MARKS}, a running stream cannot tell a whole snapshot from a piece")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         signalled, built = batch.select(F.max("snapshot_date")).first()[0], last_build(warehouse)
         if signalled is None or (built and signalled < built.snapshot_date):
             return
-        landed = source.snapshots().where(F.col("snapshot_date") >= signalled)
-        newest = Build(*landed.groupBy("snapshot_date").count().orderBy(F.desc("snapshot_date")).first())
+        newest = _newest_complete(source, signalled, has_marks)
         if built is None or newest > built:
-            _rebuild(source, warehouse, landed.where(F.col("snapshot_date") == newest.snapshot_date), newest)
-
-    run_stream(source.stream(FEED, pace.files_per_batch).select("snapshot_date"), warehouse, BUILDS, handle, pace)
+            _rebuild(source, warehouse, newest)
+            # Recorded last, so that a build that is stopped halfway is redone when its batch is replayed.
+            record = small_frame(warehouse.spark, [newest], "snapshot_date date, row_count bigint")
+            warehouse.write(BUILDS, record, "append")
+
+    recorded = last_build(warehouse)
+    if recorded and any(recorded.mark not in warehouse.marks(table) for table in _BUILT_TABLES):
+        _rebuild(source, warehouse, recorded)
+    signals = MARKS if has_marks else FEED
+    stream = source.stream(signals, pace.files_per_batch).select("snapshot_date")
+    run_stream(stream, warehouse, f"mart.{signals}", handle, pace)
     return _current_state_mart(warehouse)
 
 
-def _rebuild(source: Source, warehouse: Warehouse, snapshot: DataFrame, build: Build) -> None:
-    """The build is recorded last, so one that is stopped halfway is redone when its batch is replayed."""
+def _newest_complete(source: Source, since: date, has_marks: bool) -> Build:
+    days = source.read(MARKS) if has_marks else source.snapshots()
+    day = days.where(F.col("snapshot_date") >= since).select(F.max("snapshot_date")).first()[0]
+    return Build(day, _snapshot(source, day).count())
+
+
+def _snapshot(source: Source, day: date) -> DataFrame:
+    return source.snapshots().where(F.col("snapshot_date") == day)
+
+
+def _rebuild(source: Source, warehouse: Warehouse, build: Build) -> None:
     logger.info("Rebuilding from the snapshot of %s", build.snapshot_date)
-    store_staging(warehouse, snapshot, source.categories())
+    store_staging(warehouse, _snapshot(source, build.snapshot_date), source.categories())
     sync_states(warehouse, source)
     build_marts(warehouse)
-    record = small_frame(warehouse.spark, [build], "snapshot_date date, row_count bigint")
-    warehouse.write(BUILDS, record, "append")
+    for table in _BUILT_TABLES:
+        warehouse.mark(table, build.mark)
 
 
 def _current_state_mart(warehouse: Warehouse) -> DataFrame:

@@ -14,6 +14,7 @@ LAYERS = {
 
 RAW_PANEL = "raw.cpi_data"
 RAW_CATEGORIES = "raw.categories"
+CURRENT_PANEL = "raw.cpi_current"
 LOAD_LOG = "raw.load_metadata"
 STAGED_PANEL = "staging.cpi_monthly"
 STAGED_CATEGORIES = "staging.categories"
@@ -24,6 +25,14 @@ COMPARISON_MART = "mart.state_comparison"
 
 MARTS = (STATE_MART, CATEGORY_MART, COMPARISON_MART)
 
+# The tables that are laid out for lookups, with the columns that name a series in each.
+SERIES_COLUMNS = {
+    CURRENT_PANEL: ("division", "state"),
+    STAGED_PANEL: ("division", "state"),
+    STATE_MART: ("state",),
+    CATEGORY_MART: ("division",),
+}
+
 FIGURE_DIGITS = 10
 FIGURE_DECIMALS = 4
 FIGURE = f"decimal({FIGURE_DIGITS},{FIGURE_DECIMALS})"

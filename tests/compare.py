@@ -1,13 +1,12 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
-from tests.made_up import SCHEMAS
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -15,11 +14,9 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 def run_sql(folder: str, sql: str) -> list[tuple]:
     """Run ``sql`` in DuckDB over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.execute(sql).fetchall()
 
 
@@ -32,6 +29,18 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of everything that ran in it, writes included."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty()
+    before, plans = store.executionsCount(), []
+    yield plans
+    events.waitUntilEmpty()
+    executions = store.executionsList(before, store.executionsCount() - before)
+    plans.extend(executions.apply(place).physicalPlanDescription() for place in range(executions.size()))
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, then floats cut to six digits, so that summation noise cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

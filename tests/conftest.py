@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "default"),
+        "spark.sql.ui.retainedExecutions": "100000",
         # No result may depend on the time zone, so the tests run in one with summer time.
         "spark.sql.session.timeZone": "America/New_York",
     }

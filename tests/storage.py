@@ -1,7 +1,10 @@
 """Looking at stored files, and imitating stops and restarts."""
 
+import uuid
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
 from pricemill.sources.files import Location
 from pricemill.sources.warehouse import Warehouse
 
@@ -22,7 +25,12 @@ def data_files(location: Location) -> set[str]:
 
 def restarted(warehouse: Warehouse) -> Warehouse:
     """The same folders as a new application without a metastore sees them."""
-    return Warehouse(warehouse.spark, warehouse.root.uri, f"{warehouse.prefix}again_")
+    return Warehouse(warehouse.spark, warehouse.root.uri, f"again_{uuid.uuid4().hex[:12]}_")
+
+
+def failing_in_a_task(spark: SparkSession) -> DataFrame:
+    """Rows whose last task fails, after others have written theirs."""
+    return spark.range(0, 100, 1, 4).selectExpr("if(id = 99, raise_error('stopped by the test'), id) AS id")
 
 
 def fail_after(monkeypatch, owner, method: str, calls: int = 1, error: type[BaseException] = RuntimeError) -> None:

@@ -1,12 +1,29 @@
+from datetime import datetime
 from itertools import count
 
 import pytest
 
 from pricemill import cli
 from pricemill.commands import COMMANDS
+from pricemill.plans import marts_sql, reports_sql
 from pricemill.plans.catalog import all_queries
+from pricemill.sources.audit import load_log
 from pricemill.sources.jdbc import Database
-from tests.made_up import awkward_tables, publish
+from pricemill.tables import MARTS, STATE_MART
+from tests.compare import assert_matches_sql, assert_rows
+from tests.made_up import month, publish, tidy_tables
+from tests.storage import restarted
+
+SIDE_OUTPUTS = {
+    "summary": reports_sql.DATASET_SUMMARY,
+    "latest_index_by_state": reports_sql.LATEST_INDEX_BY_STATE,
+    "distinct_divisions": reports_sql.DISTINCT_DIVISIONS,
+    "category_definitions": reports_sql.CATEGORY_DEFINITIONS,
+    "latest_inflation_by_state": reports_sql.LATEST_INFLATION_BY_STATE,
+    "latest_inflation_by_category": reports_sql.LATEST_INFLATION_BY_CATEGORY,
+    "state_rankings": reports_sql.STATE_RANKINGS,
+    "top_inflation_states": reports_sql.TOP_INFLATION_STATES,
+}
 
 
 @pytest.fixture
@@ -26,33 +43,32 @@ def run(spark, landing, warehouse, monkeypatch):
     return run_command
 
 
-def test_every_step_runs_alone(spark, run, tmp_path, capsys, caplog):
-    for command in ("init", "extract", "stage", "marts", "validate", "history", "constraints", "overview"):
+def test_every_step_runs_alone(spark, run, landing, warehouse, tmp_path, capsys, caplog):
+    assert run("init", "--states", landing / "states.parquet") == 0
+    for command in ("extract", "stage", "marts", "validate", "history", "constraints", "overview"):
         assert run(command) == 0, command
     assert "2023-02-01" in capsys.readouterr().out
     assert "national index is not available" in caplog.text
 
     reports = tmp_path / "reports"
     assert run("explore", "--output", reports) == run("view", "--output", reports) == 0
-    sizes = {report.name: spark.read.parquet(str(report)).count() for report in reports.iterdir()}
-    assert sizes == {
-        "summary": 1,
-        "tables": 3,
-        "latest_index_by_state": 2,
-        "distinct_divisions": 1,
-        "category_definitions": 1,
-        "recent_loads": 3,
-        "latest_inflation_by_state": 2,
-        "latest_inflation_by_category": 1,
-        "state_rankings": 2,
-        "top_inflation_states": 2,
-    }
+    delivered = {report.name: spark.read.parquet(str(report)) for report in reports.iterdir()}
+    assert_rows(delivered.pop("tables"), [("raw.categories",), ("raw.cpi_data",), ("raw.load_metadata",)])
+    loads = [("schema_initialization", 3, "SUCCESS"), ("cpi_data", 56, "SUCCESS"), ("categories", 2, "SUCCESS")]
+    assert_rows(delivered.pop("recent_loads").drop("load_timestamp"), loads)
+    assert delivered.keys() == SIDE_OUTPUTS.keys()
+    for name, sql in SIDE_OUTPUTS.items():
+        assert_matches_sql(delivered[name], landing, sql)
 
     database = Database.in_process(spark)
-    assert run("publish", "--url", database.url) == 0
-    assert database.read(spark, "inflation_by_state", "date").count() == 28
-    assert run("conform") == run("cluster") == run("series") == 0
+    assert run("publish", "--url", database.url, "--table", STATE_MART, "--table", "raw.categories") == 0
+    assert_matches_sql(database.read(spark, STATE_MART, "date"), landing, marts_sql.INFLATION_BY_STATE)
+    assert run("conform", "--table", STATE_MART) == run("series") == run("lookup", STATE_MART, "--state", "Alder") == 0
+    assert restarted(warehouse).read(f"{STATE_MART}_conformed").count() == 28
+    published = load_log(restarted(warehouse)).where("source_file IS NOT NULL")
+    assert_rows(published.select("table_name", "records_loaded"), [("categories", 2)])
     assert run("reset", "mart") == run("tables") == 0
+    assert restarted(warehouse).tables("mart") == sorted(MARTS)
 
 
 def test_backups_can_be_taken_listed_and_restored(run, tmp_path, capsys):
@@ -68,9 +84,22 @@ def test_backups_can_be_taken_listed_and_restored(run, tmp_path, capsys):
     assert run("load", "--mode", "fail") == 1
 
 
-def test_the_release_feed_can_be_merged_and_followed(run, landing):
-    publish(landing, cpi_releases=awkward_tables()["cpi_releases"])
-    assert run("merge") == run("follow", "figures") == 0
+def test_merged_figures_reach_the_reports_and_outlast_a_refresh(spark, run, landing, tmp_path):
+    def viewed(name):
+        assert run("view", "--output", tmp_path / name) == 0
+        return spark.read.parquet(str(tmp_path / name / "latest_inflation_by_state")).select("state", "date", "cpi")
+
+    def released(release_id, state):
+        return [(release_id, datetime(2026, 1, 1), state, str(month(14)), "overall", 150.0, None)]
+
+    publish(landing, cpi_releases=released(1, "Alder"))
+    assert run("refresh") == run("merge") == run("follow", "figures") == 0
+    assert_rows(viewed("first"), [("Alder", month(14), 150.0)])
+
+    grown = [*tidy_tables()["cpi_data"], ("Cedar", month(14), "overall", 150.0), ("Alder", month(14), "overall", 1.0)]
+    publish(landing, cpi_data=grown, cpi_releases=released(2, "Birch"))
+    assert run("refresh") == run("merge") == run("compact") == 0
+    assert_rows(viewed("second"), [(state, month(14), 150.0) for state in ("Alder", "Birch", "Cedar")])
 
 
 def test_a_failed_refresh_exits_with_one(run, caplog):

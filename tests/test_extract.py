@@ -1,5 +1,5 @@
 import math
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -29,8 +29,10 @@ def write_panel(folder, **columns):
         pa.array(["2025-12-01T00:00:00"]),
         pa.array([datetime(2025, 12, 1, 23, 59)], pa.timestamp("us")),
         pa.array([datetime(2025, 12, 1)], pa.timestamp("ns")),
+        pa.array([datetime(2025, 12, 1, tzinfo=UTC)], pa.timestamp("us", "UTC")),
+        pa.array([datetime(2025, 12, 1, tzinfo=UTC)], pa.timestamp("ns", "UTC")),
     ],
-    ids=["text", "timestamp", "nanoseconds"],
+    ids=["text", "timestamp", "nanoseconds", "midnight in UTC", "the same in nanoseconds"],
 )
 def test_dates_of_any_type_and_extra_columns_reach_the_snapshot(landing, source, warehouse, configure, sent):
     configure({"spark.sql.legacy.parquet.nanosAsLong": "false"})
@@ -39,6 +41,20 @@ def test_dates_of_any_type_and_extra_columns_reach_the_snapshot(landing, source,
     assert_rows(read_snapshot(warehouse, "cpi"), [("A", date(2025, 12, 1), "01", 132.5, None)])
 
 
+def test_extra_nanosecond_columns_stay_timestamps_and_no_setting_changes(spark, landing, source, warehouse):
+    moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
+    write_panel(landing, fetched_at=pa.array([moment], pa.timestamp("ns")), batch=[1704067200000000000])
+    snapshot_panel(source, warehouse)
+    assert_rows(read_snapshot(warehouse, "cpi").select("fetched_at", "batch"), [(moment, 1704067200000000000)])
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
+
+
+def test_a_number_is_no_date_even_beside_nanoseconds(landing, source):
+    write_panel(landing, date=[20240101], fetched_at=pa.array([datetime(2024, 1, 1)], pa.timestamp("ns")))
+    with pytest.raises(ValueError, match="holds numbers"):
+        source.panel()
+
+
 def test_missing_columns_are_named_and_nothing_is_written(landing, source, warehouse):
     write_panel(landing, division=None, index=None, Index=[1.0])
     with pytest.raises(ValueError, match="Missing columns: division, index"):
@@ -71,14 +87,15 @@ def test_a_second_run_replaces_the_tables_and_extends_the_audit_log(source, ware
         assert extract_and_load(source, warehouse) == {RAW_PANEL: 56, RAW_CATEGORIES: 2}
     assert_rows(warehouse.read(RAW_PANEL), source.panel())
     assert_rows(warehouse.read(RAW_CATEGORIES), source.categories())
-    expected = [(1, "cpi_data", 56), (2, "categories", 2), (3, "cpi_data", 56), (4, "categories", 2)]
-    assert_rows(load_log(warehouse).select("load_id", "table_name", "records_loaded"), expected)
+    log = load_log(warehouse).orderBy("load_id").select("table_name", "records_loaded")
+    assert_rows(log, [("cpi_data", 56), ("categories", 2)] * 2, ordered=True)
 
 
 def test_the_ready_made_extract_returns_its_audit_rows(spark, landing):
     log = ingest.run_extract_load(spark, str(landing))
-    expected = [(1, "cpi_data", 56, "SUCCESS", None, None), (2, "categories", 2, "SUCCESS", None, None)]
-    assert_rows(log.where("load_timestamp <= localtimestamp()").drop("load_timestamp"), expected, ordered=True)
+    expected = [("cpi_data", 56, "SUCCESS", None, None), ("categories", 2, "SUCCESS", None, None)]
+    recent = log.where("localtimestamp() - load_timestamp BETWEEN INTERVAL 0 MINUTES AND INTERVAL 10 MINUTES")
+    assert_rows(recent.drop("load_id", "load_timestamp"), expected, ordered=True)
 
 
 def test_a_missing_snapshot_is_audited_and_fails_the_load(warehouse):

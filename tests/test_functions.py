@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from pricemill.functions.dates import day_of_nanos, parse_day, seconds_between
+from pricemill.functions.dates import parse_day, seconds_between, timestamp_of_nanos
 from pricemill.functions.numeric import count_text, exceeds, is_price, pct_change, percent_text, round_figure
 from pricemill.session import small_frame
 
@@ -67,7 +67,8 @@ def test_strict_parsing_accepts_null_but_not_malformed_text(spark):
 
 
 def test_nanoseconds_fall_into_their_own_day(spark):
-    days = evaluate(spark, day_of_nanos, "bigint", [-1, 0, 1_764_633_600 * 10**9 - 1])
+    moments = [-1, 0, 1_764_633_600 * 10**9 - 1]
+    days = evaluate(spark, lambda nanos: timestamp_of_nanos(nanos).cast("date"), "bigint", moments)
     assert days == [date(1969, 12, 31), date(1970, 1, 1), date(2025, 12, 1)]
 
 

@@ -1,22 +1,27 @@
 """Upserts, and the marts that are kept current by them."""
 
-import shutil
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
-from pricemill.jobs.merge import UNKEYED_PANEL_ROWS, MergedPanel
-from pricemill.operators import incremental
-from pricemill.operators.releases import merge_actions, panel_figures
+from pricemill.jobs.incremental import incremental_refresh
+from pricemill.jobs.merge import UNKEYED_PANEL_ROWS, MergedPanel, compact_tables
+from pricemill.jobs.refresh import Refresh, full_refresh
+from pricemill.operators import incremental, marts
+from pricemill.operators.releases import figures_as_panel, merge_actions, panel_figures
+from pricemill.operators.staging import stage_panel
 from pricemill.plans import revisions_sql
 from pricemill.session import small_frame
+from pricemill.sources import replacing
 from pricemill.sources.audit import load_log
-from pricemill.sources.keyed import KeyedTable
+from pricemill.sources.keyed import KeyedTable, footprint
 from pricemill.sources.published import Source
-from pricemill.sources.warehouse import MissingTableError, Warehouse
+from pricemill.sources.warehouse import MissingTableError
+from pricemill.tables import CATEGORY_MART, COMPARISON_MART, CURRENT_PANEL, STAGED_PANEL, STATE_MART
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import PANEL, RELEASES, month
-from tests.storage import Stop, data_files, fail_after, local_path, restarted
+from tests.made_up import PANEL, RELEASES, awkward_tables, month, publish
+from tests.storage import Stop, data_files, fail_after, restarted
 
 
 def levels(spark, by_month):
@@ -27,35 +32,73 @@ def release(release_id, day, level, sent_date="2022-01-01"):
     return (release_id, datetime(2026, 1, day), "A", sent_date, "overall", level, None)
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
-    table = KeyedTable(warehouse, "mart.levels", ["date"])
-    table.upsert(levels(spark, {0: 1, 12: 2, 13: 3}))
-    untouched = data_files(warehouse.folder(table.name) / "year=2022")
+def test_revising_a_key_in_every_year_changes_no_stored_file(spark, warehouse):
+    table, history = KeyedTable(warehouse, "mart.levels", ["date"]), dict.fromkeys(range(48), 1)
+    table.upsert(levels(spark, history))
+    base, revised = data_files(warehouse.folder(table.name)), dict.fromkeys(range(0, 60, 12), 2)
 
-    table.upsert(levels(spark, {13: 30, 24: 40}))
-    table.upsert(levels(spark, {}))
+    for changes in (revised, {0: 3}, {}):
+        table.upsert(levels(spark, changes))
 
-    assert_rows(table.read(), levels(spark, {0: 1, 12: 2, 13: 30, 24: 40}))
-    assert data_files(warehouse.folder(table.name) / "year=2022") == untouched
-    assert warehouse.side_folder(table.name, "journal").child_names() == []
+    assert data_files(warehouse.folder(table.name)) > base
+    assert footprint(warehouse, table.name).rows == 48 + 5 + 1
+    for rows in (spark.sql(f"FROM {warehouse.catalog_name(table.name)}"), restarted(warehouse).read(table.name)):
+        assert_rows(rows, levels(spark, history | revised | {0: 3}))
 
 
-def test_a_stop_in_the_middle_of_a_partition_swap_loses_nothing(spark, warehouse, monkeypatch):
-    table = KeyedTable(warehouse, "mart.levels", ["date"])
+def test_a_stopped_upsert_leaves_no_trace_and_many_upserts_compact_the_table(spark, warehouse, monkeypatch):
+    table = KeyedTable(warehouse, "mart.levels", ["date"], max_deltas=2)
     table.upsert(levels(spark, {0: 1, 1: 2}))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        fail_after(patch, replacing, "save_parquet", error=Stop)
+        table.upsert(levels(spark, {1: 20}))
+
+    again = replace(table, warehouse=restarted(warehouse))
+    again.upsert(levels(spark, {0: 3}))
+    again.upsert(levels(spark, {0: 4}))
+    assert_rows(again.read(), levels(spark, {0: 4, 1: 2}))
+    assert footprint(again.warehouse, table.name).rows == 2
 
-    def stop_with_the_old_partition_gone(*_arguments):
-        shutil.rmtree(local_path(warehouse.folder(table.name)) / "year=2022")
-        raise Stop
 
+def test_compaction_survives_a_stop_and_changes_no_figure(spark, warehouse, monkeypatch):
+    merged, newest = MergedPanel(warehouse), [("A", month(0), "overall", 3.0, 2, "updated")]
+    merged.start_from(small_frame(spark, [("A", month(0), "overall", 1.0)], PANEL))
+    for released in (release(1, 5, 2.0), release(2, 6, 3.0)):
+        merged.merge(small_frame(spark, [released], RELEASES))
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Warehouse, "replace_partitions", stop_with_the_old_partition_gone)
-        table.upsert(levels(spark, {1: 20}))
+        fail_after(patch, replacing, "sign", error=Stop)
+        compact_tables(warehouse, [CURRENT_PANEL])
+    assert_rows(merge_actions(merged.figures.read()), newest)
+
+    report = compact_tables(warehouse, [CURRENT_PANEL] * 2)
+    assert_rows(report, [(CURRENT_PANEL, 3, 3, 1, 1), (CURRENT_PANEL, 1, 1, 1, 1)], ordered=True)
+    assert len(data_files(warehouse.folder(CURRENT_PANEL))) == 1
+    merged.merge(small_frame(spark, [release(3, 4, 9.0)], RELEASES))
+    assert_rows(merge_actions(merged.figures.read()), newest)
+
+
+def test_merges_leave_staging_and_the_marts_equal_to_a_rebuild(spark, tmp_path, warehouse, monkeypatch):
+    tables = awkward_tables()
+    tables["categories"] += [("overall", None, None, 2, "All", None)] * 5
+    source = Source(spark, publish(tmp_path, **tables))
+    few, rest = (source.releases().where(f"release_id % 40 {test} 0") for test in ("=", "<>"))
+    full_refresh(Refresh(source, warehouse))
+    incremental_refresh(warehouse, rest)
+    compact_tables(warehouse, [STATE_MART])
+    stored = {table: data_files(warehouse.folder(table)) for table in (CURRENT_PANEL, STAGED_PANEL, STATE_MART)}
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        fail_after(patch, incremental, "labelled_mart_updates", error=Stop)
+        incremental_refresh(warehouse, few)
+
+    again = restarted(warehouse)
+    incremental_refresh(again, few)
 
-    again = KeyedTable(restarted(warehouse), table.name, ["date"])
-    again.upsert(levels(spark, {2: 3}))
-    again.upsert(levels(spark, {3: 4}))
-    assert_rows(again.read(), levels(spark, {0: 1, 1: 20, 2: 3, 3: 4}))
+    assert all(files < data_files(again.folder(table)) for table, files in stored.items())
+    assert_matches_sql(merge_actions(again.read(CURRENT_PANEL)), source.folder, revisions_sql.MERGED_PANEL)
+    assert_rows(again.read(STAGED_PANEL), stage_panel(figures_as_panel(again.read(CURRENT_PANEL)), source.categories()))
+    assert_rows(again.read(STATE_MART), marts.inflation_by_state(again.read(STAGED_PANEL)))
+    assert_rows(again.read(CATEGORY_MART), marts.inflation_by_category(again.read(STAGED_PANEL)))
+    assert_rows(again.read(COMPARISON_MART), marts.state_comparison(again.read(STAGED_PANEL), source.states()))
 
 
 def test_an_older_release_never_overwrites_a_newer_one_and_bad_rows_are_set_aside(spark, warehouse):
@@ -89,7 +132,6 @@ def test_split_stopped_and_repeated_merges_equal_a_full_rebuild(spark, warehouse
         merged.merge(few)
 
     again = MergedPanel(restarted(warehouse))
-    again.start_from(source.panel())
     again.merge(few)
 
     assert_matches_sql(merge_actions(again.figures.read()), awkward_dir, revisions_sql.MERGED_PANEL)

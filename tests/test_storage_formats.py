@@ -5,16 +5,20 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from pricemill.jobs.transform import store_conformed
+from pricemill.jobs.conform import store_conformed
 from pricemill.operators.constraints import constraint_violations
-from pricemill.plans import quality, quality_sql
+from pricemill.operators.panel import headline_rows, latest_rows
+from pricemill.plans import layers, layers_sql, quality, quality_sql
 from pricemill.session import small_frame
 from pricemill.sources import jdbc
-from pricemill.sources.clustered import lookup, store_clustered
-from pricemill.tables import DECLARED, STAGED_PANEL, STATES
+from pricemill.sources.clustered import lookup
+from pricemill.tables import CATEGORY_MART, DECLARED, STAGED_PANEL, STATE_MART, STATES
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import month
+from tests.storage import failing_in_a_task
 
 STAGED = "state string, date date, division string, category_name string, index_value double"
 
@@ -46,6 +50,22 @@ def test_the_conformed_panel_has_unique_ids_and_one_creation_time(spark, configu
     assert_rows(conformed.selectExpr("count(*) - count(DISTINCT id)", "count(DISTINCT created_at)"), [(0, 1)])
 
 
+def test_the_conformed_state_mart_keeps_the_first_row_with_the_largest_index(spark, awkward_dir):
+    conformed = layers.conform_marts(spark, awkward_dir)
+    assert conformed.dtypes == [(field.name, field.type) for field in DECLARED[STATE_MART].fields]
+    assert_matches_sql(conformed.drop("id", "created_at"), awkward_dir, layers_sql.CONFORMED_STATE_MART)
+    assert_rows(conformed.selectExpr("count(*) - count(DISTINCT id)", "count(DISTINCT created_at)"), [(0, 1)])
+
+
+def test_rejected_mart_rows_name_their_mart(spark, warehouse):
+    rows = [(month(0), "01", name, 1.0, change, None) for name, change in (("A", -5.0), ("B", 0.0), ("C" * 201, 0.0))]
+    schema = "date date, division string, category_name string, avg_index double, mom_change double, yoy_change double"
+    conformed = store_conformed(warehouse, CATEGORY_MART, small_frame(spark, rows, schema))
+    assert_rows(conformed.select("category_name", "mom_change"), [("A", Decimal(-5))])
+    expected = [(*rows[1], "repeated_key", "inflation_by_category"), (*rows[2], "long_name", "inflation_by_category")]
+    assert_rows(warehouse.read(f"{CATEGORY_MART}_rejected"), expected)
+
+
 def test_a_second_unique_column_is_checked_too(spark):
     states = small_frame(spark, [("1", "A", None), ("2", "A", "x" * 51)], DECLARED[STATES].schema)
     broken = constraint_violations(states, DECLARED[STATES]).where("violations > 0")
@@ -65,18 +85,32 @@ def test_each_kind_of_lookup_skips_most_of_the_clustered_table(spark, warehouse)
         "'Label' AS category_name",
         "double(id) AS index_value",
     )
-    assert store_clustered(warehouse, staged) == 240_000
-    assert lookup(warehouse).exceptAll(staged).isEmpty()
+    stored = warehouse.store(STAGED_PANEL, staged)
+    assert stored.columns == staged.columns
+    assert stored.count() == 240_000
+    assert stored.exceptAll(staged).isEmpty()
     matches = [
-        (lookup(warehouse, period=(date(2023, 2, 1), date(2023, 3, 1))), 10_000),
-        (lookup(warehouse, state="State 500"), 240),
-        (lookup(warehouse, division="01"), 48_000),
+        (lookup(stored, period=(date(2023, 2, 1), date(2023, 3, 1))), 10_000),
+        (lookup(stored, state="State 500"), 240),
+        (lookup(stored, division="01"), 48_000),
+        (headline_rows(stored), 48_000),
+        (latest_rows(stored, warehouse.summary(STAGED_PANEL).latest_date), 5000),
     ]
     for found, expected in matches:
         assert len(rows_of(found)) == expected
         assert expected <= rows_scanned(found) <= 80_000
 
 
+@pytest.mark.parametrize(("table", "series"), [(STATE_MART, "state"), (CATEGORY_MART, "division")])
+def test_latest_reports_and_series_lookups_skip_most_of_a_mart(spark, warehouse, table, series):
+    columns = (f"string(id % 2500) AS {series}", "add_months(DATE '2022-01-01', int(id / 2500)) AS date")
+    stored = warehouse.store(table, spark.range(120_000).orderBy(F.hash("id")).coalesce(2).selectExpr(*columns))
+    latest, one_series = latest_rows(stored, warehouse.summary(table).latest_date), lookup(stored, **{series: "7"})
+    for found, expected in ((latest, 2500), (one_series, 48)):
+        assert len(rows_of(found)) == expected
+        assert rows_scanned(found) <= 40_000
+
+
 AWKWARD_FOR_DATABASES = [
     ("trailing  ", month(0), 0.1 + 0.2),
     ("trailing  ", month(0), 0.1 + 0.2),
@@ -100,10 +134,26 @@ def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, monkeypatch):
     def commit_twice_at_first(rows, write):
         attempts.append(counted(rows, write))
         if len(attempts) == 1:
-            rows.write.jdbc(database.url, "ids", "append")
+            rows.write.jdbc(database.url, "ids_incoming", "append")
         return attempts[-1]
 
     monkeypatch.setattr(jdbc, "counted", commit_twice_at_first)
     database.publish("ids", spark.range(3))
     assert attempts == [3, 3]
     assert_rows(database.read(spark, "ids", "id"), [(0,), (1,), (2,)])
+
+
+def test_ordinary_rows_get_no_extra_column_and_survive_a_failed_publish(spark):
+    database, rows = jdbc.Database.in_process(spark), [("A", month(0), 1.5)]
+    database.publish("mart.levels", small_frame(spark, rows, "state string, date date, level double"))
+    with pytest.raises(SparkRuntimeException, match="stopped by the test"):
+        database.publish("mart.levels", failing_in_a_task(spark))
+    assert_rows(database.query(spark, "SELECT * FROM mart.levels"), rows)
+
+
+def test_a_stray_date_does_not_send_the_table_through_one_connection(spark):
+    database, days = jdbc.Database.in_process(spark), [*map(month, range(78)), date(9000, 1, 1), None]
+    database.publish("days", small_frame(spark, [(day,) for day in days], "date date"))
+    shares = dict(database.read(spark, "days", "date").groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(shares) == 80
+    assert max(shares) <= 12

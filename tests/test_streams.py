@@ -7,18 +7,20 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricemill.jobs.layers import reset_marts
+from pricemill.jobs.refresh import Refresh, full_refresh
 from pricemill.plans import streams_sql
 from pricemill.sources import audit
 from pricemill.sources.keyed import KeyedTable
 from pricemill.sources.warehouse import Warehouse
 from pricemill.streaming import snapshots
-from pricemill.streaming.monitor import monitor_loads
+from pricemill.streaming.monitor import DAILY_LOADS, monitor_loads
 from pricemill.streaming.releases import LANDED, QUARANTINE, follow_figures, follow_inflation, land_releases
 from pricemill.streaming.runner import Pace
 from pricemill.tables import CATEGORY_MART, COMPARISON_MART
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import awkward_tables, land, month, publish
-from tests.storage import data_files, fail_after, restarted
+from tests.made_up import awkward_tables, land, month, publish, write_file
+from tests.storage import data_files, fail_after, local_path, restarted
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -62,7 +64,7 @@ def test_releases_land_exactly_once_with_one_audit_row_per_batch(landing, source
     first, second, late = shuffled_thirds("cpi_releases")
     for rows in (first, second, late + first):
         land(landing, "cpi_releases", rows)
-    fail_after(monkeypatch, Warehouse, "replace_partitions", calls=3)
+    fail_after(monkeypatch, Warehouse, "replace_partition", calls=3)
     run_until_stopped(land_releases, source, warehouse)
     fail_after(monkeypatch, audit, "log_load")
     run_until_stopped(land_releases, source, warehouse)
@@ -91,6 +93,8 @@ def test_a_stream_with_an_interval_keeps_taking_in_files(spark, landing, source,
         finally:
             query.stop()
     assert_matches_sql(following.result(), landing, streams_sql.DAILY_LOADS)
+    assert "RocksDB" in (local_path(warehouse.side_folder(DAILY_LOADS, "progress")) / "offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def snapshot(day, state, level):
@@ -118,3 +122,36 @@ def test_marts_follow_the_newest_whole_snapshot(landing, source, warehouse, monk
     land(landing, "cpi_snapshots", snapshot(4, "Cedar", 300.0))
     mart = snapshots.follow_snapshots(source, restarted(warehouse))
     assert_matches_sql(mart, landing, streams_sql.NEWEST_STATE_MART)
+
+
+def mark_complete(landing, day):
+    write_file(landing / f"{snapshots.MARKS}.parquet/{day}.parquet", "snapshot_date date", [(date(2026, 1, day),)])
+
+
+def test_in_a_feed_with_marks_half_a_snapshot_changes_nothing(landing, source, warehouse):
+    land(landing, "cpi_snapshots", snapshot(1, "Alder", 90.0) + snapshot(1, "Birch", 95.0))
+    mark_complete(landing, 1)
+    land(landing, "cpi_snapshots", snapshot(2, "Alder", 100.0))
+    for _ in range(2):
+        levels = snapshots.follow_snapshots(source, warehouse).select("index_value")
+        assert_rows(levels, [(90.0,), (91.0,), (95.0,), (96.0,)])
+
+    land(landing, "cpi_snapshots", snapshot(2, "Birch", 200.0))
+    mark_complete(landing, 2)
+    for _ in range(2):
+        assert_matches_sql(snapshots.follow_snapshots(source, warehouse), landing, streams_sql.NEWEST_STATE_MART)
+    assert_rows(warehouse.read(snapshots.BUILDS), [(date(2026, 1, 1), 8), (date(2026, 1, 2), 8)])
+
+
+def test_a_running_snapshot_stream_needs_marks(source, warehouse):
+    with pytest.raises(ValueError, match="cannot tell a whole snapshot"):
+        snapshots.follow_snapshots(source, warehouse, Pace(interval="1 minute"))
+
+
+def test_the_snapshot_marts_come_back_after_a_reset_or_a_refresh(landing, source, warehouse):
+    land(landing, "cpi_snapshots", snapshot(1, "Alder", 90.0))
+    snapshots.follow_snapshots(source, warehouse)
+    assert snapshots.BUILDS not in reset_marts(warehouse)
+    assert_matches_sql(snapshots.follow_snapshots(source, warehouse), landing, streams_sql.NEWEST_STATE_MART)
+    full_refresh(Refresh(source, warehouse))
+    assert_matches_sql(snapshots.follow_snapshots(source, warehouse), landing, streams_sql.NEWEST_STATE_MART)

@@ -1,11 +1,14 @@
 import math
+from contextlib import nullcontext
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from pricemill.jobs import layers
 from pricemill.plans import drills
-from pricemill.session import small_frame
+from pricemill.session import concurrently, small_frame
+from pricemill.sources import audit
 from pricemill.sources.audit import load_log, load_raw
 from pricemill.sources.warehouse import MissingTableError, Warehouse
 from pricemill.tables import DECLARED, LAYERS, LOAD_LOG, RAW_PANEL, STAGED_PANEL, STATE_MART, STATES
@@ -25,9 +28,18 @@ def test_the_three_load_modes(spark, warehouse):
         load_raw(warehouse, RAW_PANEL, numbers(spark, 9.0), "fail")
 
     assert_rows(warehouse.read(RAW_PANEL), [(1.0,), (None,), (1.0,)])
-    log = load_log(warehouse).selectExpr("load_id", "load_status", "records_loaded", "error_message IS NULL")
-    successes = [(1, "SUCCESS", 1, True), (2, "SUCCESS", 2, True), (3, "SUCCESS", 1, True)]
-    assert_rows(log, [*successes, (4, "FAILED", 0, False)])
+    log = load_log(warehouse).orderBy("load_id").selectExpr("load_status", "records_loaded", "error_message IS NULL")
+    successes = [("SUCCESS", 1, True), ("SUCCESS", 2, True), ("SUCCESS", 1, True)]
+    assert_rows(log, [*successes, ("FAILED", 0, False)], ordered=True)
+
+
+def test_eight_applications_that_load_at_once_leave_eight_audit_rows(spark, warehouse, monkeypatch):
+    # Separate applications share no lock.
+    monkeypatch.setattr(audit, "_APPENDING", nullcontext())
+    tables = [f"feed_{number}" for number in range(8)]
+    concurrently(spark, [partial(load_raw, restarted(warehouse), f"raw.{table}", spark.range(1)) for table in tables])
+    assert_rows(load_log(warehouse).select("table_name"), [(table,) for table in tables])
+    assert load_log(warehouse).select("load_id").distinct().count() == 8
 
 
 def test_the_overwrite_drill_reports_both_attempts(spark, awkward_dir):
@@ -120,7 +132,7 @@ def test_linked_files_survive_whatever_happens_to_their_table(spark, source, war
     warehouse.write(RAW_PANEL, numbers(spark, 1.0))
     warehouse.recreate_layer("raw")
     assert (source.panel().count(), source.categories().count()) == (56, 2)
-    assert data_files(warehouse.root) == set()
+    assert data_files(warehouse.root / "raw.db") == set()
 
 
 @pytest.mark.parametrize("table", ["cpi_data", "raw.", "raw.../elsewhere", "other.table", "raw.a; DROP"])
