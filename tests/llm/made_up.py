@@ -20,8 +20,8 @@ SYLLABLES = {
 
 # The names that the operators give their working and result columns.
 CLASHING_NAMES = (
-    "doc_key row id size kind rank range hash words count chunks first removed vector scope distance kept digest weight "
-    "signature item matches spans turns blocks segment directory passages own ids start piece origin withheld"
+    "doc_key row id size kind rank range hash words count chunks first removed vector scope distance kept digest "
+    "weight signature item matches spans turns blocks segment directory passages own ids start piece origin withheld"
 ).split()
 
 

@@ -2,10 +2,10 @@ import random
 
 import pytest
 
-from pricemill.llm import decontamination
+from pricemill.llm import decontamination, queries, queries_sql
 from pricemill.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contamination
 from pricemill.session import small_frame
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.made_up import documents, edited, odd_rows, prose, shingle_set, with_clashing_columns
 
 
@@ -36,6 +36,11 @@ def test_it_finds_what_comparing_all_pairs_finds(spark, configure, monkeypatch,
     assert_rows(found.drop("doc_key"), expected)
 
 
+def test_the_query_matches_sql_on_the_sample(spark, medium_dir):
+    flagged = queries.benchmark_contamination(spark, medium_dir)
+    assert_matches_sql(flagged, medium_dir, queries_sql.CONTAMINATED_DOCUMENTS)
+
+
 def test_odd_rows_on_both_sides(spark):
     quoted, buried = " ".join(prose(905).split()[10:30]), " ".join(prose(1400, 500).split()[:14])
     items = [(1, quoted.upper().replace(" ", " | ")), (2, buried), (2, buried), (None, prose(907)), (3, None), (4, "")]

@@ -44,7 +44,8 @@ def pieces_of(spark, lengths):
 )
 def test_as_tight_as_sequential_best_fit_decreasing(spark, configure, lengths):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
-    rows = pack_pieces(with_clashing_columns(pieces_of(spark, lengths)).selectExpr("*", "'old' AS offset"), 100).collect()
+    pieces = with_clashing_columns(pieces_of(spark, lengths)).selectExpr("*", "'old' AS offset")
+    rows = pack_pieces(pieces, 100).collect()
     assert sorted(row.length for row in rows) == sorted(lengths)
     assert {row.size for row in rows} == {"clash"}
     assert count_valid_sequences(rows, 100) <= 1.005 * sequential_best_fit(lengths, 100)
