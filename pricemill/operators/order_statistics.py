@@ -6,34 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemill.operators.joins import join_lookup
-from pricemill.operators.ordering import PIECE, Ordering, PiecewiseOrdering
+from pricemill.operators.ordering import Ordering, in_group_order
 from pricemill.session import materialize
 
-# Value bands are 1/4096 wide on a log scale: 0.025 points at an index of 100. Real indexes fill a few
-# thousand bands, and all doubles together under six million.
-_BANDS_PER_LOG_UNIT = 4096
-
 # The sketch misplaces a quantile by at most 1/accuracy of the rows, a tenth of the bracket's margin.
 _SKETCH_ACCURACY = 10_000
 _MEDIAN_BRACKET = (0.499, 0.501)
 
 
-def _band(value: Column) -> Column:
-    """A band number that never decreases as ``value`` grows."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-
-
 def with_rank(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Rank each group's rows by ``value``, highest first, nulls before all; ties share a rank and leave a gap.
 
-    Ties are counted before the shuffle, and the distinct values are ordered band by band.
+    A large group is ranked in equally large ranges, however its values are distributed.
     """
-    valued = rows.withColumn("_value", value)
-    counts = valued.groupBy(*keys, "_value").agg(F.count("*").alias("_ties"))
-    ordering = PiecewiseOrdering(keys, [F.desc_nulls_first("_value")])
-    totals = ordering.running_total(counts.withColumn(PIECE, _band(-F.col("_value"))), name, F.col("_ties"))
-    ranks = totals.select(*keys, "_value", (F.col(name) - F.col("_ties") + 1).alias(name))
-    return join_lookup(valued, ranks, [*keys, "_value"]).drop("_value")
+    valued, order = rows.withColumn("_value", value), [F.desc_nulls_first("_value")]
+    ranked = in_group_order(valued, keys, order, lambda part, ordering: ordering.rank(part, name, "_value"))
+    return ranked.drop("_value")
 
 
 def summarize_with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, *measures: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row lags and running totals within groups that may be too large for one task.
+"""Row lags, running totals and ranks within groups that may be too large for one task.
 
 A window sorts each group in a single task. That suits a series of a few hundred months, but not one
 that a faulty feed has filled with a third of the table. Such a group is cut into pieces, which are
@@ -50,6 +50,10 @@ class Ordering:
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.withColumn(name, F.sum(amount).over(so_far))
 
+    def rank(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the position of the group's first row with the same ``value``, the column that it is ordered by."""
+        return rows.withColumn(name, F.rank().over(self._window()).cast("bigint"))
+
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*within, *self.keys).orderBy(*self.order)
 
@@ -93,6 +97,12 @@ class PiecewiseOrdering(Ordering):
             .drop("_carried")
         )
 
+    def rank(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Ties may span pieces, so all rows are numbered and each value takes its least number."""
+        tied = [*self.keys, value]
+        firsts = self.running_total(rows, name, F.lit(1)).groupBy(*tied).agg(F.min(name).alias(name))
+        return join_lookup(rows, firsts, tied)
+
 
 def in_group_order(
     rows: DataFrame,

@@ -88,7 +88,9 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, configure):
     assert "skew=true" in executed_plan(below)
 
 
-def test_ranks_share_ties_and_put_nulls_first(spark):
+@pytest.mark.parametrize("hot_rows", ["20000", "20"], ids=["whole groups", "groups in pieces"])
+def test_ranks_share_ties_and_put_nulls_first(spark, configure, hot_rows):
+    configure({HOT_GROUP_SETTING: hot_rows})
     dice = random.Random(1)
     odd = (None, 0.0, -0.0, -1.0, 1e-300, 1e300, math.inf, -math.inf, 130.0, 130.00000001)
     rows = [(dice.choice("ab"), dice.choice((*odd, round(dice.uniform(129, 131), 2)))) for _ in range(300)]
