@@ -18,6 +18,7 @@ T = TypeVar("T")
 REPLACED = "_replaced"
 _STAGED = "_staged"
 _WRITERS = "_writers"
+_CREATED, _CHANGED = "created", "changed"
 
 _THIS_RUN = uuid.uuid4().hex
 
@@ -31,8 +32,8 @@ def replace_folder(target: Location, write: Callable[[Location], T]) -> T:
     except Exception:
         staged.discard()
         raise
-    sign(staged)
-    was_own = (target / _WRITERS).child_names() == [_THIS_RUN]
+    sign(staged, _CREATED)
+    was_own = _is_own(target)
     if target.exists():
         target.move_to(replaced / staged.name)
     _move_in(staged, target)
@@ -62,8 +63,14 @@ def _move_in(staged: Location, target: Location) -> None:
             raise
 
 
-def sign(folder: Location) -> None:
+def sign(folder: Location, deed: str = _CHANGED) -> None:
     """Note that this run has written to ``folder``, so that no other run takes the folder for its own."""
-    signature = folder / _WRITERS / _THIS_RUN
+    signature = folder / _WRITERS / f"{deed}-{_THIS_RUN}"
     if not signature.exists():
         signature.write_text()
+
+
+def _is_own(folder: Location) -> bool:
+    """Whether this run created ``folder`` and no other has written to it."""
+    signatures = set((folder / _WRITERS).child_names())
+    return signatures - {f"{_CHANGED}-{_THIS_RUN}"} == {f"{_CREATED}-{_THIS_RUN}"}

@@ -62,6 +62,15 @@ def test_a_stop_between_the_two_moves_is_mended_by_the_next_reader(spark, monkey
     assert_rows(read(), [(7,)])
 
 
+def test_a_table_from_elsewhere_is_kept_even_if_this_run_appended_to_it(spark, warehouse):
+    folder = warehouse.folder(RAW_PANEL)
+    spark.range(1).write.parquet(folder.uri)
+    foreign = data_files(folder)
+    for mode in ("append", "replace"):
+        warehouse.write(RAW_PANEL, spark.range(1), mode)
+    assert {name.rpartition("/")[2] for name in data_files(folder.parent / replacing.REPLACED)} > foreign
+
+
 def test_only_copies_that_this_run_wrote_are_removed(spark, warehouse, monkeypatch):
     replaced = warehouse.folder(RAW_PANEL).parent / replacing.REPLACED
     for _ in range(2):
