@@ -122,9 +122,10 @@ def _verify(texts: DataFrame, members: DataFrame, threshold: float, width: int)
         return pa.table(found).filter(found["links"] > 0)
 
     block, other = F.col("block"), _block(F.col("home"), F.col("part"))
+    candidates, _ = sift(texts, members, KEY)
     return (
-        join_lookup(texts, members, [KEY], "inner")
-        .dropDuplicates(["text_id"])
+        candidates.dropDuplicates([KEY])
+        .join(members, KEY)
         .select("text_id", "copies", "text", "block", F.inline("homes"))
         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(
