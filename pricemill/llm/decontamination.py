@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricemill.llm.corpus import KEY, bind, doc_key, keyed_texts, positions, without_documents, words
+from pricemill.llm.sieve import sift
 from pricemill.session import materialize
 
 # The chance of missing a contained item. It is 0 for an item too short to lose its whole sketch and still count.
@@ -127,7 +128,8 @@ def _candidates(
 def _verified(
     texts: DataFrame, items: DataFrame, candidates: DataFrame, width: int, lookup: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    windows, window_words = _windows(texts.join(candidates, KEY, "left_semi"), width)
+    doubtful, _ = sift(texts, candidates, KEY)
+    windows, window_words = _windows(doubtful, width)
     item_shingles = items.select(
         "item", "item_id", "least_shared", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
