@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemill.llm.corpus import KEY, ROW, bind, keyed_rows, keyed_texts, positions
+from pricemill.llm.sieve import sift
 from pricemill.operators.joins import join_lookup
 from pricemill.session import materialize
 
@@ -29,34 +30,30 @@ def remove_repeated_lines(docs: DataFrame, mean_lines: int = 2, paragraph_chars:
     by a hash of their text, and null ids come last. An empty table stays empty. All other columns pass
     through, except an earlier ``n_removed_lines``.
     """
-    chunks = _chunks(F.col("text"), mean_lines, paragraph_chars)
-    hashed = materialize(keyed_texts(docs).select(KEY, F.inline(chunks)))
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    chunk = F.struct("first", "n_lines", "is_paragraph", "hash")
-    suspects = join_lookup(hashed, repeated, ["hash"], "inner").groupBy(KEY).agg(F.collect_set(chunk).alias("chunks"))
-    suspects = materialize(suspects)
-
-    rows = keyed_rows(docs.drop("n_removed_lines"))
-    occurrences = suspects.select(KEY, F.inline("chunks"))
-    later = occurrences.join(_first_occurrences(rows, suspects), [KEY, "first"], "left_anti")
+    chunks = keyed_texts(docs).select(KEY, F.inline(_chunks(F.col("text"), mean_lines, paragraph_chars)))
+    hashed = materialize(chunks.drop("content"))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    suspects = join_lookup(sift(hashed, repeated, "hash")[0], repeated, ["hash"], "left_semi").distinct()
+    later = suspects.join(_first_occurrences(sift(chunks, repeated, "hash")[0]), [KEY, "first"], "left_anti")
+    removals = materialize(_lines_to_remove(later))
+
+    touched, untouched = sift(keyed_rows(docs.drop("n_removed_lines")), removals, KEY)
     text, removed = F.col(f"{ROW}.text"), F.col("removed")
     shortened = F.when(removed.isNull(), text).otherwise(_without_lines(text, removed))
     return (
-        rows.join(_lines_to_remove(later), KEY, "left")
+        touched.join(removals, KEY, "left")
         .select(F.col(ROW).withField("text", shortened).alias(ROW), "removed")
+        .unionByName(untouched.select(ROW), allowMissingColumns=True)
         .select(f"{ROW}.*", F.zeroifnull(F.array_size(removed)).cast("long").alias("n_removed_lines"))
     )
 
 
 def _chunks(text: Column, mean_lines: int, paragraph_chars: int) -> Column:
-    """The chunks of a text that are not blank: ``first`` line, ``n_lines``, ``is_paragraph`` and ``hash``."""
+    """The chunks of a text that are not blank: ``first`` line, ``n_lines``, ``is_paragraph``, ``content``, ``hash``."""
 
     def describe(line: Column) -> Column:
-        return F.struct(
-            F.xxhash64(line).alias("hash"),
-            (F.length(line) >= paragraph_chars).alias("is_paragraph"),
-            line.rlike(r"\S").alias("has_word"),
-        )
+        is_paragraph = F.length(line) >= paragraph_chars
+        return F.struct(line.alias("text"), F.xxhash64(line).alias("hash"), is_paragraph.alias("is_paragraph"))
 
     def cut(lines: Column) -> Column:
         def begins_chunk(index: Column) -> Column:
@@ -70,9 +67,10 @@ def _chunks(text: Column, mean_lines: int, paragraph_chars: int) -> Column:
                     first.alias("first"),
                     F.size(members).alias("n_lines"),
                     members[0]["is_paragraph"].alias("is_paragraph"),
+                    F.array_join(members["text"], "\n").cast("binary").alias("content"),
                     F.xxhash64(members["hash"]).alias("hash"),
                 )
-                return F.when(F.array_contains(members["has_word"], True), fields)
+                return F.when(F.exists(members, lambda line: line["text"].rlike(r"\S")), fields)
 
             return bind(F.slice(lines, first + 1, F.coalesce(stop, F.size(lines)) - first), summary)
 
@@ -84,16 +82,8 @@ def _chunks(text: Column, mean_lines: int, paragraph_chars: int) -> Column:
     return bind(F.transform(F.split(text, "\n"), describe), cut)
 
 
-def _first_occurrences(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+def _first_occurrences(chunks: DataFrame) -> DataFrame:
     """Where each distinct sequence of bytes first occurs. Chunks that only share a hash are thus all kept."""
-
-    def with_content(lines: Column) -> Column:
-        def content(chunk: Column) -> Column:
-            return F.array_join(F.slice(lines, chunk["first"] + 1, chunk["n_lines"]), "\n").cast("binary")
-
-        return F.transform("chunks", lambda chunk: chunk.withField("content", content(chunk)))
-
-    chunks = rows.join(suspects, KEY).select(KEY, F.inline(bind(F.split(f"{ROW}.text", "\n"), with_content)))
     return chunks.groupBy("hash", "content").agg(F.min(F.struct(KEY, "first")).alias("place")).select("place.*")
 
 
