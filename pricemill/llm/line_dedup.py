@@ -40,8 +40,9 @@ def remove_repeated_lines(docs: DataFrame, mean_lines: int = 2, paragraph_chars:
     touched, untouched = sift(keyed_rows(docs.drop("n_removed_lines")), removals, KEY)
     text, removed = F.col(f"{ROW}.text"), F.col("removed")
     shortened = F.when(removed.isNull(), text).otherwise(_without_lines(text, removed))
+    # The removals grow with the corpus, so they are never broadcast; a hash join spares the texts a sort.
     return (
-        touched.join(removals, KEY, "left")
+        touched.join(removals.hint("shuffle_hash"), KEY, "left")
         .select(F.col(ROW).withField("text", shortened).alias(ROW), "removed")
         .unionByName(untouched.select(ROW), allowMissingColumns=True)
         .select(f"{ROW}.*", F.zeroifnull(F.array_size(removed)).cast("long").alias("n_removed_lines"))
