@@ -1,6 +1,7 @@
 """Working through texts inside a task, a few megabytes at a time, with Arrow and NumPy."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,22 +19,36 @@ from pricemill.sources.files import Location
 
 SLICE_BYTES = 1 << 20
 
+# A batch exists several times over, in the executor and in its Python worker, all of it outside the heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _LIBRARY = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_LIBRARY.name}-tasks.zip"
+_SHIPPING = threading.Lock()
+
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make this library importable in Python tasks, and their batches small unless the session sets a size.
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks. If it was itself submitted as an archive, it already is."""
+    A library that was itself submitted as an archive is importable already.
+    """
     context = spark.sparkContext
-    if not _LIBRARY.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    with _SHIPPING:
+        if _LIBRARY.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            target = Location.of(spark, scratch_folder(spark, "library")) / _ARCHIVE
+            target.write_bytes(_zipped_library())
+            context.addPyFile(target.uri)
+
+
+def _zipped_library() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(_LIBRARY.rglob("*.py")):
             archive.write(module, module.relative_to(_LIBRARY.parent))
-    target = Location.of(spark, scratch_folder(spark, "library")) / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri)
+    return content.getvalue()
 
 
 def text_slices(
@@ -47,7 +62,8 @@ def text_slices(
         if batch.num_rows:
             texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
             others = batch.drop_columns(["text"])
-            cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes)) + 1
+            _, offsets = flat_bytes(texts)
+            cuts = np.flatnonzero(np.diff(offsets[:-1] // slice_bytes)) + 1
             for start, stop in pairwise([0, *cuts, len(texts)]):
                 yield others[start:stop], texts[start:stop]
 
@@ -65,7 +81,7 @@ def map_texts(
         for others, texts in text_slices(batches, slice_bytes):
             yield pa.record_batch([*others.columns, *compute(texts)], names=schema.names)
 
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemill.llm.batches import dense_codes, flat_bytes, list_array, map_texts, ship_library, text_slices
+from pricemill.llm.batches import dense_codes, flat_bytes, list_array, map_texts, prepare_tasks, text_slices
 from pricemill.llm.corpus import bind
 from pricemill.operators.joins import join_lookup
 from pricemill.session import materialize
@@ -190,7 +190,7 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
         if held:
             yield from merged(held).to_batches()
 
-    ship_library(examples.sparkSession)
+    prepare_tasks(examples.sparkSession)
     counts = examples.mapInArrow(count, "lang string, withheld boolean, gram string, seen long")
     return counts.groupBy(*keys).agg(F.sum("seen").alias("seen"))
 

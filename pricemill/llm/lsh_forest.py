@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.llm.batches import binary_array, flat_bytes, ship_library
+from pricemill.llm.batches import binary_array, flat_bytes, prepare_tasks
 from pricemill.llm.shingles import Shingles
 
 _LABEL = np.dtype(np.uint16)
@@ -72,7 +72,7 @@ class Forest:
                 nodes, is_shared = self._climb(data.view(_LABEL).reshape(batch.num_rows, -1), longest)
                 yield pa.record_batch([nodes, batch.column("text_id")], names=["node", "text_id"]).filter(is_shared)
 
-        ship_library(signed.sparkSession)
+        prepare_tasks(signed.sparkSession)
         tries = leaves.repartitionByRange("path", "text_id").sortWithinPartitions("path")
         return tries.mapInArrow(walk, "node long, text_id long")
 

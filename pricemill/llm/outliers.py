@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.llm.batches import ship_library
+from pricemill.llm.batches import prepare_tasks
 from pricemill.operators.joins import join_lookup
 from pricemill.session import materialize
 
@@ -84,7 +84,7 @@ def fit_groups(rows: DataFrame, keys: Sequence[str], least_spreads: Sequence[flo
     choices = join_lookup(members.drop("size"), sizes, ["scope"], "inner").groupBy(*keys).agg(narrowest)
     choices = materialize(choices.select(*keys, "chosen.*"))
 
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     estimates = (
         join_lookup(in_scopes.dropna(subset="vector"), choices.select("scope", "size").distinct(), ["scope"], "inner")
         .select("scope", F.pmod(F.xxhash64("vector"), F.ceil(F.col("size") / _BLOCK_ROWS)).alias("block"), "vector")

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricemill.llm.batches import binary_array, ship_library, text_slices
+from pricemill.llm.batches import binary_array, prepare_tasks, text_slices
 from pricemill.llm.tokens import ENCODER_SLICE_BYTES, ID_TYPE, encoder_for
 from pricemill.session import shuffle_partitions
 from pricemill.sources.files import Location
@@ -82,13 +82,16 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
     ranges = rows.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
-    ship_library(spark)
+    prepare_tasks(spark)
     ranges.mapInArrow(write_shard, _MANIFEST).write.parquet(f"{root}/manifest")
     return read_manifest(spark, root)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per shard: its ``uri``, its sizes, and the tokens and sequences of all shards before it."""
+    """One row per shard: its ``uri``, its sizes, and the tokens and sequences of all shards before it.
+
+    There are no more shards than shuffle partitions, so one task can add them up.
+    """
     root = Location.of(spark, folder).uri
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -174,7 +177,7 @@ def _read_shards(
             for entry in batch.to_pylist():
                 yield from read(entry)
 
-    ship_library(spark)
+    prepare_tasks(spark)
     return read_manifest(spark, folder).repartition(shuffle_partitions(spark)).mapInArrow(run, columns)
 
 

@@ -4,24 +4,28 @@ Ids travel through Spark as one binary value per text, of little-endian unsigned
 """
 
 import os
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricemill.llm.batches import binary_array, flat_bytes, map_texts
+from pricemill.llm.batches import BATCH_BYTES, binary_array, flat_bytes, map_texts
 
 ID_TYPE = np.dtype("<u4")
 
-# Larger slices repeat more of their words, and each distinct word is looked up once per slice.
-ENCODER_SLICE_BYTES = 4 << 20
+# Each distinct word is looked up once per slice, so the encoder takes whole batches.
+ENCODER_SLICE_BYTES = BATCH_BYTES
 
-# About 100 MB per Python worker.
-_CACHED_WORDS = 690_000
+# About 45 MB per Python worker.
+_CACHED_WORDS = 1_000_000
+
+# The tokenizer's result objects are bulky, so only this many exist at a time.
+_TEXTS_PER_CALL = 1000
 
 _SPACE = ord(" ")
 _CLAUSE_MARKS = b",.:;!?"
@@ -50,19 +54,25 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._by_words = self._word_by_word(pa.array(_PROBES, pa.large_string())).equals(self._whole(_PROBES))
+        probes = pa.array(_PROBES, pa.large_string())
+        self._by_words = self._word_by_word(probes).equals(self._whole(probes))
 
     def encode(self, texts: pa.LargeStringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``end_id``, and the offsets of the texts in them."""
-        data, offsets = flat_bytes(self._word_by_word(texts) if self._by_words else self._whole(texts.to_pylist()))
+        data, offsets = flat_bytes(self._word_by_word(texts) if self._by_words else self._whole(texts))
         offsets //= ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _whole(self, texts: list[str]) -> pa.LargeBinaryArray:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), np.cumsum([0, *map(len, ids)]))
+    def _whole(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        ids, offsets = array("I"), [0]
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL].to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE), np.array(offsets))
 
     def _word_by_word(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
         words, first_words = _cut_into_words(texts)
@@ -70,17 +80,19 @@ class Encoder:
         data, offsets = flat_bytes(self._look_up(encoded.dictionary).take(encoded.indices))
         return binary_array(data, offsets[first_words])
 
-    def _look_up(self, distinct: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, words)), object)
-        is_new = np.equal(ids, None)
-        new_words = words[is_new]
-        ids[is_new] = self._whole([word.decode() for word in new_words]).to_numpy(zero_copy_only=False)
-        if len(self._known) + len(new_words) <= _CACHED_WORDS:
-            self._known.update(zip(new_words, ids[is_new], strict=True))
-        else:
-            self._known = dict(zip(words, ids, strict=True))
-        return pa.array(ids, pa.large_binary())
+    def _look_up(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of distinct words. A full cache starts again from them."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        found = self._known.append_column("place", places).drop_null()
+        is_new = np.ones(len(words), bool)
+        is_new[found["place"].to_numpy()] = False
+        new_words = words.filter(is_new)
+        new = pa.table({"word": new_words, "ids": self._whole(new_words.cast(pa.large_string()))})
+        placed = pa.concat_tables([found, new.append_column("place", pa.array(np.flatnonzero(is_new), pa.int32()))])
+        ids = placed["ids"].take(pc.sort_indices(placed["place"])).combine_chunks()
+        has_room = len(self._known) + len(new) <= _CACHED_WORDS
+        self._known = pa.concat_tables([self._known, new]) if has_room else pa.table({"word": words, "ids": ids})
+        return ids
 
 
 def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
