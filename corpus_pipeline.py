@@ -20,7 +20,10 @@ from pricemill.session import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and outliers for their language and source. Copies share a verdict."""
+    """Drop null, short and repetitive texts, and outliers for their language and source.
+
+    Rows with the same id and text stay or go together.
+    """
     return drop_low_quality(docs)
 
 
@@ -29,7 +32,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts that were null or empty before stay, and so do repeated rows, which are one document.
     """
-    shortened = remove_repeated_lines(docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias(ROW)))
+    shortened = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(ROW)))
     is_untouched = F.col("n_removed_lines") == 0
     columns = {name: F.col(ROW)[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
