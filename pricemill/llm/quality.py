@@ -40,8 +40,8 @@ def assess_quality(docs: DataFrame, tail_probability: float = 1e-6, least_group:
 
     A null language or source is a group like any other. A group with fewer than ``least_group`` different
     texts is judged with its whole language, or else the whole corpus; if that is too small as well, ``distance``
-    is null and the base rules decide. Copies count once in the estimates and get the same verdict. Null ids
-    pass through, an empty table stays empty, and other columns are ignored.
+    is null and the base rules decide. Copies within a group count once in its estimates and are judged alike.
+    Null ids pass through, an empty table stays empty, and other columns are ignored.
     """
     measured = materialize(with_statistics(docs.select(doc_key().alias(KEY), *_GROUP, "text")))
     words = F.col("n_words")
