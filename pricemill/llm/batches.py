@@ -56,7 +56,8 @@ def text_slices(
 ) -> Iterator[tuple[pa.RecordBatch, pa.LargeStringArray]]:
     """Consecutive rows with about ``slice_bytes`` of text: their other columns, and their texts, null as empty.
 
-    A text is never cut, so a task's working memory follows the slice size or its longest text.
+    A text is never cut, so a task's working memory follows the slice size or its longest text. Arrow's share of it
+    goes back to the system after each slice, because workers outlive their tasks.
     """
     for batch in batches:
         if batch.num_rows:
@@ -66,6 +67,7 @@ def text_slices(
             cuts = np.flatnonzero(np.diff(offsets[:-1] // slice_bytes)) + 1
             for start, stop in pairwise([0, *cuts, len(texts)]):
                 yield others[start:stop], texts[start:stop]
+                pa.default_memory_pool().release_unused()
 
 
 def map_texts(

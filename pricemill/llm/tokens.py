@@ -76,8 +76,8 @@ class Encoder:
 
     def _word_by_word(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
         words, first_words = _cut_into_words(texts)
-        encoded = words.dictionary_encode()
-        data, offsets = flat_bytes(self._look_up(encoded.dictionary).take(encoded.indices))
+        words = words.dictionary_encode()
+        data, offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return binary_array(data, offsets[first_words])
 
     def _look_up(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
@@ -108,7 +108,7 @@ def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.LargeBinaryArray, np
     # Combining marks begin at this lead byte, and some of them compose with only one case of a letter.
     data[capitals[data[capitals + 1] < 0xCC]] += ord("a") - ord("A")
 
-    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _CLAUSE_MARKS])) + 1
+    marks = np.concatenate([np.flatnonzero(data[1:] == mark) for mark in _CLAUSE_MARKS]) + 1
     cuts[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
 
     cuts[offsets] = True
