@@ -16,6 +16,8 @@ from pricemill.llm.corpus import bind, positions, text_or_empty
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
 
+SEGMENT_TURNS = 1024
+
 _MARK_TAIL = r"(?=\\*+(?:/?turn|say)>)"
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -28,18 +30,24 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_MARK_TAIL}", "<")
 
 
-def format_conversations(turns: DataFrame, loss_role: str = "assistant", segment_turns: int | None = 1024) -> DataFrame:
+def segment_of(turn: Column, segment_turns: int = SEGMENT_TURNS) -> Column:
+    return F.floor(turn / segment_turns)
+
+
+def format_conversations(
+    turns: DataFrame, loss_role: str = "assistant", segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` as ``conv_id, segment, formatted, loss_spans``.
 
     ``loss_spans`` cover each text of ``loss_role`` and nothing else, in code points from 0 with exclusive ends.
     A segment holds ``segment_turns`` consecutive turn numbers, so that an endless conversation spreads over
-    rows and tasks; with ``None``, each conversation is the single segment 0.
+    rows and tasks. Its segments in a row are a formatted conversation too.
 
-    A null text or role is empty. Rows without a turn number come last, in a segment numbered null if there are
-    segments. Ties are ordered by role, then text, and repeated rows are repeated turns. Rows without a
-    ``conv_id`` form one conversation. An empty table stays empty, and other columns are ignored.
+    A null text or role is empty. Rows without a turn number come last, in a segment numbered null. Ties are
+    ordered by role, then text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one
+    conversation. An empty table stays empty, and other columns are ignored.
     """
-    segment = F.floor(F.col("turn") / segment_turns) if segment_turns else F.lit(0).cast("long")
+    segment = segment_of(F.col("turn"), segment_turns)
     role = F.coalesce("role", F.lit(""))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text_or_empty().alias("text"))
     escaped = F.transform(
@@ -68,7 +76,17 @@ def parse_turns(formatted: Column) -> Column:
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, as they were."""
-    return F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span.start + 1, span.end - span.start)))
+
+    def under_spans(fixed_width: Column) -> Column:
+        # A text is decoded with the character before it, lest its own first one pass for a byte-order mark.
+        def text(span: Column) -> Column:
+            encoded = F.substring(fixed_width, 4 * (span.start - 1) + 1, 4 * (span.end - span.start + 1))
+            return unescape(F.substr(F.decode(encoded, "UTF-32"), F.lit(2)))
+
+        return F.transform(loss_spans, text)
+
+    # In UTF-8, every span would have to be sought from the start of the conversation.
+    return bind(F.encode(formatted, "UTF-32"), under_spans)
 
 
 def _blocks(turns: Column) -> Column:

@@ -15,6 +15,7 @@ from pricemill.llm.line_dedup import remove_repeated_lines
 from pricemill.llm.near_duplicates import jaccard_classes
 from pricemill.llm.packing import cut_documents, pack_pieces
 from pricemill.llm.quality import assess_quality
+from pricemill.llm.sieve import sift
 from pricemill.llm.token_files import read_documents, write_token_files
 from pricemill.llm.tokens import token_count, tokenizer_file
 from pricemill.session import scratch_folder
@@ -64,25 +65,41 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations whole, and digest their turns and their loss text as read back from the output."""
-    formatted = F.col("formatted")
-    read_back = chat.format_conversations(turns, segment_turns=None).select(
-        "conv_id",
-        chat.parse_turns(formatted).alias("turns"),
-        F.array_join(chat.loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+    """Format conversations, and digest each one's turns and loss text as read back from the output.
+
+    A digest needs its whole text in one value, so the few conversations with several segments are joined up last.
+    """
+    turns = turns.select("conv_id", "turn", "role", "text")
+    beyond_first = turns.where(~chat.segment_of(F.col("turn")).eqNullSafe(0))
+    segments, wholes = (_read_back(chat.format_conversations(part)) for part in sift(turns, beyond_first, "conv_id"))
+    in_order = "listagg({0}) WITHIN GROUP (ORDER BY segment NULLS LAST) AS {0}"
+    joined = segments.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.expr(in_order.format(name)) for name in ("transcript", "loss")),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
+    return joined.unionByName(wholes.drop("segment")).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def _read_back(segments: DataFrame) -> DataFrame:
+    formatted = F.col("formatted")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return segments.withColumn("turns", chat.parse_turns(formatted)).select(
+        "conv_id",
+        "segment",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("transcript"),
+        F.array_join(chat.loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).alias("formatted_chars"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that occur earlier in the corpus, and how many lines went."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -34,6 +34,7 @@ def test_adjacent_turns_of_one_role_share_a_block_and_marks_are_escaped(spark):
 def test_hostile_and_odd_turns_read_back_exactly(spark):
     draw = random.Random(2)
     pieces = ["<turn>", "</turn>", "<say>", "<", ">", "\\", "/turn", "say", "\n", "assistant", "$1", "\U0001f600é", " "]
+    pieces += ["\ufeff", "\x00"]
     roles = ["user", "assistant", "assistant", None, "assistant<say>", "</turn>\n"]
     rows = [
         (
@@ -45,7 +46,7 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
         for _ in range(500)
     ]
     rows += [*rows[:20], (99, 0, "assistant", "long <say> " * 200_000)]
-    rows += [(100, turn, roles[turn % 2], f"turn {turn}") for turn in range(3000)]
+    rows += [(100, turn, roles[turn % 2], f"turn {turn} " * 20) for turn in range(40_000)]
 
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
