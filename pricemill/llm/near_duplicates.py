@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricemill.llm.batches import map_texts
 from pricemill.llm.components import component_roots
-from pricemill.llm.corpus import KEY, ROW, keyed_rows, keyed_texts
+from pricemill.llm.corpus import KEY, ROW, keyed_rows, keyed_texts, words
 from pricemill.llm.lsh_forest import Forest
 from pricemill.llm.shingles import Shingles
 from pricemill.llm.sieve import sift
@@ -114,7 +114,7 @@ def _verify(texts: DataFrame, members: DataFrame, threshold: float, width: int)
         n_left = len(tile) - tile.column("is_right").combine_chunks().true_count
         left, right = slice(0, n_left), slice(0 if tile.column("is_diagonal")[0].as_py() else n_left, len(tile))
         linked = np.zeros((len(tile), len(tile)), bool)
-        shingles = Shingles.of(tile.column("text").cast(pa.large_string()).combine_chunks(), width)
+        shingles = Shingles.of_words(tile.column("text").cast(pa.large_string()).combine_chunks(), width)
         linked[left, right] = shingles.jaccard(left, right) >= threshold
         linked |= linked.T
         np.fill_diagonal(linked, False)
@@ -124,7 +124,8 @@ def _verify(texts: DataFrame, members: DataFrame, threshold: float, width: int)
     block, other = F.col("block"), _block(F.col("home"), F.col("part"))
     candidates, _ = sift(texts, members, KEY)
     return (
-        candidates.dropDuplicates([KEY])
+        candidates.withColumn("text", F.array_join(words(F.col("text")), " "))
+        .dropDuplicates([KEY])
         .join(members, KEY)
         .select("text_id", "copies", "text", "block", F.inline("homes"))
         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

@@ -28,7 +28,13 @@ class Shingles:
 
     @classmethod
     def of(cls, texts: pa.LargeStringArray, width: int) -> "Shingles":
-        words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), f"[^{WORD_CHARACTERS} ]+", " "))
+        """The shingles of texts as they were written."""
+        return cls.of_words(pc.replace_substring_regex(pc.utf8_lower(texts), f"[^{WORD_CHARACTERS} ]+", " "), width)
+
+    @classmethod
+    def of_words(cls, texts: pa.LargeStringArray, width: int) -> "Shingles":
+        """The shingles of texts that are already reduced to their words and blanks."""
+        words = Words.of(texts)
         blank = len(words.vocabulary)
         places = np.arange(len(words.codes)) + words.rows * (width - 1)
         padded = np.full(len(words.codes) + len(texts) * (width - 1), blank)
