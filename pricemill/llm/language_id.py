@@ -29,6 +29,7 @@ _START = "^"
 _ALPHABET_SIZE = 1 << 16
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 2 << 20
+_RARITIES_PER_HALVING = 16
 
 # A task merges its counts whenever it holds this many, and hands them to Spark if half are left.
 _BUFFERED_COUNTS = 500_000
@@ -122,7 +123,7 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter; repeated rows count again.
 
-    The models together keep the ``max_grams`` n-grams that are most frequent within their language, which
+    The models together keep up to ``max_grams`` n-grams, those most frequent within their language, which
     bounds what is collected and broadcast; the probability of the others passes to shorter contexts. About
     ``false_rejections`` of the texts in a learned language are rejected. A language with no withheld text
     rejects nothing.
@@ -211,14 +212,24 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charac
         (once / (once + 2 * twice)).alias("discount"), F.sum("seen").alias("all_seen")
     )
     same_context = Window.partitionBy("lang", F.left(gram, length - 1))
-    shares = (
-        join_lookup(grams, levels, ["lang", "length"])
-        .withColumn("share", (weight - F.col("discount")) / F.sum(weight).over(same_context))
-        .orderBy(F.desc(F.col("seen") / F.col("all_seen")), "length", "lang", "gram")
-        .limit(max_grams)
-        .select("lang", "gram", "share")
+    shares = join_lookup(grams, levels, ["lang", "length"]).select(
+        "lang",
+        "gram",
+        ((weight - F.col("discount")) / F.sum(weight).over(same_context)).alias("share"),
+        F.floor(F.log2(F.col("all_seen") / F.col("seen")) * _RARITIES_PER_HALVING).alias("rarity"),
     )
-    return {lang: CharacterModel.of(rows) for lang, rows in shares.toArrow().to_pandas().groupby("lang")}
+    kept = _most_frequent(materialize(shares), max_grams).toArrow().to_pandas().sort_values("gram")
+    return {lang: CharacterModel.of(rows) for lang, rows in kept.groupby("lang")}
+
+
+def _most_frequent(shares: DataFrame, max_grams: int) -> DataFrame:
+    """As many whole grades of rarity as fit into ``max_grams``. There are at most a thousand grades."""
+    total = 0
+    for rarity, grams in sorted(shares.groupBy("rarity").count().collect()):
+        total += grams
+        if total > max_grams:
+            return shares.where(F.col("rarity") < rarity)
+    return shares
 
 
 def _with_entropies(rows: DataFrame, models: Mapping[str, CharacterModel], order: int) -> DataFrame:

@@ -57,7 +57,7 @@ def test_cross_entropies_are_those_of_interpolated_kneser_ney(spark):
 def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
     labelled = documents(spark, [(seed, prose(seed), "north") for seed in range(20)])
     model = train_language_identifier(labelled, max_grams=150).models["north"]
-    assert len(model.grams.keys) == 150
+    assert 120 < len(model.grams.keys) <= 150
     for context in ("sto", " ka", "???"):
         grams = np.column_stack([np.tile([*map(ord, context)], (ALPHABET_SIZE, 1)), np.arange(ALPHABET_SIZE)])
         assert model.probabilities(grams.astype(np.uint32)).sum() == pytest.approx(1)
