@@ -5,7 +5,8 @@ Ids travel through Spark as one binary value per text, of little-endian unsigned
 
 import os
 from array import array
-from functools import lru_cache
+from collections.abc import Iterable
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ ENCODER_SLICE_BYTES = BATCH_BYTES
 _CACHED_WORDS = 1_000_000
 
 # The tokenizer's result objects are bulky, so only this many exist at a time.
-_TEXTS_PER_CALL = 1000
+_TEXTS_PER_CALL = 100
 
 _SPACE = ord(" ")
 _CLAUSE_MARKS = b",.:;!?"
@@ -56,7 +57,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        probes = pa.array(_PROBES, pa.large_string())
+        added = (f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([*_PROBES, *added], pa.large_string())
         self._by_words = self._word_by_word(probes).equals(self._whole(probes))
 
     def encode(self, texts: pa.LargeStringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +68,17 @@ class Encoder:
         return np.insert(data.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _whole(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
-        ids, offsets = array("I"), [0]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL].to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                offsets.append(len(ids))
-        return binary_array(np.array(ids, ID_TYPE), np.array(offsets))
+        calls = (texts[first : first + _TEXTS_PER_CALL].to_pylist() for first in range(0, len(texts), _TEXTS_PER_CALL))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return _packed(encoding.ids for some in calls for encoding in encode(some))
+
+    def _new_words(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Small ASCII letters need no normalizing or splitting, and go straight to the tokenizer's model."""
+        is_plain = pc.match_substring_regex(words, "^ [a-z]+$").to_numpy(zero_copy_only=False)
+        tokenize = self._tokenizer.model.tokenize
+        plain = _packed([token.id for token in tokenize(word[1:])] for word in words.filter(is_plain).to_pylist())
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, self._whole(words.filter(~is_plain))]).take(places)
 
     def _word_by_word(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
         words, first_words = _cut_into_words(texts)
@@ -87,7 +93,7 @@ class Encoder:
         is_new = np.ones(len(words), bool)
         is_new[found["place"].to_numpy()] = False
         new_words = words.filter(is_new)
-        new = pa.table({"word": new_words, "ids": self._whole(new_words.cast(pa.large_string()))})
+        new = pa.table({"word": new_words, "ids": self._new_words(new_words.cast(pa.large_string()))})
         placed = pa.concat_tables([found, new.append_column("place", pa.array(np.flatnonzero(is_new), pa.int32()))])
         ids = placed["ids"].take(pc.sort_indices(placed["place"])).combine_chunks()
         has_room = len(self._known) + len(new) <= _CACHED_WORDS
@@ -95,6 +101,14 @@ class Encoder:
         return ids
 
 
+def _packed(id_lists: Iterable[list[int]]) -> pa.LargeBinaryArray:
+    ids, offsets = array("I"), [0]
+    for some in id_lists:
+        ids.fromlist(some)
+        offsets.append(len(ids))
+    return binary_array(np.array(ids, ID_TYPE), np.array(offsets))
+
+
 def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """Cut before white space and between a word and its punctuation; also return where each text begins.
 
