@@ -1,15 +1,18 @@
 """Removing passages that a corpus repeats, by content-defined chunks of lines.
 
-A chunk ends where a rolling hash over the hashes of the last two lines says so. Boundaries thus depend on the
-content nearby and not on line numbers, and a passage is cut alike wherever it stands. A line as long as a
-paragraph is a chunk of its own. Only chunk hashes are counted across the corpus; the chunks whose hash repeats
-are then compared byte by byte, and all but the first of equal ones go.
+A text is cut where a rolling hash over the hashes of the last two lines says so, the likelier the longer they are.
+Boundaries thus depend on the content nearby and not on line numbers, and a passage is cut alike wherever it stands.
+A line as long as a paragraph is a chunk of its own.
 
-The lines of a repeated passage before its first boundary and after its last share a chunk with other text,
-and stay.
+A passage seldom begins or ends at a boundary. The lines between two boundaries therefore give several chunks: all
+of them, their first few together with the line before, and their last few. One boundary inside a passage is then
+enough to find it from its first line to its last.
+
+Only chunk hashes are counted across the corpus. The chunks whose hash repeats are then compared byte by byte, and
+all but the first of equal ones go.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.llm.corpus import KEY, ROW, bind, keyed_rows, keyed_texts, positions
@@ -17,13 +20,17 @@ from pricemill.llm.sieve import sift
 from pricemill.operators.joins import join_lookup
 from pricemill.session import materialize
 
+# Partial chunks reach this many mean chunk lengths from a boundary, which keeps them linear in the text.
+_EDGE_REACH = 8
+
 
 def remove_repeated_lines(docs: DataFrame, mean_lines: int = 2, paragraph_chars: int = 200) -> DataFrame:
     """``docs`` without the later occurrences of repeated chunks in ``text``, plus ``n_removed_lines``.
 
-    Chunks have about ``mean_lines`` lines. The occurrence with the lowest ``doc_id``, then the earliest in its
-    text, stays. The others go wherever they make up several lines in a row or a line of ``paragraph_chars``
-    characters; a short line that recurs on its own is left, as are chunks of nothing but white space.
+    Among very short lines, boundaries are about ``mean_lines`` apart. The occurrence with the lowest ``doc_id``,
+    then the earliest in its text, stays. A line goes only if it has ``paragraph_chars`` characters or recurs
+    together with a neighbour; a short line that recurs on its own is left. Lines of nothing but white space are
+    not compared, and go only from the inside of a chunk.
 
     There is one row per input row, and a text may end up empty. Null and empty texts stay as they are. Rows
     with the same id and text are one document and get the same result; other rows that share an id are ordered
@@ -34,8 +41,9 @@ def remove_repeated_lines(docs: DataFrame, mean_lines: int = 2, paragraph_chars:
     hashed = materialize(chunks.drop("content"))
     repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     suspects = join_lookup(sift(hashed, repeated, "hash")[0], repeated, ["hash"], "left_semi").distinct()
-    later = suspects.join(_first_occurrences(sift(chunks, repeated, "hash")[0]), [KEY, "first"], "left_anti")
-    removals = materialize(_lines_to_remove(later))
+    later = suspects.join(_first_occurrences(sift(chunks, repeated, "hash")[0]), hashed.columns, "left_anti")
+    numbers = F.flatten(F.collect_list(F.sequence("first", "last")))
+    removals = materialize(later.groupBy(KEY).agg(F.array_distinct(numbers).alias("removed")))
 
     touched, untouched = sift(keyed_rows(docs.drop("n_removed_lines")), removals, KEY)
     text, removed = F.col(f"{ROW}.text"), F.col("removed")
@@ -50,54 +58,73 @@ def remove_repeated_lines(docs: DataFrame, mean_lines: int = 2, paragraph_chars:
 
 
 def _chunks(text: Column, mean_lines: int, paragraph_chars: int) -> Column:
-    """The chunks of a text that are not blank: ``first`` line, ``n_lines``, ``is_paragraph``, ``content``, ``hash``."""
+    """The chunks of a text: the numbers of their ``first`` and ``last`` line, their ``content`` and their ``hash``."""
 
-    def describe(line: Column) -> Column:
-        is_paragraph = F.length(line) >= paragraph_chars
-        return F.struct(line.alias("text"), F.xxhash64(line).alias("hash"), is_paragraph.alias("is_paragraph"))
+    def describe(line: Column, number: Column) -> Column:
+        fields = {"number": number, "text": line, "hash": F.xxhash64(line), "chars": F.length(line)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def cut(lines: Column) -> Column:
-        def begins_chunk(index: Column) -> Column:
-            last, before_last = F.get(lines, index - 1), F.get(lines, index - 2)
-            rolling = last["hash"].bitwiseXOR(F.shiftrightunsigned(F.zeroifnull(before_last["hash"]), 1))
-            return (index == 0) | (rolling % mean_lines == 0) | last["is_paragraph"] | lines[index]["is_paragraph"]
-
-        def chunk(first: Column, stop: Column) -> Column:
-            def summary(members: Column) -> Column:
-                fields = F.struct(
-                    first.alias("first"),
-                    F.size(members).alias("n_lines"),
-                    members[0]["is_paragraph"].alias("is_paragraph"),
-                    F.array_join(members["text"], "\n").cast("binary").alias("content"),
-                    F.xxhash64(members["hash"]).alias("hash"),
-                )
-                return F.when(F.exists(members, lambda line: line["text"].rlike(r"\S")), fields)
-
-            return bind(F.slice(lines, first + 1, F.coalesce(stop, F.size(lines)) - first), summary)
+        def between(first: Column, following: Column) -> Column:
+            stop = F.coalesce(following, F.size(lines))
+            runs = _runs(lines, first, stop, _EDGE_REACH * mean_lines, paragraph_chars)
+            chunks = F.transform(runs, lambda run: _chunk_of_run(run, paragraph_chars))
+            line = lines[first]
+            paragraph = _chunk(line["number"], line["number"], line["text"], line["hash"])
+            return F.when(line["chars"] >= paragraph_chars, F.array(paragraph)).otherwise(chunks)
 
         return bind(
-            F.filter(positions(lines), begins_chunk),
-            lambda firsts: F.array_compact(F.zip_with(firsts, F.slice(firsts, 2, F.size(firsts)), chunk)),
+            F.filter(positions(lines), lambda index: _is_boundary(lines, index, mean_lines, paragraph_chars)),
+            lambda firsts: F.flatten(F.zip_with(firsts, F.slice(firsts, 2, F.size(firsts)), between)),
         )
 
-    return bind(F.transform(F.split(text, "\n"), describe), cut)
+    return bind(F.filter(F.transform(F.split(text, "\n"), describe), lambda line: line["text"].rlike(r"\S")), cut)
 
 
-def _first_occurrences(chunks: DataFrame) -> DataFrame:
-    """Where each distinct sequence of bytes first occurs. Chunks that only share a hash are thus all kept."""
-    return chunks.groupBy("hash", "content").agg(F.min(F.struct(KEY, "first")).alias("place")).select("place.*")
+def _is_boundary(lines: Column, index: Column, mean_lines: int, paragraph_chars: int) -> Column:
+    """Whether the text is cut before that line. It always is after two lines that together make a paragraph."""
+    last, before_last = F.get(lines, index - 1), F.get(lines, index - 2)
+    rolling = last["hash"].bitwiseXOR(F.shiftrightunsigned(F.zeroifnull(before_last["hash"]), 1))
+    window_chars = last["chars"] + F.zeroifnull(before_last["chars"])
+    is_drawn = (rolling % mean_lines == 0) | (F.shiftrightunsigned(rolling, 32) % paragraph_chars < window_chars)
+    return (index == 0) | (lines[index]["chars"] >= paragraph_chars) | is_drawn
 
 
-def _lines_to_remove(later: DataFrame) -> DataFrame:
-    first, stop = F.col("first"), F.col("first") + F.col("n_lines")
-    in_text = Window.partitionBy(KEY).orderBy("first")
-    has_neighbour = (F.lag(stop).over(in_text) == first) | (F.lead(first).over(in_text) == stop)
-    return (
-        later.withColumn("is_passage", (F.col("n_lines") > 1) | F.col("is_paragraph") | has_neighbour)
-        .where("is_passage")
-        .groupBy(KEY)
-        .agg(F.flatten(F.collect_list(F.sequence(first, stop - 1))).alias("removed"))
-    )
+def _runs(lines: Column, first: Column, stop: Column, reach: int, paragraph_chars: int) -> Column:
+    """The runs of several lines that the boundaries ``first`` and ``stop`` hold in place."""
+
+    def with_length(length: Column) -> Column:
+        tail = stop - length + 1
+        return F.array(
+            F.when(first > 0, F.slice(lines, first, length + 1)),
+            F.when((first == 0) & length.between(2, stop - 1), F.slice(lines, 1, length)),
+            F.when(length > 1, F.slice(lines, tail, length)),
+            F.when(F.get(lines, stop)["chars"] >= paragraph_chars, F.slice(lines, tail, length + 1)),
+        )
+
+    lengths = F.filter(F.sequence(F.lit(1), stop - first), lambda length: (length <= reach) | (length == stop - first))
+    return F.array_compact(F.flatten(F.transform(lengths, with_length)))
+
+
+def _chunk_of_run(run: Column, paragraph_chars: int) -> Column:
+    """A paragraph at either end counts for the hash, but is compared and removed as a chunk of its own."""
+
+    def of_lines(short: Column) -> Column:
+        first, last = short[0]["number"], F.element_at(short, -1)["number"]
+        return _chunk(first, last, F.array_join(short["text"], "\n"), F.xxhash64(run["hash"]))
+
+    return bind(F.filter(run, lambda line: line["chars"] < paragraph_chars), of_lines)
+
+
+def _chunk(first: Column, last: Column, content: Column, hashed: Column) -> Column:
+    fields = {"first": first, "last": last, "content": content.cast("binary"), "hash": hashed}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _first_occurrences(chunks: DataFrame) -> DataFrame:
+    """Where each distinct sequence of bytes first occurs. Chunks that only share a hash are thus all kept."""
+    earliest = F.min(F.struct(KEY, "first", "last")).alias("place")
+    return chunks.groupBy("hash", "content").agg(earliest).select("place.*", "hash")
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

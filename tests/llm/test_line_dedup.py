@@ -1,3 +1,6 @@
+import random
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
 from pricemill.llm import line_dedup
@@ -22,8 +25,44 @@ def test_a_passage_is_cut_alike_wherever_it_is_shifted_to(spark):
     first, *later = texts_after(spark, texts)
     assert first == texts[0]
     for text, (before, after) in zip(later, around[1:], strict=True):
-        assert [line for line in text.split("\n") if line not in passage] == before + after
-        assert not set(text.split("\n")) & set(passage[6:-6])
+        assert text.split("\n") == before + after
+
+
+def test_passages_of_over_fifty_words_go_in_full_however_they_are_broken_into_lines(spark):
+    originals, copies, expected = [], [], []
+    for seed in range(90):
+        draw, words = random.Random(seed), prose(seed, 54).split()
+        width = draw.choice([3, 6, 9, 14, 18, 27, 45, 54])
+        passage = [" ".join(words[start : start + width]) for start in range(0, len(words), width)]
+        around = [prose(1000 + 4 * seed + side, draw.choice([5, 12, 80])) for side in range(4)]
+        originals.append("\n".join([around[0], *passage, around[1]]))
+        copies.append("\n".join([around[2], *passage, around[3]]))
+        expected.append("\n".join(around[2:]))
+    assert texts_after(spark, originals + copies) == originals + expected
+
+
+def test_a_short_line_goes_only_with_a_neighbour_that_it_had_before(spark):
+    pool = [prose(seed, 3) for seed in range(20)]
+    texts = [random.Random(doc).sample(pool, 8) for doc in range(40)]
+    shortened, seen, n_removed = texts_after(spark, map("\n".join, texts)), set(), 0
+    for lines, text in zip(texts, shortened, strict=True):
+        removed = set(lines) - set(text.split("\n"))
+        assert removed <= {line for pair in seen.intersection(pairwise(lines)) for line in pair}
+        seen.update(pairwise(lines))
+        n_removed += len(removed)
+    assert n_removed > 50
+
+
+def test_blank_lines_do_not_hide_a_passage(spark):
+    passage = short_lines(0, 12)
+    texts = ["\n".join(passage), "\n\n".join(["Before", *passage, "After"])]
+    assert texts_after(spark, texts) == [texts[0], "Before\n\n\nAfter"]
+
+
+def test_a_line_repeated_without_end_survives_in_its_first_text_only(spark):
+    texts = ["\n".join([letter] * 5000) for letter in "abcdef"]
+    shortened = texts_after(spark, texts + texts)
+    assert [text[:1] for text in shortened] == [*"abcdef", *[""] * 6]
 
 
 def test_copies_and_paragraphs_go_but_a_lone_short_line_stays(spark):
