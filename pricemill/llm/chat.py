@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.llm.corpus import bind, positions, text_or_empty
+from pricemill.llm.sieve import sift
+from pricemill.operators.ordering import Ordering, in_group_order
+from pricemill.session import materialize
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
 
+LOSS_ROLE = "assistant"
 SEGMENT_TURNS = 1024
 
 _MARK_TAIL = r"(?=\\*+(?:/?turn|say)>)"
@@ -30,37 +34,41 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_MARK_TAIL}", "<")
 
 
-def segment_of(turn: Column, segment_turns: int = SEGMENT_TURNS) -> Column:
-    return F.floor(turn / segment_turns)
-
-
 def format_conversations(
-    turns: DataFrame, loss_role: str = "assistant", segment_turns: int = SEGMENT_TURNS
+    turns: DataFrame, loss_role: str = LOSS_ROLE, segment_turns: int = SEGMENT_TURNS
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` as ``conv_id, segment, formatted, loss_spans``.
 
     ``loss_spans`` cover each text of ``loss_role`` and nothing else, in code points from 0 with exclusive ends.
-    A segment holds ``segment_turns`` consecutive turn numbers, so that an endless conversation spreads over
-    rows and tasks. Its segments in a row are a formatted conversation too.
+    Segments count from 0 and hold up to ``segment_turns`` turns, whatever their numbers, so that an endless
+    conversation spreads over rows and tasks. Its segments in a row are a formatted conversation too.
 
-    A null text or role is empty. Rows without a turn number come last, in a segment numbered null. Ties are
-    ordered by role, then text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one
-    conversation. An empty table stays empty, and other columns are ignored.
+    A null text or role is empty. Rows without a turn number come last. Ties are ordered by role, then text, and
+    repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. An empty table stays
+    empty, and other columns are ignored.
     """
-    segment = segment_of(F.col("turn"), segment_turns)
-    role = F.coalesce("role", F.lit(""))
-    turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text_or_empty().alias("text"))
-    escaped = F.transform(
-        F.sort_array(F.collect_list(turn)),
-        lambda each: F.struct(escape(each["role"]).alias("role"), escape(each["text"]).alias("text")),
-    )
-    grouped = turns.groupBy("conv_id", segment.alias("segment")).agg(escaped.alias("turns"))
-    return grouped.select("conv_id", "segment", bind(F.col("turns"), _blocks).alias("blocks")).select(
-        "conv_id",
-        "segment",
-        F.array_join(F.transform("blocks", _render), "").alias("formatted"),
-        _loss_spans(F.col("blocks"), loss_role).alias("loss_spans"),
-    )
+    segments, wholes = format_by_length(turns, loss_role, segment_turns)
+    return segments.unionByName(wholes)
+
+
+def format_by_length(
+    turns: DataFrame, loss_role: str = LOSS_ROLE, segment_turns: int = SEGMENT_TURNS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``format_conversations``: those of conversations that may have several segments, and the rest.
+
+    Only the former have their turns counted off. Finding them takes one pass over ``conv_id``.
+    """
+
+    def with_segment(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        numbered = ordering.running_total(rows, "segment", F.lit(1))
+        return numbered.withColumn("segment", F.floor((F.col("segment") - 1) / segment_turns))
+
+    role, text = F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text")
+    said = turns.select("conv_id", F.struct(F.isnull("turn").alias("no_turn"), "turn", role, text).alias("said"))
+    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > segment_turns))
+    doubtful, short = sift(said, long, "conv_id")
+    segments = in_group_order(doubtful, ["conv_id"], [F.col("said")], with_segment)
+    return _formatted(segments, loss_role), _formatted(short.withColumn("segment", F.lit(0).cast("long")), loss_role)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -89,6 +97,20 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return bind(F.encode(formatted, "UTF-32"), under_spans)
 
 
+def _formatted(rows: DataFrame, loss_role: str) -> DataFrame:
+    escaped = F.transform(
+        F.sort_array(F.collect_list("said")),
+        lambda each: F.struct(escape(each["role"]).alias("role"), escape(each["text"]).alias("text")),
+    )
+    grouped = rows.groupBy("conv_id", "segment").agg(escaped.alias("turns"))
+    return grouped.select("conv_id", "segment", bind(F.col("turns"), _blocks).alias("blocks")).select(
+        "conv_id",
+        "segment",
+        F.array_join(F.transform("blocks", _render), "").alias("formatted"),
+        _loss_spans(F.col("blocks"), loss_role).alias("loss_spans"),
+    )
+
+
 def _blocks(turns: Column) -> Column:
     """Fold each run of turns with one role into that ``role`` and its ``texts``.
 

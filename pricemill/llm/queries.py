@@ -15,7 +15,6 @@ from pricemill.llm.line_dedup import remove_repeated_lines
 from pricemill.llm.near_duplicates import jaccard_classes
 from pricemill.llm.packing import cut_documents, pack_pieces
 from pricemill.llm.quality import assess_quality
-from pricemill.llm.sieve import sift
 from pricemill.llm.token_files import read_documents, write_token_files
 from pricemill.llm.tokens import token_count, tokenizer_file
 from pricemill.session import scratch_folder
@@ -69,9 +68,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     A digest needs its whole text in one value, so the few conversations with several segments are joined up last.
     """
-    turns = turns.select("conv_id", "turn", "role", "text")
-    beyond_first = turns.where(~chat.segment_of(F.col("turn")).eqNullSafe(0))
-    segments, wholes = (_read_back(chat.format_conversations(part)) for part in sift(turns, beyond_first, "conv_id"))
+    segments, wholes = map(_read_back, chat.format_by_length(turns))
     in_order = "listagg({0}) WITHIN GROUP (ORDER BY segment NULLS LAST) AS {0}"
     joined = segments.groupBy("conv_id").agg(
         *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricemill.llm.chat import format_conversations, parse_turns
 from pricemill.llm.queries import chat_digests
+from pricemill.operators.ordering import HOT_GROUP_SETTING
 from pricemill.session import small_frame
 from tests.compare import assert_rows
 from tests.llm.made_up import with_clashing_columns
@@ -63,7 +64,21 @@ def test_a_long_conversation_is_spread_over_segments(spark):
     rows = [(1, turn, "user", str(turn)) for turn in (0, 1, 2, 3, 4, None)]
     segments = format_conversations(turns_of(spark, rows), segment_turns=2)
     texts = segments.select("segment", parse_turns(F.col("formatted"))["text"])
-    assert_rows(texts, [(0, ["0", "1"]), (1, ["2", "3"]), (2, ["4"]), (None, ["None"])])
+    assert_rows(texts, [(0, ["0", "1"]), (1, ["2", "3"]), (2, ["4", "None"])])
+
+
+def test_turn_numbers_far_apart_do_not_split_a_conversation(spark):
+    rows = [(1, turn, "user", str(turn)) for turn in (-5, 7, 1_700_000_000)]
+    (row,) = format_conversations(turns_of(spark, rows)).collect()
+    assert (row.segment, row.formatted) == (0, "<turn>user<say>-5<say>7<say>1700000000</turn>\n")
+
+
+def test_a_flood_of_rows_under_one_turn_number_is_cut_into_full_segments(spark, configure):
+    configure({HOT_GROUP_SETTING: "200"})
+    texts = [f"{number // 700}" for number in range(2100)]
+    segments = format_conversations(turns_of(spark, [(1, 0, "user", text) for text in texts[::-1]]), segment_turns=100)
+    found = segments.select("segment", parse_turns(F.col("formatted"))["text"])
+    assert_rows(found, [(segment, texts[100 * segment : 100 * segment + 100]) for segment in range(21)])
 
 
 def test_an_empty_table_stays_empty(spark):
