@@ -18,7 +18,13 @@ from pricemill.session import materialize, small_frame
 HEADER, LICENSE_FILE, INHERITED = "header", "license_file", "inherited"
 
 _CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "warranty", "public domain", "cc by")
-_LICENSE_FILE_NAME = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
+
+# A licence file's name may carry a licence family, before or after, and a version. Source code has other endings.
+_FAMILY = r"(mit|bsd|apache|[al]?gpl|mpl|isc|cc0|lesser|lib)[-_v\d]*"
+_LICENSE_FILE_NAME = (
+    rf"(?i)(^|/)({_FAMILY}[-_])?(licen[sc]e|copying|unlicense)\d?([-_][^/.]*)?"
+    rf"(\.{_FAMILY})?((?<=\d)\.\d+)?(\.(txt|md|markdown|rst))?$"
+)
 
 # A header is the lines with a cue and those this close to one, which bridges the plain lines of a long notice.
 _HEADER_MARGIN = 3
