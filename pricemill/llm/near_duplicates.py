@@ -8,10 +8,13 @@
    links and a spanning forest of them, never the pairs. A pair lies in only one tile, so no link counts twice.
 5. The connected components of those forests are the classes.
 
-Rows thus grow with the texts and the tiles that they take part in. The arithmetic inside the tiles is
-quadratic in the size of a group of different but mutually similar texts, as counting its links must be.
+Rows thus grow with the texts and the tiles that they take part in. Counting the links in a group of different but
+mutually similar texts takes all its tiles, which is quadratic. Its class alone takes a linear number of them,
+because texts that are already connected need not be compared.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,13 +39,15 @@ def jaccard_classes(
     shingle_words: int = 5,
     forest: Forest | None = None,
     block_texts: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per input row: ``doc_id, doc_key, class_id, n_links, is_representative``.
 
     Two rows are linked if their texts are equal, or if their sets of ``shingle_words``-word shingles have a
     Jaccard similarity of at least ``threshold``, ignoring case and punctuation. No link is false, and each is
     found with at least the recall of ``forest``. Links are followed transitively into classes. The document
-    with the lowest id represents its class and gives it its ``class_id``.
+    with the lowest id represents its class and gives it its ``class_id``. Without ``count_links`` there is no
+    ``n_links``, and large classes are found with far fewer comparisons.
 
     A shorter text is one shingle, and a text without words is linked only to equal ones; null counts as empty.
     Repeated rows are linked to each other and get the same result. Documents that share an id are ordered by a
@@ -59,36 +64,44 @@ def jaccard_classes(
     distinct = signed.groupBy("digest").agg(F.min(KEY).alias(KEY), F.count("*").alias("copies"), *alike)
     distinct = materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()))
 
-    nodes = materialize(forest.nodes(distinct.select("text_id", "signature"), threshold))
-    verified = materialize(_verify(texts, _tiles(nodes, distinct, block_texts), threshold, shingle_words))
+    def verify(tiles: DataFrame) -> DataFrame:
+        return materialize(_verify(texts, tiles, threshold, shingle_words))
+
+    members = _members(materialize(forest.nodes(distinct.select("text_id", "signature"), threshold)), distinct)
+    verified = verify(_tiles(members, block_texts)) if count_links else _spanning_links(members, block_texts, verify)
     classes = _classes(distinct, verified)
     return join_lookup(signed.select(KEY, "digest"), classes, ["digest"]).select(
         f"{KEY}.doc_id",
         KEY,
         F.col("representative.doc_id").alias("class_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
         (F.col(KEY) == F.col("representative")).alias("is_representative"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One row of each class of ``jaccard_classes``, its representative, with all columns of ``docs``."""
-    documents = jaccard_classes(docs, threshold, shingle_words).groupBy(KEY, "is_representative").count()
+    classes = jaccard_classes(docs, threshold, shingle_words, count_links=False)
+    documents = classes.groupBy(KEY, "is_representative").count()
     surplus = materialize(documents.where(~F.col("is_representative") | (F.col("count") > 1)))
     doubtful, clear = sift(keyed_rows(docs), surplus, KEY)
     kept = doubtful.dropDuplicates([KEY]).join(surplus.where(~F.col("is_representative")), KEY, "left_anti")
     return clear.union(kept).select(f"{ROW}.*")
 
 
-def _tiles(nodes: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
-    """Each text that has candidates, with its ``block`` and the ``homes`` whose blocks it has to meet."""
+def _members(nodes: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each text that has candidates, with its ``home`` and the ``nodes`` that it shares with them."""
     crowds = nodes.groupBy("node").agg(F.min("text_id").alias("first"), F.count("*").alias("leaves"))
     homes = (
         join_lookup(nodes, crowds.where(F.col("leaves") > 1), ["node"], "inner")
         .groupBy("text_id")
         .agg(F.min("first").alias("home"), F.collect_list("node").alias("nodes"))
     )
-    members = materialize(homes.join(distinct.select("text_id", KEY, "copies", "weight"), "text_id"))
+    return materialize(homes.join(distinct.select("text_id", KEY, "copies", "weight"), "text_id"))
+
+
+def _tiles(members: DataFrame, block_texts: int) -> DataFrame:
+    """Each member with its ``block`` and the ``homes`` whose blocks it has to meet."""
     sizes = members.groupBy("home").agg(F.ceil(F.sum("weight") / block_texts).alias("blocks"))
     housed = join_lookup(members, sizes, ["home"])
     leaves = housed.select("text_id", F.struct("home", "blocks").alias("home"), F.explode("nodes").alias("node"))
@@ -105,6 +118,35 @@ def _block(home: Column, part: Column) -> Column:
     return F.struct(home.alias("home"), part.alias("part"))
 
 
+def _spanning_links(members: DataFrame, block_texts: int, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Enough links to connect every class. A candidate pair is skipped only if it is connected already.
+
+    At first, texts meet only the first block of each home, which connects nearly all of a large class. The texts
+    of the other blocks then meet each other, except within such a class.
+    """
+    tiles = _tiles(members, block_texts)
+    is_first = F.col("block.part") == 0
+    first_blocks = F.transform("homes", lambda home: home.withField("blocks", F.lit(1).cast("long")))
+    early = verify(tiles.withColumn("homes", F.when(is_first, F.col("homes")).otherwise(first_blocks)))
+    waiting = tiles.where(~is_first).select("text_id")
+    if waiting.isEmpty():
+        return early
+
+    roots = _roots(early)
+    tiles = _tiles(_rehoused(members.join(waiting, "text_id"), roots, block_texts), block_texts)
+    strangers = F.filter("homes", lambda other: (other.home >= 0) | (other.home != F.col("block.home")))
+    late = verify(tiles.withColumn("homes", strangers).where(F.size("homes") > 0))
+    return late.unionByName(roots, allowMissingColumns=True)
+
+
+def _rehoused(members: DataFrame, roots: DataFrame, block_texts: int) -> DataFrame:
+    """Give each class that overfills a block a home of its own. Only those homes have negative numbers."""
+    rooted = members.join(roots, "text_id", "left")
+    sizes = rooted.dropna(subset="root").groupBy("root").agg(F.sum("weight").alias("class_weight"))
+    home = F.when(F.col("class_weight") > block_texts, -1 - F.col("root")).otherwise(F.col("home"))
+    return materialize(join_lookup(rooted, sizes, ["root"]).withColumn("home", home).select(members.columns))
+
+
 def _verify(texts: DataFrame, members: DataFrame, threshold: float, width: int) -> DataFrame:
     """Per tile and linked text: the rows that it is linked to there, and the least text that it reaches."""
 
@@ -150,14 +192,18 @@ def _least_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         ids = least
 
 
+def _roots(verified: DataFrame) -> DataFrame:
+    """Each text that reaches a lesser one by links, with the least of those as its ``root``."""
+    edges = verified.where(F.col("text_id") != F.col("root")).withColumnRenamed("text_id", "node")
+    return component_roots(edges).withColumnRenamed("node", "text_id")
+
+
 def _classes(distinct: DataFrame, verified: DataFrame) -> DataFrame:
     """Per digest of a text: the key of its class's representative, and the links of each of its rows."""
-    edges = verified.where(F.col("text_id") != F.col("root")).withColumnRenamed("text_id", "node")
-    roots = component_roots(edges).withColumnRenamed("node", "text_id")
     links = verified.groupBy("text_id").agg(F.sum("links").alias("links"))
     n_links = F.zeroifnull("links") + F.col("copies") - 1
     rooted = materialize(
-        distinct.join(roots, "text_id", "left")
+        distinct.join(_roots(verified), "text_id", "left")
         .join(links, "text_id", "left")
         .select("digest", KEY, F.coalesce("root", "text_id").alias("root"), n_links.alias("n_links"))
     )

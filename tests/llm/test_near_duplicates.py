@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pricemill.llm import near_duplicates
 from pricemill.llm.components import component_roots
 from pricemill.llm.lsh_forest import Forest
 from pricemill.llm.near_duplicates import drop_near_duplicates, jaccard_classes
@@ -25,9 +26,7 @@ def classes_from_all_pairs(texts):
     return [(doc_id, classes[doc_id], links[doc_id], classes[doc_id] == doc_id) for doc_id in range(len(texts))]
 
 
-@pytest.mark.parametrize(("block_texts", "batch_rows"), [(512, "10000"), (7, "50")], ids=["whole", "split"])
-def test_classes_and_links_equal_those_of_all_pairs(spark, configure, block_texts, batch_rows):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+def crowds_chains_and_near_misses():
     counted = [f"w{number}" for number in range(400)]
     texts = [edited(prose(0, 200), seed, seed % 5) for seed in range(70)]
     texts += [edited(prose(seed // 3, 150), seed, seed % 4) for seed in range(3, 90)]
@@ -36,10 +35,40 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, configure, block_text
     texts += [f"{prose(500, 60)} {prose(seed, 20)}" for seed in range(600, 630)]
     texts += ["Two words", "two, WORDS!", "two words more"]
     random.Random(1).shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize(("block_texts", "batch_rows"), [(512, "10000"), (7, "50")], ids=["whole", "split"])
+def test_classes_and_links_equal_those_of_all_pairs(spark, configure, block_texts, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    texts = crowds_chains_and_near_misses()
     found = jaccard_classes(documents(spark, enumerate(texts)), block_texts=block_texts)
     assert_rows(found.drop("doc_key"), classes_from_all_pairs(texts))
 
 
+def test_classes_without_link_counts_equal_those_of_all_pairs(spark):
+    # These twins are candidates of a crowd but linked only to each other, so most are not met in its first block.
+    strays = [edited(prose(0, 200), seed, 6) for seed in range(700, 730)]
+    texts = [*crowds_chains_and_near_misses(), *strays, *(f"{stray} twin" for stray in strays)]
+    found = jaccard_classes(documents(spark, enumerate(texts)), block_texts=7, count_links=False)
+    expected = [(doc_id, class_id, is_first) for doc_id, class_id, _, is_first in classes_from_all_pairs(texts)]
+    assert_rows(found.drop("doc_key"), expected)
+
+
+def test_a_large_class_sends_each_text_to_few_tiles(spark, monkeypatch):
+    verify, sent = near_duplicates._verify, []
+
+    def counting(texts, members, *settings):
+        sent.extend(home.blocks for member in members.collect() for home in member.homes)
+        return verify(texts, members, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    texts = [edited(prose(0, 200), seed, 1) for seed in range(600)]
+    found = jaccard_classes(documents(spark, enumerate(texts)), block_texts=20, count_links=False)
+    assert_rows(found.groupBy("class_id").count(), [(0, len(texts))])
+    assert sum(sent) < 3 * len(texts)
+
+
 def test_the_forest_reaches_its_recall_for_pairs_right_at_the_threshold():
     forest = Forest(recall=0.99)
     texts = [" ".join(f"p{pair}w{word}" for word in range(length)) for pair in range(2000) for length in (84, 104)]
