@@ -1,13 +1,17 @@
 """Which licence each file of a directory tree is under.
 
-Passages that speak of licensing are compared with known wordings by the cosine of their TF-IDF vectors over
-words and word pairs. The vectors are sparse, so the dot products are a join on terms. A file without a notice
-of its own inherits from the licence file of the nearest directory above it, found by a join on paths.
+Passages are compared with known wordings by the cosine of their TF-IDF vectors over words and word pairs. The
+vectors are sparse, so the dot products are a join on terms. A line stays out of the join only if an upper bound
+of its cosines is below the threshold. A file without a notice of its own inherits from the licence file of the
+nearest directory above it, found by a join on paths.
 """
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricemill.llm.corpus import bind, positions, text_or_empty, words
@@ -17,7 +21,10 @@ from pricemill.session import materialize, small_frame
 
 HEADER, LICENSE_FILE, INHERITED = "header", "license_file", "inherited"
 
-_CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "warranty", "public domain", "cc by")
+# A reworded notice may have no line that resembles a template, so headers are also formed around these.
+_TOPICS = ("licen", "copyright", "rights reserved", "permission", "redistribut", "warranty", "public domain", "cc by")
+
+_SIMILARITY_DIGITS = 9
 
 # A licence file's name may carry a licence family, before or after, and a version. Source code has other endings.
 _FAMILY = r"(mit|bsd|apache|[al]?gpl|mpl|isc|cc0|lesser|lib)[-_v\d]*"
@@ -26,7 +33,7 @@ _LICENSE_FILE_NAME = (
     rf"(\.{_FAMILY})?((?<=\d)\.\d+)?(\.(txt|md|markdown|rst))?$"
 )
 
-# A header is the lines with a cue and those this close to one, which bridges the plain lines of a long notice.
+# A header is a run of lines this close to a candidate line, which bridges the plain lines of a long notice.
 _HEADER_MARGIN = 3
 
 
@@ -46,6 +53,8 @@ def scan_licenses(
     other columns are ignored.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE_NAME), F.lit(False))
+    index = materialize(_template_index(files.sparkSession, templates))
+    is_candidate = _line_test(index, _unknown_idf(templates), threshold)
     scanned = materialize(
         files.select(
             F.monotonically_increasing_id().alias("row"),
@@ -53,11 +62,11 @@ def scan_licenses(
             "path",
             F.regexp_extract("path", r"(?s)^(.*/)?", 0).alias("directory"),
             is_license_file.alias("is_license_file"),
-            _passages(text_or_empty(), is_license_file).alias("passages"),
+            _passages(text_or_empty(), is_license_file, is_candidate).alias("passages"),
         )
     )
     passages = scanned.select("row", F.explode("passages").alias("text")).withColumn("passage", F.sha1("text"))
-    matches = _matches(passages.select("passage", "text").distinct(), templates, threshold)
+    matches = _matches(passages.select("passage", "text").distinct(), index, _unknown_idf(templates), threshold)
     notices = join_lookup(passages.drop("text"), matches, ["passage"], "inner")
     best_notices = materialize(notices.groupBy("row").agg(F.max("own").alias("own")))
     declared = scanned.drop("passages").join(best_notices, "row", "left")
@@ -75,32 +84,98 @@ def scan_licenses(
     )
 
 
-def _has_cue(text: Column) -> Column:
-    return bind(F.lower(text), lambda lowered: F.exists(F.lit(list(_CUES)), lambda cue: lowered.contains(cue)))
+def _line_test(index: DataFrame, unknown_idf: Column, threshold: float) -> Callable[[Column], Column]:
+    """Whether a line is a candidate: its cosine may reach ``threshold``, or it may be a piece of a longer notice.
 
+    The cosine is bounded from above by giving each term its highest weight in any template, and by counting each
+    unknown term once. A piece of a notice has a cue word and half of its word pairs from the templates, or a topic.
+    """
+    rows = index.withColumn("weight", F.array_max("postings.weight")).collect()
+    # The vocabulary is searched from its start, and short terms are the most frequent.
+    rows.sort(key=lambda row: (len(row.term), row.idf, row.term))
+    cues = _cue_words(rows, threshold)
+    # A NumPy array becomes a single literal, which is not built again for each term.
+    vocabulary = F.lit(np.array([row.term for row in rows], str))
+    idfs, weights = (F.lit(np.array([row[name] for row in rows], float)) for name in ("idf", "weight"))
+
+    def resembles(terms: Column) -> Column:
+        def weighed(term: Column) -> Column:
+            tf = 1 + F.log(F.size(terms) - F.size(F.array_remove(terms, term)))
+            place = F.array_position(vocabulary, term).cast("int") - 1
+            return F.array(tf * idfs[place], weights[place])
+
+        def decide(known: Column) -> Column:
+            unknown_squares = (F.size(F.array_distinct(terms)) - F.size(known)) * unknown_idf * unknown_idf
+            may_match = F.aggregate(
+                F.transform(known, weighed),
+                F.array(F.lit(0.0), unknown_squares),
+                lambda sums, each: F.array(sums[0] + each[0] * each[1], sums[1] + each[0] * each[0]),
+                lambda sums: sums[0] >= (threshold - 10**-_SIMILARITY_DIGITS) * F.sqrt(sums[1]),
+            )
+            pairs = (F.size(terms) - 1) / 2
+            is_piece = 2 * F.size(F.filter(known, lambda term: term.contains(" "))) >= pairs
+            return (F.size(known) > 0) & (is_piece | may_match)
+
+        return bind(F.array_intersect(vocabulary, terms), decide)
+
+    def passes(singles: Column) -> Column:
+        return F.exists(singles, lambda word: word.isin(cues)) & bind(_with_pairs(singles), resembles)
+
+    return lambda line: _names_topic(line) | bind(words(line), passes)
+
+
+def _cue_words(index: Sequence[Row], threshold: float) -> list[str]:
+    """Words of which every passage that reaches ``threshold`` has one. Those early in ``index`` are spared first.
+
+    A cosine is at most the length of the shared part of the template's unit vector. So a word can be spared while
+    the terms made of spared words stay shorter than the threshold in every template.
+    """
+    cues, spared = [], set()
+    for word in (row.term for row in index if " " not in row.term):
+        trial, squares = spared | {word}, Counter()
+        for term, _, postings, _ in index:
+            if trial.issuperset(term.split(" ")):
+                squares.update({template: weight**2 for template, _, weight in postings})
+        if math.sqrt(max(squares.values())) < threshold - 10**-_SIMILARITY_DIGITS:
+            spared = trial
+        else:
+            cues.append(word)
+    return cues
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """What may be a notice: each line with a cue, the header that they form, and all of a licence file."""
 
-    def around_cues(lines: Column) -> Column:
-        def passages(cued: Column) -> Column:
-            nearby = F.flatten(F.transform(cued, lambda line: F.sequence(line - _HEADER_MARGIN, line + _HEADER_MARGIN)))
-            header = F.array_join(F.transform(F.array_distinct(nearby), lambda line: F.get(lines, line)), "\n")
-            return F.concat(F.transform(cued, lambda line: lines[line]), F.array(header, F.when(is_license_file, text)))
+def _names_topic(text: Column) -> Column:
+    return bind(F.lower(text), lambda lowered: F.exists(F.lit(list(_TOPICS)), lambda topic: lowered.contains(topic)))
 
-        return bind(F.filter(positions(lines), lambda line: _has_cue(lines[line])), passages)
 
-    return F.when(_has_cue(text), F.array_distinct(F.array_compact(bind(F.split(text, "\n"), around_cues))))
+def _passages(text: Column, is_license_file: Column, is_candidate: Callable[[Column], Column]) -> Column:
+    """What may be a notice: the candidate lines, alone and together, their headers, and all of a licence file."""
 
+    def around_candidates(lines: Column) -> Column:
+        def headers(nearby: Column) -> Column:
+            def piece(line: Column, place: Column) -> Column:
+                return F.concat(F.get(lines, line), F.when(F.get(nearby, place + 1) > line + 1, "\n").otherwise(" "))
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """The words and word pairs of each text, with their damped counts as ``tf``."""
+            return F.split(F.array_join(F.transform(nearby, piece), ""), "\n")
+
+        def passages(found: Column) -> Column:
+            margins = F.transform(found, lambda line: F.sequence(line - _HEADER_MARGIN, line + _HEADER_MARGIN))
+            alone = F.transform(found, lambda line: lines[line])
+            wholes = F.array(F.array_join(alone, "\n"), F.when(is_license_file, text))
+            return F.concat(alone, bind(F.array_distinct(F.flatten(margins)), headers), wholes)
+
+        return bind(F.filter(positions(lines), lambda line: is_candidate(lines[line])), passages)
 
-    def terms(singles: Column) -> Column:
-        seconds = F.slice(singles, 2, F.size(singles))
-        return F.concat(singles, F.transform(seconds, lambda word, index: F.concat_ws(" ", singles[index], word)))
+    return F.array_distinct(F.filter(bind(F.split(text, "\n"), around_candidates), lambda passage: passage != ""))
 
-    occurrences = texts.select(*keys, F.explode(bind(words(F.col("text")), terms)).alias("term"))
+
+def _with_pairs(singles: Column) -> Column:
+    seconds = F.slice(singles, 2, F.size(singles))
+    return F.concat(singles, F.transform(seconds, lambda word, index: F.concat_ws(" ", singles[index], word)))
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    """The words and word pairs of each text, with their damped counts as ``tf``."""
+    occurrences = texts.select(*keys, F.explode(bind(words(F.col("text")), _with_pairs)).alias("term"))
     return occurrences.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -123,24 +198,26 @@ def _idf(licenses_with_term: Column, templates: Sequence[tuple[str, str]]) -> Co
     return F.log1p(len(dict(templates)) / licenses_with_term)
 
 
-def _matches(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+def _unknown_idf(templates: Sequence[tuple[str, str]]) -> Column:
+    """A term that no template has, such as a holder's name, tells no licence from another: as if half had it."""
+    return _idf(F.lit(max(1, len(dict(templates)) / 2)), templates)
+
+
+def _matches(passages: DataFrame, index: DataFrame, unknown_idf: Column, threshold: float) -> DataFrame:
     """The best template of each distinct passage, as ``own``: a struct that sorts better notices last.
 
-    The index is as large as the templates, which the caller holds in memory. A term that no template has, such
-    as a holder's name, tells no licence from another, and weighs as if half of them had it.
+    The index is as large as the templates, which the caller holds in memory.
     """
-    index = F.broadcast(_template_index(passages.sparkSession, templates))
-    unknown_idf = _idf(F.lit(max(1, len(dict(templates)) / 2)), templates)
     amount = F.col("tf") * F.coalesce("idf", unknown_idf)
     unit_amount = F.try_divide(amount, F.sqrt(F.sum(amount * amount).over(Window.partitionBy("passage"))))
     notice = F.struct((F.col("license") != RESERVED).alias("is_named"), "similarity", "license")
     return (
         _term_frequencies(passages.repartition("passage"), "passage")
-        .join(index, "term", "left")
+        .join(F.broadcast(index), "term", "left")
         .withColumn("amount", unit_amount)
         .select("passage", "amount", F.inline("postings"))
         .groupBy("passage", "template", "license")
-        .agg(F.round(F.sum(F.col("amount") * F.col("weight")), 9).alias("similarity"))
+        .agg(F.round(F.sum(F.col("amount") * F.col("weight")), _SIMILARITY_DIGITS).alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .groupBy("passage")
         .agg(F.max(notice).alias("own"))
