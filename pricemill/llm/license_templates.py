@@ -1,4 +1,6 @@
-"""The wordings by which common licences are applied, under their SPDX identifiers."""
+"""The wordings by which common licences are applied, and the texts of the long ones, under their SPDX identifiers."""
+
+from importlib.resources import files
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -92,3 +94,19 @@ TEMPLATES = (
     *((spdx, f"{verb} under {name}.") for spdx, name in _NAMES for verb in ("This work is licensed", "Released")),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
 )
+
+# Licences whose files consist mostly of another one's full text: that licence, their own, and their telling title.
+VARIANTS = (
+    ("GPL-3.0", "AGPL-3.0", "GNU Affero General Public License, Version 3, 19 November 2007"),
+    ("GPL-3.0", "LGPL-3.0", "GNU Lesser General Public License, Version 3, 29 June 2007"),
+    *(
+        ("CC-BY-SA-4.0", f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International Public License")
+        for code, name in _CREATIVE_COMMONS
+    ),
+)
+
+
+def standard_texts() -> list[tuple[str, str]]:
+    """Pairs of licence and full text, for the licences that are much longer than their notices."""
+    entries = (entry for entry in (files(__package__) / "license_texts").iterdir() if entry.name.endswith(".txt"))
+    return sorted((entry.name.removesuffix(".txt"), entry.read_text(encoding="utf-8")) for entry in entries)

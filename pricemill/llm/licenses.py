@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricemill.llm.corpus import bind, positions, text_or_empty, words
-from pricemill.llm.license_templates import RESERVED, TEMPLATES
+from pricemill.llm.license_templates import RESERVED, TEMPLATES, VARIANTS, standard_texts
 from pricemill.operators.joins import join_lookup
 from pricemill.session import materialize, small_frame
 
@@ -26,6 +26,9 @@ _TOPICS = ("licen", "copyright", "rights reserved", "permission", "redistribut",
 
 _SIMILARITY_DIGITS = 9
 
+# Long legal texts share so much wording that different licences reach cosines of over 0.6.
+_LEAST_FULL_TEXT_SIMILARITY = 0.8
+
 # A licence file's name may carry a licence family, before or after, and a version. Source code has other endings.
 _FAMILY = r"(mit|bsd|apache|[al]?gpl|mpl|isc|cc0|lesser|lib)[-_v\d]*"
 _LICENSE_FILE_NAME = (
@@ -38,7 +41,10 @@ _HEADER_MARGIN = 3
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.5
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    threshold: float = 0.5,
+    full_texts: Sequence[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """For each row of ``doc_id, path, text``: ``doc_id, path, license, origin, similarity, declared_in``.
 
@@ -48,6 +54,9 @@ def scan_licenses(
     ``inherited``, and ``declared_in`` is the path of the notice; all four are null for a file under no licence.
     A licence file that matches no template still shields its directory: its files inherit a null licence.
 
+    A licence file is also compared as a whole with ``full_texts``, by default the standard ones. A cosine of 0.8
+    or more outranks the notices inside the file, because long licences mention other licences.
+
     Paths are separated by ``/``. A null or empty text has no notice, and a file with a null path inherits
     nothing. There is one row per input row, whether repeated or without an id. An empty table stays empty, and
     other columns are ignored.
@@ -62,14 +71,17 @@ def scan_licenses(
             "path",
             F.regexp_extract("path", r"(?s)^(.*/)?", 0).alias("directory"),
             is_license_file.alias("is_license_file"),
+            F.when(is_license_file, F.col("text")).alias("text"),
             _passages(text_or_empty(), is_license_file, is_candidate).alias("passages"),
         )
     )
     passages = scanned.select("row", F.explode("passages").alias("text")).withColumn("passage", F.sha1("text"))
     matches = _matches(passages.select("passage", "text").distinct(), index, _unknown_idf(templates), threshold)
     notices = join_lookup(passages.drop("text"), matches, ["passage"], "inner")
-    best_notices = materialize(notices.groupBy("row").agg(F.max("own").alias("own")))
-    declared = scanned.drop("passages").join(best_notices, "row", "left")
+    wholes = _full_text_matches(scanned, standard_texts() if full_texts is None else full_texts, threshold)
+    ranked = notices.select("row", F.lit(0).alias("rank"), "own").union(wholes.select("row", F.lit(1), "own"))
+    best_notices = materialize(ranked.groupBy("row").agg(F.max(F.struct("rank", "own"))["own"].alias("own")))
+    declared = scanned.drop("text", "passages").join(best_notices, "row", "left")
 
     has_own = F.col("own").isNotNull() | F.col("is_license_file")
     notice = F.when(has_own, F.col("own")).otherwise(F.col("governing.own"))
@@ -224,6 +236,24 @@ def _matches(passages: DataFrame, index: DataFrame, unknown_idf: Column, thresho
     )
 
 
+def _full_text_matches(scanned: DataFrame, full_texts: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+    """``row, own`` of the licence files that match a full text. Their own index leaves the notices' weights alone."""
+    wholes = scanned.where("is_license_file").select("row", "text", F.sha1("text").alias("passage"))
+    index = _template_index(scanned.sparkSession, full_texts)
+    least = max(threshold, _LEAST_FULL_TEXT_SIMILARITY)
+    matches = _matches(wholes.select("passage", "text").distinct(), index, _unknown_idf(full_texts), least)
+
+    def by_title(wording: Column) -> Column:
+        named = matched = F.col("own.license")
+        for base, variant, title in VARIANTS:
+            has_title = wording.contains(F.array_join(words(F.lit(title)), " "))
+            named = F.when((matched == base) & has_title, variant).otherwise(named)
+        return named
+
+    own = F.col("own").withField("license", bind(F.array_join(words(F.col("text")), " "), by_title))
+    return join_lookup(wholes, matches, ["passage"], "inner").select("row", own.alias("own"))
+
+
 def _governing_files(declared: DataFrame) -> DataFrame:
     """For each directory, the licence file in it or nearest above it. Directories end in ``/``; the top is empty."""
     license_files = (
