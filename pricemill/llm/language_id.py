@@ -119,14 +119,14 @@ class LanguageIdentifier:
 
 
 def train_language_identifier(
-    labelled: DataFrame, order: int = 4, max_grams: int = 500_000, false_rejections: float = 0.002
+    labelled: DataFrame, order: int = 4, max_grams: int | None = None, false_rejections: float = 0.002
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter; repeated rows count again.
 
-    The models together keep up to ``max_grams`` n-grams, those most frequent within their language, which
-    bounds what is collected and broadcast; the probability of the others passes to shorter contexts. About
-    ``false_rejections`` of the texts in a learned language are rejected. A language with no withheld text
-    rejects nothing.
+    The models keep every n-gram, and are collected and broadcast. A caller who has to bound that may set
+    ``max_grams``: they then keep up to that many, those most frequent within their language, and the probability
+    of the others passes to shorter contexts. About ``false_rejections`` of the texts in a learned language are
+    rejected. A language with no withheld text rejects nothing.
     """
     if order < 2:
         raise ValueError("A character model needs an order of at least 2")
@@ -196,7 +196,7 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("seen").alias("seen"))
 
 
-def _estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
+def _estimate(counts: DataFrame, order: int, max_grams: int | None) -> dict[str, CharacterModel]:
     """Kneser-Ney estimates: a full n-gram weighs its count, a shorter one the characters that can precede it."""
     gram, length, weight = F.col("gram"), F.col("length"), F.col("weight")
     suffixes = counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(order))).alias("length"))
@@ -218,7 +218,9 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charac
         ((weight - F.col("discount")) / F.sum(weight).over(same_context)).alias("share"),
         F.floor(F.log2(F.col("all_seen") / F.col("seen")) * _RARITIES_PER_HALVING).alias("rarity"),
     )
-    kept = _most_frequent(materialize(shares), max_grams).toArrow().to_pandas().sort_values("gram")
+    if max_grams is not None:
+        shares = _most_frequent(materialize(shares), max_grams)
+    kept = shares.drop("rarity").toArrow().to_pandas().sort_values("gram")
     return {lang: CharacterModel.of(rows) for lang, rows in kept.groupby("lang")}
 
 

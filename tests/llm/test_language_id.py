@@ -54,6 +54,15 @@ def test_cross_entropies_are_those_of_interpolated_kneser_ney(spark):
     assert [row.cross_entropy for row in found] == pytest.approx(expected)
 
 
+def test_a_large_alphabet_keeps_all_its_grams(spark):
+    # Made-up text: random ideographs.
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x5E00, 180_000)))
+    padded = f"^^^{text} "
+    grams = {padded[end - length : end] for end in range(4, len(padded) + 1) for length in range(1, 5)}
+    model = train_language_identifier(documents(spark, [(1, text, "wide")])).models["wide"]
+    assert len(model.grams.keys) == len(grams) > 500_000
+
+
 def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
     labelled = documents(spark, [(seed, prose(seed), "north") for seed in range(20)])
     model = train_language_identifier(labelled, max_grams=150).models["north"]
