@@ -9,15 +9,19 @@ Items are partitioned by size, in powers of two. Each partition has its own sket
 which it holds no hash. A document probes the partitions whose items it is long enough to contain, with its
 hashes below their ceilings. Documents that hit a sketch often enough are then compared with the item shingle
 by shingle, as text.
+
+An item with too few words for a shingle is searched on its own terms: each character of a script without
+spaces counts as a word, and if they are still too few, the whole item is one shingle.
 """
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pricemill.llm.corpus import KEY, bind, doc_key, keyed_texts, positions, without_documents, words
+from pricemill.llm.corpus import KEY, bind, doc_key, keyed_texts, positions, text_or_empty, without_documents, words
 from pricemill.llm.sieve import sift
 from pricemill.session import materialize
 
@@ -28,19 +32,37 @@ _EXPECTED_HITS = 32
 # A benchmark is broadcast if its shingles have at most this many bytes, and joined by shuffling otherwise.
 _BROADCAST_BYTES = 32 << 20
 
+# Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED_CHARACTERS = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{FF66}-\x{FF9F}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+
 
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, shingle_words: int = 5
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` whose containment in it is at least ``threshold``.
 
-    Returns ``doc_id, doc_key, item_id, containment``. Case and punctuation are ignored. A text with fewer than
-    ``shingle_words`` words, such as a null or empty one, neither contains nor is found. On both sides, rows with
-    the same id and text count once, and null ids pass through. If either table is empty, so is the result.
-    Other columns are ignored.
+    Returns ``doc_id, doc_key, item_id, containment``. Case and punctuation are ignored. An item with fewer than
+    ``shingle_words`` words must occur whole. A text without a word, such as a null or empty one, neither contains
+    nor is found. On both sides, rows with the same id and text count once, and null ids pass through. If either
+    table is empty, so is the result. Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The containment threshold must lie above 0 and at most at 1")
+    texts, items = keyed_texts(docs), benchmark.select("item_id", "text").distinct()
+    spaced = F.regexp_replace("text", f"[{UNSPACED_CHARACTERS}]", " $0 ")
+    width = F.least(F.size(words(text_or_empty())), F.lit(shingle_words))
+    short = items.where(width.between(1, shingle_words - 1)).withColumn("text", spaced)
+    found = [_search(texts, items, threshold, shingle_words)]
+    for (own_width,) in short.select(width).distinct().collect():
+        found.append(_search(texts.withColumn("text", spaced), short.where(width == own_width), threshold, own_width))
+    return reduce(lambda first, second: first.union(second), found)
+
+
+def _search(texts: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """The matches of the items that have at least ``shingle_words`` words."""
     items = materialize(_sketched_items(benchmark, threshold, shingle_words))
     partitions = (
         items.groupBy("partition")
@@ -53,7 +75,6 @@ def find_benchmark_items(
     )
     is_small = sum(partition.bytes for partition in partitions) <= _BROADCAST_BYTES
     lookup = F.broadcast if is_small else lambda rows: rows
-    texts = keyed_texts(docs)
     candidates = materialize(_candidates(texts, items, partitions, shingle_words, lookup))
     return _verified(texts, items, candidates, shingle_words, lookup)
 
@@ -87,9 +108,7 @@ def _sketched_items(benchmark: DataFrame, threshold: float, width: int) -> DataF
     # Hoeffding's bound, which also holds for samples without replacement.
     likely_hits = F.ceil(length * threshold - F.sqrt(length * -math.log(_MISS_PROBABILITY) / 2))
     return (
-        benchmark.select("item_id", "text")
-        .distinct()
-        .select("item_id", bind(words(F.col("text")), shingles).alias("shingles"))
+        benchmark.select("item_id", bind(words(F.col("text")), shingles).alias("shingles"))
         .where(size > 0)
         .withColumn("item", F.monotonically_increasing_id())
         .withColumns({"partition": F.floor(F.log2(size)), "least_shared": F.ceil(F.round(size * threshold, 9))})

@@ -1,21 +1,34 @@
 """What the queries in ``queries`` return, in DuckDB SQL, where SQL can state it."""
 
 from pricemill.llm.corpus import WORD_CHARACTERS
+from pricemill.llm.decontamination import UNSPACED_CHARACTERS
+
+
+def _words_of(text: str) -> str:
+    return f"regexp_extract_all(lower({text}), '[{WORD_CHARACTERS}]+')"
+
+
+_WORDS = _words_of(rf"if(is_short, regexp_replace(text, '[{UNSPACED_CHARACTERS}]', ' \0 ', 'g'), text)")
 
 
 def _shingles_of(table: str, identifier: str) -> str:
     return f"""(
-    SELECT DISTINCT {identifier}, shingle FROM (
-        SELECT {identifier},
-            unnest([array_to_string(words[i : i + 4], ' ') for i in range(1, len(words) - 3)]) AS shingle
-        FROM (SELECT {identifier}, regexp_extract_all(lower(text), '[{WORD_CHARACTERS}]+') AS words FROM {table})))"""
+    SELECT DISTINCT {identifier}, is_short, shingle FROM (
+        SELECT {identifier}, is_short,
+            unnest([array_to_string(words[i : i + n - 1], ' ') for i in range(1, len(words) - n + 2)]) AS shingle
+        FROM (SELECT {identifier}, is_short, n, {_WORDS} AS words FROM {table})))"""
 
 
 CONTAMINATED_DOCUMENTS = f"""
-WITH items AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM {_shingles_of("benchmark", "item_id")}),
+WITH sized AS (
+    SELECT *, least(len({_WORDS}), 5) AS n
+    FROM (SELECT item_id, text, len({_words_of("text")}) < 5 AS is_short FROM benchmark)
+    WHERE len({_WORDS}) > 0),
+readings AS (SELECT doc_id, text, ways.* FROM documents, (SELECT DISTINCT is_short, n FROM sized) AS ways),
+items AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM {_shingles_of("sized", "item_id")}),
 contained AS (
     SELECT doc_id, item_id, count(*) / size AS share
-    FROM {_shingles_of("documents", "doc_id")} JOIN items USING (shingle)
+    FROM {_shingles_of("readings", "doc_id")} JOIN items USING (is_short, shingle)
     GROUP BY doc_id, item_id, size HAVING share >= 0.5)
 SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items, coalesce(max(share), 0) AS containment
 FROM documents LEFT JOIN contained USING (doc_id) GROUP BY doc_id

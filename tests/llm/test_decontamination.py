@@ -1,12 +1,13 @@
 import random
 
+import duckdb
 import pytest
 
 from pricemill.llm import decontamination, queries, queries_sql
 from pricemill.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contamination
 from pricemill.session import small_frame
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.made_up import documents, edited, odd_rows, prose, shingle_set, with_clashing_columns
+from tests.llm.made_up import documents, edited, odd_rows, prose, publish, shingle_set, with_clashing_columns
 
 
 def benchmark_of(spark, items):
@@ -27,8 +28,8 @@ def test_it_finds_what_comparing_all_pairs_finds(spark, configure, monkeypatch,
 
     expected = []
     for doc_id, text in rows:
-        present = shingle_set(text)
-        for item_id, shingles in ((item_id, shingle_set(item)) for item_id, item in items):
+        present = shingle_set(text) | shingle_set(text, 4)
+        for item_id, shingles in ((item_id, shingle_set(item, whole_if_short=True)) for item_id, item in items):
             if shingles and (share := len(shingles & present) / len(shingles)) >= threshold:
                 expected.append((doc_id, item_id, share))
     found = find_benchmark_items(documents(spark, rows), benchmark_of(spark, items), threshold)
@@ -41,6 +42,20 @@ def test_the_query_matches_sql_on_the_sample(spark, medium_dir):
     assert_matches_sql(flagged, medium_dir, queries_sql.CONTAMINATED_DOCUMENTS)
 
 
+def test_items_with_few_words_are_found(spark, tmp_path):
+    # Made-up items, and documents that quote them or come close.
+    items = [(1, "Name three moons."), (2, "哪一条河流最长？"), (3, "?!")]
+    rows = [(1, "Now name THREE moons, please"), (2, "three moons name"), (3, "请问哪一条河流最长呢"), (4, "河流 ?!")]
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    folder = publish(tmp_path, documents=documents(spark, rows), benchmark=benchmark)
+    expected = [(1, True, 1, 1.0), (2, False, 0, 0.0), (3, True, 1, 1.0), (4, False, 0, 0.0)]
+    assert_rows(queries.benchmark_contamination(spark, folder), expected)
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{table}.parquet/*.parquet").create_view(table)
+        assert sorted(database.sql(queries_sql.CONTAMINATED_DOCUMENTS).fetchall()) == expected
+
+
 def test_odd_rows_on_both_sides(spark):
     quoted, buried = " ".join(prose(905).split()[10:30]), " ".join(prose(1400, 500).split()[:14])
     items = [(1, quoted.upper().replace(" ", " | ")), (2, buried), (2, buried), (None, prose(907)), (3, None), (4, "")]
