@@ -57,6 +57,8 @@ def scan_licenses(
     A licence file is also compared as a whole with ``full_texts``, by default the standard ones. A cosine of 0.8
     or more outranks the notices inside the file, because long licences mention other licences.
 
+    Sharing just one word with a template, such as the German "mit", is a match only for a whole licence file.
+
     Paths are separated by ``/``. A null or empty text has no notice, and a file with a null path inherits
     nothing. There is one row per input row, whether repeated or without an id. An empty table stays empty, and
     other columns are ignored.
@@ -75,9 +77,14 @@ def scan_licenses(
             _passages(text_or_empty(), is_license_file, is_candidate).alias("passages"),
         )
     )
-    passages = scanned.select("row", F.explode("passages").alias("text")).withColumn("passage", F.sha1("text"))
+    passages = (
+        scanned.select("row", F.sha1("text").alias("whole"), "passages")
+        .select("row", "whole", F.explode("passages").alias("text"))
+        .withColumn("passage", F.sha1("text"))
+    )
     matches = _matches(passages.select("passage", "text").distinct(), index, _unknown_idf(templates), threshold)
-    notices = join_lookup(passages.drop("text"), matches, ["passage"], "inner")
+    own = F.when(F.col("passage") == F.col("whole"), F.col("own")).otherwise(F.col("phrase"))
+    notices = join_lookup(passages.drop("text"), matches, ["passage"], "inner").withColumn("own", own)
     wholes = _full_text_matches(scanned, standard_texts() if full_texts is None else full_texts, threshold)
     ranked = notices.select("row", F.lit(0).alias("rank"), "own").union(wholes.select("row", F.lit(1), "own"))
     best_notices = materialize(ranked.groupBy("row").agg(F.max(F.struct("rank", "own"))["own"].alias("own")))
@@ -218,21 +225,24 @@ def _unknown_idf(templates: Sequence[tuple[str, str]]) -> Column:
 def _matches(passages: DataFrame, index: DataFrame, unknown_idf: Column, threshold: float) -> DataFrame:
     """The best template of each distinct passage, as ``own``: a struct that sorts better notices last.
 
+    ``phrase`` is the best of those that the passage equals or shares more than one word with.
     The index is as large as the templates, which the caller holds in memory.
     """
     amount = F.col("tf") * F.coalesce("idf", unknown_idf)
     unit_amount = F.try_divide(amount, F.sqrt(F.sum(amount * amount).over(Window.partitionBy("passage"))))
     notice = F.struct((F.col("license") != RESERVED).alias("is_named"), "similarity", "license")
+    shared = F.count("*").alias("shared")
+    is_phrase = (F.col("shared") > 1) | (F.col("similarity") == 1)
     return (
         _term_frequencies(passages.repartition("passage"), "passage")
         .join(F.broadcast(index), "term", "left")
         .withColumn("amount", unit_amount)
         .select("passage", "amount", F.inline("postings"))
         .groupBy("passage", "template", "license")
-        .agg(F.round(F.sum(F.col("amount") * F.col("weight")), _SIMILARITY_DIGITS).alias("similarity"))
+        .agg(F.round(F.sum(F.col("amount") * F.col("weight")), _SIMILARITY_DIGITS).alias("similarity"), shared)
         .where(F.col("similarity") >= threshold)
         .groupBy("passage")
-        .agg(F.max(notice).alias("own"))
+        .agg(F.max(notice).alias("own"), F.max(F.when(is_phrase, notice)).alias("phrase"))
     )
 
 
