@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricemill.functions.numeric import to_decimal
 from pricemill.operators.ordering import Ordering, in_group_order
 from pricemill.operators.panel import all_present, without_nan
+from pricemill.operators.spreading import spread
 from pricemill.session import materialize
 from pricemill.tables import CREATED_AT, FIGURE, FIGURE_DECIMALS, FIGURE_DIGITS, ID, Field, Table
 
@@ -40,21 +41,19 @@ def constraint_violations(rows: DataFrame, table: Table) -> DataFrame:
     """One row per ``rule`` with its ``violations``, zeros included. A row can break several rules.
 
     For a key, every row beyond the first counts. Keys that contain a null never repeat. The row rules are
-    counted per key, so they share its pass; only a second unique column takes another.
+    counted where the rows are read, and each key takes a pass that shuffles only its own columns.
     """
-    rules = row_rules(table)
-    broken = (F.count_if(is_broken).alias(name) for name, is_broken in rules.items())
-    by_key = without_nan(rows).groupBy(*table.key).agg(F.count("*").alias("count"), *broken)
-    counts = by_key.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rules), _repeats(table.key))
-    violations = counts.unpivot([], None, "rule", "violations")
-    for column in table.unique:
-        repeats = rows.groupBy(column).count().select(F.lit(f"repeated_{column}"), _repeats([column]))
-        violations = violations.union(repeats)
+    broken = (F.count_if(is_broken).alias(name) for name, is_broken in row_rules(table).items())
+    violations = without_nan(rows).agg(*broken).unpivot([], None, "rule", "violations")
+    keys = {REPEATED_KEY: table.key} | {f"repeated_{column}": (column,) for column in table.unique}
+    for rule, key in keys.items():
+        violations = violations.union(_repeats(rows, key, rule))
     return violations
 
 
-def _repeats(key: Sequence[str]) -> Column:
-    return F.zeroifnull(F.sum(F.when(all_present(key), F.col("count") - 1))).alias(REPEATED_KEY)
+def _repeats(rows: DataFrame, key: Sequence[str], rule: str) -> DataFrame:
+    copies = spread(rows.select(*key).where(all_present(key)), key).groupBy(*key).count()
+    return copies.select(F.lit(rule), F.zeroifnull(F.sum(F.col("count") - 1)))
 
 
 def conform(rows: DataFrame, table: Table, first: Sequence[Column] = ()) -> tuple[DataFrame, DataFrame]:

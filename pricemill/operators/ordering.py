@@ -116,7 +116,7 @@ def in_group_order(
     the plan is a plain window.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
-    grouped = rows.withColumn("_group", F.xxhash64(*(f"`{key}`" for key in keys)))
+    grouped = _with_group(rows, keys)
     sizes = _large_groups(grouped, hot_rows)
     if sizes.isEmpty():
         return compute(rows, Ordering(keys, order))
@@ -127,6 +127,15 @@ def in_group_order(
     return compute(ordinary, Ordering(keys, order)).unionByName(in_pieces.drop(PIECE))
 
 
+def has_group_of(rows: DataFrame, keys: Sequence[str], least_rows: int) -> bool:
+    """Whether some group has about ``least_rows`` rows or more. This takes one pass over the key columns."""
+    return not _large_groups(_with_group(rows, keys), least_rows).isEmpty()
+
+
+def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_group", F.xxhash64(*(f"`{key}`" for key in keys)))
+
+
 def _large_groups(grouped: DataFrame, least_rows: int) -> DataFrame:
     """The estimated sizes of all large groups. They pick each group's route and cannot alter a result."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)

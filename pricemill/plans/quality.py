@@ -11,6 +11,7 @@ from pricemill.operators.comparisons import check_hierarchy
 from pricemill.operators.panel import stack
 from pricemill.operators.staging import stage_categories, stage_panel
 from pricemill.plans.marts import CORE_MARTS
+from pricemill.session import materialize
 from pricemill.sources.published import PANELS, Source
 from pricemill.sources.warehouse import Warehouse
 from pricemill.tables import DECLARED, STAGED_CATEGORIES, STAGED_PANEL, short_name
@@ -58,7 +59,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each declared rule of the three marts."""
     source = Source(spark, data_dir)
-    return _violations({table: build(source) for table, build in CORE_MARTS.items()})
+    return _violations({table: materialize(build(source)) for table, build in CORE_MARTS.items()})
 
 
 def conform_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,32 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans.extend(executions.apply(place).physicalPlanDescription() for place in range(executions.size()))
 
 
+class Stage(NamedTuple):
+    tasks: int
+    rows_shuffled: int
+    rows_fetched: int
+    rows_written: int
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, after the block, holds every stage that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    tag = f"recorded-{uuid.uuid4().hex}"
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {each for job in tracker.getJobIdsForTag(tag) for each in tracker.getJobInfo(job).get().stageIds()}:
+        if tracker.getStageInfo(number).isDefined():
+            ran = context.statusStore().lastStageAttempt(number)
+            rows = (ran.shuffleWriteRecords(), ran.shuffleReadRecords(), ran.outputRecords())
+            stages.append(Stage(ran.numCompleteTasks(), *rows))
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, then floats cut to six digits, so that summation noise cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
