@@ -14,11 +14,12 @@ they repeat. That is why merges can be replayed and late releases need no specia
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.conventions import OBSERVATION_KEY
+from pricemill.conventions import OBSERVATION_KEY, SERIES_KEY
 from pricemill.functions.dates import parse_day
 from pricemill.functions.numeric import nan_to_null
 from pricemill.operators.ordering import Ordering, in_group_order
 from pricemill.operators.panel import keyed_rows
+from pricemill.operators.spreading import spread
 
 _WINNER = "max(struct(published_at, release_id, index_value))"
 
@@ -72,7 +73,8 @@ def unkeyed_panel_rows(panel: DataFrame) -> DataFrame:
 
 def panel_figures(panel: DataFrame) -> DataFrame:
     """The figures to start from: the panel's largest index per key."""
-    observations = keyed_rows(panel).groupBy(*OBSERVATION_KEY).agg(F.max("index").alias("index_value"))
+    series = spread(keyed_rows(panel), SERIES_KEY)
+    observations = series.groupBy(*OBSERVATION_KEY).agg(F.max("index").alias("index_value"))
     never = F.lit(None).cast("timestamp_ntz")
     return observations.withColumns(
         {

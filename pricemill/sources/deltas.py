@@ -1,7 +1,7 @@
 """Changes to a table, kept as small Parquet folders inside it, and the view that applies them.
 
-Adding a delta touches no stored file. Reading resolves only the keys that the deltas name; all other rows pass
-through an anti join, which needs no shuffle while the deltas are small enough to broadcast.
+Adding a delta touches no stored file. Reading sifts the stored rows by the keys that the deltas name. Only those
+that may have changed are shuffled and resolved, also when the deltas are too large to broadcast.
 """
 
 import json
@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from pricemill.operators.releases import NEWEST_FIGURE
+from pricemill.operators.sieve import quoted, sifting_queries
 from pricemill.sources.files import Location
 from pricemill.sources.replacing import replace_parquet, sign
 
@@ -45,20 +47,19 @@ class Deltas:
             self._rule.write_text(json.dumps(asdict(rule)))
         return replace_parquet(self.folder / f"delta={number}", changes).row_count
 
-    def view(self, columns: Sequence[str]) -> str:
-        """A query for the table's current rows."""
+    def view(self, schema: StructType) -> str:
+        """A query for the current rows of the table, whose files have ``schema``."""
         rule = MergeRule(**json.loads(self._rule.read_text()))
-        stored, changes = (f"parquet.{_quoted(folder.uri)}" for folder in (self._table, self.folder))
-        names, keys = (", ".join(map(_quoted, each)) for each in (columns, rule.keys))
+        stored, changes = (f"parquet.{quoted(folder.uri)}" for folder in (self._table, self.folder))
+        names, keys = (", ".join(map(quoted, each)) for each in (schema.names, rule.keys))
+        doubtful, clear = sifting_queries(stored, changes, schema, rule.keys)
         if rule.of_figures:
-            newest = ", ".join(NEWEST_FIGURE.get(name, _quoted(name)) for name in columns)
-            touched = f"SELECT {names} FROM {stored} SEMI JOIN {changes} USING ({keys})"
-            changed = f"SELECT {newest} FROM ({touched} UNION ALL SELECT {names} FROM {changes}) GROUP BY {keys}"
-        else:
-            numbered = f"SELECT *, max(delta) OVER (PARTITION BY {keys}) AS last_delta FROM {changes}"
-            changed = f"SELECT {names} FROM ({numbered}) WHERE delta = last_delta"
-        return f"SELECT {names} FROM {stored} ANTI JOIN {changes} USING ({keys}) UNION ALL {changed}"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+            # Each delta has a key once at most, so reducing before the shuffle would only sort the rows twice.
+            versions = f"({doubtful}) UNION ALL (SELECT {names} FROM {changes}) DISTRIBUTE BY {keys}"
+            newest = ", ".join(NEWEST_FIGURE.get(name, quoted(name)) for name in schema.names)
+            return f"{clear} UNION ALL SELECT {newest} FROM ({versions}) GROUP BY {keys}"
+        # The optimizer would move an anti join ahead of the sieve.
+        matched = f"({doubtful}) LEFT JOIN (SELECT {keys}, delta FROM {changes}) USING ({keys})"
+        unchanged = f"SELECT {names} FROM {matched} WHERE delta IS NULL"
+        numbered = f"SELECT *, max(delta) OVER (PARTITION BY {keys}) AS last_delta FROM {changes}"
+        return f"{clear} UNION ALL {unchanged} UNION ALL SELECT {names} FROM ({numbered}) WHERE delta = last_delta"

@@ -94,7 +94,7 @@ class Warehouse:
         if not ((folder / "_SUCCESS").exists() and folder.holds_data()):
             return False
         if deltas := Deltas(folder):
-            query = deltas.view(self.spark.read.parquet(folder.uri).columns)
+            query = deltas.view(self.spark.read.parquet(folder.uri).schema)
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
         else:
             self.link(table, folder.uri)
