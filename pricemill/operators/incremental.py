@@ -20,6 +20,7 @@ from pricemill.operators.marts import (
 )
 from pricemill.operators.ordering import Ordering
 from pricemill.operators.panel import component_rows, headline_rows, of_states
+from pricemill.session import materialize
 
 _REACH = max(ROW_STEPS.values())
 
@@ -76,7 +77,8 @@ def _mean_updates(
     ordering: Ordering,
 ) -> DataFrame:
     keys = ["date", "division"]
-    changed_means = component_rows(changed).select(*keys).distinct()
+    # Unless the planner knows how few these are, it shuffles all figures before it finds out.
+    changed_means = materialize(component_rows(changed).select(*keys).distinct())
     fresh = average(join_lookup(figures, changed_means, keys, "left_semi"))
     means = stored_mart.join(changed_means, keys, "left_anti").select(*fresh.columns).unionByName(fresh)
     return _within_reach(with_row_changes(means, ordering, "avg_index"), "division", changed_means)
