@@ -14,6 +14,7 @@ from pricemill.jobs.merge import MergedPanel
 from pricemill.jobs.transform import build_marts, raw_panel, store_staging
 from pricemill.operators import incremental
 from pricemill.operators.releases import figures_as_panel
+from pricemill.operators.sieve import of_keys
 from pricemill.operators.staging import stage_panel
 from pricemill.session import concurrently
 from pricemill.sources.keyed import KeyedTable
@@ -43,7 +44,8 @@ def incremental_refresh(warehouse: Warehouse, releases: DataFrame) -> int:
         merged.start_from(raw_panel(warehouse))
         warehouse.mark(CURRENT_PANEL, basis)
     if any(basis not in warehouse.marks(table) for table in _UPSERTED):
-        store_staging(warehouse, figures_as_panel(merged.figures.read()), warehouse.read(RAW_CATEGORIES))
+        panel = figures_as_panel(merged.figures.read())
+        store_staging(warehouse, panel, warehouse.read(RAW_CATEGORIES), is_clustered=True)
         build_marts(warehouse)
         for table in _UPSERTED:
             warehouse.mark(table, basis)
@@ -58,7 +60,7 @@ def _basis(warehouse: Warehouse) -> str:
 
 def _follow(warehouse: Warehouse, changed: DataFrame) -> None:
     staging, state_mart, category_mart = (KeyedTable(warehouse, table, DECLARED[table].key) for table in _UPSERTED)
-    winners = warehouse.read(CURRENT_PANEL).join(changed, list(OBSERVATION_KEY), "left_semi")
+    winners = of_keys(warehouse.read(CURRENT_PANEL), changed, OBSERVATION_KEY)
     staging.upsert(stage_panel(figures_as_panel(winners), warehouse.read(RAW_CATEGORIES)))
     staged = staging.read()
     updates = [

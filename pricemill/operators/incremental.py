@@ -25,9 +25,9 @@ from pricemill.session import materialize
 _REACH = max(ROW_STEPS.values())
 
 
-def state_mart(figures: DataFrame) -> DataFrame:
-    """The state mart of a panel without repeats."""
-    return with_inflation(headline_rows(figures).select("state", "date", "index_value"), by_date("state"))
+def state_mart(figures: DataFrame, *carried: str) -> DataFrame:
+    """The state mart of a panel without repeats. The ``carried`` columns of the figures pass through."""
+    return with_inflation(headline_rows(figures).select("state", "date", "index_value", *carried), by_date("state"))
 
 
 def _category_means(figures: DataFrame) -> DataFrame:
@@ -40,19 +40,26 @@ def category_mart(figures: DataFrame) -> DataFrame:
     return with_row_changes(_category_means(figures), by_date("division"), "avg_index")
 
 
-def _within_reach(mart: DataFrame, key: str, changed: DataFrame) -> DataFrame:
-    """The rows of each series' changed dates and of the twelve dates after each, whose comparisons they shift."""
+def _marked(rows: DataFrame, key: str, changed: DataFrame) -> DataFrame:
+    """Add whether each row ``_changed``. Marked this early, rows need one shuffle for all windows that follow."""
     marks = changed.select(key, "date", F.lit(True).alias("_changed"))
+    return rows.join(marks, [key, "date"], "left").select(*rows.columns, "_changed")
+
+
+def _within_reach(marked: DataFrame, key: str) -> DataFrame:
+    """The rows of each series' changed dates and of the twelve dates after each, whose comparisons they shift."""
     in_series = Window.partitionBy(key).orderBy("date")
-    numbered = mart.join(marks, [key, "date"], "left").withColumn("_place", F.dense_rank().over(in_series))
+    numbered = marked.withColumn("_place", F.dense_rank().over(in_series))
     since_change = F.col("_place") - F.max(F.when(F.col("_changed"), F.col("_place"))).over(in_series)
-    return numbered.withColumn("_since", since_change).where(F.col("_since") <= _REACH).select(*mart.columns)
+    reached = numbered.withColumn("_since", since_change).where(F.col("_since") <= _REACH)
+    return reached.drop("_changed", "_place", "_since")
 
 
 def state_mart_updates(figures: DataFrame, changed: DataFrame) -> DataFrame:
     """The rows to upsert into the state mart. Only the series of changed states are recomputed."""
     headlines = headline_rows(changed)
-    return _within_reach(state_mart(of_states(figures, headlines)), "state", headlines)
+    marked = _marked(of_states(figures, headlines), "state", headlines)
+    return _within_reach(state_mart(marked, "_changed"), "state")
 
 
 def category_mart_updates(figures: DataFrame, changed: DataFrame, stored_mart: DataFrame) -> DataFrame:
@@ -81,7 +88,8 @@ def _mean_updates(
     changed_means = materialize(component_rows(changed).select(*keys).distinct())
     fresh = average(join_lookup(figures, changed_means, keys, "left_semi"))
     means = stored_mart.join(changed_means, keys, "left_anti").select(*fresh.columns).unionByName(fresh)
-    return _within_reach(with_row_changes(means, ordering, "avg_index"), "division", changed_means)
+    marked = _marked(means, "division", changed_means)
+    return _within_reach(with_row_changes(marked, ordering, "avg_index"), "division")
 
 
 def inflation_board(figures: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ does not let the rest of history through.
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _WORDS = 1 << 19
@@ -45,3 +47,14 @@ def sifting_queries(table: str, changes: str, schema: StructType, keys: Sequence
     names = ", ".join(map(quoted, schema.names))
     probed = f"SELECT /*+ BROADCAST(sieve) */ {names} FROM {rows} LEFT JOIN ({sieve}) AS sieve USING (_word)"
     return f"{probed} WHERE {_PASSES}", f"{probed} WHERE ({_PASSES}) IS NOT TRUE"
+
+
+def of_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``chosen``. Most others are dropped where they are read."""
+    placed, wanted = (
+        each.selectExpr("*", _hash(rows.schema, keys)).selectExpr("*", _word(keys)) for each in (rows, chosen)
+    )
+    sieve = wanted.groupBy("_word").agg(F.expr(f"bit_or({_BITS}) AS _bits"))
+    doubtful = placed.join(F.broadcast(sieve), "_word").where(_PASSES)
+    # The optimizer would move a semi join ahead of the sieve.
+    return doubtful.join(chosen.select(*keys).distinct(), list(keys)).select(*map(quoted, rows.columns))

@@ -16,12 +16,16 @@ from pricemill.tables import SERIES_COLUMNS
 _PARQUET_OPTIONS = {"parquet.page.row.count.limit": "1000"}
 
 
-def clustered_writer(table: str, rows: DataFrame) -> DataFrameWriter:
-    """A writer in the lookup layout if ``table`` has one and ``rows`` have its columns, and else a plain one."""
+def clustered_writer(table: str, rows: DataFrame, is_clustered: bool = False) -> DataFrameWriter:
+    """A writer in the lookup layout if ``table`` has one and ``rows`` have its columns, and else a plain one.
+
+    With ``is_clustered``, the rows come from files in that layout and keep their order.
+    """
     series = SERIES_COLUMNS.get(table)
     if series is None or not {*series, "date"} <= set(rows.columns):
         return rows.write
-    return rows.sortWithinPartitions(F.year("date"), *series, "date").write.options(**_PARQUET_OPTIONS)
+    ordered = rows if is_clustered else rows.sortWithinPartitions(F.year("date"), *series, "date")
+    return ordered.write.options(**_PARQUET_OPTIONS)
 
 
 def lookup(

@@ -121,12 +121,14 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        is_clustered: bool = False,
     ) -> int:
         """Store ``rows`` and return their number.
 
         ``replace`` swaps the table's rows and schema once the new ones are complete, so ``rows`` may be derived
         from the table itself. ``append`` adds to a table and ``fail`` refuses one that exists. ``bucket_by`` keeps
         equal keys in one file, of as many as there are shuffle partitions, which ``sort_by`` orders.
+        ``is_clustered`` spares the sort of rows that are read from a table in the same lookup layout.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(WRITE_MODES)}")
@@ -135,7 +137,7 @@ class Warehouse:
         self._summaries.pop(table, None)
         # What an unfinished first write has left behind is no table, and must not block the next one.
         if mode == "replace" or not (self.exists(table) or folder.holds_data()):
-            self._summaries[table] = self._replace(table, rows, partition_by, bucket_by, sort_by)
+            self._summaries[table] = self._replace(table, rows, partition_by, bucket_by, sort_by, is_clustered)
             count = self._summaries[table].row_count
         else:
             sign(folder)
@@ -234,7 +236,13 @@ class Warehouse:
         self._open_layer(layer, create=True)
 
     def _replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], bucket_by: Sequence[str], sort_by: Sequence[str]
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        bucket_by: Sequence[str],
+        sort_by: Sequence[str],
+        is_clustered: bool,
     ) -> Summary:
         name, folder, buckets = self.catalog_name(table), self.folder(table), shuffle_partitions(self.spark)
 
@@ -246,7 +254,7 @@ class Warehouse:
                 writer.sortBy(*sort_by or bucket_by).saveAsTable(interim, "parquet", path=staged.uri, **_WRITE_OPTIONS)
                 self.spark.sql(f"DROP TABLE {interim}")
             else:
-                writer = clustered_writer(table, observed).partitionBy(*partition_by)
+                writer = clustered_writer(table, observed, is_clustered).partitionBy(*partition_by)
                 writer.options(**_WRITE_OPTIONS).parquet(staged.uri)
 
         def write(staged: Location) -> Summary:
