@@ -5,9 +5,10 @@ thus covers a narrow range, which Parquet's statistics can rule out. This needs
 any filter on these columns benefits, in SQL too.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricemill.tables import SERIES_COLUMNS
@@ -24,10 +25,20 @@ def clustered_writer(table: str, rows: DataFrame, is_clustered: bool = False) ->
     series = SERIES_COLUMNS.get(table)
     if series is None or not {*series, "date"} <= set(rows.columns):
         return rows.write
-    ordered = rows if is_clustered else rows.sortWithinPartitions(F.year("date"), *series, "date")
+    ordered = rows if is_clustered else _in_layout_order(rows, series)
     return ordered.write.options(**_PARQUET_OPTIONS)
 
 
+def _in_layout_order(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_lead", _lead(series)).sortWithinPartitions("_lead", *series, "date").drop("_lead")
+
+
+def _lead(series: Sequence[str]) -> Column:
+    """The year and the start of the series' name in eight bytes. A sort is fast if its first column seldom ties."""
+    year = F.unhex(F.lpad(F.hex(F.year("date")), 4, "0"))
+    return F.substring(F.concat(year, F.concat_ws("\0", *series).cast("binary")), 1, 8)
+
+
 def lookup(
     rows: DataFrame, period: tuple[date, date] | None = None, state: str | None = None, division: str | None = None
 ) -> DataFrame:

@@ -6,8 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from pricemill.operators.spreading import tasks_for
 from pricemill.sources.deltas import Deltas, MergeRule
 from pricemill.sources.warehouse import Warehouse
+from pricemill.tables import SERIES_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,14 @@ def compact(warehouse: Warehouse, table: str) -> None:
     """Replace a table that has deltas by its current rows, in evenly sized files. No reader sees other rows."""
     if Deltas(warehouse.folder(table)):
         marks = warehouse.marks(table)
-        warehouse.write(table, warehouse.read(table).hint("rebalance"))
+        warehouse.write(table, _in_even_parts(warehouse, table))
         for mark in marks:
             warehouse.mark(table, mark)
+
+
+def _in_even_parts(warehouse: Warehouse, table: str) -> DataFrame:
+    """A large table keeps each series in one part, where it is still nearly in order and compresses well."""
+    rows, series = warehouse.read(table), SERIES_COLUMNS.get(table)
+    if series and (tasks := tasks_for(stored_rows(warehouse, table))):
+        return rows.repartition(tasks, *series)
+    return rows.hint("rebalance")
