@@ -4,23 +4,40 @@ Each of them reduces the panel to cells and brings every series together. This j
 stores the cells bucketed by series, from where each analysis runs without a shuffle.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricemill.conventions import NEW_BASE_YEAR, SERIES_KEY
 from pricemill.jobs.transform import replace_tables
 from pricemill.models.smoothing import smooth_trend
 from pricemill.operators import series
 from pricemill.operators.cells import latest_month, monthly_cells, with_calendar_changes
+from pricemill.operators.spreading import spread, tasks_for
 from pricemill.sources.warehouse import Warehouse
 
 CELLS = "staging.cpi_cells"
 
+_BUCKET_ORDER_SETTING = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
+
+@contextmanager
+def _using_bucket_order(spark: SparkSession) -> Iterator[None]:
+    """Spark sorts sorted buckets again on every read, unless it is told to rely on their order."""
+    before = spark.conf.get(_BUCKET_ORDER_SETTING)
+    spark.conf.set(_BUCKET_ORDER_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_BUCKET_ORDER_SETTING, before)
+
 
 def store_cells(warehouse: Warehouse, panel: DataFrame) -> int:
-    """Replace ``CELLS`` by the cells of ``panel`` and return their number."""
-    return warehouse.write(CELLS, monthly_cells(panel), bucket_by=SERIES_KEY, sort_by=(*SERIES_KEY, "month"))
+    """Replace ``CELLS`` by the cells of ``panel`` and return their number. A larger panel gets more buckets."""
+    cells, order = monthly_cells(spread(panel, SERIES_KEY)), (*SERIES_KEY, "month")
+    return warehouse.write(CELLS, cells, bucket_by=SERIES_KEY, sort_by=order, buckets=tasks_for(panel))
 
 
 def build_series_marts(warehouse: Warehouse, panel: DataFrame, base_year: int = NEW_BASE_YEAR) -> dict[str, int]:
@@ -38,4 +55,6 @@ def build_series_marts(warehouse: Warehouse, panel: DataFrame, base_year: int =
         "mart.index_outliers": series.index_outliers,
     }
     cells = warehouse.read(CELLS)
-    return counts | replace_tables(warehouse, {table: partial(analyse, cells) for table, analyse in analyses.items()})
+    builders = {table: partial(analyse, cells) for table, analyse in analyses.items()}
+    with _using_bucket_order(warehouse.spark):
+        return counts | replace_tables(warehouse, builders)

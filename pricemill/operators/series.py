@@ -1,4 +1,4 @@
-"""Analyses along each state's series for a division. All take cells and shuffle them once, by series."""
+"""Analyses along each state's series for a division. All take cells, and none shuffles those dealt out by series."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,11 +43,8 @@ def fill_missing_months(cells: DataFrame) -> DataFrame:
 
 def annual_inflation(cells: DataFrame) -> DataFrame:
     """Each year's mean index, and its change on the year before where both years are complete."""
-    years = (
-        cells.repartition(*SERIES_KEY)
-        .groupBy(*SERIES_KEY, F.year("month").alias("year"))
-        .agg(F.count("*").alias("n_months"), F.avg("index_value").alias("avg_index"))
-    )
+    months = cells.groupBy(*SERIES_KEY, F.year("month").alias("year"))
+    years = months.agg(F.count("*").alias("n_months"), F.avg("index_value").alias("avg_index"))
     complete = F.when(F.col("n_months") == 12, F.col("avg_index"))
     year_before = Window.partitionBy(*SERIES_KEY).orderBy("year").rangeBetween(-1, -1)
     return years.withColumn("annual_change", pct_change(complete, F.first(complete).over(year_before)))

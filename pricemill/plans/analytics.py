@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemill.conventions import NATIONAL, NEW_BASE_YEAR
+from pricemill.conventions import NATIONAL, NEW_BASE_YEAR, SERIES_KEY
 from pricemill.jobs.series_marts import build_series_marts
 from pricemill.models.smoothing import smooth_trend
 from pricemill.operators import affordability, comparisons, series
@@ -18,7 +18,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly mean index and annual inflation of every state and division."""
-    return series.annual_inflation(_cells(spark, data_dir))
+    return series.annual_inflation(_cells(spark, data_dir).repartition(*SERIES_KEY))
 
 
 def deflation_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,12 +122,13 @@ class Warehouse:
         bucket_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         is_clustered: bool = False,
+        buckets: int | None = None,
     ) -> int:
         """Store ``rows`` and return their number.
 
         ``replace`` swaps the table's rows and schema once the new ones are complete, so ``rows`` may be derived
         from the table itself. ``append`` adds to a table and ``fail`` refuses one that exists. ``bucket_by`` keeps
-        equal keys in one file, of as many as there are shuffle partitions, which ``sort_by`` orders.
+        equal keys in one file, of ``buckets`` or as many as there are shuffle partitions, which ``sort_by`` orders.
         ``is_clustered`` spares the sort of rows that are read from a table in the same lookup layout.
         """
         if mode not in WRITE_MODES:
@@ -137,7 +138,7 @@ class Warehouse:
         self._summaries.pop(table, None)
         # What an unfinished first write has left behind is no table, and must not block the next one.
         if mode == "replace" or not (self.exists(table) or folder.holds_data()):
-            self._summaries[table] = self._replace(table, rows, partition_by, bucket_by, sort_by, is_clustered)
+            self._summaries[table] = self._replace(table, rows, partition_by, bucket_by, sort_by, is_clustered, buckets)
             count = self._summaries[table].row_count
         else:
             sign(folder)
@@ -243,8 +244,9 @@ class Warehouse:
         bucket_by: Sequence[str],
         sort_by: Sequence[str],
         is_clustered: bool,
+        buckets: int | None,
     ) -> Summary:
-        name, folder, buckets = self.catalog_name(table), self.folder(table), shuffle_partitions(self.spark)
+        name, folder, buckets = self.catalog_name(table), self.folder(table), buckets or shuffle_partitions(self.spark)
 
         def save(observed: DataFrame, staged: Location) -> None:
             if bucket_by:

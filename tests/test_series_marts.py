@@ -4,7 +4,8 @@ from pricemill.operators import series
 from pricemill.operators.cells import with_calendar_changes
 from pricemill.plans import analytics_sql
 from pricemill.sources.published import Source
-from tests.compare import assert_matches_sql, executed_plan
+from tests.compare import assert_matches_sql, executed_plan, recorded_stages
+from tests.large import AS_IF_LARGE, PANEL_ROWS, TASK_ROWS, large_panel
 
 
 def test_the_stored_series_marts_equal_the_single_analyses(spark, warehouse, awkward_dir):
@@ -19,3 +20,12 @@ def test_analyses_of_the_stored_cells_do_not_shuffle(source, warehouse):
     cells = warehouse.read(CELLS)
     for analyse in (with_calendar_changes, series.annual_inflation, series.seasonal_adjustment, smooth_trend):
         assert "Exchange" not in executed_plan(analyse(cells))
+
+
+def test_a_large_panel_is_shuffled_once_into_buckets_of_bounded_size(spark, configure, warehouse):
+    configure(AS_IF_LARGE)
+    with recorded_stages(spark) as stages:
+        assert store_cells(warehouse, large_panel(spark)) == PANEL_ROWS
+    assert sum(stage.rows_shuffled > PANEL_ROWS / 2 for stage in stages) == 1
+    assert len(warehouse.read(CELLS).inputFiles()) >= PANEL_ROWS / TASK_ROWS
+    assert "Exchange" not in executed_plan(series.annual_inflation(warehouse.read(CELLS)))
