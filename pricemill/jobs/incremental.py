run_incremental_refresh: stop rescanning the panel's history

Symptom: Storing a panel of 12.3 million rows and merging one feed into it read 185.9 million rows.
Evidence: The event log shows two scans of all staged rows only to find the latest date, two of the current panel to find the released keys, and separate passes to count the raw panel and to look for a hot series.
Fix: Seek the latest date only beyond the released dates, resolve the released keys from one scan of the panel's files, count and probe in one pass, and select null-keyed rows with a filter that Parquet can apply.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2086 -> 1800 s, shuffle 6.68 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 7.15 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 11089 -> 7981 s, shuffle 47.41 -> 30.60 GB, spill 0.14 -> 0.14 GB, read 51.20 -> 43.23 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 2200 -> 1728 s, shuffle 6.21 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 7.00 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,17 +7,19 @@ rebuilds staging and the marts from them. Later merges only append the rows that
 import hashlib
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pricemill.conventions import OBSERVATION_KEY
 from pricemill.jobs.merge import MergedPanel
 from pricemill.jobs.transform import build_marts, raw_panel, store_staging
 from pricemill.operators import incremental
-from pricemill.operators.releases import figures_as_panel
+from pricemill.operators.releases import figures_as_panel, newest_figures
 from pricemill.operators.sieve import of_keys
 from pricemill.operators.staging import stage_panel
 from pricemill.session import concurrently
-from pricemill.sources.keyed import KeyedTable
+from pricemill.sources.files import Summary
+from pricemill.sources.keyed import KeyedTable, stored_rows
 from pricemill.sources.warehouse import Warehouse
 from pricemill.tables import (
     CATEGORY_MART,
@@ -60,12 +62,34 @@ def _basis(warehouse: Warehouse) -> str:
 
 def _follow(warehouse: Warehouse, changed: DataFrame) -> None:
     staging, state_mart, category_mart = (KeyedTable(warehouse, table, DECLARED[table].key) for table in _UPSERTED)
-    winners = of_keys(warehouse.read(CURRENT_PANEL), changed, OBSERVATION_KEY)
-    staging.upsert(stage_panel(figures_as_panel(winners), warehouse.read(RAW_CATEGORIES)))
+    staging.upsert(stage_panel(_winners(warehouse, changed), warehouse.read(RAW_CATEGORIES)))
     staged = staging.read()
     updates = [
         partial(state_mart.upsert, incremental.state_mart_updates(staged, changed)),
         partial(category_mart.upsert, incremental.labelled_mart_updates(staged, changed, category_mart.read())),
-        partial(build_marts, warehouse, (COMPARISON_MART,)),
+        partial(build_marts, warehouse, (COMPARISON_MART,), latest=_latest_staged_date(warehouse, changed)),
     ]
     concurrently(warehouse.spark, updates)
+
+
+def _winners(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
+    """The current panel rows of the ``changed`` keys, which an earlier merge may have given a newer release.
+
+    A figure without a publication time loses to any that has one, so the starting panel is dropped where it is read.
+    """
+    versions = stored_rows(warehouse, CURRENT_PANEL)
+    if changed.where(F.isnull("published_at")).isEmpty():
+        versions = versions.where(F.isnotnull("published_at"))
+    return figures_as_panel(newest_figures(of_keys(versions, changed, OBSERVATION_KEY)))
+
+
+def _latest_staged_date(warehouse: Warehouse, changed: DataFrame) -> Column:
+    """The greatest date in staging once ``changed`` is staged, as a constant.
+
+    Only later dates than the changed ones can be greater, so Parquet's statistics skip the history before them.
+    A superseded row has the date of its successor, so the deltas need not be applied.
+    """
+    released, later = Summary.of(changed), stored_rows(warehouse, STAGED_PANEL)
+    if released.latest_day is not None:
+        later = later.where(F.col("date") > released.latest_date)
+    return F.greatest(released.latest_date, Summary.of(later).latest_date)

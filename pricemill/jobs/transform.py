@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricemill.operators import marts
@@ -97,9 +97,15 @@ def _replace_staging(
     return replace_tables(warehouse, builders, is_clustered)
 
 
-def build_marts(warehouse: Warehouse, tables: tuple[str, ...] = MARTS, strict: bool = False) -> dict[str, int]:
-    """Replace marts from the staging tables and return their row counts. ``strict`` refuses a zero base."""
-    staged, latest = warehouse.read(STAGED_PANEL), warehouse.summary(STAGED_PANEL).latest_date
+def build_marts(
+    warehouse: Warehouse, tables: tuple[str, ...] = MARTS, strict: bool = False, latest: Column | None = None
+) -> dict[str, int]:
+    """Replace marts from the staging tables and return their row counts. ``strict`` refuses a zero base.
+
+    A caller that knows the greatest staged date passes it as ``latest``, which saves the search for it.
+    """
+    staged = warehouse.read(STAGED_PANEL)
+    latest = warehouse.summary(STAGED_PANEL).latest_date if latest is None else latest
     builders = {
         STATE_MART: partial(marts.inflation_by_state, staged, strict=strict),
         CATEGORY_MART: partial(marts.inflation_by_category, staged, strict=strict),

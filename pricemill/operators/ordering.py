@@ -9,6 +9,7 @@ to carry the result across the cuts. The result is exactly that of the plain win
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -127,9 +128,30 @@ def in_group_order(
     return compute(ordinary, Ordering(keys, order)).unionByName(in_pieces.drop(PIECE))
 
 
-def has_group_of(rows: DataFrame, keys: Sequence[str], least_rows: int) -> bool:
-    """Whether some group has about ``least_rows`` rows or more. This takes one pass over the key columns."""
-    return not _large_groups(_with_group(rows, keys), least_rows).isEmpty()
+class GroupSizes(NamedTuple):
+    """The exact number of rows in all groups together, and an estimate of those in the largest."""
+
+    total: int
+    largest: float
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str], least_rows: int) -> GroupSizes:
+    """Measure the groups in one pass over the key columns, finely enough to notice one of ``least_rows``."""
+    fraction = _sampled_fraction(least_rows)
+    # The rows outside the sample are counted together, under null.
+    sampled = F.when(F.rand(seed=0) < fraction, F.col("_group")).alias("_group")
+    counts = _with_group(rows, keys).select(sampled).groupBy("_group").count()
+    total, largest = counts.agg(F.sum("count"), F.max(F.when(F.isnotnull("_group"), F.col("count")))).first()
+    return GroupSizes(total or 0, (largest or 0) / fraction)
+
+
+def has_group_of(sizes: GroupSizes, least_rows: int) -> bool:
+    """Whether some group has about ``least_rows`` rows or more."""
+    return sizes.largest >= least_rows
+
+
+def _sampled_fraction(least_rows: int) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
 
 
 def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -138,7 +160,7 @@ def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _large_groups(grouped: DataFrame, least_rows: int) -> DataFrame:
     """The estimated sizes of all large groups. They pick each group's route and cannot alter a result."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
+    fraction = _sampled_fraction(least_rows)
     sizes = grouped.sample(fraction, seed=0).groupBy("_group").agg((F.count("*") / fraction).alias("size"))
     return sizes.where(F.col("size") >= least_rows)
 

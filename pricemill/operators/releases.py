@@ -18,7 +18,7 @@ from pricemill.conventions import OBSERVATION_KEY, SERIES_KEY
 from pricemill.functions.dates import parse_day
 from pricemill.functions.numeric import nan_to_null
 from pricemill.operators.ordering import Ordering, in_group_order
-from pricemill.operators.panel import keyed_rows
+from pricemill.operators.panel import all_present, keyed_rows
 from pricemill.operators.spreading import spread
 
 _WINNER = "max(struct(published_at, release_id, index_value))"
@@ -67,8 +67,8 @@ def invalid_releases(releases: DataFrame) -> DataFrame:
 
 
 def unkeyed_panel_rows(panel: DataFrame) -> DataFrame:
-    """The panel rows that no release could ever address, with a ``reason``."""
-    return panel.withColumn("reason", key_defect(F.col("date"))).where(F.col("reason").isNotNull())
+    """The panel rows that no release could ever address, with a ``reason``. Row groups without any are skipped."""
+    return panel.where(~all_present(OBSERVATION_KEY)).withColumn("reason", key_defect(F.col("date")))
 
 
 def panel_figures(panel: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pricemill.operators.ordering import has_group_of
+from pricemill.operators.ordering import group_sizes, has_group_of
 
 # About this many rows go to one task.
 TASK_ROWS_SETTING = "spark.pricemill.taskRows"
@@ -24,9 +24,9 @@ def _task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
-def tasks_for(rows: DataFrame) -> int | None:
-    """Count ``rows`` and return how many tasks they need; None if they are too few to overfill any."""
-    shares = rows.count() / _task_rows(rows)
+def tasks_for(rows: DataFrame, row_count: int | None = None) -> int | None:
+    """How many tasks ``rows`` need; None if they are too few to overfill any. A known ``row_count`` saves a pass."""
+    shares = (rows.count() if row_count is None else row_count) / _task_rows(rows)
     if shares <= _MAX_GROWTH:
         return None
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -40,7 +40,8 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A grouping that includes ``keys`` then needs no further shuffle. If one key alone would fill a task, the rows
     stay where they are, so that the grouping reduces that key before its shuffle.
     """
-    tasks = tasks_for(rows)
-    if tasks is None or has_group_of(rows, keys, _task_rows(rows)):
+    sizes = group_sizes(rows, keys, _task_rows(rows))
+    tasks = tasks_for(rows, sizes.total)
+    if tasks is None or has_group_of(sizes, _task_rows(rows)):
         return rows
     return rows.repartition(tasks, *keys)

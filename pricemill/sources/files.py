@@ -141,6 +141,11 @@ class Summary(NamedTuple):
     row_count: int
     latest_day: int | None
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Summary":
+        """Measure ``rows`` by one narrow scan."""
+        return cls(*rows.agg(*cls.measures(rows)).first())
+
     @property
     def latest_date(self) -> Column:
         """The date as a constant, which filters push into scans."""

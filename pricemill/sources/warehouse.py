@@ -110,8 +110,7 @@ class Warehouse:
         """A table's size and latest date, as measured while it was written or else by one narrow scan."""
         if table in self._summaries:
             return self._summaries[table]
-        rows = self.read(table)
-        return Summary(*rows.agg(*Summary.measures(rows)).first())
+        return Summary.of(self.read(table))
 
     def write(
         self,

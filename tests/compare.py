@@ -48,6 +48,7 @@ class Stage(NamedTuple):
     rows_shuffled: int
     rows_fetched: int
     rows_written: int
+    rows_read: int
 
 
 @contextmanager
@@ -65,7 +66,7 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
     for number in {each for job in tracker.getJobIdsForTag(tag) for each in tracker.getJobInfo(job).get().stageIds()}:
         if tracker.getStageInfo(number).isDefined():
             ran = context.statusStore().lastStageAttempt(number)
-            rows = (ran.shuffleWriteRecords(), ran.shuffleReadRecords(), ran.outputRecords())
+            rows = (ran.shuffleWriteRecords(), ran.shuffleReadRecords(), ran.outputRecords(), ran.inputRecords())
             stages.append(Stage(ran.numCompleteTasks(), *rows))
 
 

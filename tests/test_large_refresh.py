@@ -1,7 +1,12 @@
+from datetime import datetime
+
 from pricemill.jobs.incremental import incremental_refresh
-from pricemill.tables import RAW_CATEGORIES, RAW_PANEL, STAGED_PANEL, STATES
+from pricemill.operators.ordering import group_sizes
+from pricemill.session import small_frame
+from pricemill.tables import COMPARISON_MART, RAW_CATEGORIES, RAW_PANEL, STAGED_PANEL, STATES
 from tests.compare import assert_rows, recorded_stages
 from tests.large import AS_IF_LARGE, PANEL_ROWS, large_panel, scattered_releases
+from tests.made_up import PANEL, RELEASES, month
 
 
 def test_a_refresh_shuffles_the_whole_panel_only_once(spark, configure, source, warehouse):
@@ -15,3 +20,46 @@ def test_a_refresh_shuffles_the_whole_panel_only_once(spark, configure, source,
     assert sum(stage.rows_shuffled > PANEL_ROWS / 2 for stage in stages) == 1
     levels = warehouse.read(STAGED_PANEL).groupBy("index_value").count()
     assert_rows(levels, [(100.0, PANEL_ROWS - revised), (101.0, revised)])
+
+
+def load(warehouse, source, panel):
+    for table, rows in {RAW_PANEL: panel, RAW_CATEGORIES: source.categories(), STATES: source.states()}.items():
+        warehouse.write(table, rows)
+
+
+def test_a_refresh_does_not_rescan_history_for_sizes_winners_or_the_latest_date(spark, configure, source, warehouse):
+    configure(AS_IF_LARGE)
+    load(warehouse, source, large_panel(spark))
+    releases = warehouse.store("raw.releases", scattered_releases(spark))
+    with recorded_stages(spark) as stages:
+        incremental_refresh(warehouse, releases)
+    # Seven whole passes, and seven for the headline or the latest date, which skip little of files this small.
+    assert 0 < sum(stage.rows_read for stage in stages) < 14 * PANEL_ROWS
+
+
+def test_groups_are_sized_with_null_keys_repeats_or_no_rows(spark):
+    rows = small_frame(spark, [(None,), (None,), (None,), ("A",), ("A",)], "state string")
+    assert group_sizes(rows, ["state"], 3) == (5, 3)
+    assert group_sizes(rows.limit(0), ["state"], 3) == (0, 0)
+
+
+def test_the_comparison_follows_late_repeated_invalid_and_withdrawing_releases(spark, source, warehouse):
+    panel = [("A", month(0), "overall", 1.0), ("A", month(1), "overall", 2.0), (None, month(9), "overall", 9.0)]
+    load(warehouse, source, small_frame(spark, panel * 2, PANEL))
+
+    def check(release_id, state, at, level, expected):
+        release = (release_id, datetime(2026, 1, release_id), state, str(month(at)), "overall", level, None)
+        incremental_refresh(warehouse, small_frame(spark, [release] * 2, RELEASES))
+        assert_rows(warehouse.read(COMPARISON_MART).select("latest_date", "overall_cpi"), [expected])
+
+    check(1, "A", 0, 5.0, (month(1), 2.0))
+    check(4, "A", 2, None, (month(2), None))
+    check(3, "A", 2, 7.0, (month(2), None))
+    check(5, None, 3, 8.0, (month(2), None))
+
+
+def test_a_release_without_time_and_id_is_staged_only_if_it_beats_the_panel(spark, source, warehouse):
+    load(warehouse, source, small_frame(spark, [(state, month(0), "overall", 5.0) for state in "AB"], PANEL))
+    releases = [(None, None, state, str(month(0)), "overall", level, None) for state, level in (("A", 4.0), ("B", 6.0))]
+    incremental_refresh(warehouse, small_frame(spark, releases, RELEASES))
+    assert_rows(warehouse.read(STAGED_PANEL).select("state", "index_value"), [("A", 5.0), ("B", 6.0)])
