@@ -91,8 +91,8 @@ def compact_tables(warehouse: Warehouse, tables: list[str]) -> DataFrame:
     report = []
     for table in tables:
         before = footprint(warehouse, table)
-        compact(warehouse, table)
-        report.append((table, *before, *footprint(warehouse, table)))
+        rows_after = compact(warehouse, table, before.rows)
+        report.append((table, *before, *footprint(warehouse, table, rows_after)))
         logger.info("Compacted %s from %d files with %d rows to %d files with %d rows", *report[-1])
     schema = "table_name string, files_before bigint, rows_before bigint, files_after bigint, rows_after bigint"
     return small_frame(warehouse.spark, report, schema)

@@ -62,23 +62,28 @@ def stored_rows(warehouse: Warehouse, table: str) -> DataFrame:
     return rows.union(reader.parquet(deltas.folder.uri).drop("delta")) if deltas else rows
 
 
-def footprint(warehouse: Warehouse, table: str) -> Footprint:
+def footprint(warehouse: Warehouse, table: str, row_count: int | None = None) -> Footprint:
+    """What a table's files hold. A known ``row_count`` saves counting their rows."""
     rows = stored_rows(warehouse, table)
-    return Footprint(len(rows.inputFiles()), rows.count())
+    return Footprint(len(rows.inputFiles()), rows.count() if row_count is None else row_count)
 
 
-def compact(warehouse: Warehouse, table: str) -> None:
-    """Replace a table that has deltas by its current rows, in evenly sized files. No reader sees other rows."""
+def compact(warehouse: Warehouse, table: str, row_count: int | None = None) -> int | None:
+    """Replace a table that has deltas by its current rows, in evenly sized files. No reader sees other rows.
+
+    ``row_count`` is the number of its stored rows, if known. The result is their number afterwards, if known.
+    """
     if Deltas(warehouse.folder(table)):
         marks = warehouse.marks(table)
-        warehouse.write(table, _in_even_parts(warehouse, table))
+        row_count = warehouse.write(table, _in_even_parts(warehouse, table, row_count))
         for mark in marks:
             warehouse.mark(table, mark)
+    return row_count
 
 
-def _in_even_parts(warehouse: Warehouse, table: str) -> DataFrame:
+def _in_even_parts(warehouse: Warehouse, table: str, row_count: int | None) -> DataFrame:
     """A large table keeps each series in one part, where it is still nearly in order and compresses well."""
     rows, series = warehouse.read(table), SERIES_COLUMNS.get(table)
-    if series and (tasks := tasks_for(stored_rows(warehouse, table))):
+    if series and (tasks := tasks_for(stored_rows(warehouse, table), row_count)):
         return rows.repartition(tasks, *series)
     return rows.hint("rebalance")

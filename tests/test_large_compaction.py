@@ -1,8 +1,12 @@
-from pricemill.jobs.merge import MergedPanel
+from datetime import datetime
+
+from pricemill.jobs.merge import MergedPanel, compact_tables
+from pricemill.session import small_frame
 from pricemill.sources.keyed import compact, stored_rows
 from pricemill.tables import CURRENT_PANEL
-from tests.compare import assert_rows, recorded_stages
+from tests.compare import assert_rows, recorded_stages, rows_of
 from tests.large import AS_IF_LARGE, PANEL_ROWS, TASK_ROWS, large_panel, scattered_releases
+from tests.made_up import PANEL, RELEASES, month
 
 
 def test_a_large_panel_is_compacted_in_tasks_of_bounded_size(spark, configure, warehouse):
@@ -16,3 +20,29 @@ def test_a_large_panel_is_compacted_in_tasks_of_bounded_size(spark, configure, w
     assert max(stage.rows_written / stage.tasks for stage in stages if stage.rows_written) <= TASK_ROWS
     levels = stored_rows(warehouse, CURRENT_PANEL).groupBy("index_value").count()
     assert_rows(levels, [(100.0, PANEL_ROWS - revised), (101.0, revised)])
+
+
+def test_compaction_counts_the_stored_rows_only_once(spark, configure, warehouse):
+    configure(AS_IF_LARGE)
+    merged = MergedPanel(warehouse)
+    merged.start_from(large_panel(spark))
+    stored = PANEL_ROWS + merged.merge(scattered_releases(spark))
+    with recorded_stages(spark) as stages:
+        report = compact_tables(warehouse, [CURRENT_PANEL])
+
+    # One count, and the two scans that apply the deltas.
+    assert sum(stage.rows_read for stage in stages) == 3 * stored
+    assert_rows(report.select("rows_before", "rows_after"), [(stored, PANEL_ROWS)])
+
+
+def test_the_report_counts_null_repeated_and_withdrawn_figures_as_stored(spark, warehouse):
+    levels = [("A", 1.0), ("A", 2.0), ("B", None), ("", 3.0), (None, 4.0)]
+    withdrawal = (1, datetime(2026, 1, 1), "A", str(month(0)), "01", None, None)
+    merged = MergedPanel(warehouse)
+    merged.start_from(small_frame(spark, [(state, month(0), "01", level) for state, level in levels], PANEL))
+    merged.merge(small_frame(spark, [withdrawal] * 2, RELEASES))
+    before = rows_of(merged.figures.read())
+
+    report = compact_tables(warehouse, [CURRENT_PANEL] * 2)
+    assert_rows(report.select("rows_before", "rows_after"), [(4, 3), (3, 3)], ordered=True)
+    assert_rows(stored_rows(warehouse, CURRENT_PANEL), before)
