seasonal_adjustment: shuffle a large panel once, by series

Symptom: Adjusting a panel of 12.3 million rows (0.05 GB) wrote and read 351 MB of shuffle.
Evidence: Grouping into monthly cells shuffled 171 MB and removed under 1 % of the rows; the windows then shuffled the same rows again by series, 179 MB.
Fix: Deal the panel out by series before the grouping, into tasks sized by rows, so that grouping and windows share one shuffle. Only series that would fill a task are reduced to cells beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1114 -> 652 s, shuffle 5.04 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.51 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 839 -> 369 MB; at 6 GB of input CPU 5495 -> 3172 s, shuffle 31.33 -> 9.50 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.09 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 999 -> 724 s, shuffle 5.04 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.51 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 839 -> 369 MB.

@@ -9,10 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricemill.conventions import ESSENTIALS, NATIONAL, SERIES_KEY
+from pricemill.conventions import ESSENTIALS, NATIONAL, PANEL_COLUMNS, SERIES_KEY
 from pricemill.functions.dates import month_number, month_start
 from pricemill.functions.numeric import is_price, pct_change
 from pricemill.operators.panel import headline_rows, keyed_rows, pivot_divisions, state_rows
+from pricemill.operators.spreading import spread_reducing
+
+# A task that groups and then windows its series holds each cell in two hash tables and up to two sorts.
+_COPIES_IN_A_TASK = 4
 
 
 def usable_figures(panel: DataFrame) -> DataFrame:
@@ -26,6 +30,16 @@ def monthly_cells(panel: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
     return usable_figures(panel).groupBy(*keys, "month").agg(F.max("index_value").alias("index_value"))
 
 
+def cells_by_series(panel: DataFrame) -> DataFrame:
+    """``monthly_cells`` for windows along the series, which on a large panel share the shuffle of the grouping."""
+
+    def one_row_per_cell(rows: DataFrame) -> DataFrame:
+        return monthly_cells(rows).withColumnsRenamed({"month": "date", "index_value": "index"})
+
+    rows = keyed_rows(panel).select(*PANEL_COLUMNS)
+    return monthly_cells(spread_reducing(rows, SERIES_KEY, one_row_per_cell, _COPIES_IN_A_TASK))
+
+
 def headline_cells(panel: DataFrame) -> DataFrame:
     """The cells of the all-items index: ``state``, ``month`` and ``index_value``."""
     return monthly_cells(headline_rows(panel), ["state"])

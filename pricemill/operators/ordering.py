@@ -150,6 +150,14 @@ def has_group_of(sizes: GroupSizes, least_rows: int) -> bool:
     return sizes.largest >= least_rows
 
 
+def split_large_groups(rows: DataFrame, keys: Sequence[str], least_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups, and those of groups with about ``least_rows`` rows or more."""
+    grouped = _with_group(rows, keys)
+    sizes = materialize(_large_groups(grouped, least_rows))
+    ordinary, hot = (join_lookup(grouped, sizes, ["_group"], how).drop("_group") for how in ("left_anti", "left_semi"))
+    return ordinary, hot
+
+
 def _sampled_fraction(least_rows: int) -> float:
     return min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
 

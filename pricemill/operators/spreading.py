@@ -5,11 +5,11 @@ tasks by the former, so on a large panel they fill their memory and spill. Here
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from pricemill.operators.ordering import group_sizes, has_group_of
+from pricemill.operators.ordering import group_sizes, has_group_of, split_large_groups
 
 # About this many rows go to one task.
 TASK_ROWS_SETTING = "spark.pricemill.taskRows"
@@ -45,3 +45,21 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if tasks is None or has_group_of(sizes, _task_rows(rows)):
         return rows
     return rows.repartition(tasks, *keys)
+
+
+def spread_reducing(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], copies: int
+) -> DataFrame:
+    """Like ``spread``, for tasks that hold so many ``copies`` of each row and therefore get fewer rows.
+
+    Keys that would fill a task go through ``reduce`` first, so that all others are still shuffled only once.
+    """
+    task_rows = math.ceil(_task_rows(rows) / copies)
+    sizes = group_sizes(rows, keys, task_rows)
+    tasks = tasks_for(rows, sizes.total * copies)
+    if tasks is None:
+        return rows
+    if has_group_of(sizes, task_rows):
+        ordinary, hot = split_large_groups(rows, keys, task_rows)
+        rows = ordinary.unionByName(reduce(hot))
+    return rows.repartition(tasks, *keys)

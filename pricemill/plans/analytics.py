@@ -1,19 +1,21 @@
 """Analyses of prices over time, across states and against incomes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemill.conventions import NATIONAL, NEW_BASE_YEAR, SERIES_KEY
 from pricemill.jobs.series_marts import build_series_marts
 from pricemill.models.smoothing import smooth_trend
 from pricemill.operators import affordability, comparisons, series
-from pricemill.operators.cells import headline_cells, latest_month, monthly_cells
+from pricemill.operators.cells import cells_by_series, headline_cells, latest_month, monthly_cells
 from pricemill.session import small_frame
 from pricemill.sources.published import Source
 from pricemill.sources.warehouse import Warehouse
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_cells(Source(spark, data_dir).panel())
+def _cells(spark: SparkSession, data_dir: str, group: Callable[[DataFrame], DataFrame] = monthly_cells) -> DataFrame:
+    return group(Source(spark, data_dir).panel())
 
 
 def annual_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def fill_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, seasonal factor and seasonally adjusted index of every series."""
-    return series.seasonal_adjustment(_cells(spark, data_dir))
+    return series.seasonal_adjustment(_cells(spark, data_dir, cells_by_series))
 
 
 def smooth_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
